@@ -1,0 +1,74 @@
+"""Quantiles and distinct counts from summaries of bounded size, which merge before the shuffle."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.functions.weather import HIGH, LOCATION, day_type
+from skyledger.models.staging import clean_weather
+from skyledger.operators.histogram import ranked_histogram
+
+# A quantile's rank is off by at most 1 / accuracy of the group's rows.
+QUANTILE_ACCURACY = 2000
+
+# A theta sketch of 2^14 entries is exact up to that many values and has a standard error of 0.8% beyond.
+SKETCH_LOG_ENTRIES = 14
+
+# The share of a location's days, in percent, that counts as extreme at either end.
+EXTREME_PERCENT = 5
+
+
+def temperature_percentiles(fact: DataFrame) -> DataFrame:
+    """The estimated 5th, 50th and 95th percentile of each country's highs on holidays and regular days."""
+    quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+    estimates = F.percentile_approx(HIGH, list(quantiles.values()), QUANTILE_ACCURACY)
+    return (
+        fact.where(F.isnotnull(HIGH))
+        .groupBy("country_code", day_type(F.col("is_holiday")))
+        .agg(F.count("*").alias("readings"), *(estimates[i].alias(name) for i, name in enumerate(quantiles)))
+    )
+
+
+def extreme_days(fact: DataFrame) -> DataFrame:
+    """Each location's limits for its coldest and hottest 5% of highs, and the days and holidays beyond them.
+
+    A histogram of the highs gives the limits without error and the counts with them, where a quantile
+    sketch would need a second pass over the fact table.
+    """
+    histogram = ranked_histogram(fact.where(F.isnotnull(HIGH)), LOCATION, HIGH, F.col("is_holiday"))
+    is_cold = F.expr(f"100 * below < {EXTREME_PERCENT} * group_rows")
+    is_hot = F.expr(f"100 * (below + rows) >= {100 - EXTREME_PERCENT} * group_rows")
+    return histogram.groupBy(*LOCATION).agg(
+        F.sum("rows").alias("total_days"),
+        F.sum("flagged").alias("holiday_days"),
+        F.max(F.when(is_cold, F.col(HIGH))).alias("cold_limit"),
+        F.min(F.when(is_hot, F.col(HIGH))).alias("hot_limit"),
+        F.sum(F.when(is_cold, F.col("rows"))).alias("cold_days"),
+        F.sum(F.when(is_hot, F.col("rows"))).alias("hot_days"),
+        F.sum(F.when(is_cold, F.col("flagged"))).alias("cold_holidays"),
+        F.sum(F.when(is_hot, F.col("flagged"))).alias("hot_holidays"),
+    )
+
+
+def _estimated_distinct(*columns: str) -> Column:
+    """A theta sketch keeps the smallest hashes, so neither repeats nor row order change its estimate."""
+    return F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(*columns), SKETCH_LOG_ENTRIES))
+
+
+def coverage(bronze_weather: DataFrame) -> DataFrame:
+    """Rows and estimated distinct locations and location-days per year and country.
+
+    Each year also has a row with a null country for all of them. Countries share no locations, so that
+    row is the sum of theirs.
+    """
+    countries = (
+        clean_weather(bronze_weather)
+        .where("country_code IS NOT NULL")
+        .groupBy(F.year("date_key").alias("year"), "country_code")
+        .agg(
+            F.count("*").alias("row_count"),
+            _estimated_distinct("city").alias("locations"),
+            _estimated_distinct("city", "date_key").alias("location_days"),
+        )
+    )
+    levels = countries.groupingSets([["year", "country_code"], ["year"]], "year", "country_code")
+    return levels.agg(*(F.sum(name).alias(name) for name in countries.columns[2:]))
