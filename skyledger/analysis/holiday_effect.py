@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.analysis.trends import change_from_last_year
 from skyledger.functions.exact import filled, mean, total
 from skyledger.functions.weather import HIGH, LOCATION, RAIN
-from skyledger.operators.regression import two_way_effect
+from skyledger.operators.fixed_effects import two_way_effect
 
 # The t value from which a difference is significant at the two-sided 5% level.
 CRITICAL_T = 1.96

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.analysis import climate, estimates, holiday_effect, rain_forecast, trends
+from skyledger.analysis import climate, distributions, holiday_effect, rain_forecast, trends
 from skyledger.incremental.readings import current_readings
 from skyledger.models import queries as models
 from skyledger.sources.inputs import read_all_weather, read_input
@@ -49,18 +49,18 @@ def holiday_weather_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated cold, median and hot highs per country on holidays and regular days."""
-    return estimates.temperature_percentiles(models.fact_rows(spark, data_dir))
+    """The cold, median and hot highs per country on holidays and regular days."""
+    return distributions.temperature_percentiles(models.fact_rows(spark, data_dir))
 
 
 def approx_extreme_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holidays among each location's own hottest and coldest 5% of days."""
-    return estimates.extreme_days(models.fact_rows(spark, data_dir))
+    return distributions.extreme_days(models.fact_rows(spark, data_dir))
 
 
 def approx_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct locations and location-days of the loaded weather per year and country."""
-    return estimates.coverage(read_all_weather(spark, data_dir))
+    """The distinct locations and location-days of the loaded weather per year and country."""
+    return distributions.coverage(read_all_weather(spark, data_dir))
 
 
 def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 _SUMMAND = "decimal(8,2)"
 
 # Raw values below the first magnitude can be summed as thousandths, below the second as wide decimals.
-_THOUSANDTHS_LIMIT = 1e6
-_DECIMAL_LIMIT = 1e12
+_THOUSANDTHS_LIMIT = "1e6"
+_DECIMAL_LIMIT = "1e12"
 
 
 def _values(measure: str, where: Column | None) -> Column:
@@ -34,6 +34,11 @@ def mean(measure: str, where: Column | None = None) -> Column:
     return F.try_divide(total(measure, where), filled(measure, where))
 
 
+def rounded_means(places: int, **measures: str) -> list[Column]:
+    """Aggregates: the rounded mean of each measure under the name given."""
+    return [rounded(mean(measure), places).alias(name) for name, measure in measures.items()]
+
+
 def mean_of_figures(figure: str, where: Column | None = None) -> Column:
     """Aggregate: the unweighted mean of doubles that were already rounded to at most two places."""
     return F.try_divide(F.sum(_values(figure, where).cast("decimal(18,2)")), filled(figure, where))
@@ -51,37 +56,39 @@ def rounded(value: Column, places: int) -> Column:
 
 def finite(measure: str) -> Column:
     """The measure, with null in place of NaN and the infinities."""
-    return F.when(F.abs(measure) < float("inf"), F.col(measure))
+    return F.expr(f"IF(abs({measure}) < double('infinity'), {measure}, NULL)")
 
 
 def raw_total(measure: str, places: int) -> Column:
     """Aggregate: the rounded sum of finite doubles, each taken as the decimal number that it prints as."""
-    return _rounded_raw_sum(F.col(measure), F.lit(1), places)
+    return _rounded_raw_sum(measure, "1", places)
 
 
 def raw_mean(measure: str, places: int) -> Column:
     """Aggregate: the rounded mean of finite doubles, each taken as the decimal number that it prints as."""
-    return _rounded_raw_sum(F.col(measure), F.count(measure), places)
+    return _rounded_raw_sum(measure, f"count({measure})", places)
 
 
-def _rounded_raw_sum(value: Column, divisor: Column, places: int) -> Column:
+def _rounded_raw_sum(value: str, divisor: str, places: int) -> Column:
     """The sum of `value` over `divisor`, to at most two places.
 
     Turning a double into a decimal goes through its text and would dominate the scan. Nearly all readings
     are whole thousandths and are summed as longs; only the rest becomes a decimal of 18 places. Values too
     large for that are added as doubles, where the last places no longer count.
     """
-    size, scaled = F.abs(value), F.rint(value * 1000)
-    is_thousandths = (size < _THOUSANDTHS_LIMIT) & (scaled / 1000 == value)
-    thousandths = F.sum(F.when(is_thousandths, scaled.cast("long"))).cast("decimal(19,0)") / 1000
-    finer = F.sum(F.when(~is_thousandths & (size < _DECIMAL_LIMIT), value.cast("decimal(31,18)")))
-    huge = F.sum(F.when(size >= _DECIMAL_LIMIT, value))
-
-    exact = F.zeroifnull(thousandths).cast("decimal(37,18)") + F.zeroifnull(finer).cast("decimal(37,18)")
+    scaled = f"rint({value} * 1000)"
+    is_thousandths = f"(abs({value}) < {_THOUSANDTHS_LIMIT} AND {scaled} / 1000 = {value})"
+    is_huge = f"abs({value}) >= {_DECIMAL_LIMIT}"
+    thousandths = f"sum(IF({is_thousandths}, bigint({scaled}), NULL)) * 0.001"
+    finer = f"sum(IF({is_thousandths} OR {is_huge}, NULL, {value}::DECIMAL(31, 18)))"
+    huge = f"sum(IF({is_huge}, {value}, NULL))"
+
+    exact = f"(coalesce({thousandths}, 0)::DECIMAL(37, 18) + coalesce({finer}, 0)::DECIMAL(37, 18))"
     # Every rounding boundary is a sum of whole thousandths, so cutting the sum there changes no result,
     # and it frees the digits that an exact division needs.
-    cut = (exact - exact % F.expr("0.001")).cast("decimal(23,3)")
-    result = F.when(huge.isNull(), rounded(F.try_divide(cut, divisor), places)).otherwise(
-        F.round(F.try_divide(huge + exact.cast("double"), divisor), places)
+    cut = f"({exact} - {exact} % 0.001)::DECIMAL(23, 3)"
+    return F.expr(
+        f"""CASE WHEN count({value}) = 0 THEN NULL
+                 WHEN {huge} IS NULL THEN double(round(try_divide({cut}, {divisor}), {places}))
+                 ELSE round(try_divide({huge} + double({exact}), {divisor}), {places}) END"""
     )
-    return F.when(F.count(value) > 0, result)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.config import DEFAULT_RUN, LoadRun
-from skyledger.incremental import changes, readings
+from skyledger.incremental import changes, readings, yearly_mart
 from skyledger.incremental.batches import append_batches
 from skyledger.incremental.locations import merge_locations
 from skyledger.models import queries as models
@@ -31,12 +31,10 @@ def weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_yearly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the yearly climate mart, refresh the groups that the weekly deliveries touch, and return it."""
-    warehouse, deliveries = Warehouse.scratch(spark), read_input(spark, data_dir, "weather_updates")
-    current, mart = warehouse.table("latest", "readings"), warehouse.table("latest", "yearly_climate_trends")
-    readings.merge_readings(current, read_input(spark, data_dir, "bronze_weather"))
-    readings.store_yearly_mart(mart, current)
-    readings.merge_readings(current, deliveries)
-    readings.refresh_yearly_mart(mart, current, deliveries)
+    mart = Warehouse.scratch(spark).table("latest", "yearly_climate_trends")
+    history = models.cleaned_weather(spark, data_dir)
+    yearly_mart.store_yearly_mart(mart, history)
+    yearly_mart.refresh_yearly_mart(mart, history, read_input(spark, data_dir, "weather_updates"))
     return mart.read()
 
 

@@ -4,23 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.weather import LOCATION, LOCATION_DAY, MEASURES
-from skyledger.models import marts
 from skyledger.models.staging import clean_weather
-from skyledger.operators.merge import greatest_per_key, matching, not_matching, upsert, years_in
-from skyledger.storage.scratch import materialize
+from skyledger.operators.merge import greatest_per_key, matching, not_matching, years_in
 from skyledger.storage.table import StoredTable
 
 # Of several rows for one day, the greatest by these columns wins. The measures only settle ties within a
 # batch, so that the winner never depends on the order of arrival.
 PRECEDENCE = ("_ingested_at", "_batch_id", *MEASURES)
 
-_LOCATION_YEAR = ("year", *LOCATION)
+READING_COLUMNS = ("date_key", *LOCATION, *MEASURES, "_batch_id", "_ingested_at")
 
 
 def winning_readings(days: DataFrame, *extra: str) -> DataFrame:
     """The winning one of each location's cleaned rows for a day. `extra` names further columns to keep."""
-    winners = greatest_per_key(days, LOCATION_DAY, (*PRECEDENCE, *extra))
-    return winners.select("date_key", *LOCATION, *MEASURES, "_batch_id", "_ingested_at", *extra)
+    return greatest_per_key(days, LOCATION_DAY, (*PRECEDENCE, *extra)).select(*READING_COLUMNS, *extra)
 
 
 def current_readings(weather: DataFrame) -> DataFrame:
@@ -31,39 +28,13 @@ def current_readings(weather: DataFrame) -> DataFrame:
 def merge_readings(current: StoredTable, deliveries: DataFrame) -> None:
     """Merge bronze rows into the stored current readings, creating the table on first use.
 
-    Only the stored rows of delivered days compete with the deliveries, and only years in which a reading
-    really changes are rewritten. Deliveries may come in any order and any number of times.
+    Only the delivered years are rewritten, and in them only the stored rows of delivered days compete with
+    the deliveries. Deliveries may come in any order and any number of times.
     """
-    days, year = clean_weather(deliveries), F.year("date_key")
+    days, year = clean_weather(deliveries).select(*READING_COLUMNS), F.year("date_key")
     if not current.exists():
         current.replace(winning_readings(days), year=year)
-        return
-    contested = materialize(matching(current.read(years_in(days, year)), days, LOCATION_DAY))
-    winners = winning_readings(contested.unionByName(days.select(*contested.columns)))
-    changes = materialize(not_matching(winners, contested, contested.columns))
-    if years := years_in(changes, year):
-        current.replace_years(upsert(current.read(years), changes, LOCATION_DAY), years, year=year)
-
-
-def _with_year(days: DataFrame) -> DataFrame:
-    return days.where("country_code IS NOT NULL").withColumn("year", F.year("date_key"))
-
-
-def store_yearly_mart(mart: StoredTable, current: StoredTable) -> None:
-    """Build the yearly climate mart from all current readings."""
-    groups = marts.yearly_climate_trends(_with_year(current.read()))
-    mart.replace(groups.withColumn("touched", F.lit(False)), year=F.col("year"))
-
-
-def refresh_yearly_mart(mart: StoredTable, current: StoredTable, deliveries: DataFrame) -> None:
-    """Recompute the mart's rows for the locations and years of deliveries already merged into `current`.
-
-    A group is recomputed from its readings rather than adjusted, so a correction replaces a value instead
-    of adding to it and a second run changes nothing. Recomputed rows are marked as `touched`.
-    """
-    touched, year = _with_year(clean_weather(deliveries)).select(*_LOCATION_YEAR).distinct(), F.col("year")
-    if years := years_in(touched, year):
-        readings = matching(_with_year(current.read(years)), touched, _LOCATION_YEAR)
-        groups = marts.yearly_climate_trends(readings).withColumn("touched", F.lit(True))
-        others = not_matching(mart.read(years), touched, _LOCATION_YEAR)
-        mart.replace_years(others.unionByName(groups), years, year=year)
+    elif years := years_in(days, year):
+        stored = current.read(years)
+        winners = winning_readings(matching(stored, days, LOCATION_DAY).unionByName(days))
+        current.replace_years(not_matching(stored, days, LOCATION_DAY).unionByName(winners), years, year=year)

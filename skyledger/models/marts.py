@@ -1,39 +1,89 @@
-"""The six marts: the fact table summed up per location for dashboards."""
+"""The six marts: the fact table summed up per location for dashboards.
+
+Two of them read only the fact table's holidays. The other four are made from `totals`, which add up, so one
+pass over the fact table can serve them all.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import month_label
-from skyledger.functions.exact import mean, percent, rounded, total
+from skyledger.functions.exact import filled, percent, rounded, rounded_means, total
 from skyledger.functions.weather import HIGH, LOCATION, LOW, RAIN, day_type, is_heavy_rain, is_rainy, rain_category
 
+_SHORT_NAMES = {"high": HIGH, "low": LOW, "rain": RAIN}
 
-def rounded_means(places: int, **measures: str) -> list[Column]:
-    """Aggregates: the rounded mean of each measure under the name given."""
-    return [rounded(mean(measure), places).alias(name) for name, measure in measures.items()]
 
+def totals(fact: DataFrame, *grain: str) -> DataFrame:
+    """The days, rainy days, and each measure's total and readings, per location and the `grain` columns."""
+    return fact.groupBy(*LOCATION, *grain).agg(
+        F.count("*").alias("days"),
+        F.count_if(is_rainy()).alias("rainy_days"),
+        F.count_if(is_heavy_rain()).alias("heavy_rain_days"),
+        *(total(measure).alias(f"{name}_total") for name, measure in _SHORT_NAMES.items()),
+        *(filled(measure).alias(f"{name}_readings") for name, measure in _SHORT_NAMES.items()),
+    )
 
-def rain_chances() -> list[Column]:
-    """Aggregates: all days, rainy days and days of heavy rain, and the last two as percentages.
 
-    A day without a reading counts as a day without rain.
-    """
-    days, rainy, heavy = F.count("*"), F.count_if(is_rainy()), F.count_if(is_heavy_rain())
+def monthly_totals(fact: DataFrame) -> DataFrame:
+    """The `totals` at a grain fine enough for every mart."""
+    return totals(fact, "year", "month", "is_holiday")
+
+
+def _means(places: int, **measures: str) -> list[Column]:
     return [
-        days.alias("total_days"),
-        rainy.alias("rainy_days"),
-        heavy.alias("heavy_rain_days"),
-        rounded(percent(rainy, days), 1).alias("pct_rainy"),
-        rounded(percent(heavy, days), 1).alias("pct_heavy_rain"),
+        rounded(F.expr(f"try_divide(sum({measure}_total), sum({measure}_readings))"), places).alias(name)
+        for name, measure in measures.items()
     ]
 
 
-def weather_summary(fact: DataFrame) -> DataFrame:
-    """Average weather of each location on holidays and on regular days."""
-    return fact.groupBy(*LOCATION, day_type(F.col("is_holiday"))).agg(
-        F.count("*").cast("int").alias("num_days"),
-        *rounded_means(2, avg_max_temp=HIGH, avg_min_temp=LOW, avg_precipitation=RAIN),
-        rounded(total(RAIN), 2).alias("total_precipitation"),
+def _count(days: str) -> Column:
+    return F.sum(days).cast("int")
+
+
+def _per_day_type(sums: DataFrame, *figures: Column, by: tuple[str, ...] = LOCATION) -> DataFrame:
+    grouped = sums.groupBy(*by, "is_holiday")
+    return grouped.agg(day_type(F.col("is_holiday")), *figures).drop("is_holiday")
+
+
+def weather_summary(sums: DataFrame) -> DataFrame:
+    """Average weather of each location on holidays and on regular days, from `totals` by `is_holiday`."""
+    return _per_day_type(
+        sums,
+        _count("days").alias("num_days"),
+        *_means(2, avg_max_temp="high", avg_min_temp="low", avg_precipitation="rain"),
+        rounded(F.sum("rain_total"), 2).alias("total_precipitation"),
+    )
+
+
+def rain_probability(sums: DataFrame) -> DataFrame:
+    """The chances of rain in each location on holidays and on regular days, from `totals` by `is_holiday`.
+
+    A day without a reading counts as a day without rain.
+    """
+    return _per_day_type(
+        sums,
+        _count("days").alias("total_days"),
+        _count("rainy_days").alias("rainy_days"),
+        _count("heavy_rain_days").alias("heavy_rain_days"),
+        rounded(percent(F.sum("rainy_days"), F.sum("days")), 1).alias("pct_rainy"),
+        rounded(percent(F.sum("heavy_rain_days"), F.sum("days")), 1).alias("pct_heavy_rain"),
+    )
+
+
+def monthly_seasonality(sums: DataFrame) -> DataFrame:
+    """Holidays beside regular days within each calendar month, from `totals` by `month` and `is_holiday`."""
+    figures = _means(1, avg_max_temp="high", avg_min_temp="low", avg_precip="rain")
+    months = _per_day_type(sums, *figures, by=("month", *LOCATION))
+    return months.select("month", month_label(F.col("month")).alias("month_name"), *months.columns[1:])
+
+
+def yearly_climate_trends(sums: DataFrame) -> DataFrame:
+    """Average temperatures and total rainfall of each location in each year, from `totals` by `year`."""
+    return sums.groupBy("year", *LOCATION).agg(
+        *_means(2, avg_max_temp="high", avg_min_temp="low"),
+        rounded(F.sum("rain_total"), 1).alias("total_precipitation"),
+        _count("days").alias("days_recorded"),
     )
 
 
@@ -51,30 +101,6 @@ def per_holiday(fact: DataFrame) -> DataFrame:
     )
 
 
-def yearly_climate_trends(fact: DataFrame) -> DataFrame:
-    """Average temperatures and total rainfall of each location in each year, partial years included."""
-    return fact.groupBy("year", *LOCATION).agg(
-        *rounded_means(2, avg_max_temp=HIGH, avg_min_temp=LOW),
-        rounded(total(RAIN), 1).alias("total_precipitation"),
-        F.count("*").cast("int").alias("days_recorded"),
-    )
-
-
-def monthly_seasonality(fact: DataFrame) -> DataFrame:
-    """Holidays beside regular days within each calendar month, which takes the season out of the comparison."""
-    months = fact.groupBy("month", *LOCATION, day_type(F.col("is_holiday"))).agg(
-        *rounded_means(1, avg_max_temp=HIGH, avg_min_temp=LOW, avg_precip=RAIN)
-    )
-    return months.select("month", month_label(F.col("month")).alias("month_name"), *months.columns[1:])
-
-
-def rain_probability(fact: DataFrame) -> DataFrame:
-    """The chance of rain and of heavy rain in each location on holidays and on regular days."""
-    chances = fact.groupBy(*LOCATION, day_type(F.col("is_holiday"))).agg(*rain_chances())
-    counts = ("total_days", "rainy_days", "heavy_rain_days")
-    return chances.withColumns({name: F.col(name).cast("int") for name in counts})
-
-
 def extreme_weather_events(fact: DataFrame) -> DataFrame:
     """Every observed holiday with the band of its rainfall."""
     return fact.where("is_holiday").select(

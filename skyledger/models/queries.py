@@ -48,28 +48,25 @@ def fact_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _fact_rows_of(weather: DataFrame, holidays: DataFrame) -> DataFrame:
+    return star.fact_rows(star.silver_weather_holidays(weather, holidays), star.dim_holiday(holidays))
+
+
 def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table without the two keys that no mart or report uses."""
-    holidays = stg_holidays(spark, data_dir)
-    silver = star.silver_weather_holidays(stg_weather(spark, data_dir), holidays)
-    return star.fact_rows(silver, star.dim_holiday(holidays))
+    return _fact_rows_of(stg_weather(spark, data_dir), stg_holidays(spark, data_dir))
 
 
 def holiday_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `fact_rows` of holidays.
-
-    Spark moves a semi join below the deduplication, which it cannot do with the calendar join itself, so
-    only the few percent of rows that fall on a holiday are shuffled.
-    """
+    """The `fact_rows` that can be holidays, for results that need no others. Only those are deduplicated."""
     holidays = stg_holidays(spark, data_dir)
-    weather = stg_weather(spark, data_dir).join(holidays, star.COUNTRY_DAY, "left_semi")
-    silver = star.silver_weather_holidays(weather, holidays)
-    return star.fact_rows(silver, star.dim_holiday(holidays)).where("is_holiday")
+    weather = star.holiday_candidates(cleaned_weather(spark, data_dir), holidays)
+    return _fact_rows_of(weather, holidays)
 
 
 def mart_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average weather per location on holidays and regular days."""
-    return marts.weather_summary(fact_rows(spark, data_dir))
+    return marts.weather_summary(marts.totals(fact_rows(spark, data_dir), "is_holiday"))
 
 
 def mart_per_holiday(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,17 +76,17 @@ def mart_per_holiday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_yearly_climate_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperatures and total rainfall per location and year."""
-    return marts.yearly_climate_trends(fact_rows(spark, data_dir))
+    return marts.yearly_climate_trends(marts.totals(fact_rows(spark, data_dir), "year"))
 
 
 def mart_monthly_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holidays beside regular days per location and calendar month."""
-    return marts.monthly_seasonality(fact_rows(spark, data_dir))
+    return marts.monthly_seasonality(marts.totals(fact_rows(spark, data_dir), "month", "is_holiday"))
 
 
 def mart_rain_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of rain per location on holidays and regular days."""
-    return marts.rain_probability(fact_rows(spark, data_dir))
+    return marts.rain_probability(marts.totals(fact_rows(spark, data_dir), "is_holiday"))
 
 
 def mart_extreme_weather_events(spark: SparkSession, data_dir: str) -> DataFrame:

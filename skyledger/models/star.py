@@ -7,7 +7,7 @@ No join carries a broadcast hint. Spark broadcasts a dimension when its measured
 shuffles it and splits hot keys adaptively.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import day_name, is_weekend, iso_weekday, season
@@ -25,7 +25,7 @@ _FACT_ORDER = ("date_key", *LOCATION, "holiday_name", *MEASURES, "is_holiday")
 _FACT_ATTRIBUTES = (*LOCATION, *MEASURES, "is_holiday", "holiday_name", "is_weekend", "year", "month")
 
 
-def _date_parts() -> list:
+def _date_parts() -> list[Column]:
     return [
         F.year("date_key").alias("year"),
         F.month("date_key").alias("month"),
@@ -58,6 +58,17 @@ def silver_weather_holidays(weather: DataFrame, holidays: DataFrame, *extra: str
     )
 
 
+def holiday_candidates(cleaned: DataFrame, holidays: DataFrame) -> DataFrame:
+    """The distinct cleaned observations that the fact table can mark as a holiday, by flag or by key.
+
+    They are those on a day of their country's calendar. Should a calendar name a holiday like the label of
+    regular days, all of that country's days take its key, and so they are candidates too.
+    """
+    namesakes = holidays.where(F.col("holiday_name") == NOT_A_HOLIDAY)
+    listed = cleaned.join(holidays, COUNTRY_DAY, "left_semi")
+    return listed.unionByName(cleaned.join(namesakes, "country_code", "left_semi")).distinct()
+
+
 def dim_date(weather: DataFrame) -> DataFrame:
     """One row per day that was observed anywhere. Gaps are not filled."""
     days = weather.select("date_key").distinct()

@@ -1,4 +1,4 @@
-"""Sizes of many tables in one query, and small tables of facts about a job."""
+"""Sizes of many tables in one query, repeated keys, and small tables of facts about a job."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_NUMBERS_PER_BLOCK = 16
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+    return reduce(lambda left, right: left.unionByName(right), frames)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
@@ -30,18 +32,33 @@ def table_sizes(
     non-null values and `null_rows` the rows without one; `distinct_values` is null for the others.
     """
     counted = counted or {}
-    placeholders = literal_rows(spark, ((name, None, 0) for name in tables), "name string, value string, rows long")
+    placeholders = spark.range(len(tables), numPartitions=1).selectExpr("id", "string(NULL) AS value", "0 AS rows")
     scans = (
-        table.select(
-            F.lit(name).alias("name"),
-            (F.col(counted[name]) if name in counted else F.lit(None)).alias("value"),
-            F.lit(1).alias("rows"),
-        )
-        for name, table in tables.items()
+        table.selectExpr(f"{number}L AS id", f"string({counted.get(name, 'NULL')}) AS value", "1 AS rows")
+        for number, (name, table) in enumerate(tables.items())
     )
-    per_value = union_all([placeholders, *scans]).groupBy("name", "value").agg(F.sum("rows").alias("rows"))
-    return per_value.groupBy("name").agg(
+    per_value = union_all([placeholders, *scans]).groupBy("id", "value").agg(F.sum("rows").alias("rows"))
+    names = F.lit(list(tables)).cast("array<string>")
+    return per_value.groupBy(names[F.col("id")].alias("name")).agg(
         F.sum("rows").alias("row_count"),
         F.when(F.col("name").isin(*counted), F.count("value")).alias("distinct_values"),
-        F.sum(F.when(F.col("value").isNull(), F.col("rows"))).alias("null_rows"),
+        F.sum(F.when(F.isnull("value"), F.col("rows"))).alias("null_rows"),
+    )
+
+
+def repeated_numbers(rows: DataFrame, series: Sequence[str], number: str) -> DataFrame:
+    """The integers, such as ids or days, that occur more than once in a series, with their `copies`.
+
+    Grouping by a nearly unique key would shuffle every row. Neighbouring numbers mostly lie together, so a
+    block of them is counted in one row, which shrinks the data before the shuffle.
+    """
+    slot = f"pmod({number}, {_NUMBERS_PER_BLOCK})"
+    counters = ", ".join(f"count_if(slot = {index})" for index in range(_NUMBERS_PER_BLOCK))
+    return (
+        rows.selectExpr(*series, f"{number} - {slot} AS block", f"{slot} AS slot")
+        .groupBy(*series, "block")
+        .agg(F.expr(f"array({counters}) AS counters"))
+        .selectExpr(*series, "block", "posexplode(counters) AS (slot, copies)")
+        .where("copies > 1")
+        .selectExpr(*series, f"block + slot AS {number}", "copies")
     )

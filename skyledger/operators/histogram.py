@@ -6,17 +6,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def ranked_histogram(rows: DataFrame, group: Sequence[str], value: str, flag: Column) -> DataFrame:
+def ranked_histogram(rows: DataFrame, group: Sequence[str], value: str, *counts: Column) -> DataFrame:
     """One row per group and distinct value, with nulls ranked above every number.
 
-    `rows` counts the rows with the value and `flagged` those of them that satisfy `flag`; `below` counts
-    the group's rows with a lower value and `group_rows` all of them. The window sees only the histogram,
-    so `value` needs a small domain: a decimal(5,2) has fewer than 200,000 values however many rows there are.
+    `rows` counts the rows with the value, beside any further `counts`; `below` counts the group's rows with a
+    lower value and `group_rows` all of them. The window sees only the histogram, so `value` needs a small
+    domain: a decimal(5,2) has fewer than 200,000 values however many rows there are.
     """
-    whole = Window.partitionBy(*group).orderBy(F.asc_nulls_last(value))
-    up_to_here = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    histogram = rows.groupBy(*group, value).agg(F.count("*").alias("rows"), F.count_if(flag).alias("flagged"))
+    ordered = Window.partitionBy(*group).orderBy(F.asc_nulls_last(value))
+    up_to_here = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    histogram = rows.groupBy(*group, value).agg(F.count("*").alias("rows"), *counts)
     return histogram.withColumns(
         {"below": F.sum("rows").over(up_to_here) - F.col("rows"), "group_rows": F.sum("rows").over(everything)}
     )
+
+
+def up_to_percentile(percent: int) -> Column:
+    """In a `ranked_histogram`: the value is at or below the least one that covers `percent` of the rows."""
+    return F.expr(f"100 * below < {percent} * group_rows")
+
+
+def from_percentile(percent: int) -> Column:
+    """In a `ranked_histogram`: the value is at or above the least one that covers `percent` of the rows."""
+    return F.expr(f"100 * (below + rows) >= {percent} * group_rows")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 
 def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    wanted = other.selectExpr(*(f"{key} AS _other_{key}" for key in keys))
+    """Spark can split a hot key of `rows` but not of `other`, so that side is made distinct first."""
+    wanted = other.selectExpr(*(f"{key} AS _other_{key}" for key in keys)).distinct()
     return rows.join(wanted, F.expr(" AND ".join(f"{key} <=> _other_{key}" for key in keys)), how)
 
 
@@ -21,11 +22,6 @@ def not_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return _filter_by_keys(rows, other, keys, "left_anti")
 
 
-def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows, with `changes` taking the place of those with the same key and adding the rest."""
-    return not_matching(stored, changes, keys).unionByName(changes)
-
-
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by the `precedence` columns in turn, with nulls lowest.
 

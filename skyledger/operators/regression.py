@@ -1,112 +1,46 @@
 """Least-squares fits per group, solved from sums that Spark aggregates. No group's rows are ever gathered."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Among the terms of a two-way fit, which are numbered by period, the flag and the target sort last.
-_FLAG_TERM = 2**31 - 2
-_TARGET_TERM = 2**31 - 1
+
+def _eliminate(system: DataFrame, pivot: int, size: int) -> DataFrame:
+    """One Gauss-Jordan step on the matrix whose entry in row i and column j is the column `c<i>_<j>`."""
+    entries = {}
+    for column in range(pivot + 1, size):
+        ratio = f"coalesce(try_divide(c{pivot}_{column}, c{pivot}_{pivot}), 0)"
+        for row in range(size):
+            entries[f"c{row}_{column}"] = ratio if row == pivot else f"c{row}_{column} - c{row}_{pivot} * {ratio}"
+    return system.withColumns({name: F.expr(entry) for name, entry in entries.items()})
 
 
 def least_squares(rows: DataFrame, group: Sequence[str], target: Column, terms: Mapping[str, Column]) -> DataFrame:
     """Fit `target` to a constant and a few non-null `terms` in every group.
 
     Returns the group's `rows`, its `intercept`, one coefficient under each term's name, and the `rmse`. One
-    pass collects the covariances, and Gauss-Jordan elimination on those columns solves all groups at once.
-    A term that is constant in a group gets the coefficient 0.
+    pass collects the covariances, and elimination on those columns solves all groups at once. A term that is
+    constant in a group gets the coefficient 0.
     """
-    last = len(terms)
-    every = range(last + 1)
-    variables = rows.select(*group, *(value.alias(f"x{i}") for i, value in enumerate([*terms.values(), target])))
-    system = variables.groupBy(*group).agg(
-        F.count("*").alias("rows"),
-        *(F.expr(f"avg(x{i}) AS mean{i}") for i in every),
-        *(F.expr(f"covar_pop(x{min(i, j)}, x{max(i, j)}) AS c{i}_{j}") for i in every for j in every),
+    variables = [*terms.values(), target]
+    every, last = range(len(variables)), len(terms)
+    system = (
+        rows.select(*group, *(value.alias(f"x{i}") for i, value in enumerate(variables)))
+        .groupBy(*group)
+        .agg(
+            F.count("*").alias("rows"),
+            *(F.expr(f"avg(x{i}) AS mean{i}") for i in every),
+            *(F.expr(f"covar_pop(x{min(i, j)}, x{max(i, j)}) AS c{i}_{j}") for i in every for j in every),
+        )
     )
     for pivot in range(last):
-        ratios = {j: f"coalesce(try_divide(c{pivot}_{j}, c{pivot}_{pivot}), 0)" for j in every if j > pivot}
-        system = system.withColumns(
-            {
-                f"c{i}_{j}": F.expr(ratio if i == pivot else f"c{i}_{j} - c{i}_{pivot} * {ratio}")
-                for j, ratio in ratios.items()
-                for i in every
-            }
-        )
+        system = _eliminate(system, pivot, len(variables))
+    explained = " + ".join(f"c{i}_{last} * mean{i}" for i in range(last))
     return system.selectExpr(
         *group,
         "rows",
-        f"mean{last}{''.join(f' - c{i}_{last} * mean{i}' for i in range(last))} AS intercept",
+        f"mean{last} - ({explained}) AS intercept",
         *(f"c{i}_{last} AS {name}" for i, name in enumerate(terms)),
         f"sqrt(greatest(c{last}_{last}, 0)) AS rmse",
     )
-
-
-def two_way_effect(rows: DataFrame, group: str, unit: Sequence[str], period: str, flag: str, target: str) -> DataFrame:
-    """In every group, fit `target` to an effect per unit, an effect per period and an effect of `flag`.
-
-    `group` is non-null text and `period` an integer with few values, such as the year. Returns the group's
-    `rows` and `flagged` rows, the flag's `effect` (null where the data do not determine it) and the `rmse`.
-
-    Centring each unit on its own means absorbs the unit effects (Frisch-Waugh-Lovell), however many units
-    there are. What remains is one small matrix per group, over the periods, the flag and the target. Tasks
-    add up their units' shares of it, and it is then solved exactly, with no iteration.
-    """
-
-    def cross_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for name, units in batch.groupby(group):
-                owner = np.repeat(np.arange(len(units)), units["cells"].map(len) // 6)
-                when, count, flagged, total, flagged_total, squares = np.concatenate(units["cells"].values).reshape(-1, 6).T
-                periods, column = np.unique(when, return_inverse=True)
-                size = len(periods) + 2
-
-                sums = np.zeros((len(units), size))
-                sums[owner, column] = count
-                sums[:, -2], sums[:, -1] = np.bincount(owner, flagged), np.bincount(owner, total)
-
-                plain = np.diag([*np.bincount(column, count), flagged.sum(), squares.sum()])
-                plain[-2, :-2] = plain[:-2, -2] = np.bincount(column, flagged)
-                plain[-1, :-1] = plain[:-1, -1] = [*np.bincount(column, total), flagged_total.sum()]
-                centred = plain - sums.T @ (sums / np.bincount(owner, count)[:, None])
-
-                terms = np.array([*periods, _FLAG_TERM, _TARGET_TERM], dtype="int32")
-                entries = {"i": terms.repeat(size), "j": np.tile(terms, size), "plain": plain.ravel()}
-                yield pd.DataFrame({group: name, **entries, "centred": centred.ravel()})
-
-    def solve(entries: pd.DataFrame) -> pd.DataFrame:
-        ordered, size = entries.sort_values(["i", "j"]), entries["i"].nunique()
-        terms = ordered["i"].unique()
-        matrix = np.zeros((size, size))
-        matrix[terms.searchsorted(ordered["i"]), terms.searchsorted(ordered["j"])] = ordered["centred"]
-        *counts, flagged, _ = ordered.loc[ordered["i"] == ordered["j"], "plain"]
-
-        # The part of a 0/1 term that earlier terms leave unexplained is 0 or at least 1 / (2 * periods).
-        noise, spread, effect = 1 / (4 * size), matrix[-1, -1], None
-        for term in range(size - 1):
-            if matrix[term, term] > noise:
-                effect = matrix[term, -1] / matrix[term, term] if term == size - 2 else None
-                matrix -= np.outer(matrix[:, term], matrix[term] / matrix[term, term])
-        residual = matrix[-1, -1] if matrix[-1, -1] > 1e-12 * abs(spread) else 0.0
-        fit = [entries[group].iloc[0], int(sum(counts)), int(flagged), effect, (residual / sum(counts)) ** 0.5]
-        return pd.DataFrame([fit])
-
-    cells = rows.groupBy(group, *unit, period).agg(
-        F.expr(
-            f"array({period}, count(*), count_if({flag}), sum({target}), "
-            f"sum(IF({flag}, {target}, 0)), sum({target} * {target})) AS cell"
-        )
-    )
-    return (
-        cells.groupBy(group, *unit)
-        .agg(F.flatten(F.collect_list("cell")).alias("cells"))
-        .select(group, "cells")
-        .mapInPandas(cross_products, f"{group} string, i int, j int, plain double, centred double")
-        .groupBy(group, "i", "j")
-        .agg(F.sum("plain").alias("plain"), F.sum("centred").alias("centred"))
-        .groupBy(group)
-        .applyInPandas(solve, f"{group} string, rows long, flagged long, effect double, rmse double")
-    )

@@ -11,7 +11,7 @@ from skyledger.models import marts, staging, star
 from skyledger.operators.concurrency import side_by_side
 from skyledger.operators.counting import literal_rows, table_sizes
 from skyledger.sources.inputs import adopt_inputs
-from skyledger.storage.table import MissingTableError
+from skyledger.storage.table import MissingTableError, StoredTable
 from skyledger.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -34,7 +34,11 @@ class Model:
 # The tables that a build starts from, and their layers.
 SOURCES = {"weather": "bronze", "holidays": "bronze", "country_zones": "lookup"}
 
+# The layer of tables that only pass a result from one model on to others.
+WORK_LAYER = "work"
+
 _FACT = ("fact_daily_weather",)
+_TOTALS = ("monthly_totals",)
 
 # The models of one wave depend only on sources and earlier waves, so they are built side by side.
 WAVES = (
@@ -57,17 +61,21 @@ WAVES = (
         ),
     ),
     (
-        Model("mart_weather_summary", "gold", _FACT, marts.weather_summary),
+        Model("monthly_totals", WORK_LAYER, _FACT, marts.monthly_totals),
         Model("mart_per_holiday", "gold", _FACT, marts.per_holiday),
-        Model("mart_yearly_climate_trends", "gold", _FACT, marts.yearly_climate_trends),
-        Model("mart_monthly_seasonality", "gold", _FACT, marts.monthly_seasonality),
-        Model("mart_rain_probability", "gold", _FACT, marts.rain_probability),
         Model("mart_extreme_weather_events", "gold", _FACT, marts.extreme_weather_events),
     ),
+    (
+        Model("mart_weather_summary", "gold", _TOTALS, marts.weather_summary),
+        Model("mart_yearly_climate_trends", "gold", _TOTALS, marts.yearly_climate_trends),
+        Model("mart_monthly_seasonality", "gold", _TOTALS, marts.monthly_seasonality),
+        Model("mart_rain_probability", "gold", _TOTALS, marts.rain_probability),
+    ),
 )
-MODELS = {model.name: model for wave in WAVES for model in wave}
-MARTS = tuple(model.name for model in WAVES[-1])
-LAYERS = SOURCES | {name: model.layer for name, model in MODELS.items()}
+_STEPS = {model.name: model for wave in WAVES for model in wave}
+MODELS = {name: model for name, model in _STEPS.items() if model.layer != WORK_LAYER}
+MARTS = tuple(name for name in MODELS if name.startswith("mart_"))
+LAYERS = SOURCES | {name: model.layer for name, model in _STEPS.items()}
 
 
 class BuildError(RuntimeError):
@@ -91,15 +99,24 @@ def adopt_sources(warehouse: Warehouse, data_dir: str) -> Warehouse:
     return warehouse
 
 
-def define_view(warehouse: Warehouse, model: Model) -> None:
+def _define_view(warehouse: Warehouse, model: Model) -> None:
     (source,) = model.inputs
     query = model.compute.view_query(warehouse.sql_name(LAYERS[source], source))
     warehouse.define_view(model.layer, model.name, query)
 
 
+def attach(warehouse: Warehouse) -> Warehouse:
+    """Make the stored tables and the staging views known to a session whose catalog has not seen them."""
+    side_by_side(warehouse.spark, StoredTable.register, warehouse.tables())
+    for model in WAVES[0]:
+        if all(warehouse.table(LAYERS[source], source).exists() for source in model.inputs):
+            _define_view(warehouse, model)
+    return warehouse
+
+
 def _upstream(name: str) -> set[str]:
     """The model or source itself and everything that it is made from."""
-    return {name}.union(*(_upstream(parent) for parent in MODELS[name].inputs)) if name in MODELS else {name}
+    return {name} if name in SOURCES else {name}.union(*map(_upstream, _STEPS[name].inputs))
 
 
 def _source_state(warehouse: Warehouse, name: str) -> str:
@@ -112,7 +129,7 @@ def _source_state(warehouse: Warehouse, name: str) -> str:
 
 def _build_model(warehouse: Warehouse, model: Model, force: bool) -> str:
     if model.materialization == "view":
-        define_view(warehouse, model)
+        _define_view(warehouse, model)
         return "built"
     table, token = warehouse.table(model.layer, model.name), _source_state(warehouse, model.name)
     if table.holds(token) and not force:

@@ -9,6 +9,7 @@ from skyledger.operators.counting import literal_rows
 from skyledger.plans import lifecycle, load
 from skyledger.plans.build import MODELS, adopt_sources, build_report, build_warehouse
 from skyledger.plans.refresh import check_warehouse, refresh_warehouse
+from skyledger.quality.assertions import WAREHOUSE_TESTS
 from skyledger.sources.inputs import SCHEMAS, adopt_inputs, read_input
 from skyledger.storage.scratch import scratch_path
 from skyledger.storage.table import StoredTable
@@ -51,8 +52,8 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the models and report the outcome of each declared test."""
-    return check_warehouse(built_warehouse(spark, data_dir)).results
+    """Build the tested models and report the outcome of each declared test."""
+    return check_warehouse(built_warehouse(spark, data_dir, WAREHOUSE_TESTS)).results
 
 
 def full_refresh(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) -> DataFrame:

@@ -6,42 +6,60 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from skyledger.operators.concurrency import side_by_side
-from skyledger.operators.counting import literal_rows
+from skyledger.operators.counting import literal_rows, repeated_numbers
 
 logger = logging.getLogger(__name__)
 
 ModelReader = Callable[[str], DataFrame]
 
 
-@dataclass(frozen=True)
-class ColumnTest:
-    """A rule for a column. `violations(rows, column, read)` returns one row for each breach of it."""
+def null_rows(rows: DataFrame, column: str) -> DataFrame:
+    """The rows without a value. Parquet's statistics skip every file and page that has none."""
+    return rows.where(F.isnull(column))
 
-    name: str
-    violations: Callable[[DataFrame, str, ModelReader], DataFrame]
 
+def _value_counts(rows: DataFrame, column: str) -> DataFrame:
+    return rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("copies"))
+
+
+def repeated_values(rows: DataFrame, column: str) -> DataFrame:
+    """The non-null values that occur more than once, with their `copies`."""
+    if isinstance(rows.schema[column].dataType, IntegralType):
+        return repeated_numbers(rows, [], column)
+    return _value_counts(rows, column).where("copies > 1")
 
-def _null_rows(rows: DataFrame, column: str, _: ModelReader) -> DataFrame:
-    return rows.where(F.isnull(column))
 
+def orphan_values(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """The non-null values that the parent's column of the same name lacks, with their `copies`.
 
-def _repeated_values(rows: DataFrame, column: str, _: ModelReader) -> DataFrame:
-    return rows.where(F.isnotnull(column)).groupBy(column).count().where(F.col("count") > 1)
+    Values are counted first, so a key that most rows share meets the parent only once.
+    """
+    known = parent.select(column, F.lit(True).alias("is_known")).distinct()
+    return _value_counts(rows, column).join(known, column, "left").where("is_known IS NULL").drop("is_known")
+
+
+@dataclass(frozen=True)
+class ColumnTest:
+    """A rule for a column. `failures(rows, column, read)` counts the breaches; `read` gives other models."""
+
+    name: str
+    failures: Callable[[DataFrame, str, ModelReader], int]
 
 
-NOT_NULL = ColumnTest("not_null", _null_rows)
-UNIQUE = ColumnTest("unique", _repeated_values)
+NOT_NULL = ColumnTest("not_null", lambda rows, column, _: null_rows(rows, column).count())
+UNIQUE = ColumnTest("unique", lambda rows, column, _: repeated_values(rows, column).count())
 
 
 def relationship(parent: str) -> ColumnTest:
-    """The rule that every non-null value occurs in the column of the same name of the `parent` model."""
+    """The rule that every row's non-null value occurs in the `parent` model."""
 
-    def orphans(rows: DataFrame, column: str, read: ModelReader) -> DataFrame:
-        return rows.where(F.isnotnull(column)).join(read(parent).select(column), column, "left_anti")
+    def orphan_rows(rows: DataFrame, column: str, read: ModelReader) -> int:
+        return orphan_values(rows, column, read(parent)).agg(F.sum("copies")).first()[0] or 0
 
-    return ColumnTest("relationships", orphans)
+    return ColumnTest("relationships", orphan_rows)
 
 
 Declarations = Mapping[str, Mapping[str, Sequence[ColumnTest]]]
@@ -73,16 +91,16 @@ class QualityReport:
 
 
 def run_tests(spark: SparkSession, read: ModelReader, declarations: Declarations = WAREHOUSE_TESTS) -> QualityReport:
-    """Count the violations of every declared test on the models that `read` returns by name.
+    """Count the failures of every declared test on the models that `read` returns by name.
 
-    Each test is a job of its own, so one that cannot run stops no other: it fails with null `failures`.
-    A null test is a pushed-down filter, which Parquet answers from its statistics where there are no nulls.
+    Each test is a job of its own that reads one column, so one that cannot run stops no other: it is
+    reported as not passed, with null `failures`.
     """
 
     def outcome(declared: tuple[str, str, ColumnTest]) -> tuple:
         model, column, test = declared
         try:
-            failures = test.violations(read(model), column, read).count()
+            failures = test.failures(read(model), column, read)
         except Exception:
             logger.exception("Test %s on %s.%s could not run", test.name, model, column)
             failures = None

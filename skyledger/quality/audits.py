@@ -7,18 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import clean_city, clean_country
-from skyledger.functions.weather import LOCATION, LOCATION_DAY, MEASURES, NOT_A_HOLIDAY
+from skyledger.functions.weather import LOCATION, MEASURES, NOT_A_HOLIDAY
 from skyledger.models import staging
 from skyledger.models.star import COUNTRY_DAY, dim_holiday
-from skyledger.operators.counting import union_all
+from skyledger.operators.counting import repeated_numbers, union_all
 from skyledger.operators.gaps import missing_day_ranges
 from skyledger.sources import weather_feed
+from skyledger.storage.scratch import materialize
 
 # The most days since the last delivery that still meet the weekly and the monthly freshness target.
 WEEKLY_TARGET_DAYS = 7
 MONTHLY_TARGET_DAYS = 31
 
 
+def _located_days(bronze_weather: DataFrame) -> DataFrame:
+    return staging.clean_weather(bronze_weather).where("country_code IS NOT NULL")
+
+
 def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The nulls in every column of these tables, batch by batch, in one pass over each table."""
 
@@ -43,10 +48,10 @@ def duplicate_days(bronze_weather: DataFrame) -> DataFrame:
 
     A first pass over the keys alone finds the few days with several rows; only those are looked at in full.
     """
-    days = staging.clean_weather(bronze_weather).where("country_code IS NOT NULL")
-    repeated = days.groupBy(*LOCATION_DAY).count().where(F.col("count") > 1)
+    days = _located_days(bronze_weather).withColumn("day", F.unix_date("date_key"))
+    repeated = materialize(repeated_numbers(days, LOCATION, "day"))
     return (
-        days.join(repeated, list(LOCATION_DAY), "left_semi")
+        days.join(repeated, [*LOCATION, "day"], "left_semi")
         .distinct()
         .groupBy("date_key", *LOCATION)
         .agg(
@@ -99,8 +104,11 @@ def fact_reconciliation(bronze_weather: DataFrame, holidays: DataFrame) -> DataF
             "IF(country_code IS NULL, 0, rows * coalesce(variants, 1)) AS fact_rows",
         )
     )
-    stages = bronze.unionByName(staged.selectExpr("country_code", "rows AS staged_rows"), True).unionByName(multiplied, True)
-    totals = stages.groupBy("country_code").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in stages.columns[1:]))
+    stages = bronze.unionByName(multiplied, allowMissingColumns=True).unionByName(
+        staged.selectExpr("country_code", "rows AS staged_rows"), allowMissingColumns=True
+    )
+    counts = (F.zeroifnull(F.sum(name)).alias(name) for name in stages.columns[1:])
+    totals = stages.groupBy("country_code").agg(*counts)
     return totals.selectExpr(
         "country_code",
         "bronze_rows",
@@ -115,8 +123,7 @@ def fact_reconciliation(bronze_weather: DataFrame, holidays: DataFrame) -> DataF
 
 def missing_days(bronze_weather: DataFrame) -> DataFrame:
     """The gaps in each location's daily series. A day counts as present even without measures."""
-    days = staging.clean_weather(bronze_weather).where("country_code IS NOT NULL")
-    return missing_day_ranges(days, LOCATION, "date_key")
+    return missing_day_ranges(_located_days(bronze_weather), LOCATION, "date_key")
 
 
 def freshness(cities: DataFrame, bronze_weather: DataFrame, check_date: date) -> DataFrame:

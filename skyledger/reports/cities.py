@@ -159,7 +159,8 @@ def yearly_records(fact: DataFrame) -> DataFrame:
 
 def holiday_records(fact: DataFrame, limit: int = 5) -> DataFrame:
     """Two lists per city: its 'wettest' holidays, and as 'hot_dry' the hottest ones without any rain."""
-    scores = F.stack(F.lit(2), F.lit("wettest"), RAIN, F.lit("hot_dry"), F.expr(f"CAST(IF({RAIN} = 0, {HIGH}, NULL) AS DECIMAL(6, 2))"))
+    dry_high = F.when(F.col(RAIN) == 0, F.col(HIGH)).cast(fact.schema[RAIN].dataType)
+    scores = F.stack(F.lit(2), F.lit("wettest"), RAIN, F.lit("hot_dry"), dry_high)
     candidates = fact.where("is_holiday").select(
         "city", "date_key", "holiday_name", RAIN, HIGH, scores.alias("list_name", "score")
     )

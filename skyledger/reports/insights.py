@@ -7,16 +7,12 @@ holiday dimension.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.exact import mean, rounded, total
-from skyledger.functions.weather import HIGH, HOLIDAY, LOW, RAIN, REGULAR_DAY, day_type
-from skyledger.models.marts import rain_chances, rounded_means
+from skyledger.functions.exact import mean, rounded, rounded_means, total
+from skyledger.functions.weather import EXTREME_PERCENT, HIGH, HOLIDAY, LOW, RAIN, REGULAR_DAY, day_type, rain_chances
 from skyledger.models.star import NO_HOLIDAY_ID
 from skyledger.operators.histogram import ranked_histogram
 from skyledger.operators.ranking import top_rows
 
-# The share of days, in percent, that counts as extreme at either end.
-_EXTREME_PERCENT = 5
-
 
 def _is_holiday() -> Column:
     return F.col("holiday_id") != NO_HOLIDAY_ID
@@ -77,8 +73,7 @@ def seasonal(fact: DataFrame) -> DataFrame:
 
 def rain(fact: DataFrame) -> DataFrame:
     """The chance of rain and of heavy rain on holidays and on regular days."""
-    chances = fact.groupBy(day_type(_is_holiday())).agg(*rain_chances())
-    return chances.select("day_type", "total_days", "rainy_days", "pct_rainy", "heavy_rain_days", "pct_heavy_rain")
+    return fact.groupBy(day_type(_is_holiday())).agg(*rain_chances())
 
 
 def yearly(fact: DataFrame) -> DataFrame:
@@ -116,10 +111,10 @@ def extremes(fact: DataFrame) -> DataFrame:
     A day's percentile is its percent rank by daily high. Days without a high rank above all others, so
     they can count as hot.
     """
-    histogram = ranked_histogram(fact, [], HIGH, _is_holiday())
+    histogram = ranked_histogram(fact, [], HIGH, F.count_if(_is_holiday()).alias("holidays"))
     rank, others = F.col("below") * 100, F.greatest(F.col("group_rows") - 1, F.lit(1))
     days_by_type = F.stack(
-        F.lit(2), F.lit(HOLIDAY), F.col("flagged"), F.lit(REGULAR_DAY), F.col("rows") - F.col("flagged")
+        F.lit(2), F.lit(HOLIDAY), F.col("holidays"), F.lit(REGULAR_DAY), F.col("rows") - F.col("holidays")
     )
 
     def days_where(condition: Column) -> Column:
@@ -130,8 +125,8 @@ def extremes(fact: DataFrame) -> DataFrame:
         .where("days > 0")
         .groupBy("day_type")
         .agg(
-            days_where(rank >= others * (100 - _EXTREME_PERCENT)).alias("top_5pct_hot_days"),
-            days_where(rank <= others * _EXTREME_PERCENT).alias("bottom_5pct_cold_days"),
+            days_where(rank >= others * (100 - EXTREME_PERCENT)).alias("top_5pct_hot_days"),
+            days_where(rank <= others * EXTREME_PERCENT).alias("bottom_5pct_cold_days"),
             F.sum("days").alias("total_days"),
         )
     )

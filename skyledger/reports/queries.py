@@ -1,12 +1,14 @@
 """Each report computed straight from the input tables of a data folder, without a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.config import DEFAULT_CITY_PAIR
 from skyledger.models import marts, star
 from skyledger.models import queries as models
 from skyledger.reports import cities, insights, pivots, raw
 from skyledger.sources.inputs import read_input
+from skyledger.storage.scratch import materialize
 
 
 def _raw_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,22 +68,34 @@ def city_wettest_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overview_day_type_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's highs and chances of rain on holidays and regular days, in one row."""
-    fact = models.fact_rows(spark, data_dir)
-    return pivots.day_type_pivot(marts.weather_summary(fact), marts.rain_probability(fact))
+    sums = materialize(marts.totals(models.fact_rows(spark, data_dir), "is_holiday"))
+    return pivots.day_type_pivot(marts.weather_summary(sums), marts.rain_probability(sums))
+
+
+def _compared_totals(spark: SparkSession, data_dir: str, compared: tuple[str, str], *grain: str) -> DataFrame:
+    """The mart totals of two cities, and an empty row for every year and month that any city has.
+
+    The other cities only decide which periods are listed, so their rows are never deduplicated or joined.
+    """
+    sums = marts.totals(models.fact_rows(spark, data_dir).where(F.col("city").isin(*compared)), *grain)
+    days = star.dim_date(models.cleaned_weather(spark, data_dir).where("country_code IS NOT NULL"))
+    return sums.unionByName(days.select("year", "month"), allowMissingColumns=True)
 
 
 def overview_yearly_pivot(
     spark: SparkSession, data_dir: str, compared: tuple[str, str] = DEFAULT_CITY_PAIR
 ) -> DataFrame:
     """Two cities' highs and rainfall, year by year."""
-    return pivots.yearly_pivot(models.mart_yearly_climate_trends(spark, data_dir), compared)
+    sums = _compared_totals(spark, data_dir, compared, "year")
+    return pivots.yearly_pivot(marts.yearly_climate_trends(sums), compared)
 
 
 def overview_monthly_pivot(
     spark: SparkSession, data_dir: str, compared: tuple[str, str] = DEFAULT_CITY_PAIR
 ) -> DataFrame:
     """Two cities' holiday and regular-day highs, month by month."""
-    return pivots.monthly_pivot(models.mart_monthly_seasonality(spark, data_dir), compared)
+    sums = _compared_totals(spark, data_dir, compared, "month", "is_holiday")
+    return pivots.monthly_pivot(marts.monthly_seasonality(sums), compared)
 
 
 def overview_wettest_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +115,7 @@ def insight_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insight_per_holiday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical weather and records per holiday name over all cities."""
-    return insights.per_holiday(models.fact_rows(spark, data_dir), models.dim_holiday(spark, data_dir))
+    return insights.per_holiday(models.holiday_fact_rows(spark, data_dir), models.dim_holiday(spark, data_dir))
 
 
 def insight_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,12 +135,12 @@ def insight_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insight_weekend_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holidays on weekends beside those on weekdays."""
-    return insights.weekend_holidays(models.fact_rows(spark, data_dir))
+    return insights.weekend_holidays(models.holiday_fact_rows(spark, data_dir))
 
 
 def insight_holiday_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five wettest and the five hottest rain-free holiday observations."""
-    return insights.holiday_records(models.fact_rows(spark, data_dir), models.dim_holiday(spark, data_dir))
+    return insights.holiday_records(models.holiday_fact_rows(spark, data_dir), models.dim_holiday(spark, data_dir))
 
 
 def insight_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +152,7 @@ def app_city_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities on offer. Repeats change no date range, so the weather is not deduplicated."""
     weather = models.cleaned_weather(spark, data_dir)
     silver = star.silver_weather_holidays(weather, models.stg_holidays(spark, data_dir))
-    return cities.directory(star.locations(weather), star.fact_rows(silver, models.dim_holiday(spark, data_dir)))
+    return cities.directory(star.locations(weather), silver.where("country_code IS NOT NULL"))
 
 
 def app_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,18 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import is_weekend, timestamp_text
 from skyledger.functions.exact import finite, raw_mean, raw_total, rounded
-from skyledger.functions.weather import HIGH, HOLIDAY, LOCATION, LOW, MEASURES, NOT_A_HOLIDAY, RAIN, REGULAR_DAY, day_type
-from skyledger.models.marts import rain_chances
+from skyledger.functions.weather import (
+    HIGH,
+    HOLIDAY,
+    LOCATION,
+    LOW,
+    MEASURES,
+    NOT_A_HOLIDAY,
+    RAIN,
+    REGULAR_DAY,
+    day_type,
+    rain_chances,
+)
 from skyledger.operators.ranking import top_rows
 
 
@@ -76,34 +86,35 @@ def yearly(weather: DataFrame) -> DataFrame:
 
 
 def monthly(pairs: DataFrame) -> DataFrame:
-    """Holidays beside regular days per city and calendar month. It also accepts the `flat_fact`."""
+    """Holidays beside regular days per city and calendar month."""
     days = _finite_measures(pairs).groupBy("city", "month", "day_type")
     return days.agg(*_raw_means(1, avg_max_temp=HIGH, avg_precip=RAIN))
 
 
 def rain_probability(pairs: DataFrame) -> DataFrame:
-    """The chance of rain per city on holidays and regular days. It also accepts the `flat_fact`."""
+    """The chance of rain per city on holidays and regular days."""
     return _finite_measures(pairs).groupBy("city", "day_type").agg(*rain_chances()).drop("heavy_rain_days")
 
 
-def wettest_pairs(pairs: DataFrame, limit: int = 10, *, time: str = "obs_time") -> DataFrame:
-    """The wettest holiday rows of all cities with their `place`; `time` is the column that dates them."""
-    order = [f"-{RAIN}", time, "city", "holiday_name", HIGH]
-    return top_rows(_finite_measures(pairs.where(_is_holiday())), order, limit)
-
-
-def wettest_holidays(pairs: DataFrame, limit: int = 10) -> DataFrame:
-    """The wettest holiday observations of all cities, rounded for display."""
-    return wettest_pairs(pairs, limit).select(
+def wettest_pairs(pairs: DataFrame, limit: int = 10) -> DataFrame:
+    """The wettest holiday observations of all cities with their `place`, unrounded."""
+    order = [f"-{RAIN}", "obs_time", "city", "holiday_name", HIGH]
+    return top_rows(_finite_measures(pairs.where(_is_holiday())), order, limit).select(
         "place",
         timestamp_text(F.col("obs_time")).alias("date_text"),
         "city",
         "holiday_name",
-        rounded(F.col(RAIN), 1).alias("precipitation_mm"),
-        rounded(F.col(HIGH), 1).alias("max_temp_c"),
+        F.col(RAIN).alias("precipitation_mm"),
+        F.col(HIGH).alias("max_temp_c"),
     )
 
 
+def wettest_holidays(pairs: DataFrame, limit: int = 10) -> DataFrame:
+    """The `wettest_pairs`, rounded for display."""
+    figures = ("precipitation_mm", "max_temp_c")
+    return wettest_pairs(pairs, limit).withColumns({name: rounded(F.col(name), 1) for name in figures})
+
+
 def timeline(pairs: DataFrame) -> DataFrame:
     """Every observation with a 0/1 holiday flag and a label, for timeline charts."""
     return pairs.select(
@@ -128,3 +139,13 @@ def flat_fact(pairs: DataFrame) -> DataFrame:
         F.coalesce("holiday_name", F.lit(NOT_A_HOLIDAY)).alias("holiday_name"),
         "day_type",
     )
+
+
+def pairs_of_flat_fact(flat: DataFrame) -> DataFrame:
+    """A `flat_fact` with the columns of the pairs that it was made from, so every report here accepts it."""
+    return flat.withColumns(
+        {
+            "obs_time": F.col("date_key").cast("timestamp_ntz"),
+            "holiday_name": F.nullif("holiday_name", F.lit(NOT_A_HOLIDAY)),
+        }
+    )

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.weather import HIGH, RAIN
 from skyledger.reports import cities, insights, raw
 from skyledger.serving.panels import Panel
 from skyledger.storage.scratch import materialize
@@ -62,9 +61,8 @@ def city_report(warehouse: Warehouse, city: str) -> dict[str, Panel]:
 
 def saved_questions(exported: Callable[[str], DataFrame]) -> dict[int, Panel]:
     """The answers to the reporting tool's eight questions, from the tables that `exported` returns by name."""
-    days, summary = exported("fact_weather_holiday"), exported("summary_holiday_vs_regular")
-    ranking, yearly = exported("per_holiday_weather"), exported("yearly_trend")
-    wettest = raw.wettest_pairs(days, time="date_key").select("place", "date_key", "city", "holiday_name", RAIN, HIGH)
+    days = raw.pairs_of_flat_fact(exported("fact_weather_holiday"))
+    summary, ranking, yearly = map(exported, ("summary_holiday_vs_regular", "per_holiday_weather", "yearly_trend"))
 
     def by_city(title: str, rows: DataFrame, *label: str) -> Panel:
         return Panel(title, rows, label, ["city", *label])
@@ -73,7 +71,7 @@ def saved_questions(exported: Callable[[str], DataFrame]) -> dict[int, Panel]:
         1: by_city("Holidays and regular days", summary, "day_type"),
         2: by_city("Highs", summary.select("city", "day_type", "avg_max_temp"), "day_type"),
         3: Panel("Holidays by warmth", ranking, ["holiday_name"], ["city", "-avg_max_temp", "holiday_name"]),
-        4: Panel("The ten wettest holidays", wettest, ["place"]),
+        4: Panel("The ten wettest holidays", raw.wettest_pairs(days), ["place"]),
         5: by_city("Temperatures by year", yearly.select("city", "year", "avg_max_temp", "avg_min_temp"), "year"),
         6: by_city("Rainfall by year", yearly.select("city", "year", "total_precipitation"), "year"),
         7: by_city("Highs by month", raw.monthly(days).drop("avg_precip"), "month", "day_type"),

@@ -5,6 +5,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
+from skyledger.operators.concurrency import side_by_side
 from skyledger.operators.counting import literal_rows, table_sizes
 from skyledger.plans.build import MODELS
 from skyledger.storage.warehouse import Warehouse
@@ -40,9 +41,11 @@ PUBLISHED_NAMES = (
 
 def publish_gold(warehouse: Warehouse, models: Collection[str] = GOLD_MODELS) -> None:
     """Create or replace every name of these models. The names are views: no copy, and never out of date."""
-    for name, model, _ in PUBLISHED_NAMES:
-        if model in models:
-            warehouse.define_view(LAYER, name, f"SELECT * FROM {warehouse.sql_name('gold', model)}")
+
+    def publish(entry: PublishedName) -> None:
+        warehouse.define_view(LAYER, entry.name, f"SELECT * FROM {warehouse.sql_name('gold', entry.model)}")
+
+    side_by_side(warehouse.spark, publish, (entry for entry in PUBLISHED_NAMES if entry.model in models))
 
 
 def list_published(warehouse: Warehouse) -> list[str]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from skyledger.storage import files
 from skyledger.storage.table import StoredTable
 
 _AUDIT = "_source_system string, _batch_id string, _ingested_at timestamp_ntz"
@@ -43,14 +44,13 @@ def read_all_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "bronze_weather").union(read_input(spark, data_dir, "weather_updates"))
 
 
-def stream_input(
-    spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_input(spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int | None = None) -> DataFrame:
     """The table as a stream of its files, at most `files_per_batch` of them in one micro-batch."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(input_path(data_dir, name))
+    # A stream takes a folder or a pattern, but not the path of a single file.
+    return reader.parquet(files.any_of(str(data_dir), [f"{name}.parquet"]))
 
 
 def adopt_inputs(table: StoredTable, data_dir: str, *names: str) -> StoredTable:

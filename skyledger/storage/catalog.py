@@ -6,40 +6,39 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 
-def _ensure_schema(spark: SparkSession, name: str) -> None:
-    schema = name.partition(".")[0]
+def ensure_schema(spark: SparkSession, schema: str, location: str) -> None:
     if not spark.catalog.databaseExists(schema):
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION :location", args={"location": location})
 
 
 def _kind(spark: SparkSession, name: str) -> str | None:
-    return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+    """'EXTERNAL', 'VIEW' or None. Dropping a managed table would delete its files, so none is ever taken over."""
+    kind = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+    if kind == "MANAGED":
+        raise ValueError(f"{name} is a managed table of the catalog; choose another schema prefix")
+    return kind
 
 
 def define_view(spark: SparkSession, name: str, query: str) -> None:
-    """Create or replace the view `schema.name`."""
-    _ensure_schema(spark, name)
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
-def point_at(spark: SparkSession, name: str, schema: StructType, paths: Sequence[str]) -> None:
-    """Make `schema.name` read these Parquet paths: an external table for one, a view for any other number."""
-    _ensure_schema(spark, name)
+def point_table_at(spark: SparkSession, name: str, schema: StructType, path: str) -> None:
+    """Make `name` an external table on this Parquet path. With unchanged columns, readers see no gap."""
     kind = _kind(spark, name)
-    if kind == "MANAGED":
-        raise ValueError(f"{name} is a managed table of the catalog; choose another schema prefix")
-    if len(paths) == 1 and kind == "EXTERNAL" and spark.table(name).schema == schema.toNullable():
-        spark.sql(f"ALTER TABLE {name} SET LOCATION :path", args={"path": paths[0]})
-    elif len(paths) == 1:
-        if kind:
-            spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
-        spark.catalog.createTable(name, path=paths[0], source="parquet", schema=schema.toNullable())
-    else:
-        if kind == "EXTERNAL":
-            spark.sql(f"DROP TABLE {name}")
-        nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-        scans = (f"SELECT * FROM parquet.`{path}`" for path in paths)
-        define_view(spark, name, " UNION ALL ".join(scans) or f"SELECT {nulls} WHERE false")
+    if kind == "EXTERNAL" and spark.table(name).schema.simpleString() == schema.simpleString():
+        spark.sql(f"ALTER TABLE {name} SET LOCATION :path", args={"path": path})
+        return
+    if kind:
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema.toNullable())
+
+
+def point_view_at(spark: SparkSession, name: str, paths: Sequence[str]) -> None:
+    """Make `name` a view on several Parquet paths or patterns, which a table's one location cannot hold."""
+    if _kind(spark, name) == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
+    define_view(spark, name, " UNION ALL ".join(f"SELECT * FROM parquet.`{path}`" for path in paths))
 
 
 def list_objects(spark: SparkSession, schema: str) -> list[str]:

@@ -1,5 +1,6 @@
 """The few file operations that tables need, on any file system that Spark can reach."""
 
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,11 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def any_of(folder: str, names: Iterable[str]) -> str:
+    """A pattern that matches exactly these entries of a folder."""
+    return folder + "/{" + ",".join(names) + "}"
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden; none if it is missing."""
     file_system, hadoop_path = _locate(spark, folder)

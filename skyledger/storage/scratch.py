@@ -17,14 +17,14 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors of the cluster share")
     return _local_folder().name
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path below `spark.checkpoint.dir`. Only a local session may leave that setting out."""
-    return f"{_shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    return f"{_shared_folder(spark)}/skyledger-{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Tables that are replaced or extended entirely or not at all.
 
 Spark's overwrite mode deletes the old files before the new ones exist, so a stopped job loses the table.
-Here every write goes to a new folder, and only then does a small numbered file in `_versions` name the
-folders that make up the table. Until that file exists, readers see the previous version. Nothing is
+Here Spark writes to a new folder every time, and only then does a small numbered file in `_versions` name
+the folders that make up the table. Until that file exists, readers see the previous version. Nothing is
 deleted, so a DataFrame keeps reading the version that it started with.
 """
 
@@ -27,12 +27,18 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. Number 0 stands for a table that does not exist yet."""
+    """One state of a table. Number 0 stands for a table that does not exist yet.
+
+    The table's own folders are recorded by name, so that it can be moved; adopted ones by their full address.
+    """
 
     number: int = 0
     schema: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
-    tokens: list[str] = field(default_factory=list)
+    token: str | None = None
+
+    def holds(self, token: str | None) -> bool:
+        return token is not None and token == self.token
 
     def folders_of(self, years: Collection[int] | None) -> list[str]:
         """The folders that may hold rows of these years: their own, and those not split by year."""
@@ -42,13 +48,17 @@ class Version:
         return [folder for folder, match in matches if not match or int(match[1]) in years]
 
 
+def _is_adopted(folder: str) -> bool:
+    return ":/" in folder
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table in a folder, with one writer at a time. With a `catalog_name`, SQL can read it too.
 
     The write methods share two options. `year` is an expression by which the rows are split into yearly
-    folders, so that later jobs can read or rewrite single years. `token` names the write: a table that
-    already holds the token is left alone, which is what makes restarted jobs and replayed batches safe.
+    folders, so that later jobs can read or rewrite single years. `token` names the write, and the table
+    remembers the last name: repeating that write does nothing, which makes restarts and replays safe.
     """
 
     spark: SparkSession
@@ -66,13 +76,11 @@ class StoredTable:
         return self.version().number > 0
 
     def holds(self, token: str) -> bool:
-        return token in self.version().tokens
+        return self.version().holds(token)
 
     def read(self, years: Collection[int] | None = None) -> DataFrame:
         """The current rows; with `years`, only the folders that may hold rows of those years."""
-        version = self.version()
-        if not version.number:
-            raise MissingTableError(f"No table has been written to {self.path}")
+        version = self._existing_version()
         return self._scan(StructType.fromJson(version.schema), version.folders_of(years))
 
     def read_or_empty(self, like: DataFrame, years: Collection[int] | None = None) -> DataFrame:
@@ -81,7 +89,7 @@ class StoredTable:
 
     def paths(self) -> list[str]:
         """The folders of the current version, for readers outside Spark."""
-        return self._resolve(self.version().folders)
+        return self._resolve(self._existing_version().folders)
 
     def obsolete_paths(self) -> list[str]:
         """Folders of earlier versions and stopped writes, which can go once no job reads or writes them."""
@@ -94,7 +102,7 @@ class StoredTable:
 
     def adopt(self, schema: StructType, *paths: str) -> None:
         """Make existing files the table's content without copying them. They are never changed."""
-        self._commit(self.version(), schema, [files.absolute(self.spark, path) for path in paths], [])
+        self._commit(self.version(), schema, [files.absolute(self.spark, path) for path in paths], None)
 
     def replace(
         self,
@@ -110,42 +118,55 @@ class StoredTable:
         `force` writes even if the table holds the token. With `unless_empty`, no rows leave the table as it is.
         """
         before = self.version()
-        if token in before.tokens and not force:
+        if before.holds(token) and not force:
             return
         written = self._write(rows, year)
         if not (unless_empty and self._scan(rows.schema, written).isEmpty()):
-            self._commit(before, rows.schema, written, [token])
+            self._commit(before, rows.schema, written, token)
 
     def replace_years(self, rows: DataFrame, years: Collection[int], *, year: Column) -> None:
         """Put `rows` in the place of what `read(years)` returns. Other years keep their files."""
-        before = self.version()
+        before = self._existing_version()
         self._require_same_columns(before, rows)
         replaced = set(before.folders_of(years))
         kept = [folder for folder in before.folders if folder not in replaced]
-        self._commit(before, rows.schema, kept + self._write(rows, year), before.tokens)
+        self._commit(before, rows.schema, kept + self._write(rows, year), before.token)
 
     def append(self, rows: DataFrame, *, year: Column | None = None, token: str | None = None) -> None:
         """Add `rows` to the table, creating it if need be."""
         before = self.version()
-        if token in before.tokens:
+        if before.holds(token):
             return
         self._require_same_columns(before, rows)
         written = self._write(rows, year)
         if not (before.number and self._scan(rows.schema, written).isEmpty()):
-            self._commit(before, rows.schema, before.folders + written, [*before.tokens, token])
+            self._commit(before, rows.schema, before.folders + written, token or before.token)
 
     def register(self) -> None:
         """Point the table's catalog entry, if it has one, at the current version."""
         self._register(self.version())
 
     def _register(self, version: Version) -> None:
-        if self.catalog_name and version.number:
-            paths = [files.absolute(self.spark, path) for path in self._resolve(version.folders)]
-            catalog.point_at(self.spark, self.catalog_name, StructType.fromJson(version.schema), paths)
+        if not (self.catalog_name and version.number):
+            return
+        home = files.absolute(self.spark, self.path)
+        catalog.ensure_schema(self.spark, self.catalog_name.partition(".")[0], home.rpartition("/")[0])
+        paths = [folder for folder in version.folders if _is_adopted(folder)]
+        if own := [folder for folder in version.folders if not _is_adopted(folder)]:
+            paths.append(files.any_of(home, own) if len(own) > 1 else f"{home}/{own[0]}")
+        if len(version.folders) == 1:
+            catalog.point_table_at(self.spark, self.catalog_name, StructType.fromJson(version.schema), paths[0])
+        else:
+            catalog.point_view_at(self.spark, self.catalog_name, paths)
+
+    def _existing_version(self) -> Version:
+        version = self.version()
+        if not version.number:
+            raise MissingTableError(f"No table has been written to {self.path}")
+        return version
 
     def _resolve(self, folders: Sequence[str]) -> list[str]:
-        """Own folders are recorded by name, so that a table can be moved; adopted ones by full address."""
-        return [folder if ":/" in folder else f"{self.path}/{folder}" for folder in folders]
+        return [folder if _is_adopted(folder) else f"{self.path}/{folder}" for folder in folders]
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).format(self.file_format).load(self._resolve(folders))
@@ -156,6 +177,7 @@ class StoredTable:
             raise ValueError(f"{self.path} holds {stored}, not {offered}")
 
     def _write(self, rows: DataFrame, year: Column | None) -> list[str]:
+        """Write the rows to at least one new folder, so that even an empty table has a file with its columns."""
         name = f"data-{uuid4().hex}"
         writer = rows.write if year is None else rows.withColumn(_YEAR_COLUMN, year).write.partitionBy(_YEAR_COLUMN)
         if self.file_format == "json":
@@ -163,10 +185,11 @@ class StoredTable:
         writer.format(self.file_format).save(f"{self.path}/{name}")
         if year is None:
             return [name]
-        return [f"{name}/{part}" for part in files.list_names(self.spark, f"{self.path}/{name}")]
+        years = files.list_names(self.spark, f"{self.path}/{name}")
+        return [f"{name}/{part}" for part in years] or self._write(rows.limit(0), None)
 
-    def _commit(self, before: Version, schema: StructType, folders: list[str], tokens: list[str | None]) -> None:
-        version = Version(before.number + 1, schema.jsonValue(), folders, [token for token in tokens if token])
+    def _commit(self, before: Version, schema: StructType, folders: list[str], token: str | None) -> None:
+        version = Version(before.number + 1, schema.jsonValue(), folders, token)
         name = f"{version.number:010d}.json"
         files.create_text(self.spark, f"{self.path}/_versions", name, json.dumps(asdict(version)))
         self._register(version)

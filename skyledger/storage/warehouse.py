@@ -45,6 +45,7 @@ class Warehouse:
         return self.spark.table(self.sql_name(layer, name))
 
     def define_view(self, layer: str, name: str, query: str) -> None:
+        catalog.ensure_schema(self.spark, self.schema(layer), files.absolute(self.spark, f"{self.location}/{layer}"))
         catalog.define_view(self.spark, self.sql_name(layer, name), query)
 
     def objects(self, layer: str) -> list[str]:

@@ -1,5 +1,6 @@
 """Continuous versions of the load and the marts, which resume after a stop without loss or repeats.
 
-Corrections arrive years after the day that they correct, so no job sets a watermark: no row is too late.
-Each job says instead what keeps its state in bounds.
+Corrections arrive years after the day that they correct, so no row is too late and no watermark could ever
+clear a state store. The jobs therefore keep none. What they must remember is in their stored tables, which
+are compressed, can be read by year and can be inspected like any other.
 """

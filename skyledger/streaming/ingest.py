@@ -7,6 +7,7 @@ from skyledger.functions.calendar import timestamp_literal
 from skyledger.functions.weather import LOCATION, MEASURES, is_rainy
 from skyledger.models.staging import clean_weather
 from skyledger.models.star import silver_weather_holidays
+from skyledger.operators.concurrency import side_by_side
 from skyledger.operators.merge import not_matching
 from skyledger.sources.audit import audit_columns
 from skyledger.sources.weather_feed import SOURCE_SYSTEM, explode_days, judge_responses
@@ -36,11 +37,10 @@ def payload_ingest(warehouse: Warehouse, payloads: DataFrame, cities: DataFrame)
             "obs_time", *MEASURES, *LOCATION, *audit_columns(SOURCE_SYSTEM, F.col("fetched_at")), *_RESPONSE
         )
         rejects = batch.where(~is_loaded).select(*payloads.columns, "outcome")
-        warehouse.table(*LANDED_DAYS).append(days, token=token)
-        warehouse.table(*REJECTED_RESPONSES).append(rejects, token=token)
+        writes = {LANDED_DAYS: days, REJECTED_RESPONSES: rejects}
+        side_by_side(warehouse.spark, lambda name: warehouse.table(*name).append(writes[name], token=token), writes)
 
-    rejected_body = F.when(~is_loaded, F.col("body"))
-    return StreamJob(responses.withColumn("body", rejected_body), store, warehouse.checkpoint("payload_ingest"))
+    return StreamJob(responses, store, warehouse.checkpoint("payload_ingest"))
 
 
 def ingest_report(warehouse: Warehouse) -> DataFrame:

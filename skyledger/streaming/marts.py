@@ -1,7 +1,5 @@
 """Marts in the `live` layer that follow the weather deliveries, whatever their order and grouping."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,95 +11,98 @@ from skyledger.functions.weather import (
     LOCATION,
     LOCATION_DAY,
     LOW,
-    MEASURES,
     RAIN,
     day_type,
     is_heavy_rain,
     is_rainy,
     rain_category,
 )
-from skyledger.incremental.readings import PRECEDENCE, winning_readings
+from skyledger.incremental.readings import PRECEDENCE, READING_COLUMNS, winning_readings
 from skyledger.models.staging import clean_weather, named_holidays
 from skyledger.models.star import COUNTRY_DAY
-from skyledger.operators.merge import greatest_per_key, matching, upsert, years_in
+from skyledger.operators.merge import greatest_per_key, matching, not_matching, years_in
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming.runner import StreamJob
 
 LAYER = "live"
 
+_COUNTRY_WEEK = ("country_code", "week_start")
+_RAIN_COUNTS = ("total_days", "rainy_days", "heavy_rain_days")
+
 
 def _located_days(deliveries: DataFrame) -> DataFrame:
-    return clean_weather(deliveries).where("country_code IS NOT NULL")
+    return clean_weather(deliveries).where("country_code IS NOT NULL").select(*READING_COLUMNS)
 
 
-def _keep_current(warehouse: Warehouse, name: str, changes: DataFrame, keys: Sequence[str]) -> StreamJob:
-    """Mirror a streaming aggregate in a table: each changed group takes the place of its stored row."""
-    table = warehouse.table(LAYER, name)
+def latest_readings(warehouse: Warehouse, deliveries: DataFrame) -> StreamJob:
+    """Keep each location's most recent day and its winning reading in `live.latest_readings`."""
+    mart = warehouse.table(LAYER, "latest_readings")
 
     def store(batch: DataFrame, token: str) -> None:
-        table.replace(upsert(table.read_or_empty(batch), batch, keys), token=token)
-
-    return StreamJob(changes, store, warehouse.checkpoint(name))
+        candidates = mart.read_or_empty(batch).unionByName(batch)
+        mart.replace(greatest_per_key(candidates, LOCATION, ("date_key", *PRECEDENCE)), token=token)
 
-
-def latest_readings(warehouse: Warehouse, deliveries: DataFrame) -> StreamJob:
-    """Keep each location's most recent day in `live.latest_readings`. The state is one row per location."""
-    latest = greatest_per_key(_located_days(deliveries), LOCATION, ("date_key", *PRECEDENCE))
-    changes = latest.select(*LOCATION_DAY, *MEASURES, "_ingested_at")
-    return _keep_current(warehouse, "latest_readings", changes, LOCATION)
+    return StreamJob(_located_days(deliveries), store, warehouse.checkpoint("latest_readings"))
 
 
 def holiday_rain_alerts(warehouse: Warehouse, deliveries: DataFrame, holidays: DataFrame) -> StreamJob:
     """Keep one alert per location and holiday with heavy rain in `live.holiday_rain_alerts`.
 
-    A later delivery can raise an alert's peak but never withdraws it. The state is one row per alert.
+    A later delivery can raise an alert's peak but never withdraws it.
     """
-    keys = (*LOCATION_DAY, "holiday_name")
-    alerts = (
+    mart, keys = warehouse.table(LAYER, "holiday_rain_alerts"), (*LOCATION_DAY, "holiday_name")
+    reports = (
         _located_days(deliveries)
         .where(F.col(RAIN) >= HEAVY_BAND_MM)
         .join(named_holidays(holidays), COUNTRY_DAY)
-        .groupBy(*keys)
-        .agg(F.min("_ingested_at").alias("first_reported_at"), F.max(RAIN).alias("peak_mm"))
-        .select("*", rain_category(F.col("peak_mm")))
+        .select(*keys, F.col("_ingested_at").alias("first_reported_at"), F.col(RAIN).alias("peak_mm"))
+    )
+
+    def store(batch: DataFrame, token: str) -> None:
+        reported = mart.read_or_empty(batch).select(*batch.columns).unionByName(batch)
+        alerts = reported.groupBy(*keys).agg(
+            F.min("first_reported_at").alias("first_reported_at"), F.max("peak_mm").alias("peak_mm")
+        )
+        mart.replace(alerts.select("*", rain_category(F.col("peak_mm"))), token=token)
+
+    return StreamJob(reports, store, warehouse.checkpoint("holiday_rain_alerts"))
+
+
+def _location_weeks(rows: DataFrame) -> DataFrame:
+    """Rows with a `week_start` and a bitmap of `weekdays` merged per location and week. Repeats change nothing."""
+    return rows.groupBy(*LOCATION, "week_start").agg(
+        F.bit_or("weekdays").alias("weekdays"), F.max(HIGH).alias(HIGH), F.min(LOW).alias(LOW), F.max(RAIN).alias(RAIN)
     )
-    return _keep_current(warehouse, "holiday_rain_alerts", alerts, keys)
 
 
 def weekly_extremes(warehouse: Warehouse, deliveries: DataFrame) -> StreamJob:
     """Keep the coverage and the extreme readings of each country and week in `live.weekly_extremes`.
 
-    Counting a day sent again only once takes one small row of state per location and day, on disk. It is
-    an aggregate rather than `dropDuplicates` so that copies of one day are thinned out before the shuffle.
-    `current_timestamp` is constant within a micro-batch, replays included, so a day is new exactly when
-    its first and last sighting coincide.
+    To count a day sent again only once, each location's weeks are logged in `live.delivered_weeks` with a
+    bit per weekday. The weeks that a micro-batch touches are recomputed from that log.
     """
-    table = warehouse.table(LAYER, "weekly_extremes")
-    changed_days = (
-        _located_days(deliveries)
-        .withColumn("seen_at", F.current_timestamp())
-        .groupBy(*LOCATION_DAY)
-        .agg(
-            (F.min("seen_at") == F.max("seen_at")).cast("long").alias("city_days"),
-            F.max(HIGH).alias("highest_temp"),
-            F.min(LOW).alias("lowest_temp"),
-            F.max(RAIN).alias("peak_precipitation"),
-        )
-        .withColumn("week_start", week_start("date_key"))
-        .drop("city", "date_key")
+    mart, log = warehouse.table(LAYER, "weekly_extremes"), warehouse.table(LAYER, "delivered_weeks")
+    days = _located_days(deliveries).withColumns(
+        {"week_start": week_start("date_key"), "weekdays": F.expr("shiftleft(1, weekday(date_key))")}
     )
 
     def store(batch: DataFrame, token: str) -> None:
-        weeks = table.read_or_empty(batch).unionByName(batch).groupBy("country_code", "week_start")
-        merged = weeks.agg(
-            F.sum("city_days").alias("city_days"),
-            F.max("highest_temp").alias("highest_temp"),
-            F.min("lowest_temp").alias("lowest_temp"),
-            F.max("peak_precipitation").alias("peak_precipitation"),
+        year = F.year("week_start")
+        log.append(_location_weeks(batch), year=year, token=token)
+        logged = matching(log.read(years_in(batch, year)), batch, _COUNTRY_WEEK)
+        weeks = (
+            _location_weeks(logged)
+            .groupBy(*_COUNTRY_WEEK)
+            .agg(
+                F.sum(F.bit_count("weekdays")).alias("city_days"),
+                F.max(HIGH).alias("highest_temp"),
+                F.min(LOW).alias("lowest_temp"),
+                F.max(RAIN).alias("peak_precipitation"),
+            )
         )
-        table.replace(merged, token=token)
+        mart.replace(not_matching(mart.read_or_empty(weeks), batch, _COUNTRY_WEEK).unionByName(weeks), token=token)
 
-    return StreamJob(changed_days, store, warehouse.checkpoint("weekly_extremes"))
+    return StreamJob(days, store, warehouse.checkpoint("weekly_extremes"))
 
 
 def _rain_counts(readings: DataFrame, sign: int) -> DataFrame:
@@ -130,15 +131,13 @@ def rain_probability(warehouse: Warehouse, deliveries: DataFrame, holidays: Data
         delivered, year = winning_readings(batch, "day_type"), F.year("date_key")
         logged = log.read_or_empty(delivered, years_in(batch, year))
         before = winning_readings(matching(logged, batch, LOCATION_DAY), "day_type")
-        after = winning_readings(before.unionByName(delivered), "day_type")
+        after = winning_readings(before.unionByName(batch), "day_type")
         changes = _rain_counts(after, 1).unionByName(_rain_counts(before, -1))
         counts = mart.read_or_empty(changes).select(*changes.columns).unionByName(changes)
-        totals = counts.groupBy("country_code", "day_type").agg(
-            *(F.sum(name).alias(name) for name in ("total_days", "rainy_days", "heavy_rain_days"))
-        )
+        totals = counts.groupBy("country_code", "day_type").agg(*(F.sum(name).alias(name) for name in _RAIN_COUNTS))
         share = rounded(percent(F.col("rainy_days"), F.col("total_days")), 1)
         mart.replace(totals.where("total_days > 0").withColumn("pct_rainy", share), token=token)
         log.append(delivered, year=year, token=token)
 
-    tagged = days.withColumn("day_type", day_type(F.col("is_holiday")))
+    tagged = days.select(*READING_COLUMNS, day_type(F.col("is_holiday")))
     return StreamJob(tagged, store, warehouse.checkpoint("rain_probability"))

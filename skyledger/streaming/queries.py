@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.functions.weather import LOCATION_DAY, MEASURES
 from skyledger.models.queries import stg_holidays
 from skyledger.sources.inputs import read_input, stream_input
 from skyledger.storage.warehouse import Warehouse
@@ -31,7 +32,7 @@ def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's most recent day and reading."""
     warehouse = Warehouse.scratch(spark)
     marts.latest_readings(warehouse, _deliveries(spark, data_dir)).catch_up()
-    return warehouse.read(marts.LAYER, "latest_readings")
+    return warehouse.read(marts.LAYER, "latest_readings").select(*LOCATION_DAY, *MEASURES, "_ingested_at")
 
 
 def stream_weekly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

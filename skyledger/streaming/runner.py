@@ -6,13 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream of new or changed `rows`, and how to `store` one micro-batch of them.
+    """A stream of `rows`, and how to `store` one micro-batch of them.
 
     After a stop Spark replays the last micro-batch. `store` therefore gets a token that names the batch,
     with which a stored table recognises a write that it already has.
@@ -23,35 +20,19 @@ class StreamJob:
     checkpoint: str
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Start the job: with a trigger interval such as '5 minutes', or else until it has caught up.
-
-        State is kept on disk rather than on the executors' heap, unless the session has chosen otherwise.
-        """
-        writer = (
-            self.rows.writeStream.outputMode("update")
-            .foreachBatch(self._store_batch)
+        """Start the job: with a trigger interval such as '5 minutes', or else until it has caught up."""
+        return (
+            self.rows.writeStream.foreachBatch(self._store_batch)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+            .start()
         )
-        settings = self.rows.sparkSession.conf
-        if settings.get(_STATE_STORE, None):
-            return writer.start()
-        settings.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            settings.unset(_STATE_STORE)
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, then stop."""
         self.start().awaitTermination()
 
     def _store_batch(self, batch: DataFrame, number: int) -> None:
+        # The query's id lives in its checkpoint, so a new checkpoint never passes for a replay of an old one.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch.persist()
-        try:
-            # Stateful operators commit only when every partition has been computed, and must run only once.
-            batch.count()
-            self.store(batch, f"stream {query_id} batch {number}")
-        finally:
-            batch.unpersist()
+        self.store(batch, f"stream {query_id} batch {number}")
