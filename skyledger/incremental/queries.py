@@ -23,7 +23,7 @@ def bronze_append_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one reading per location and day, merge the weekly deliveries in, and return the table."""
-    current = Warehouse.scratch(spark).table("latest", "readings")
+    current = Warehouse.scratch(spark).table(*readings.CURRENT_READINGS)
     readings.merge_readings(current, read_input(spark, data_dir, "bronze_weather"))
     readings.merge_readings(current, read_input(spark, data_dir, "weather_updates"))
     return current.read()
@@ -31,7 +31,7 @@ def weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_yearly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the yearly climate mart, refresh the groups that the weekly deliveries touch, and return it."""
-    mart = Warehouse.scratch(spark).table("latest", "yearly_climate_trends")
+    mart = Warehouse.scratch(spark).table(*yearly_mart.YEARLY_MART)
     history = models.cleaned_weather(spark, data_dir)
     yearly_mart.store_yearly_mart(mart, history)
     yearly_mart.refresh_yearly_mart(mart, history, read_input(spark, data_dir, "weather_updates"))

@@ -8,6 +8,8 @@ from skyledger.models.staging import clean_weather
 from skyledger.operators.merge import greatest_per_key, matching, not_matching, years_in
 from skyledger.storage.table import StoredTable
 
+CURRENT_READINGS = ("latest", "readings")
+
 # Of several rows for one day, the greatest by these columns wins. The measures only settle ties within a
 # batch, so that the winner never depends on the order of arrival.
 PRECEDENCE = ("_ingested_at", "_batch_id", *MEASURES)

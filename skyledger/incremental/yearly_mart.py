@@ -11,6 +11,8 @@ from skyledger.operators.merge import matching, not_matching, years_in
 from skyledger.storage.scratch import materialize
 from skyledger.storage.table import StoredTable
 
+YEARLY_MART = ("latest", "yearly_climate_trends")
+
 _GROUP = ("year", *LOCATION)
 
 

@@ -95,6 +95,11 @@ def load_feeds(warehouse: Warehouse, landing: Landing, run: LoadRun) -> None:
     side_by_side(warehouse.spark, load, FEED_TIMES)
 
 
+def load_zones(warehouse: Warehouse, country_zones: DataFrame, run: LoadRun) -> None:
+    """Store the zone lookup as it is at the time of the run, for the location dimension."""
+    warehouse.table("lookup", "country_zones").replace(country_zones, token=_token(run))
+
+
 def load_report(warehouse: Warehouse, run: LoadRun) -> DataFrame:
     """The four loaded tables as stored: whether the run replaced them, their size, dates and newest batch."""
     never_loaded = warehouse.spark.sql("SELECT date(NULL) AS day, string(NULL) AS _batch_id WHERE false")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.config import LoadRun
 from skyledger.plans.build import build_warehouse, read_model
-from skyledger.plans.load import Landing, load_feeds
+from skyledger.plans.load import Landing, load_feeds, load_zones
 from skyledger.quality.assertions import QualityReport, run_tests
 from skyledger.storage.warehouse import Warehouse
 
@@ -33,6 +33,6 @@ def refresh_warehouse(warehouse: Warehouse, landing: Landing, country_zones: Dat
     Every stage skips what this run has already stored, so a stopped refresh is simply started again.
     """
     load_feeds(warehouse, landing, run)
-    warehouse.table("lookup", "country_zones").replace(country_zones, token=f"load {run.batch_id}")
+    load_zones(warehouse, country_zones, run)
     build_warehouse(warehouse)
     return Refresh(read_model(warehouse, "mart_weather_summary"), check_warehouse(warehouse))

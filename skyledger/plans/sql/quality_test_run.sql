@@ -1,43 +1,50 @@
--- The failures of the 27 declared tests, from the tested columns in one long table.
-WITH tested (model, columns) AS (
-    SELECT 'stg_weather', to_json({date_key: date_key, city: city, country_code: country_code}) FROM stg_weather
+-- The failures of the 27 declared tests. Each row of `counts` holds one figure per tested column.
+WITH counts (model, test_name, failures) AS (
+    SELECT 'stg_weather', 'not_null', to_json(nulls)
+    FROM (SELECT count(*) - count(COLUMNS(['date_key', 'city', 'country_code'])) FROM stg_weather) AS nulls
     UNION ALL
-    SELECT 'stg_holidays', to_json({date_key: date_key, holiday_name: holiday_name, country_code: country_code})
-    FROM stg_holidays
+    SELECT 'stg_holidays', 'not_null', to_json(nulls)
+    FROM (SELECT count(*) - count(COLUMNS(['date_key', 'holiday_name', 'country_code'])) FROM stg_holidays) AS nulls
     UNION ALL
-    SELECT 'silver_weather_holidays', to_json({date_key: date_key, city: city, is_holiday: is_holiday})
-    FROM silver_weather_holidays
+    SELECT 'silver_weather_holidays', 'not_null', to_json(nulls)
+    FROM (SELECT count(*) - count(COLUMNS(['date_key', 'city', 'is_holiday'])) FROM silver_weather_holidays) AS nulls
     UNION ALL
-    SELECT 'dim_date', to_json({date_key: date_key}) FROM dim_date
+    SELECT 'dim_date', 'not_null', to_json({date_key: count(*) - count(date_key)}) FROM dim_date
     UNION ALL
-    SELECT 'dim_location', to_json({location_id: location_id, city_name: city_name}) FROM dim_location
+    SELECT 'dim_location', 'not_null', to_json(nulls)
+    FROM (SELECT count(*) - count(COLUMNS(['location_id', 'city_name'])) FROM dim_location) AS nulls
     UNION ALL
-    SELECT 'dim_holiday', to_json({holiday_id: holiday_id}) FROM dim_holiday
+    SELECT 'dim_holiday', 'not_null', to_json({holiday_id: count(*) - count(holiday_id)}) FROM dim_holiday
     UNION ALL
-    SELECT 'fact_daily_weather',
-           to_json({fact_id: fact_id, date_key: date_key, location_id: location_id, holiday_id: holiday_id})
-    FROM fact_daily_weather
+    SELECT 'fact_daily_weather', 'not_null', to_json(nulls)
+    FROM (SELECT count(*) - count(COLUMNS('_id$|^date_key$')) FROM fact_daily_weather) AS nulls
+    UNION ALL
+    SELECT 'mart_weather_summary', 'not_null', to_json(nulls)
+    FROM (SELECT count(*) - count(COLUMNS(['city', 'day_type'])) FROM mart_weather_summary) AS nulls
+    UNION ALL
+    SELECT 'mart_per_holiday', 'not_null', to_json({holiday_name: count(*) - count(holiday_name)}) FROM mart_per_holiday
+    UNION ALL
+    SELECT 'dim_date', 'unique', to_json({date_key: count(date_key)})
+    FROM (SELECT date_key FROM dim_date GROUP BY ALL HAVING count(*) > 1)
     UNION ALL
-    SELECT 'mart_weather_summary', to_json({city: city, day_type: day_type}) FROM mart_weather_summary
-    UNION ALL
-    SELECT 'mart_per_holiday', to_json({holiday_name: holiday_name}) FROM mart_per_holiday
-), cells AS (
-    SELECT model, column_name, columns ->> column_name AS value, count(*) AS copies
-    FROM (SELECT *, unnest(json_keys(columns)) AS column_name FROM tested)
-    GROUP BY ALL
-), outcomes (model, column_name, test_name, failures) AS (
-    SELECT model, column_name, 'not_null', sum(if(value IS NULL, copies, 0)) FROM cells GROUP BY ALL
-    UNION ALL
-    SELECT model, column_name, 'unique', count(value) FILTER (copies > 1)
-    FROM cells
-    WHERE column_name = 'fact_id' OR starts_with(model, 'dim_') AND column_name != 'city_name'
-    GROUP BY ALL
-    UNION ALL
-    SELECT model, column_name, 'relationships', sum(if(value IS NOT NULL AND is_known IS NULL, copies, 0))
-    FROM cells
-    LEFT JOIN (SELECT column_name, value, true AS is_known FROM cells WHERE starts_with(model, 'dim_'))
-         USING (column_name, value)
-    WHERE model = 'fact_daily_weather' AND column_name != 'fact_id'
-    GROUP BY ALL
+    SELECT 'dim_location', 'unique', to_json({location_id: count(location_id)})
+    FROM (SELECT location_id FROM dim_location GROUP BY ALL HAVING count(*) > 1)
+    UNION ALL
+    SELECT 'dim_holiday', 'unique', to_json({holiday_id: count(holiday_id)})
+    FROM (SELECT holiday_id FROM dim_holiday GROUP BY ALL HAVING count(*) > 1)
+    UNION ALL
+    SELECT 'fact_daily_weather', 'unique', to_json({fact_id: count(fact_id)})
+    FROM (SELECT fact_id FROM fact_daily_weather GROUP BY ALL HAVING count(*) > 1)
+    UNION ALL
+    SELECT 'fact_daily_weather', 'relationships',
+           to_json({
+               date_key: count(*) FILTER (date_key NOT IN (SELECT date_key FROM dim_date)),
+               location_id: count(*) FILTER (location_id NOT IN (SELECT location_id FROM dim_location)),
+               holiday_id: count(*) FILTER (holiday_id NOT IN (SELECT holiday_id FROM dim_holiday))
+           })
+    FROM fact_daily_weather
+), tests AS (
+    SELECT model, unnest(json_keys(failures)) AS column_name, test_name, unnest(failures ->> '$.*')::BIGINT AS failures
+    FROM counts
 )
-SELECT model, column_name, test_name, failures::BIGINT AS failures, failures = 0 AS passed FROM outcomes
+SELECT *, failures = 0 AS passed FROM tests

@@ -22,6 +22,7 @@ from skyledger.storage.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 LAYER = "dashboards"
+EMPTY_CITY_PANELS = ("audit", "empty_city_panels")
 
 _TEMPERATURES = ("avg_max_temp", "avg_min_temp")
 _SUMMARY = ("city", "day_type", "num_days", *_TEMPERATURES, "avg_precipitation")
@@ -94,7 +95,7 @@ def empty_city_panels(panels: dict[int, Panel]) -> DataFrame:
 def refresh_city_dashboards(warehouse: Warehouse) -> dict[int, Panel]:
     """Store every city's panels from the gold marts, and list the empty ones in `audit.empty_city_panels`."""
     panels = _store(warehouse, "city", _city_panels(partial(warehouse.read, "gold")))
-    empty = warehouse.table("audit", "empty_city_panels")
+    empty = warehouse.table(*EMPTY_CITY_PANELS)
     empty.replace(empty_city_panels(panels))
     if count := empty.read().count():
         logger.warning("%d city panels are empty; see %s", count, empty.catalog_name)

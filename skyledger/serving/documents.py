@@ -1,11 +1,10 @@
 """Reports in several sections: the insight report, one city's report and the saved questions."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.reports import cities, insights, raw
+from skyledger.serving.exports import exported_table
 from skyledger.serving.panels import Panel
 from skyledger.storage.scratch import materialize
 from skyledger.storage.warehouse import Warehouse
@@ -59,14 +58,17 @@ def city_report(warehouse: Warehouse, city: str) -> dict[str, Panel]:
     }
 
 
-def saved_questions(exported: Callable[[str], DataFrame]) -> dict[int, Panel]:
-    """The answers to the reporting tool's eight questions, from the tables that `exported` returns by name."""
-    days = raw.pairs_of_flat_fact(exported("fact_weather_holiday"))
-    summary, ranking, yearly = map(exported, ("summary_holiday_vs_regular", "per_holiday_weather", "yearly_trend"))
+def saved_questions(spark: SparkSession, location: str) -> dict[int, Panel]:
+    """The answers to the reporting tool's eight questions, from the export at `location` alone."""
+
+    def exported(name: str) -> DataFrame:
+        return exported_table(spark, location, name).read()
 
     def by_city(title: str, rows: DataFrame, *label: str) -> Panel:
         return Panel(title, rows, label, ["city", *label])
 
+    days = raw.pairs_of_flat_fact(exported("fact_weather_holiday"))
+    summary, ranking, yearly = map(exported, ("summary_holiday_vs_regular", "per_holiday_weather", "yearly_trend"))
     return {
         1: by_city("Holidays and regular days", summary, "day_type"),
         2: by_city("Highs", summary.select("city", "day_type", "avg_max_temp"), "day_type"),

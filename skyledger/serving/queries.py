@@ -101,8 +101,7 @@ def saved_questions_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of the reporting tool's eight questions, answered from a fresh export."""
     location = scratch_path(spark, "export")
     exports.export_tables(*_raw_tables(spark, data_dir), location, exports.DERIVED_TABLES)
-    answers = documents.saved_questions(lambda name: exports.exported_table(spark, location, name).read())
-    return all_figures(answers, "question", ["city"])
+    return all_figures(documents.saved_questions(spark, location), "question", ["city"])
 
 
 def insights_report(spark: SparkSession, data_dir: str) -> DataFrame:
