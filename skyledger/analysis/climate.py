@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.exact import filled, total
 from skyledger.functions.weather import HIGH, LOCATION, LOW, RAIN, is_rainy
 from skyledger.operators.concurrency import side_by_side
+from skyledger.operators.discriminant import fit_discriminant
 from skyledger.storage.scratch import materialize
 
 CLUSTER_FEATURES = ("mean_max", "swing", "mean_precip")
@@ -23,14 +23,13 @@ HELD_OUT_EVERY = 5
 _LOCATIONS_PER_TASK = 500_000
 
 
-def _standardised(rows: DataFrame, features: Sequence[str]) -> Column:
-    """A vector of the features on the scale of these rows. A constant or missing feature becomes 0."""
+def _standardised(rows: DataFrame, features: Sequence[str]) -> dict[str, Column]:
+    """Each feature on the scale of these rows. A constant or missing feature becomes 0."""
     moments = (F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in features)
-    scores = (
-        F.coalesce((F.col(name) - centre) / spread, F.lit(0.0)) if varies else F.lit(0.0)
+    return {
+        name: F.coalesce((F.col(name) - centre) / spread, F.lit(0.0)) if varies else F.lit(0.0)
         for name, (centre, spread, varies) in zip(features, rows.agg(*moments).first())
-    )
-    return array_to_vector(F.array(*scores))
+    }
 
 
 def _in_fixed_layout(rows: DataFrame, count: int) -> DataFrame:
@@ -65,9 +64,11 @@ def climate_clusters(readings: DataFrame, clusters: int = 6, restarts: int = 3)
     K-means can settle in a poor optimum, so the best of several seeded `restarts` is kept.
     """
     profiles = materialize(climate_profiles(readings))
-    if not (count := profiles.count()):
+    count = profiles.select(*CLUSTER_FEATURES).distinct().count()
+    if count < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
-    points = profiles.withColumn("features", _standardised(profiles, CLUSTER_FEATURES))
+    scores = _standardised(profiles, CLUSTER_FEATURES).values()
+    points = profiles.withColumn("features", array_to_vector(F.array(*scores)))
     laid_out = _in_fixed_layout(points, count)
     fits = side_by_side(
         readings.sparkSession,
@@ -112,7 +113,7 @@ def zone_features(days: DataFrame) -> DataFrame:
 
 
 def classify_zones(days: DataFrame, location_dimension: DataFrame, country_zones: DataFrame) -> DataFrame:
-    """Predict every location's climate zone from its weather alone, by multinomial logistic regression.
+    """Predict every location's climate zone from its weather alone, by linear discriminant analysis.
 
     `split` tells the locations that the model learned from ('train') from those held out to judge it
     ('test') and those whose country has no zone ('unknown').
@@ -129,18 +130,9 @@ def classify_zones(days: DataFrame, location_dimension: DataFrame, country_zones
         .join(country_zones.selectExpr("country_code", "climate_zone AS known_zone"), "country_code", "left")
         .withColumn("split", split)
     )
-    train = places.where("split = 'train'")
-    examples = dict(train.groupBy("known_zone").count().collect())
-    zones = sorted(examples)
-    if len(zones) < 2:
-        predicted = F.lit(zones[0] if zones else None).cast("string")
-    else:
-        features = _standardised(train, ZONE_FEATURES)
-        label = F.array_position(F.lit(zones), F.col("known_zone")) - 1
-        labelled = _in_fixed_layout(train, sum(examples.values())).withColumns({"features": features, "label": label})
-        model = LogisticRegression(family="multinomial", regParam=0.01, tol=1e-4).fit(labelled)
-        places = model.transform(places.withColumn("features", features))
-        predicted = F.lit(zones)[F.col("prediction").cast("int")]
+    is_example = F.col("split") == "train"
+    places = places.withColumns(_standardised(places.where(is_example), ZONE_FEATURES))
+    predicted = fit_discriminant(places.where(is_example), "known_zone", ZONE_FEATURES)
     return places.select(
         "location_id",
         F.col("city").alias("city_name"),

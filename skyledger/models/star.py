@@ -21,7 +21,7 @@ COUNTRY_DAY = ["date_key", "country_code"]
 NO_HOLIDAY_ID = 0
 _NO_HOLIDAY = (NO_HOLIDAY_ID, "No Holiday", "No Holiday", "ALL", True, "None")
 
-_FACT_ORDER = ("date_key", *LOCATION, "holiday_name", *MEASURES, "is_holiday")
+_FACT_ORDER = ("date_key", *LOCATION, "holiday_name", *MEASURES, "is_holiday", "holiday_id")
 _FACT_ATTRIBUTES = (*LOCATION, *MEASURES, "is_holiday", "holiday_name", "is_weekend", "year", "month")
 
 
