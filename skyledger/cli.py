@@ -1,7 +1,7 @@
 """The command line: one command for each job of the warehouse, and `query` for the ready-made queries."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from inspect import signature
@@ -45,6 +45,16 @@ def _add_run_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--horizon-years", type=int, default=LoadRun.horizon_years)
 
 
+def _add_query_arguments(parser: ArgumentParser) -> None:
+    queries = ready_made_queries()
+    parser.set_defaults(command=None)
+    parser.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    parser.add_argument("data", help="the folder with the input tables")
+    parser.add_argument("--output", help="a new folder for the whole result as Parquet, instead of printing it")
+    parser.formatter_class = RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(f"{name:32}{query.__doc__.splitlines()[0]}" for name, query in queries.items())
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("skyledger", description="Compare the weather of public holidays and regular days.")
     parser.add_argument("--warehouse", help="the warehouse's folder; every command but `query` needs it")
@@ -65,11 +75,7 @@ def _parser() -> ArgumentParser:
                 flag, options = _ARGUMENTS[parameter]
                 arguments.add_argument(flag, **options)
 
-    query = commands.add_parser("query", help="Run a ready-made query on a data folder.")
-    query.set_defaults(command=None)
-    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s")
-    query.add_argument("data", **_ARGUMENTS["data"][1])
-    query.add_argument("--output", help="a new folder for the whole result as Parquet, instead of printing it")
+    _add_query_arguments(commands.add_parser("query", help="Run a ready-made query on a data folder."))
     return parser
 
 

@@ -6,11 +6,12 @@ from skyledger.config import DEFAULT_RUN, LoadRun
 from skyledger.incremental import changes, readings, yearly_mart
 from skyledger.incremental.batches import append_batches
 from skyledger.incremental.locations import merge_locations
+from skyledger.incremental.refetch import refetch_plan
 from skyledger.models import queries as models
 from skyledger.models import staging
 from skyledger.plans.load import Landing
 from skyledger.sources.holiday_feed import bronze_holiday_rows, fetched_calendars
-from skyledger.sources.inputs import adopt_inputs, read_input
+from skyledger.sources.inputs import adopt_inputs, read_all_weather, read_input
 from skyledger.sources.weather_feed import bronze_weather_rows
 from skyledger.storage.warehouse import Warehouse
 
@@ -59,3 +60,8 @@ def refresh_revisions(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT
     landing = Landing.read(spark, data_dir)
     fetched = bronze_weather_rows(landing.weather_payloads, landing.cities, run)
     return changes.revisions(read_input(spark, data_dir, "bronze_weather"), fetched)
+
+
+def weather_refetch_plan(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) -> DataFrame:
+    """The calls to the weather feed that would fill every configured location's gaps in the rolling window."""
+    return refetch_plan(read_input(spark, data_dir, "city_config"), read_all_weather(spark, data_dir), run)

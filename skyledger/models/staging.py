@@ -15,22 +15,19 @@ from skyledger.functions.weather import HIGH, LOW, RAIN
 class StagingRules:
     """Which bronze rows are kept and what each staged column is.
 
-    `decimals` gives the precision of the columns that are computed as whole hundredths. They become
-    decimals only after deduplication, because integers are cheaper to hash and to shuffle.
+    Deduplication is the costliest step of a build, so some `columns` go through it in a cheaper form.
+    `finishing` gives the expressions that then turn them into their final types.
     """
 
     keep: str
     columns: Mapping[str, str]
-    decimals: Mapping[str, int] = field(default_factory=dict)
+    finishing: Mapping[str, str] = field(default_factory=dict)
 
     def _cleaned(self) -> list[str]:
         return [f"{expression} AS {name}" for name, expression in self.columns.items()]
 
     def _typed(self) -> list[str]:
-        return [
-            f"CAST({name} * 0.01 AS DECIMAL({self.decimals[name]}, 2)) AS {name}" if name in self.decimals else name
-            for name in self.columns
-        ]
+        return [f"{self.finishing.get(name, name)} AS {name}" for name in self.columns]
 
     def apply(self, bronze: DataFrame, *, distinct: bool) -> DataFrame:
         cleaned = bronze.where(self.keep).selectExpr(*self._cleaned())
@@ -68,8 +65,13 @@ WEATHER_RULES = StagingRules(
         RAIN: f"IF({RAIN} < 0 AND {_is_finite(RAIN)}, 0, {_hundredths(RAIN, _PRECISION[RAIN])})",
         "is_valid_temp_range": f"coalesce({HIGH} >= {LOW} AND {_is_finite(HIGH)} AND {_is_finite(LOW)}, false)",
         **_AUDIT,
+        # With a binary key Spark skips its small first-level hash map, which nearly unique rows only overflow.
+        "_source_system": "binary(_source_system)",
+    },
+    finishing={
+        **{measure: f"CAST({measure} * 0.01 AS DECIMAL({digits}, 2))" for measure, digits in _PRECISION.items()},
+        "_source_system": "string(_source_system)",
     },
-    decimals=_PRECISION,
 )
 
 HOLIDAY_RULES = StagingRules(

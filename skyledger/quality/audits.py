@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import clean_city, clean_country
-from skyledger.functions.weather import LOCATION, MEASURES, NOT_A_HOLIDAY
+from skyledger.functions.weather import LOCATION, MEASURES
 from skyledger.models import staging
-from skyledger.models.star import COUNTRY_DAY, dim_holiday
 from skyledger.operators.counting import repeated_numbers, union_all
 from skyledger.operators.gaps import missing_day_ranges
 from skyledger.sources import weather_feed
@@ -66,8 +65,9 @@ def duplicate_days(bronze_weather: DataFrame) -> DataFrame:
 
 def orphan_keys(weather: DataFrame, holidays: DataFrame, cities: DataFrame, country_zones: DataFrame) -> DataFrame:
     """Keys without a partner among staged weather, the city list, the staged calendar and the zone lookup."""
-    observed = weather.where("country_code IS NOT NULL").groupBy(*LOCATION).agg(F.count("*").alias("row_count"))
-    configured = cities.groupBy(clean_city(), clean_country()).agg(F.count("*").alias("row_count"))
+    rows = F.count("*").alias("row_count")
+    observed = materialize(weather.where("country_code IS NOT NULL").groupBy(*LOCATION).agg(rows))
+    configured = cities.groupBy(clean_city(), clean_country()).agg(rows)
     countries = observed.groupBy("country_code").agg(
         F.lit(None).cast("string").alias("city"), F.sum("row_count").alias("row_count")
     )
@@ -82,45 +82,6 @@ def orphan_keys(weather: DataFrame, holidays: DataFrame, cities: DataFrame, coun
     )
 
 
-def fact_reconciliation(bronze_weather: DataFrame, holidays: DataFrame) -> DataFrame:
-    """How each country's bronze rows become fact rows: rejected, merged, multiplied or dropped.
-
-    The calendar multiplies all rows of a country and day alike, so its joins are replayed on one count per
-    country and day instead of on the rows themselves.
-    """
-    bronze = bronze_weather.groupBy(clean_country()).agg(
-        F.count("*").alias("bronze_rows"), F.count_if(~F.expr(staging.WEATHER_RULES.keep)).alias("rejected_rows")
-    )
-    staged = staging.stg_weather(bronze_weather).groupBy(*COUNTRY_DAY).agg(F.count("*").alias("rows"))
-    calendar = holidays.select(*COUNTRY_DAY, "holiday_name")
-    variants = dim_holiday(holidays).groupBy("country_code", "holiday_name").agg(F.count("*").alias("variants"))
-    multiplied = (
-        staged.join(calendar, COUNTRY_DAY, "left")
-        .fillna({"holiday_name": NOT_A_HOLIDAY})
-        .join(variants, ["country_code", "holiday_name"], "left")
-        .selectExpr(
-            "country_code",
-            "rows AS silver_rows",
-            "IF(country_code IS NULL, 0, rows * coalesce(variants, 1)) AS fact_rows",
-        )
-    )
-    stages = bronze.unionByName(multiplied, allowMissingColumns=True).unionByName(
-        staged.selectExpr("country_code", "rows AS staged_rows"), allowMissingColumns=True
-    )
-    counts = (F.zeroifnull(F.sum(name)).alias(name) for name in stages.columns[1:])
-    totals = stages.groupBy("country_code").agg(*counts)
-    return totals.selectExpr(
-        "country_code",
-        "bronze_rows",
-        "rejected_rows",
-        "bronze_rows - rejected_rows - staged_rows AS merged_rows",
-        "staged_rows",
-        "silver_rows",
-        "fact_rows",
-        "fact_rows = staged_rows AS is_balanced",
-    )
-
-
 def missing_days(bronze_weather: DataFrame) -> DataFrame:
     """The gaps in each location's daily series. A day counts as present even without measures."""
     return missing_day_ranges(_located_days(bronze_weather), LOCATION, "date_key")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.config import DEFAULT_RUN, LoadRun
 from skyledger.models import queries as models
-from skyledger.quality import audits
+from skyledger.quality import audits, reconciliation
 from skyledger.quality.quarantine import quarantine_weather
 from skyledger.sources.holiday_feed import fetched_calendars
 from skyledger.sources.inputs import read_all_weather, read_input
@@ -43,7 +43,13 @@ def dq_range_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each country at every stage from bronze to the fact table."""
     weather = read_input(spark, data_dir, "bronze_weather")
-    return audits.fact_reconciliation(weather, models.stg_holidays(spark, data_dir))
+    return reconciliation.fact_reconciliation(weather, models.stg_holidays(spark, data_dir))
+
+
+def dq_calendar_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a country's calendar multiplies its observations."""
+    weather = read_input(spark, data_dir, "bronze_weather")
+    return reconciliation.calendar_fanout(weather, models.stg_holidays(spark, data_dir))
 
 
 def dq_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from skyledger.functions.exact import mean, rounded, rounded_means, total
 from skyledger.functions.weather import EXTREME_PERCENT, HIGH, HOLIDAY, LOW, RAIN, REGULAR_DAY, day_type, rain_chances
 from skyledger.models.star import NO_HOLIDAY_ID
 from skyledger.operators.histogram import ranked_histogram
-from skyledger.operators.ranking import top_rows
+from skyledger.operators.ranking import top_rows_per_group
 
 
 def _is_holiday() -> Column:
@@ -96,13 +96,16 @@ def weekend_holidays(fact: DataFrame) -> DataFrame:
 
 def holiday_records(fact: DataFrame, holiday_dimension: DataFrame, limit: int = 5) -> DataFrame:
     """Two lists of holiday observations: the 'wettest', and as 'driest' the hottest without any rain."""
-    days = _joined_to_dimension(fact, holiday_dimension).select("date_key", "city", "holiday_name", RAIN, HIGH)
-
-    def listed(name: str, candidates: DataFrame, measure: str) -> DataFrame:
-        best = top_rows(candidates, [f"-{measure}", "date_key", "city", "holiday_name", HIGH], limit)
-        return best.select(F.lit(name).alias("list_name"), "*")
-
-    return listed("wettest", days, RAIN).unionByName(listed("driest", days.where(F.col(RAIN) == 0), HIGH))
+    shown = ("date_key", "city", "holiday_name", RAIN, HIGH)
+    is_wettest = F.col("list_name") == "wettest"
+    candidates = (
+        _joined_to_dimension(fact, holiday_dimension)
+        .select(*shown, F.explode(F.lit(["wettest", "driest"])).alias("list_name"))
+        .where(is_wettest | (F.col(RAIN) == 0))
+        .withColumn("score", F.when(is_wettest, F.col(RAIN)).otherwise(F.col(HIGH)))
+    )
+    order = ["-score", "date_key", "city", "holiday_name", HIGH]
+    return top_rows_per_group(candidates, ["list_name"], order, limit).select("list_name", "place", *shown)
 
 
 def extremes(fact: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Publishing the gold tables under the names that dashboards use, and running a user's SQL on them."""
 
+import re
 from collections.abc import Collection, Mapping, Sequence
 from typing import Any, NamedTuple
 
@@ -72,8 +73,8 @@ def run_sql(warehouse: Warehouse, query: str, parameters: Mapping[str, Any] | Se
     statement that writes, so those raise a `ParseException`. That guards against mistakes; who may read
     what is for the cluster's access control to decide.
     """
-    session = warehouse.spark.newSession()
-    session.catalog.setCurrentDatabase(warehouse.schema(LAYER))
-    session.conf.set("spark.sql.shuffle.partitions", warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+    mentioned = set(re.findall(r"\w+", query.lower())).intersection(warehouse.objects(LAYER))
+    scope = ", ".join(f"{name} AS (TABLE {warehouse.sql_name(LAYER, name)})" for name in sorted(mentioned))
+    statement = f"SELECT * FROM (\n{query.strip().removesuffix(';')}\n)"
     bound = dict(parameters) if isinstance(parameters, Mapping) else list(parameters)
-    return session.sql(f"SELECT * FROM (\n{query.strip().removesuffix(';')}\n)", args=bound or None)
+    return warehouse.spark.sql(f"WITH {scope} {statement}" if scope else statement, args=bound or None)

@@ -62,8 +62,9 @@ def deciding_response(*columns: Column | str) -> Column:
     return F.min_by(F.struct(*columns), F.when(F.col("outcome") != "failed", F.struct("attempt", "payload_id")))
 
 
-def explode_days(responses: DataFrame, *kept: str) -> DataFrame:
-    """One row per position of the `daily` lists: `obs_time`, the measures and the `kept` columns."""
+def explode_days(responses: DataFrame) -> DataFrame:
+    """One row per position of the `daily` lists: `obs_time`, the measures and the response's other columns."""
+    kept = [name for name in responses.columns if name != "daily"]
     lists = (F.coalesce(F.col(f"daily.{name}"), F.array()).alias(name) for name in _LISTS)
     days = responses.select(F.inline(F.arrays_zip(*lists)), *kept)
     return days.select(parse_day(F.col("time")).cast("timestamp_ntz").alias("obs_time"), *MEASURES, *kept)
@@ -84,7 +85,7 @@ def bronze_weather_rows(payloads: DataFrame, cities: DataFrame, run: LoadRun) ->
     )
     day = F.to_date("obs_time")
     return (
-        explode_days(usable.join(cities, "city_id"), *LOCATION)
+        explode_days(usable.join(cities, "city_id").select("daily", *LOCATION))
         .where(F.coalesce(day.between(run.first_day, run.last_day), F.lit(True)))
         .select("*", *audit_columns(SOURCE_SYSTEM, timestamp_literal(run.run_time)))
     )

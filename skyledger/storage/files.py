@@ -31,6 +31,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The path that sorts last among those that match a pattern, if there is any."""
+    file_system, hadoop_path = _locate(spark, pattern)
+    matches = file_system.globStatus(hadoop_path)
+    return matches[len(matches) - 1].getPath().toString() if matches else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, hadoop_path = _locate(spark, path)
     stream = file_system.open(hadoop_path)

@@ -67,10 +67,8 @@ class StoredTable:
     file_format: str = "parquet"
 
     def version(self) -> Version:
-        names = files.list_names(self.spark, f"{self.path}/_versions")
-        if not names:
-            return Version()
-        return Version(**json.loads(files.read_text(self.spark, f"{self.path}/_versions/{names[-1]}")))
+        newest = files.last_match(self.spark, f"{self.path}/_versions/*.json")
+        return Version(**json.loads(files.read_text(self.spark, newest))) if newest else Version()
 
     def exists(self) -> bool:
         return self.version().number > 0

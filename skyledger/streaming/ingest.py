@@ -33,11 +33,11 @@ def payload_ingest(warehouse: Warehouse, payloads: DataFrame, cities: DataFrame)
     is_loaded = F.col("outcome") == "loaded"
 
     def store(batch: DataFrame, token: str) -> None:
-        days = explode_days(batch.where(is_loaded), *LOCATION, *_RESPONSE, "fetched_at").select(
-            "obs_time", *MEASURES, *LOCATION, *audit_columns(SOURCE_SYSTEM, F.col("fetched_at")), *_RESPONSE
+        loaded = batch.where(is_loaded).select(
+            "daily", *LOCATION, *audit_columns(SOURCE_SYSTEM, F.col("fetched_at")), *_RESPONSE
         )
         rejects = batch.where(~is_loaded).select(*payloads.columns, "outcome")
-        writes = {LANDED_DAYS: days, REJECTED_RESPONSES: rejects}
+        writes = {LANDED_DAYS: explode_days(loaded), REJECTED_RESPONSES: rejects}
         side_by_side(warehouse.spark, lambda name: warehouse.table(*name).append(writes[name], token=token), writes)
 
     return StreamJob(responses, store, warehouse.checkpoint("payload_ingest"))
