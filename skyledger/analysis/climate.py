@@ -115,7 +115,7 @@ def zone_features(days: DataFrame) -> DataFrame:
 def classify_zones(days: DataFrame, location_dimension: DataFrame, country_zones: DataFrame) -> DataFrame:
     """Predict every location's climate zone from its weather alone, by linear discriminant analysis.
 
-    `split` tells the locations that the model learned from ('train') from those held out to judge it
+    `split` tells the locations that the model learned from ('train') from those held out to score it
     ('test') and those whose country has no zone ('unknown').
     """
     split = (

@@ -9,7 +9,6 @@ from skyledger.incremental.locations import merge_locations
 from skyledger.incremental.refetch import refetch_plan
 from skyledger.models import queries as models
 from skyledger.models import staging
-from skyledger.plans.load import Landing
 from skyledger.sources.holiday_feed import bronze_holiday_rows, fetched_calendars
 from skyledger.sources.inputs import adopt_inputs, read_all_weather, read_input
 from skyledger.sources.weather_feed import bronze_weather_rows
@@ -49,17 +48,16 @@ def dim_location_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_amendments(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) -> DataFrame:
     """Holidays that the landed calendars add or withdraw, with the stored observations that each affects."""
-    landing = Landing.read(spark, data_dir)
-    fetched = bronze_holiday_rows(fetched_calendars(landing.holiday_payloads, landing.cities, run), run)
+    payloads, cities = read_input(spark, data_dir, "holiday_payloads"), read_input(spark, data_dir, "city_config")
+    fetched = bronze_holiday_rows(fetched_calendars(payloads, cities, run), run)
     old, new = models.stg_holidays(spark, data_dir), staging.stg_holidays(fetched)
     return changes.calendar_amendments(old, new, read_input(spark, data_dir, "bronze_weather"))
 
 
 def refresh_revisions(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) -> DataFrame:
     """Per location, the days that loading the landed weather would add, drop, revise or leave the same."""
-    landing = Landing.read(spark, data_dir)
-    fetched = bronze_weather_rows(landing.weather_payloads, landing.cities, run)
-    return changes.revisions(read_input(spark, data_dir, "bronze_weather"), fetched)
+    payloads, cities = read_input(spark, data_dir, "weather_payloads"), read_input(spark, data_dir, "city_config")
+    return changes.revisions(read_input(spark, data_dir, "bronze_weather"), bronze_weather_rows(payloads, cities, run))
 
 
 def weather_refetch_plan(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) -> DataFrame:

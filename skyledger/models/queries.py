@@ -43,9 +43,8 @@ def dim_holiday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table with a gapless key of its own and keys to the dimensions."""
-    return star.fact_daily_weather(
-        silver_weather_holidays(spark, data_dir), dim_location(spark, data_dir), dim_holiday(spark, data_dir)
-    )
+    locations = star.numbered_locations(cleaned_weather(spark, data_dir))
+    return star.fact_daily_weather(silver_weather_holidays(spark, data_dir), locations, dim_holiday(spark, data_dir))
 
 
 def _fact_rows_of(weather: DataFrame, holidays: DataFrame) -> DataFrame:

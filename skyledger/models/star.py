@@ -21,17 +21,23 @@ COUNTRY_DAY = ["date_key", "country_code"]
 NO_HOLIDAY_ID = 0
 _NO_HOLIDAY = (NO_HOLIDAY_ID, "No Holiday", "No Holiday", "ALL", True, "None")
 
+_DATE_PARTS = {
+    "year": F.year,
+    "month": F.month,
+    "day": F.dayofmonth,
+    "day_of_week": iso_weekday,
+    "day_name": day_name,
+    "is_weekend": is_weekend,
+    "season_temperate": season,
+}
+
 _FACT_ORDER = ("date_key", *LOCATION, "holiday_name", *MEASURES, "is_holiday", "holiday_id")
-_FACT_ATTRIBUTES = (*LOCATION, *MEASURES, "is_holiday", "holiday_name", "is_weekend", "year", "month")
+_FACT_ATTRIBUTES = (*LOCATION, *MEASURES, "is_holiday", "holiday_name")
+_FACT_DATE_PARTS = ("is_weekend", "year", "month")
 
 
-def _date_parts() -> list[Column]:
-    return [
-        F.year("date_key").alias("year"),
-        F.month("date_key").alias("month"),
-        F.dayofmonth("date_key").alias("day"),
-        iso_weekday("date_key").alias("day_of_week"),
-    ]
+def _date_parts(*names: str) -> list[Column]:
+    return [_DATE_PARTS[name]("date_key").alias(name) for name in names]
 
 
 def silver_weather_holidays(weather: DataFrame, holidays: DataFrame, *extra: str) -> DataFrame:
@@ -45,8 +51,7 @@ def silver_weather_holidays(weather: DataFrame, holidays: DataFrame, *extra: str
         *LOCATION,
         *MEASURES,
         "is_valid_temp_range",
-        *_date_parts(),
-        is_weekend("date_key").alias("is_weekend"),
+        *_date_parts("year", "month", "day", "day_of_week", "is_weekend"),
         F.isnotnull("holiday_name").alias("is_holiday"),
         F.coalesce("holiday_name", F.lit(NOT_A_HOLIDAY)).alias("holiday_name"),
         "local_name",
@@ -71,14 +76,7 @@ def holiday_candidates(cleaned: DataFrame, holidays: DataFrame) -> DataFrame:
 
 def dim_date(weather: DataFrame) -> DataFrame:
     """One row per day that was observed anywhere. Gaps are not filled."""
-    days = weather.select("date_key").distinct()
-    return days.select(
-        "date_key",
-        *_date_parts(),
-        day_name("date_key").alias("day_name"),
-        is_weekend("date_key").alias("is_weekend"),
-        season("date_key").alias("season_temperate"),
-    )
+    return weather.select("date_key").distinct().select("date_key", *_date_parts(*_DATE_PARTS))
 
 
 def locations(weather: DataFrame) -> DataFrame:
@@ -86,6 +84,11 @@ def locations(weather: DataFrame) -> DataFrame:
     return weather.selectExpr("city AS city_name", "country_code").distinct()
 
 
+def numbered_locations(weather: DataFrame) -> DataFrame:
+    """The `locations` with a `location_id` that runs by name and country."""
+    return number_rows(locations(weather), ["city_name", "country_code"], "location_id")
+
+
 def with_zones(numbered: DataFrame, country_zones: DataFrame) -> DataFrame:
     """Numbered locations as dimension rows. A country that the lookup lacks is 'UTC' and 'Unknown'."""
     return numbered.join(country_zones, "country_code", "left").select(
@@ -99,7 +102,7 @@ def with_zones(numbered: DataFrame, country_zones: DataFrame) -> DataFrame:
 
 def dim_location(weather: DataFrame, country_zones: DataFrame) -> DataFrame:
     """One row per location, numbered by name and country, with its time zone and climate zone."""
-    return with_zones(number_rows(locations(weather), ["city_name", "country_code"], "location_id"), country_zones)
+    return with_zones(numbered_locations(weather), country_zones)
 
 
 def dim_holiday(holidays: DataFrame) -> DataFrame:
@@ -121,7 +124,8 @@ def fact_rows(silver: DataFrame, holiday_dimension: DataFrame) -> DataFrame:
     return (
         silver.where("country_code IS NOT NULL")
         .join(ids, ["holiday_name", "country_code"], "left")
-        .select("date_key", F.coalesce("holiday_id", F.lit(NO_HOLIDAY_ID)).alias("holiday_id"), *_FACT_ATTRIBUTES)
+        .fillna({"holiday_id": NO_HOLIDAY_ID})
+        .select("date_key", "holiday_id", *_FACT_ATTRIBUTES, *_FACT_DATE_PARTS)
     )
 
 
@@ -131,6 +135,7 @@ def fact_daily_weather(silver: DataFrame, location_dimension: DataFrame, holiday
     `fact_id` runs without gaps by day and city. Every other attribute breaks ties, so the same rows get the
     same keys however they are laid out.
     """
-    ids = location_dimension.selectExpr("city_name AS city", "country_code", "location_id")
-    rows = fact_rows(silver, holiday_dimension).join(ids, list(LOCATION))
-    return number_rows(rows.select("date_key", "location_id", "holiday_id", *_FACT_ATTRIBUTES), _FACT_ORDER, "fact_id")
+    ids = location_dimension.selectExpr("city_name AS city", "country_code", "int(location_id) AS location_id")
+    keyed = fact_rows(silver, holiday_dimension).join(ids, list(LOCATION))
+    to_sort = keyed.select("date_key", "location_id", "holiday_id", *_FACT_ATTRIBUTES)
+    return number_rows(to_sort, _FACT_ORDER, "fact_id").select("*", *_date_parts(*_FACT_DATE_PARTS))

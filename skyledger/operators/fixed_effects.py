@@ -89,6 +89,7 @@ def two_way_effect(rows: DataFrame, group: str, unit: Sequence[str], period: str
         cells.groupBy("panel", *unit)
         .agg(F.flatten(F.collect_list("cell")).alias("cells"))
         .select("panel", "cells")
+        .sortWithinPartitions("panel")
         .mapInPandas(_cross_products, "i int, j int, plain double, centred double, panel string")
         .groupBy("panel", "i", "j")
         .agg(F.sum("plain").alias("plain"), F.sum("centred").alias("centred"))

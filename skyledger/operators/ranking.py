@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.storage.scratch import materialize
 
-# `monotonically_increasing_id` counts the rows of a partition in this many low bits.
+# `monotonically_increasing_id` holds the position within a partition in this many bits, below its index.
 _POSITION_BITS = 33
 
 
@@ -32,33 +32,30 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, *, after: int
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*keys, "_origin")
         .sortWithinPartitions(*keys)
-        .select(
-            *rows.columns,
-            F.spark_partition_id().alias("_partition"),
-            F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1).alias("_position"),
-        )
+        .select(*rows.columns, F.monotonically_increasing_id().alias("_place"))
     )
-    sizes = dict(placed.groupBy("_partition").count().collect())
+    partition = F.shiftright("_place", _POSITION_BITS)
+    position = F.col("_place").bitwiseAND((1 << _POSITION_BITS) - 1)
+    sizes = dict(placed.groupBy(partition).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
-    first_of_partition = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})[_partition]")
-    return placed.select((first_of_partition + F.col("_position")).alias(name), *rows.columns)
+    first_of = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")
+    return placed.select((first_of[partition] + position).alias(name), *rows.columns)
 
 
 def dense_keys(rows: DataFrame, group: str, member: str, name: str) -> DataFrame:
     """Add a first column that numbers the distinct pairs of a non-null `group` and a `member` from 1.
 
     For dimensions with few groups, such as countries. Members are ranked within their group, and only one
-    count per group passes through a single task. Unlike `number_rows` it runs no job of its own, so the
-    optimizer drops it from queries that do not use the key.
+    count per group passes through a single task. The offsets are looked up rather than joined, which would
+    inflate the estimated size of the result and keep Spark from broadcasting it. Unlike `number_rows` this
+    runs no job of its own, so the optimizer drops it from queries that do not use the key.
     """
+    sizes = rows.select(group, member).distinct().groupBy(group).count()
+    offsets = sizes.withColumn("offset", F.sum("count").over(Window.orderBy(group)) - F.col("count"))
+    offset_of = offsets.agg(F.map_from_entries(F.collect_list(F.struct(group, "offset")))).scalar()
     ranked = rows.withColumn("_rank", F.dense_rank().over(Window.partitionBy(group).orderBy(*sort_keys([member]))))
-    offsets = (
-        ranked.groupBy(group)
-        .agg(F.max("_rank").alias("_size"))
-        .select(group, (F.sum("_size").over(Window.orderBy(group)) - F.col("_size")).alias("_offset"))
-    )
-    key = F.col("_offset") + F.col("_rank")
-    return ranked.join(offsets, group, "left").select(key.cast("int").alias(name), *rows.columns)
+    key = F.element_at(offset_of, F.col(group)) + F.col("_rank")
+    return ranked.select(key.cast("int").alias(name), *rows.columns)
 
 
 def top_rows(rows: DataFrame, order: Sequence[str], limit: int) -> DataFrame:

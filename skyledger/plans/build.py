@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from skyledger.models import marts, staging, star
 from skyledger.operators.concurrency import side_by_side
 from skyledger.operators.counting import literal_rows, table_sizes
+from skyledger.plans.load import adopt_earlier_load
 from skyledger.sources.inputs import adopt_inputs
 from skyledger.storage.table import MissingTableError, StoredTable
 from skyledger.storage.warehouse import Warehouse
@@ -92,11 +93,8 @@ def read_model(warehouse: Warehouse, name: str) -> DataFrame:
 
 def adopt_sources(warehouse: Warehouse, data_dir: str) -> Warehouse:
     """Start a warehouse from the bronze tables and the zone lookup of a data folder, without copying them."""
-    for layer in ("bronze", "raw"):
-        adopt_inputs(warehouse.table(layer, "weather"), data_dir, "bronze_weather")
-        adopt_inputs(warehouse.table(layer, "holidays"), data_dir, "bronze_holidays")
     adopt_inputs(warehouse.table("lookup", "country_zones"), data_dir, "country_zones")
-    return warehouse
+    return adopt_earlier_load(warehouse, data_dir)
 
 
 def _define_view(warehouse: Warehouse, model: Model) -> None:

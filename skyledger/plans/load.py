@@ -15,7 +15,7 @@ from skyledger.functions.weather import LOCATION
 from skyledger.operators.concurrency import side_by_side
 from skyledger.operators.counting import union_all
 from skyledger.sources import holiday_feed, weather_feed
-from skyledger.sources.inputs import read_input
+from skyledger.sources.inputs import adopt_inputs, read_input
 from skyledger.storage.table import StoredTable
 from skyledger.storage.warehouse import Warehouse
 
@@ -41,6 +41,14 @@ class Landing:
         return cls(*(read_input(spark, data_dir, name) for name in names))
 
 
+def adopt_earlier_load(warehouse: Warehouse, data_dir: str) -> Warehouse:
+    """Start the bronze and raw layers from the bronze tables of a data folder, without copying them."""
+    for layer in LOADED_LAYERS:
+        for feed in FEED_TIMES:
+            adopt_inputs(warehouse.table(layer, feed), data_dir, f"bronze_{feed}")
+    return warehouse
+
+
 def _token(run: LoadRun) -> str:
     return f"load {run.batch_id} of {run.first_day} to {run.last_day}"
 

@@ -41,7 +41,7 @@ def ingest_holiday_payloads(spark: SparkSession, data_dir: str, run: LoadRun = D
 
 def extract_load_run(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) -> DataFrame:
     """Load both feeds over the existing bronze and raw tables and describe the four tables afterwards."""
-    warehouse = adopt_sources(Warehouse.scratch(spark), data_dir)
+    warehouse = load.adopt_earlier_load(Warehouse.scratch(spark), data_dir)
     load.load_feeds(warehouse, load.Landing.read(spark, data_dir), run)
     return load.load_report(warehouse, run)
 
@@ -58,7 +58,7 @@ def quality_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) -> DataFrame:
     """Load, build and test, and return the new summary of holidays and regular days."""
-    warehouse = adopt_sources(Warehouse.scratch(spark), data_dir)
+    warehouse = load.adopt_earlier_load(Warehouse.scratch(spark), data_dir)
     zones = read_input(spark, data_dir, "country_zones")
     return refresh_warehouse(warehouse, load.Landing.read(spark, data_dir), zones, run).summary
 

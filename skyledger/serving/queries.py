@@ -1,16 +1,15 @@
 """Each serving job run on a data folder, after storing what it reads in a scratch warehouse."""
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.config import DEFAULT_CITY, DEFAULT_CITY_PAIR
-from skyledger.models import marts
+from skyledger.models import marts, star
 from skyledger.models import queries as models
 from skyledger.operators.concurrency import side_by_side
-from skyledger.plans.build import MARTS, MODELS
+from skyledger.plans.build import MARTS
 from skyledger.plans.queries import built_warehouse
 from skyledger.reports import cities
 from skyledger.serving import dashboards, documents, exports, publish
@@ -19,8 +18,6 @@ from skyledger.sources.inputs import read_input
 from skyledger.storage.scratch import materialize, scratch_path
 from skyledger.storage.warehouse import Warehouse
 
-Query = Callable[[SparkSession, str], DataFrame]
-
 # A question that no mart answers: how wet each climate zone's holidays are from season to season.
 EXAMPLE_SQL = """
 SELECT place.climate_zone AS `Climate Zone`,
@@ -38,24 +35,30 @@ ORDER BY `Climate Zone`, `Season`
 EXAMPLE_PARAMETERS = (1,)
 
 
-def _warehouse_with(spark: SparkSession, gold: Mapping[str, Callable[[], DataFrame]]) -> Warehouse:
+def _warehouse_with(spark: SparkSession, **gold: DataFrame) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    side_by_side(spark, lambda name: warehouse.table("gold", name).replace(gold[name]()), gold)
+    side_by_side(spark, lambda name: warehouse.table("gold", name).replace(gold[name]), gold)
     return warehouse
 
 
-def _warehouse_with_star(spark: SparkSession, data_dir: str, **dimensions: Query) -> Warehouse:
-    """A scratch warehouse with these dimensions and the fact table, less the two keys that no report reads."""
-    gold = {"fact_daily_weather": models.fact_rows, **dimensions}
-    return _warehouse_with(spark, {name: partial(query, spark, data_dir) for name, query in gold.items()})
+def _warehouse_with_fact(spark: SparkSession, data_dir: str, **dimensions: DataFrame) -> Warehouse:
+    """A scratch warehouse with these dimensions and the whole fact table, less two keys that no report reads."""
+    return _warehouse_with(spark, fact_daily_weather=models.fact_rows(spark, data_dir), **dimensions)
 
 
 def _warehouse_with_marts(spark: SparkSession, data_dir: str) -> Warehouse:
     """A scratch warehouse with only the marts, for which the fact table need not be stored or sorted."""
-    frames = (marts.monthly_totals(models.fact_rows(spark, data_dir)), models.holiday_fact_rows(spark, data_dir))
-    inputs = dict(zip(("monthly_totals", "fact_daily_weather"), side_by_side(spark, materialize, frames)))
-    gold = {name: partial(MODELS[name].compute, *map(inputs.get, MODELS[name].inputs)) for name in MARTS}
-    return _warehouse_with(spark, gold)
+    inputs = (marts.monthly_totals(models.fact_rows(spark, data_dir)), models.holiday_fact_rows(spark, data_dir))
+    sums, holidays = side_by_side(spark, materialize, inputs)
+    return _warehouse_with(
+        spark,
+        mart_weather_summary=marts.weather_summary(sums),
+        mart_yearly_climate_trends=marts.yearly_climate_trends(sums),
+        mart_monthly_seasonality=marts.monthly_seasonality(sums),
+        mart_rain_probability=marts.rain_probability(sums),
+        mart_per_holiday=marts.per_holiday(holidays),
+        mart_extreme_weather_events=marts.extreme_weather_events(holidays),
+    )
 
 
 def _raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -106,19 +109,20 @@ def saved_questions_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insights_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of the nine-section insight report, from the stored star schema."""
-    warehouse = _warehouse_with_star(spark, data_dir, dim_holiday=models.dim_holiday)
+    warehouse = _warehouse_with_fact(spark, data_dir, dim_holiday=models.dim_holiday(spark, data_dir))
     return all_figures(documents.insight_report(warehouse), "section")
 
 
 def app_city_report(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
     """The figures of one city's report, from the stored star schema."""
-    sections = documents.city_report(_warehouse_with_star(spark, data_dir, dim_location=models.dim_location), city)
+    locations = star.locations(models.cleaned_weather(spark, data_dir))
+    sections = documents.city_report(_warehouse_with_fact(spark, data_dir, dim_location=locations), city)
     return all_figures({name: sections[name] for name in documents.CITY_FIGURE_SECTIONS}, "section")
 
 
 def app_city_daily(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
     """One city's daily timeline, from the stored fact table."""
-    return cities.daily(_warehouse_with_star(spark, data_dir).read("gold", "fact_daily_weather"), city)
+    return cities.daily(_warehouse_with_fact(spark, data_dir).read("gold", "fact_daily_weather"), city)
 
 
 def city_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import timestamp_literal
-from skyledger.functions.weather import LOCATION, MEASURES, is_rainy
+from skyledger.functions.weather import LOCATION, is_rainy
 from skyledger.models.staging import clean_weather
 from skyledger.models.star import silver_weather_holidays
 from skyledger.operators.concurrency import side_by_side

@@ -48,7 +48,7 @@ def latest_readings(warehouse: Warehouse, deliveries: DataFrame) -> StreamJob:
 def holiday_rain_alerts(warehouse: Warehouse, deliveries: DataFrame, holidays: DataFrame) -> StreamJob:
     """Keep one alert per location and holiday with heavy rain in `live.holiday_rain_alerts`.
 
-    A later delivery can raise an alert's peak but never withdraws it.
+    A later delivery can raise an alert's peak but never withdraws it, so a replay changes nothing.
     """
     mart, keys = warehouse.table(LAYER, "holiday_rain_alerts"), (*LOCATION_DAY, "holiday_name")
     reports = (
@@ -58,12 +58,16 @@ def holiday_rain_alerts(warehouse: Warehouse, deliveries: DataFrame, holidays: D
         .select(*keys, F.col("_ingested_at").alias("first_reported_at"), F.col(RAIN).alias("peak_mm"))
     )
 
-    def store(batch: DataFrame, token: str) -> None:
-        reported = mart.read_or_empty(batch).select(*batch.columns).unionByName(batch)
+    def store(batch: DataFrame, _: str) -> None:
+        year = F.year("date_key")
+        years = years_in(batch, year)
+        if mart.exists() and not years:
+            return
+        reported = mart.read_or_empty(batch, years).select(*batch.columns).unionByName(batch)
         alerts = reported.groupBy(*keys).agg(
             F.min("first_reported_at").alias("first_reported_at"), F.max("peak_mm").alias("peak_mm")
         )
-        mart.replace(alerts.select("*", rain_category(F.col("peak_mm"))), token=token)
+        mart.replace_years(alerts.select("*", rain_category(F.col("peak_mm"))), years, year=year)
 
     return StreamJob(reports, store, warehouse.checkpoint("holiday_rain_alerts"))
 

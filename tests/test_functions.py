@@ -101,8 +101,9 @@ def test_raw_sums_survive_values_beyond_any_decimal(spark):
 
 
 def test_only_whole_json_documents_are_read(spark):
+    texts = ['{"a": 1}', ' {"a":\n2, "b": []} ']
     # Broken texts, made up for the test.
-    texts = ['{"a": 1}', ' {"a":\n2, "b": []} ', '{"a": 1', '{"a": 1} x', '{"a": 1}, {"a": 2}', "{'a': 1}", '{"a": 1,}', ""]
+    texts += ['{"a": 1', '{"a": 1} x', '{"a": 1}, {"a": 2}', "{'a': 1}", '{"a": 1,}', ""]
 
     def strictly(text):
         try:

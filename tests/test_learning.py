@@ -5,7 +5,6 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from skyledger.analysis import climate, queries, rain_forecast
 from skyledger.functions.weather import HIGH, LOCATION, LOCATION_DAY, RAIN

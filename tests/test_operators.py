@@ -6,7 +6,6 @@ from datetime import date, timedelta
 from itertools import pairwise
 
 import pytest
-from pyspark.sql import functions as F
 
 from skyledger.operators.concurrency import side_by_side
 from skyledger.operators.counting import literal_rows, repeated_numbers, table_sizes

@@ -8,7 +8,7 @@ from pyspark.errors import ParseException
 
 from skyledger.config import DEFAULT_CITY, DEFAULT_CITY_PAIR
 from skyledger.serving import dashboards, documents, exports, publish
-from tests.support.results import assert_rows, rows_of, values_of
+from tests.support.results import assert_rows, values_of
 from tests.support.rows import holiday, holiday_frame, reading, weather_frame
 
 AWKWARD_CITY = ' Zoë, "the Port" '
