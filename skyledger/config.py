@@ -46,6 +46,7 @@ class LoadRun:
         return range(self.first_day.year, self.last_day.year + 1)
 
 
+# The run, the city to report on, the two cities to compare and the first year that is not archived.
 DEFAULT_RUN = LoadRun(datetime(2024, 3, 7, 4, 0, 0))
 DEFAULT_CITY = "Kel'Ossua"
 DEFAULT_CITY_PAIR = ("Brindlemouth", "Kel'Ossua")

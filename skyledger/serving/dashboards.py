@@ -5,9 +5,10 @@ dashboard only reads a few rows.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from skyledger.operators.counting import union_all
 from skyledger.reports import pivots
 from skyledger.serving import publish
 from skyledger.serving.panels import Panel
+from skyledger.storage.table import StoredTable
 from skyledger.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -25,30 +27,43 @@ LAYER = "dashboards"
 EMPTY_CITY_PANELS = ("audit", "empty_city_panels")
 
 _TEMPERATURES = ("avg_max_temp", "avg_min_temp")
-_SUMMARY = ("city", "day_type", "num_days", *_TEMPERATURES, "avg_precipitation")
-_RANKING = ("city", "holiday_name", "occurrences", *_TEMPERATURES, "avg_precip", "record_high", "record_low")
+_RAIN_SHARES = ("pct_rainy", "pct_heavy_rain")
+_SUMMARY = ("day_type", "num_days", *_TEMPERATURES, "avg_precipitation")
+_RANKING = ("holiday_name", "occurrences", *_TEMPERATURES, "avg_precip", "record_high", "record_low")
+_WARMEST_FIRST = ("-avg_max_temp", "holiday_name")
 
 
-def _city_panels(gold: Callable[[str], DataFrame]) -> dict[int, Panel]:
-    summary, yearly = gold("mart_weather_summary"), gold("mart_yearly_climate_trends")
-    rain = gold("mart_rain_probability").select("city", "day_type", "pct_rainy", "pct_heavy_rain")
-    ranking = gold("mart_per_holiday").select(*_RANKING)
-    monthly = pivots.city_monthly_pivot(gold("mart_monthly_seasonality"))
-    wettest = pivots.city_wettest_holidays(gold("mart_extreme_weather_events"))
-    return {
-        1: Panel("Holidays and regular days", summary.select(*_SUMMARY), ["day_type"]),
-        2: Panel("Temperatures", summary.select("city", "day_type", *_TEMPERATURES), ["day_type"]),
-        3: Panel("Chance of rain", rain, ["day_type"]),
-        4: Panel("Holidays from warmest to coldest", ranking, ["holiday_name"], ["-avg_max_temp", "holiday_name"]),
-        5: Panel("Temperatures by year", yearly.select("city", "year", *_TEMPERATURES), ["year"]),
-        6: Panel("Rainfall by year", yearly.select("city", "year", "total_precipitation"), ["year"]),
-        7: Panel("Highs by month", monthly, ["month_name"]),
-        8: Panel("The ten wettest holidays", wettest, ["place"]),
-    }
+class _CityPanel(NamedTuple):
+    """How a panel is made from its mart, and the `label` and `order` under which it is shown."""
+
+    title: str
+    mart: str
+    make: Callable[[DataFrame], DataFrame]
+    label: str
+    order: Sequence[str] = ()
+
+    def showing(self, rows: DataFrame) -> Panel:
+        return Panel(self.title, rows, [self.label], self.order)
+
+
+def _columns(*names: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda mart: mart.select("city", *names)
+
+
+_CITY_PANELS = {
+    1: _CityPanel("Holidays and regular days", "mart_weather_summary", _columns(*_SUMMARY), "day_type"),
+    2: _CityPanel("Temperatures", "mart_weather_summary", _columns("day_type", *_TEMPERATURES), "day_type"),
+    3: _CityPanel("Chance of rain", "mart_rain_probability", _columns("day_type", *_RAIN_SHARES), "day_type"),
+    4: _CityPanel("Holidays by warmth", "mart_per_holiday", _columns(*_RANKING), "holiday_name", _WARMEST_FIRST),
+    5: _CityPanel("Temperatures by year", "mart_yearly_climate_trends", _columns("year", *_TEMPERATURES), "year"),
+    6: _CityPanel("Rainfall by year", "mart_yearly_climate_trends", _columns("year", "total_precipitation"), "year"),
+    7: _CityPanel("Highs by month", "mart_monthly_seasonality", pivots.city_monthly_pivot, "month_name"),
+    8: _CityPanel("The ten wettest holidays", "mart_extreme_weather_events", pivots.city_wettest_holidays, "place"),
+}
 
 
 def _overview_panels(published: Callable[[str], DataFrame], cities: tuple[str, str]) -> dict[int, Panel]:
-    summary, ranking = published("summary"), published("per_holiday").select(*_RANKING)
+    summary, ranking = published("summary"), published("per_holiday").select("city", *_RANKING)
     by_type = pivots.day_type_pivot(summary, published("rain_probability"))
     yearly = pivots.yearly_pivot(published("yearly_trend"), cities)
     monthly = pivots.monthly_pivot(published("monthly_trend"), cities)
@@ -63,10 +78,10 @@ def _overview_panels(published: Callable[[str], DataFrame], cities: tuple[str, s
     }
     compared = partial(Panel, titles=titles)
     return {
-        1: Panel("Holidays and regular days", summary.select(*_SUMMARY), ["day_type"], ["city", "day_type"]),
+        1: Panel("Holidays and regular days", summary.select("city", *_SUMMARY), ["day_type"], ["city", "day_type"]),
         2: Panel("Highs", by_type.select("city", "holiday_max_temp", "regular_max_temp"), order=["city"]),
         3: Panel("Chance of rain", by_type.select("city", "holiday_pct_rainy", "regular_pct_rainy"), order=["city"]),
-        4: Panel("Holidays by warmth", ranking, ["holiday_name"], ["city", "-avg_max_temp", "holiday_name"]),
+        4: Panel("Holidays by warmth", ranking, ["holiday_name"], ["city", *_WARMEST_FIRST]),
         5: compared("Highs by year", yearly.select("year", "a_max_temp", "b_max_temp"), ["year"]),
         6: compared("Rainfall by year", yearly.select("year", "a_precipitation", "b_precipitation"), ["year"]),
         7: compared("Highs by month", monthly, ["month_name"]),
@@ -74,11 +89,15 @@ def _overview_panels(published: Callable[[str], DataFrame], cities: tuple[str, s
     }
 
 
+def _panel_table(warehouse: Warehouse, dashboard: str, number: int) -> StoredTable:
+    return warehouse.table(LAYER, f"{dashboard}_panel_{number}")
+
+
 def _store(warehouse: Warehouse, dashboard: str, panels: dict[int, Panel]) -> dict[int, Panel]:
     """Replace the stored panels and return them as stored. Sorting by city lets a lookup skip most pages."""
 
     def store(number: int) -> Panel:
-        table, rows = warehouse.table(LAYER, f"{dashboard}_panel_{number}"), panels[number].rows
+        table, rows = _panel_table(warehouse, dashboard, number), panels[number].rows
         table.replace(rows.sortWithinPartitions("city") if dashboard == "city" else rows)
         return replace(panels[number], rows=table.read())
 
@@ -94,7 +113,10 @@ def empty_city_panels(panels: dict[int, Panel]) -> DataFrame:
 
 def refresh_city_dashboards(warehouse: Warehouse) -> dict[int, Panel]:
     """Store every city's panels from the gold marts, and list the empty ones in `audit.empty_city_panels`."""
-    panels = _store(warehouse, "city", _city_panels(partial(warehouse.read, "gold")))
+    computed = {
+        number: panel.showing(panel.make(warehouse.read("gold", panel.mart))) for number, panel in _CITY_PANELS.items()
+    }
+    panels = _store(warehouse, "city", computed)
     empty = warehouse.table(*EMPTY_CITY_PANELS)
     empty.replace(empty_city_panels(panels))
     if count := empty.read().count():
@@ -104,11 +126,10 @@ def refresh_city_dashboards(warehouse: Warehouse) -> dict[int, Panel]:
 
 def city_dashboard(warehouse: Warehouse, city: str) -> dict[int, Panel]:
     """One city's panels as the last refresh stored them."""
-    panels = _city_panels(partial(warehouse.read, "gold"))
-    stored = {number: warehouse.read(LAYER, f"city_panel_{number}") for number in panels}
+    stored = {number: _panel_table(warehouse, "city", number).read() for number in _CITY_PANELS}
     return {
-        number: replace(panel, rows=stored[number].where(F.col("city") == city).drop("city"))
-        for number, panel in panels.items()
+        number: panel.showing(stored[number].where(F.col("city") == city).drop("city"))
+        for number, panel in _CITY_PANELS.items()
     }
 
 

@@ -69,9 +69,9 @@ def publication_report(warehouse: Warehouse) -> DataFrame:
 def run_sql(warehouse: Warehouse, query: str, parameters: Mapping[str, Any] | Sequence[Any] = ()) -> DataFrame:
     """The result of a query on the published names, with `?` or `:name` bound to `parameters` as values.
 
-    Display names go in backticks. The text is compiled as a subquery, where Spark's grammar allows no
-    statement that writes, so those raise a `ParseException`. That guards against mistakes; who may read
-    what is for the cluster's access control to decide.
+    Display names go in backticks, or in double quotes in a session from `build_session`. The text is compiled
+    as a subquery, where Spark's grammar allows no statement that writes, so those raise a `ParseException`.
+    That guards against mistakes; who may read what is for the cluster's access control to decide.
     """
     mentioned = set(re.findall(r"\w+", query.lower())).intersection(warehouse.objects(LAYER))
     scope = ", ".join(f"{name} AS (TABLE {warehouse.sql_name(LAYER, name)})" for name in sorted(mentioned))

@@ -13,8 +13,10 @@ DEFAULT_SETTINGS = {
     # Daily readings take about four bytes each in Parquet, so even a small file is worth splitting.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
-    # Deduplication sees almost only new keys, for which the small first-level hash map is pure overhead.
-    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # A feed response is some 50 KB, and a task holds a whole batch of them in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Reporting tools put display names in double quotes, as standard SQL does.
+    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

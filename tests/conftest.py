@@ -23,7 +23,11 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             # A zone with summer time, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
-            # The tests run thousands of tiny jobs, for which the optimising compiler never pays off.
+            # The tests run thousands of tiny, similar jobs, for which large pages and the optimising compiler
+            # never pay off.
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )

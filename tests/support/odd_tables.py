@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, timedelta
+from itertools import product
 from math import inf, nan
 
 from tests.support.rows import (
@@ -61,6 +62,15 @@ def _weather(seed: int, count: int, places: list[tuple], loads: list[str]) -> li
     return rows + rows[::9] + [rows[1]] * (count // 2)
 
 
+def _updates() -> list[tuple]:
+    """Deliveries for known and new places, among them many rival reports of heavy rain on two holidays."""
+    places = [*_PLACES[:8], ("Newhaven", "XB"), ("Aldgate", "XE"), ("Newhaven", None)]
+    loads = ["2023-12-08", "2024-02-05", "2024-02-29"]
+    reports = product(["2021-01-01", "2024-02-29"], [2.0, 10.0, 15.5, 25.0], loads)
+    downpours = [reading(day, rain=rain, city="Kel'Ossua", loaded=loaded) for day, rain, loaded in reports]
+    return _weather(2, 300, places, loads) + downpours
+
+
 def _holidays() -> list[tuple]:
     return [
         holiday("1970-01-01", "New Year"),
@@ -142,11 +152,10 @@ def _holiday_responses() -> list[tuple]:
 
 
 def odd_tables() -> dict[str, list[tuple]]:
-    newcomers = [("Newhaven", "XB"), ("Aldgate", "XE"), ("Newhaven", None)]
     names = ["Brindlemouth", "Kel'Ossua", "Ragged", "Empty", "Hollow", "Down", " Brindlemouth ", "Oddment"]
     return {
         "bronze_weather": _weather(1, 500, _PLACES, ["2023-12-07", "2023-12-07", "2023-12-08"]),
-        "weather_updates": _weather(2, 300, _PLACES[:8] + newcomers, ["2023-12-08", "2024-02-05", "2024-02-29"]),
+        "weather_updates": _updates(),
         "bronze_holidays": _holidays(),
         "weather_payloads": _weather_responses(),
         "holiday_payloads": _holiday_responses(),

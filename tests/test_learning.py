@@ -13,7 +13,7 @@ from skyledger.operators.counting import literal_rows
 from skyledger.operators.discriminant import fit_discriminant
 from skyledger.sources.inputs import read_all_weather
 from tests.support.results import assert_rows, rows_of, specified, values_of
-from tests.support.rows import reading, weather_frame
+from tests.support.rows import reading, weather_frame, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +74,22 @@ def test_zones_are_predicted_for_held_out_locations(spark, small_data):
     assert (held_out["predicted_zone"] == held_out["known_zone"]).mean() >= 0.85
 
 
+def test_zones_come_from_the_weather_and_not_from_held_out_labels(spark, tmp_path):
+    def year_of(city, country, high, days=365):
+        dates = (str(date(2021, 1, 1) + timedelta(days=offset)) for offset in range(days))
+        return [reading(day, high, None, city=city, country=country) for day in dates]
+
+    # By name, 'E' is the fifth location and so held out. Its country's zone contradicts its weather.
+    places = [("A", "XC", 1.0), ("B", "XC", 3.0), ("C", "XH", 29.0), ("D", "XH", 31.0), ("E", "XC", 30.0)]
+    places += [("F", "XU", 2.0), ("G", "XU", None), ("H", None, 2.0), ("I", "XC", 2.0, 364)]
+    weather = [row for place in places for row in year_of(*place) * 2]
+    zones = [("XC", "UTC", "Cold"), ("XH", "UTC", "Hot")]
+    result = queries.climate_zone_classifier(spark, write_tables(tmp_path, bronze_weather=weather, country_zones=zones))
+    *measured, unmeasured = sorted(rows_of(result, "city_name", "split", "predicted_zone"))
+    assert measured[3:] == [("D", "train", "Hot"), ("E", "test", "Hot"), ("F", "unknown", "Cold")]
+    assert unmeasured in [("G", "unknown", "Cold"), ("G", "unknown", "Hot")]
+
+
 def test_discriminant_copes_with_single_examples_and_with_none(spark):
     rows = literal_rows(spark, [("cold", -1.0, 0.0), ("it's hot", 1.0, 0.0)], "zone string, x double, flat double")
     for examples, expected in ((rows, ["cold", "it's hot"]), (rows.limit(0), [None, None])):

@@ -1,5 +1,7 @@
 """The distributed least-squares fits against NumPy on the full design matrix."""
 
+from datetime import date, timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,6 +13,7 @@ from skyledger.operators.counting import literal_rows
 from skyledger.operators.fixed_effects import two_way_effect
 from skyledger.operators.regression import least_squares
 from tests.support.results import assert_rows, specified
+from tests.support.rows import reading, write_tables
 
 
 def fit(design: np.ndarray, target: pd.Series) -> tuple[np.ndarray, float]:
@@ -47,7 +50,17 @@ def test_an_effect_that_a_unit_or_a_period_explains_is_not_determined(spark):
     )
 
 
-@pytest.mark.parametrize("data", ["tiny_data", "odd_data"])
+@pytest.fixture
+def long_series(tmp_path) -> str:
+    """Two years of highs for one city and a day less for another, with nulls, repeats and a correction."""
+    highs = np.random.default_rng(2).normal(15, 8, 730).tolist()
+    days = [str(date(2019, 6, 1) + timedelta(days=offset + offset // 50)) for offset in range(730)]
+    rows = [reading(day, high, city=city) for day, high in zip(days, highs) for city in ("Ashby", "Birch")][:-1]
+    odd = [reading("2023-01-01", None, city="Birch"), reading("2023-01-02", 9999.9), reading(None), *rows[:40]]
+    return write_tables(tmp_path, bronze_weather=rows + odd, weather_updates=[reading(days[3], loaded="2024-01-04")])
+
+
+@pytest.mark.parametrize("data", ["tiny_data", "long_series", "odd_data"])
 def test_seasonal_trend_matches_a_fit_per_location(request, spark, data):
     data_dir, expected = request.getfixturevalue(data), []
     readings = specified("weather_upsert", data_dir).to_pandas().dropna(subset=HIGH)

@@ -37,6 +37,7 @@ def test_published_names_follow_a_rebuilt_table(spark, warehouse):
 def test_sql_binds_values_and_keeps_display_names_and_order(published):
     query = "SELECT day_type AS `Day Type (%)` FROM summary WHERE city = ? ORDER BY 1 DESC;"
     assert values_of(publish.run_sql(published, query, [DEFAULT_CITY]), "Day Type (%)") == ["Regular Day", "Holiday"]
+    assert publish.run_sql(published, 'SELECT count(*) AS "# Days" FROM dim_date').columns == ["# Days"]
     named = "WITH places AS (SELECT * FROM gold_dim_location) SELECT * FROM places WHERE city_name = :city -- all"
     assert publish.run_sql(published, named, {"city": "x' OR '1' = '1"}).isEmpty()
 
