@@ -26,6 +26,7 @@ _ARGUMENTS = {
     "values": ("values", {"nargs": "*"}),
     "stream": ("stream", {"choices": STREAMS}),
     "every": ("--every", {"help": "a trigger interval such as '5 minutes'"}),
+    "files_per_batch": ("--files-per-batch", {"type": int, "help": "work off a backlog in steps of this size"}),
     "force": ("--force", {"action": "store_true", "help": "rebuild current models too"}),
     "cutoff_year": ("--cutoff-year", {"type": int, "required": True, "help": "the first year that is not archived"}),
 }

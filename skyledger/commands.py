@@ -80,19 +80,20 @@ class Commands:
         self._show(mart.read().where("touched"))
 
     def merge_locations(self, data: str) -> None:
-        """Add newly delivered locations to the location dimension, keeping all existing keys."""
+        """Add newly delivered locations to the location dimension. Unlike a rebuild, this keeps all keys."""
         dimension = self.warehouse.table("gold", "dim_location")
         deliveries, zones = self._input(data, "weather_updates"), self._input(data, "country_zones")
         self._show(locations.merge_locations(dimension, deliveries, zones).where("is_new"))
 
-    def stream(self, stream: str, data: str, every: str | None) -> None:
+    def stream(self, stream: str, data: str, every: str | None, files_per_batch: int | None) -> None:
         """Run a stream until it has caught up, or without end at a fixed interval."""
         job, followed, *lookups = STREAMS[stream]
+        rows = stream_input(self.warehouse.spark, data, followed, files_per_batch=files_per_batch)
         tables = (
             build.read_model(self.warehouse, name) if name in build.MODELS else self._input(data, name)
             for name in lookups
         )
-        job(self.warehouse, stream_input(self.warehouse.spark, data, followed), *tables).start(every).awaitTermination()
+        job(self.warehouse, rows, *tables).start(every).awaitTermination()
 
     def quarantine(self) -> None:
         """Split the bronze weather into accepted and quarantined rows."""

@@ -14,6 +14,9 @@ _SUMMAND = "decimal(8,2)"
 _THOUSANDTHS_LIMIT = "1e6"
 _DECIMAL_LIMIT = "1e12"
 
+# The digits that a wide decimal has to spare for a number of copies.
+_COPIES_DIGITS = 7
+
 
 def _values(measure: str, where: Column | None) -> Column:
     return F.col(measure) if where is None else F.when(where, F.col(measure))
@@ -59,18 +62,18 @@ def finite(measure: str) -> Column:
     return F.expr(f"IF(abs({measure}) < double('infinity'), {measure}, NULL)")
 
 
-def raw_total(measure: str, places: int) -> Column:
-    """Aggregate: the rounded sum of finite doubles, each taken as the decimal number that it prints as."""
-    return _rounded_raw_sum(measure, "1", places)
+def raw_total(measure: str, copies: str, places: int) -> Column:
+    """Aggregate: the rounded sum of finite doubles, each taken `copies` times as the decimal that it prints as."""
+    return _rounded_raw_sum(measure, copies, "1", places)
 
 
-def raw_mean(measure: str, places: int) -> Column:
-    """Aggregate: the rounded mean of finite doubles, each taken as the decimal number that it prints as."""
-    return _rounded_raw_sum(measure, f"count({measure})", places)
+def raw_mean(measure: str, copies: str, places: int) -> Column:
+    """Aggregate: the rounded mean of finite doubles, each taken `copies` times as the decimal that it prints as."""
+    return _rounded_raw_sum(measure, copies, f"sum(IF({measure} IS NULL, 0, {copies}))", places)
 
 
-def _rounded_raw_sum(value: str, divisor: str, places: int) -> Column:
-    """The sum of `value` over `divisor`, to at most two places.
+def _rounded_raw_sum(value: str, copies: str, divisor: str, places: int) -> Column:
+    """The sum of `value` times `copies` over `divisor`, to at most two places.
 
     Turning a double into a decimal goes through its text and would dominate the scan. Nearly all readings
     are whole thousandths and are summed as longs; only the rest becomes a decimal of 18 places. Values too
@@ -78,10 +81,11 @@ def _rounded_raw_sum(value: str, divisor: str, places: int) -> Column:
     """
     scaled = f"rint({value} * 1000)"
     is_thousandths = f"(abs({value}) < {_THOUSANDTHS_LIMIT} AND {scaled} / 1000 = {value})"
-    is_huge = f"abs({value}) >= {_DECIMAL_LIMIT}"
-    thousandths = f"sum(IF({is_thousandths}, bigint({scaled}), NULL)) * 0.001"
-    finer = f"sum(IF({is_thousandths} OR {is_huge}, NULL, {value}::DECIMAL(31, 18)))"
-    huge = f"sum(IF({is_huge}, {value}, NULL))"
+    fits_decimal = f"(abs({value}) < {_DECIMAL_LIMIT} AND {copies} < 1e{_COPIES_DIGITS})"
+    as_decimal = f"{value}::DECIMAL(30, 18) * {copies}::DECIMAL({_COPIES_DIGITS}, 0)"
+    thousandths = f"sum(IF({is_thousandths}, bigint({scaled}), NULL) * {copies}) * 0.001"
+    finer = f"sum(IF(NOT {is_thousandths} AND {fits_decimal}, {as_decimal}, NULL))"
+    huge = f"sum(IF({is_thousandths} OR {fits_decimal}, NULL, {value} * {copies}))"
 
     exact = f"(coalesce({thousandths}, 0)::DECIMAL(37, 18) + coalesce({finer}, 0)::DECIMAL(37, 18))"
     # Every rounding boundary is a sum of whole thousandths, so cutting the sum there changes no result,

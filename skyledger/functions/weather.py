@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.functions.exact import percent, rounded
-
 HIGH = "temperature_2m_max"
 LOW = "temperature_2m_min"
 RAIN = "precipitation_sum"
@@ -40,21 +38,6 @@ def is_heavy_rain() -> Column:
     return F.col(RAIN) > HEAVY_RAIN_MM
 
 
-def rain_chances() -> list[Column]:
-    """Aggregates: all days, then the rainy days and the days of heavy rain, each with its percentage.
-
-    A day without a reading counts as a day without rain.
-    """
-    days, rainy, heavy = F.count("*"), F.count_if(is_rainy()), F.count_if(is_heavy_rain())
-    return [
-        days.alias("total_days"),
-        rainy.alias("rainy_days"),
-        rounded(percent(rainy, days), 1).alias("pct_rainy"),
-        heavy.alias("heavy_rain_days"),
-        rounded(percent(heavy, days), 1).alias("pct_heavy_rain"),
-    ]
-
-
 def rain_category(millimetres: Column) -> Column:
     """The band of a day's rainfall, under the labels that dashboards expect. No reading counts as dry."""
     return (

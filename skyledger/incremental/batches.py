@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.storage.scratch import materialize
 from skyledger.storage.table import StoredTable
 
 # A weekly run brings seven new days that end a week before it; anything older is late or a correction.
@@ -15,7 +16,8 @@ def append_batches(bronze: StoredTable, deliveries: DataFrame) -> DataFrame:
     The missing batches are committed together, so a stopped run has stored either all or none of them and
     is simply started again.
     """
-    known = bronze.read_or_empty(deliveries).select("_batch_id").distinct()
+    # Stored, the few ids have a known size, so Spark need not shuffle the deliveries by their batch.
+    known = materialize(bronze.read_or_empty(deliveries).select("_batch_id").distinct())
     bronze.append(deliveries.join(known, "_batch_id", "left_anti").select(*deliveries.columns))
 
     day = F.to_date("obs_time")

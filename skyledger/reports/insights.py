@@ -7,8 +7,18 @@ holiday dimension.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.exact import mean, rounded, rounded_means, total
-from skyledger.functions.weather import EXTREME_PERCENT, HIGH, HOLIDAY, LOW, RAIN, REGULAR_DAY, day_type, rain_chances
+from skyledger.functions.exact import mean, percent, rounded, rounded_means, total
+from skyledger.functions.weather import (
+    EXTREME_PERCENT,
+    HIGH,
+    HOLIDAY,
+    LOW,
+    RAIN,
+    REGULAR_DAY,
+    day_type,
+    is_heavy_rain,
+    is_rainy,
+)
 from skyledger.models.star import NO_HOLIDAY_ID
 from skyledger.operators.histogram import ranked_histogram
 from skyledger.operators.ranking import top_rows_per_group
@@ -72,8 +82,15 @@ def seasonal(fact: DataFrame) -> DataFrame:
 
 
 def rain(fact: DataFrame) -> DataFrame:
-    """The chance of rain and of heavy rain on holidays and on regular days."""
-    return fact.groupBy(day_type(_is_holiday())).agg(*rain_chances())
+    """The chance of rain and of heavy rain on holidays and on regular days. No reading counts as dry."""
+    days, rainy, heavy = F.count("*"), F.count_if(is_rainy()), F.count_if(is_heavy_rain())
+    return fact.groupBy(day_type(_is_holiday())).agg(
+        days.alias("total_days"),
+        rainy.alias("rainy_days"),
+        rounded(percent(rainy, days), 1).alias("pct_rainy"),
+        heavy.alias("heavy_rain_days"),
+        rounded(percent(heavy, days), 1).alias("pct_heavy_rain"),
+    )
 
 
 def yearly(fact: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
 """Reports straight from the uncleaned tables.
 
 Nothing is trimmed, rounded or deduplicated first: ' Ashby' and 'Ashby' are two cities, negative rain counts,
-and any calendar row makes a holiday even if it has no name. The figures therefore differ from the marts'.
+any calendar row makes a holiday even if it has no name, and a calendar that was loaded twice doubles its days.
+The figures therefore differ from the marts'.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import is_weekend, timestamp_text
-from skyledger.functions.exact import finite, raw_mean, raw_total, rounded
+from skyledger.functions.exact import finite, percent, raw_mean, raw_total, rounded
 from skyledger.functions.weather import (
     HIGH,
     HOLIDAY,
@@ -19,20 +20,35 @@ from skyledger.functions.weather import (
     RAIN,
     REGULAR_DAY,
     day_type,
-    rain_chances,
+    is_heavy_rain,
+    is_rainy,
 )
 from skyledger.operators.ranking import top_rows
 
 
 def pair_with_calendar(weather: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Each weather row once per calendar row of its day and exact country code, or once if there is none."""
-    calendar = holidays.selectExpr("date(holiday_date) AS day", "country_code", "holiday_name", "true AS is_listed")
+    """Each weather row once per holiday of its day and exact country code, or once if there is none.
+
+    A pair stands for `copies` equal calendar rows. Aggregates take that as a weight, so only the reports that
+    list every pair grow with the repeats in a calendar.
+    """
+    calendar = holidays.groupBy(F.to_date("holiday_date").alias("day"), "country_code", "holiday_name").count()
     paired = weather.withColumn("day", F.to_date("obs_time")).join(calendar, ["day", "country_code"], "left")
     return paired.select(
-        "obs_time", F.month("day").alias("month"), *LOCATION, *MEASURES, "holiday_name", day_type(F.col("is_listed"))
+        "obs_time",
+        F.month("day").alias("month"),
+        *LOCATION,
+        *MEASURES,
+        "holiday_name",
+        day_type(F.isnotnull("count")),
+        F.coalesce("count", F.lit(1)).alias("copies"),
     )
 
 
+def _each_copy(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("copies", F.expr("explode(array_repeat(1, int(copies)))"))
+
+
 def _finite_measures(rows: DataFrame) -> DataFrame:
     return rows.withColumns({measure: finite(measure) for measure in MEASURES})
 
@@ -41,8 +57,8 @@ def _is_holiday() -> Column:
     return F.col("day_type") == HOLIDAY
 
 
-def _raw_means(places: int, **measures: str) -> list[Column]:
-    return [raw_mean(measure, places).alias(name) for name, measure in measures.items()]
+def _means(places: int, **measures: str) -> list[Column]:
+    return [raw_mean(measure, "copies", places).alias(name) for name, measure in measures.items()]
 
 
 def summary(pairs: DataFrame) -> DataFrame:
@@ -51,9 +67,9 @@ def summary(pairs: DataFrame) -> DataFrame:
         _finite_measures(pairs)
         .groupBy("city", "day_type")
         .agg(
-            F.count("*").alias("num_days"),
-            *_raw_means(2, avg_max_temp=HIGH, avg_min_temp=LOW, avg_precipitation=RAIN),
-            raw_total(RAIN, 2).alias("total_precipitation"),
+            F.sum("copies").alias("num_days"),
+            *_means(2, avg_max_temp=HIGH, avg_min_temp=LOW, avg_precipitation=RAIN),
+            raw_total(RAIN, "copies", 2).alias("total_precipitation"),
         )
     )
 
@@ -64,8 +80,8 @@ def per_holiday(pairs: DataFrame) -> DataFrame:
         _finite_measures(pairs.where(_is_holiday()))
         .groupBy("city", "holiday_name")
         .agg(
-            F.count("*").alias("occurrences"),
-            *_raw_means(1, avg_max_temp=HIGH, avg_min_temp=LOW, avg_precip=RAIN),
+            F.sum("copies").alias("occurrences"),
+            *_means(1, avg_max_temp=HIGH, avg_min_temp=LOW, avg_precip=RAIN),
             rounded(F.max(HIGH), 1).alias("record_high"),
             rounded(F.min(LOW), 1).alias("record_low"),
         )
@@ -76,10 +92,11 @@ def yearly(weather: DataFrame) -> DataFrame:
     """Temperatures and total rainfall per city and year. Undated rows form a year of their own."""
     return (
         _finite_measures(weather)
+        .withColumn("copies", F.lit(1))
         .groupBy("city", F.year("obs_time").alias("year"))
         .agg(
-            *_raw_means(2, avg_max_temp=HIGH, avg_min_temp=LOW),
-            raw_total(RAIN, 1).alias("total_precipitation"),
+            *_means(2, avg_max_temp=HIGH, avg_min_temp=LOW),
+            raw_total(RAIN, "copies", 1).alias("total_precipitation"),
             F.count("*").alias("days_recorded"),
         )
     )
@@ -88,18 +105,30 @@ def yearly(weather: DataFrame) -> DataFrame:
 def monthly(pairs: DataFrame) -> DataFrame:
     """Holidays beside regular days per city and calendar month."""
     days = _finite_measures(pairs).groupBy("city", "month", "day_type")
-    return days.agg(*_raw_means(1, avg_max_temp=HIGH, avg_precip=RAIN))
+    return days.agg(*_means(1, avg_max_temp=HIGH, avg_precip=RAIN))
 
 
 def rain_probability(pairs: DataFrame) -> DataFrame:
-    """The chance of rain per city on holidays and regular days."""
-    return _finite_measures(pairs).groupBy("city", "day_type").agg(*rain_chances()).drop("heavy_rain_days")
+    """The chance of rain per city on holidays and regular days. A day without a reading counts as dry."""
+    days = F.sum("copies")
+    rainy, heavy = (F.sum(F.when(is_wet, F.col("copies")).otherwise(0)) for is_wet in (is_rainy(), is_heavy_rain()))
+    return (
+        _finite_measures(pairs)
+        .groupBy("city", "day_type")
+        .agg(
+            days.alias("total_days"),
+            rainy.alias("rainy_days"),
+            rounded(percent(rainy, days), 1).alias("pct_rainy"),
+            rounded(percent(heavy, days), 1).alias("pct_heavy_rain"),
+        )
+    )
 
 
 def wettest_pairs(pairs: DataFrame, limit: int = 10) -> DataFrame:
-    """The wettest holiday observations of all cities with their `place`, unrounded."""
+    """The wettest holiday observations of all cities with their `place`, unrounded. Each copy takes a place."""
     order = [f"-{RAIN}", "obs_time", "city", "holiday_name", HIGH]
-    return top_rows(_finite_measures(pairs.where(_is_holiday())), order, limit).select(
+    leading = top_rows(_finite_measures(pairs.where(_is_holiday())), order, limit).drop("place")
+    return top_rows(_each_copy(leading), order, limit).select(
         "place",
         timestamp_text(F.col("obs_time")).alias("date_text"),
         "city",
@@ -117,7 +146,7 @@ def wettest_holidays(pairs: DataFrame, limit: int = 10) -> DataFrame:
 
 def timeline(pairs: DataFrame) -> DataFrame:
     """Every observation with a 0/1 holiday flag and a label, for timeline charts."""
-    return pairs.select(
+    return _each_copy(pairs).select(
         timestamp_text(F.col("obs_time")).alias("date_text"),
         "city",
         F.col(HIGH).alias("max_temp"),
@@ -129,7 +158,7 @@ def timeline(pairs: DataFrame) -> DataFrame:
 
 def flat_fact(pairs: DataFrame) -> DataFrame:
     """One wide table for self-service charts, with dates as text and flags as 0/1 so any tool can read it."""
-    return pairs.select(
+    return _each_copy(pairs).select(
         timestamp_text(F.col("obs_time")).alias("date_key"),
         *LOCATION,
         *MEASURES,
@@ -147,5 +176,6 @@ def pairs_of_flat_fact(flat: DataFrame) -> DataFrame:
         {
             "obs_time": F.col("date_key").cast("timestamp_ntz"),
             "holiday_name": F.nullif("holiday_name", F.lit(NOT_A_HOLIDAY)),
+            "copies": F.lit(1),
         }
     )

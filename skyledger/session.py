@@ -10,9 +10,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partition of a hot join key even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Daily readings take about four bytes each in Parquet, so even a small file is worth splitting.
+    # Daily readings take about four bytes each in Parquet, so even a small file is worth splitting,
+    # and a table is far larger in memory than its files suggest when Spark decides whether to broadcast it.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.fileCompressionFactor": "10",
     # A feed response is some 50 KB, and a task holds a whole batch of them in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Reporting tools put display names in double quotes, as standard SQL does.

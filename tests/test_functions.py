@@ -3,6 +3,7 @@
 import json
 import math
 import random
+from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
@@ -85,10 +86,11 @@ def test_mean_on_a_rounding_boundary_goes_away_from_zero(spark):
 def test_raw_sums_take_doubles_as_they_print(spark):
     choices = random.Random(7).choices
     values = [0.1, 0.2, 1.005, -2.675, 0.30000000000000004, 0.29999999999999993, 1e-7, 99999.9, 1234567.895, -0.005]
-    groups = {key: choices(values, k=1 + key % 4) for key in range(400)}
-    rows = literal_rows(spark, ((key, x) for key, xs in groups.items() for x in xs), "key int, x double")
+    groups = {key: choices(values, k=1 + key % 6) for key in range(600)}
+    counted = ((key, x, copies) for key, xs in groups.items() for x, copies in Counter([*xs, None]).items())
+    figures = (exact.raw_total("x", "copies", 1).alias("total"), exact.raw_mean("x", "copies", 2).alias("mean"))
+    result = literal_rows(spark, counted, "key int, x double, copies long").groupBy("key").agg(*figures)
     sums = {key: sum(Fraction(repr(x)) for x in xs) for key, xs in groups.items()}
-    result = rows.groupBy("key").agg(exact.raw_total("x", 1).alias("total"), exact.raw_mean("x", 2).alias("mean"))
     assert sorted(rows_of(result)) == [
         (key, half_away_from_zero(sums[key], 1), half_away_from_zero(sums[key] / len(xs), 2))
         for key, xs in groups.items()
@@ -96,8 +98,8 @@ def test_raw_sums_take_doubles_as_they_print(spark):
 
 
 def test_raw_sums_survive_values_beyond_any_decimal(spark):
-    rows = literal_rows(spark, zip([1e300, 3e300, 1.5, None]), "x double")
-    assert_rows(rows.agg(exact.raw_total("x", 1).alias("total")), [(4e300,)])
+    rows = literal_rows(spark, [(1e300, 1), (3e300, 2), (1.5, 1), (None, 1)], "x double, copies long")
+    assert_rows(rows.agg(exact.raw_total("x", "copies", 1).alias("total")), [(7e300,)])
 
 
 def test_only_whole_json_documents_are_read(spark):

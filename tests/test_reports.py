@@ -2,6 +2,8 @@
 
 from datetime import date, timedelta
 
+from pyspark.sql import functions as F
+
 from skyledger.analysis import holiday_effect, trends
 from skyledger.incremental.readings import current_readings
 from skyledger.models import marts, staging, star
@@ -56,6 +58,16 @@ def test_raw_reports_clean_nothing(spark):
     )
 
 
+def test_raw_aggregates_count_billions_of_pairs_without_listing_them(spark):
+    def repeated(row):
+        return row.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100_000))))
+
+    weather, calendar = weather_frame(spark, reading(DAYS[0], rain=0.1)), holiday_frame(spark, holiday(DAYS[0]))
+    pairs = raw.pair_with_calendar(repeated(weather), repeated(calendar))
+    assert_rows(raw.summary(pairs), [("Ashby", "Holiday", 10**10, 20.0, 10.0, 0.1, 1e9)])
+    assert raw.wettest_holidays(pairs).count() == 10
+
+
 def test_a_summer_holiday_is_not_warm_for_its_season(spark):
     days = [reading("2021-01-10", 0.0), reading("2021-07-10", 30.0), reading("2021-07-11", 29.0)]
     effect = holiday_effect.season_adjusted(fact_of(spark, days, ["2021-07-11"]))
