@@ -26,16 +26,16 @@ class StagingRules:
     def _cleaned(self) -> list[str]:
         return [f"{expression} AS {name}" for name, expression in self.columns.items()]
 
-    def _typed(self) -> list[str]:
+    def _finished(self) -> list[str]:
         return [f"{self.finishing.get(name, name)} AS {name}" for name in self.columns]
 
     def apply(self, bronze: DataFrame, *, distinct: bool) -> DataFrame:
         cleaned = bronze.where(self.keep).selectExpr(*self._cleaned())
-        return (cleaned.distinct() if distinct else cleaned).selectExpr(*self._typed())
+        return (cleaned.distinct() if distinct else cleaned).selectExpr(*self._finished())
 
     def view_query(self, table: str) -> str:
         cleaned = f"SELECT DISTINCT {', '.join(self._cleaned())} FROM {table} WHERE {self.keep}"
-        return f"SELECT {', '.join(self._typed())} FROM ({cleaned})"
+        return f"SELECT {', '.join(self._finished())} FROM ({cleaned})"
 
 
 def _is_finite(measure: str) -> str:

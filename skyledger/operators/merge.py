@@ -25,7 +25,7 @@ def not_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by the `precedence` columns in turn, with nulls lowest.
 
-    As an aggregate it thins out a hot key before the shuffle, and it works on streams as well.
+    As an aggregate it thins out a hot key before the shuffle.
     """
     return rows.groupBy(*keys).agg(F.max(F.struct(*precedence)).alias("_best")).select(*keys, "_best.*")
 

@@ -100,6 +100,7 @@ def load_feeds(warehouse: Warehouse, landing: Landing, run: LoadRun) -> None:
         else:
             logger.warning("The %s feed gave no rows; its tables stay as they were", feed)
 
+    logger.info("Run of %s: loading %s to %s", run.run_time.isoformat(), run.first_day, run.last_day)
     side_by_side(warehouse.spark, load, FEED_TIMES)
 
 

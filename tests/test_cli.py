@@ -40,6 +40,31 @@ def test_sql_takes_its_values_from_the_arguments(printed):
     assert "|Kel'Ossua|" in printed("sql", "SELECT DISTINCT city FROM summary WHERE city = ?", "Kel'Ossua")
 
 
+@pytest.mark.parametrize(
+    ("command", "expected"),
+    [
+        (["inventory"], "fact_daily_weather"),
+        (["publish"], "wettest_holidays"),
+        (["quarantine"], "no_time"),
+        (["report", "Kel'Ossua"], "vs regular"),
+        (["overview", "Brindlemouth", "Oddment"], "Oddment: Total Rain (mm)"),
+    ],
+)
+def test_commands_print_their_outcome(printed, command, expected):
+    assert expected in printed(*command)
+
+
+def test_a_dashboard_is_shown_once_it_is_stored(printed):
+    assert "Oddment" in printed("refresh-dashboards")
+    assert "New Year" in printed("dashboard", "Kel'Ossua")
+
+
+def test_an_adopted_warehouse_serves_endpoints(spark, odd_data, tmp_path, capsys):
+    named = ["--warehouse", str(tmp_path / "warehouse"), "--prefix", "adopted_"]
+    assert main([*named, "adopt", odd_data]) == main([*named, "endpoints", str(tmp_path / "json"), "yearly"]) == 0
+    assert "|yearly " in capsys.readouterr().out
+
+
 def test_saved_questions_are_answered_from_an_export(printed, tmp_path):
     assert "yearly_trend" in printed("export", tmp_path)
     assert "The ten wettest holidays" in printed("questions", tmp_path)

@@ -1,10 +1,11 @@
-"""The window and the batch id that follow from a run's time."""
+"""The window and the batch id that follow from a run's time, and the settings of a session."""
 
 from datetime import UTC, date, datetime
 
 import pytest
 
 from skyledger.config import LoadRun
+from skyledger.session import build_session
 
 
 def test_window_ends_a_week_before_the_run():
@@ -28,3 +29,9 @@ def test_years_follow_the_window_and_not_the_run():
 def test_impossible_runs_are_refused(arguments):
     with pytest.raises(ValueError):
         LoadRun(*arguments)
+
+
+def test_default_settings_never_override_chosen_ones(spark):
+    joined = build_session()
+    assert joined.conf.get("spark.sql.session.timeZone") == "America/Los_Angeles"
+    assert joined.conf.get("spark.sql.files.maxPartitionBytes") == "32m"

@@ -4,9 +4,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from skyledger.operators.ranking import number_rows
 from skyledger.storage.scratch import materialize, scratch_path
 from skyledger.storage.table import MissingTableError
 from skyledger.storage.warehouse import Warehouse
@@ -48,6 +50,21 @@ def test_failed_and_stopped_writes_leave_the_table_as_it_was(spark, table):
     assert stored(table) == [0, 1]
 
 
+def test_tasks_lost_halfway_leave_no_rows_and_shift_no_numbers(spark, table):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost by the test")
+
+    def unreliably(rows):
+        return rows.mapInArrow(lose_first_attempt, rows.schema)
+
+    numbered = number_rows(unreliably(spark.range(30_000, numPartitions=2).toDF("source")), ["-source"], "id")
+    table.replace(unreliably(numbered))
+    assert stored(table) == list(range(1, 30_001))
+    assert table.read().where("id + source != 30000").isEmpty()
+
+
 def test_a_named_write_happens_once(spark, table):
     for _ in range(2):
         table.replace(spark.range(1), token="first")
