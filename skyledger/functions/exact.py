@@ -42,6 +42,22 @@ def rounded_means(places: int, **measures: str) -> list[Column]:
     return [rounded(mean(measure), places).alias(name) for name, measure in measures.items()]
 
 
+def subtotals(*measures: str) -> list[Column]:
+    """Aggregates: `<measure>_total` and `<measure>_readings`, which unlike a mean can be added up again."""
+    return [
+        *(total(measure).alias(f"{measure}_total") for measure in measures),
+        *(filled(measure).alias(f"{measure}_readings") for measure in measures),
+    ]
+
+
+def means_of_subtotals(places: int, **measures: str) -> list[Column]:
+    """Aggregates: as `rounded_means`, but over rows of `subtotals`."""
+    return [
+        rounded(F.expr(f"try_divide(sum({measure}_total), sum({measure}_readings))"), places).alias(name)
+        for name, measure in measures.items()
+    ]
+
+
 def mean_of_figures(figure: str, where: Column | None = None) -> Column:
     """Aggregate: the unweighted mean of doubles that were already rounded to at most two places."""
     return F.try_divide(F.sum(_values(figure, where).cast("decimal(18,2)")), filled(figure, where))

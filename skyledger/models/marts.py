@@ -8,10 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import month_label
-from skyledger.functions.exact import filled, percent, rounded, rounded_means, total
-from skyledger.functions.weather import HIGH, LOCATION, LOW, RAIN, day_type, is_heavy_rain, is_rainy, rain_category
-
-_SHORT_NAMES = {"high": HIGH, "low": LOW, "rain": RAIN}
+from skyledger.functions.exact import means_of_subtotals, percent, rounded, rounded_means, subtotals
+from skyledger.functions.weather import (
+    HIGH,
+    LOCATION,
+    LOW,
+    MEASURES,
+    RAIN,
+    day_type,
+    is_heavy_rain,
+    is_rainy,
+    rain_category,
+)
 
 
 def totals(fact: DataFrame, *grain: str) -> DataFrame:
@@ -20,8 +28,7 @@ def totals(fact: DataFrame, *grain: str) -> DataFrame:
         F.count("*").alias("days"),
         F.count_if(is_rainy()).alias("rainy_days"),
         F.count_if(is_heavy_rain()).alias("heavy_rain_days"),
-        *(total(measure).alias(f"{name}_total") for name, measure in _SHORT_NAMES.items()),
-        *(filled(measure).alias(f"{name}_readings") for name, measure in _SHORT_NAMES.items()),
+        *subtotals(*MEASURES),
     )
 
 
@@ -30,13 +37,6 @@ def monthly_totals(fact: DataFrame) -> DataFrame:
     return totals(fact, "year", "month", "is_holiday")
 
 
-def _means(places: int, **measures: str) -> list[Column]:
-    return [
-        rounded(F.expr(f"try_divide(sum({measure}_total), sum({measure}_readings))"), places).alias(name)
-        for name, measure in measures.items()
-    ]
-
-
 def _count(days: str) -> Column:
     return F.sum(days).cast("int")
 
@@ -51,8 +51,8 @@ def weather_summary(sums: DataFrame) -> DataFrame:
     return _per_day_type(
         sums,
         _count("days").alias("num_days"),
-        *_means(2, avg_max_temp="high", avg_min_temp="low", avg_precipitation="rain"),
-        rounded(F.sum("rain_total"), 2).alias("total_precipitation"),
+        *means_of_subtotals(2, avg_max_temp=HIGH, avg_min_temp=LOW, avg_precipitation=RAIN),
+        rounded(F.sum(f"{RAIN}_total"), 2).alias("total_precipitation"),
     )
 
 
@@ -73,7 +73,7 @@ def rain_probability(sums: DataFrame) -> DataFrame:
 
 def monthly_seasonality(sums: DataFrame) -> DataFrame:
     """Holidays beside regular days within each calendar month, from `totals` by `month` and `is_holiday`."""
-    figures = _means(1, avg_max_temp="high", avg_min_temp="low", avg_precip="rain")
+    figures = means_of_subtotals(1, avg_max_temp=HIGH, avg_min_temp=LOW, avg_precip=RAIN)
     months = _per_day_type(sums, *figures, by=("month", *LOCATION))
     return months.select("month", month_label(F.col("month")).alias("month_name"), *months.columns[1:])
 
@@ -81,8 +81,8 @@ def monthly_seasonality(sums: DataFrame) -> DataFrame:
 def yearly_climate_trends(sums: DataFrame) -> DataFrame:
     """Average temperatures and total rainfall of each location in each year, from `totals` by `year`."""
     return sums.groupBy("year", *LOCATION).agg(
-        *_means(2, avg_max_temp="high", avg_min_temp="low"),
-        rounded(F.sum("rain_total"), 1).alias("total_precipitation"),
+        *means_of_subtotals(2, avg_max_temp=HIGH, avg_min_temp=LOW),
+        rounded(F.sum(f"{RAIN}_total"), 1).alias("total_precipitation"),
         _count("days").alias("days_recorded"),
     )
 

@@ -7,12 +7,13 @@ holiday dimension.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.exact import mean, percent, rounded, rounded_means, total
+from skyledger.functions.exact import mean, means_of_subtotals, percent, rounded, rounded_means, subtotals, total
 from skyledger.functions.weather import (
     EXTREME_PERCENT,
     HIGH,
     HOLIDAY,
     LOW,
+    MEASURES,
     RAIN,
     REGULAR_DAY,
     day_type,
@@ -28,12 +29,6 @@ def _is_holiday() -> Column:
     return F.col("holiday_id") != NO_HOLIDAY_ID
 
 
-def _joined_to_dimension(fact: DataFrame, holiday_dimension: DataFrame) -> DataFrame:
-    """The holiday rows, once per dimension row with their id."""
-    names = holiday_dimension.select("holiday_id", "holiday_name")
-    return fact.where(_is_holiday()).drop("holiday_name").join(names, "holiday_id")
-
-
 def overall(fact: DataFrame) -> DataFrame:
     """One row with the size and the date range of the fact table."""
     return fact.agg(
@@ -55,13 +50,18 @@ def by_day_type(fact: DataFrame) -> DataFrame:
 
 
 def per_holiday(fact: DataFrame, holiday_dimension: DataFrame) -> DataFrame:
-    """Typical weather and records per holiday name, over all countries that use the name."""
+    """Typical weather and records per holiday name, over all countries that use the name.
+
+    A fact row counts once per dimension row with its id. The rows are summed per id before that join.
+    """
+    sums = (F.count("*").alias("days"), *subtotals(*MEASURES), F.max(HIGH).alias(HIGH), F.min(LOW).alias(LOW))
+    per_id = fact.where(_is_holiday()).groupBy("holiday_id").agg(*sums)
     return (
-        _joined_to_dimension(fact, holiday_dimension)
+        per_id.join(holiday_dimension, "holiday_id")
         .groupBy("holiday_name")
         .agg(
-            F.count("*").alias("occurrences"),
-            *rounded_means(1, avg_max_temp=HIGH, avg_min_temp=LOW, avg_precip_mm=RAIN),
+            F.sum("days").alias("occurrences"),
+            *means_of_subtotals(1, avg_max_temp=HIGH, avg_min_temp=LOW, avg_precip_mm=RAIN),
             rounded(F.max(HIGH), 1).alias("hottest_ever"),
             rounded(F.min(LOW), 1).alias("coldest_ever"),
         )
@@ -112,17 +112,24 @@ def weekend_holidays(fact: DataFrame) -> DataFrame:
 
 
 def holiday_records(fact: DataFrame, holiday_dimension: DataFrame, limit: int = 5) -> DataFrame:
-    """Two lists of holiday observations: the 'wettest', and as 'driest' the hottest without any rain."""
+    """Two lists of holiday observations: the 'wettest', and as 'driest' the hottest without any rain.
+
+    A fact row takes one place per dimension row with its id. Only the leading rows go through that join.
+    """
     shown = ("date_key", "city", "holiday_name", RAIN, HIGH)
     is_wettest = F.col("list_name") == "wettest"
     candidates = (
-        _joined_to_dimension(fact, holiday_dimension)
-        .select(*shown, F.explode(F.lit(["wettest", "driest"])).alias("list_name"))
+        fact.where(_is_holiday())
+        .select(*shown, "holiday_id", F.explode(F.lit(["wettest", "driest"])).alias("list_name"))
         .where(is_wettest | (F.col(RAIN) == 0))
         .withColumn("score", F.when(is_wettest, F.col(RAIN)).otherwise(F.col(HIGH)))
     )
-    order = ["-score", "date_key", "city", "holiday_name", HIGH]
-    return top_rows_per_group(candidates, ["list_name"], order, limit).select("list_name", "place", *shown)
+
+    def leading(rows: DataFrame) -> DataFrame:
+        return top_rows_per_group(rows, ["list_name"], ["-score", "date_key", "city", "holiday_name", HIGH], limit)
+
+    pairs = leading(candidates).join(holiday_dimension.select("holiday_id"), "holiday_id")
+    return leading(pairs).select("list_name", "place", *shown)
 
 
 def extremes(fact: DataFrame) -> DataFrame:
