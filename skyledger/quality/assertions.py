@@ -1,8 +1,11 @@
 """Tests that are declared per model and column. They report faults and never repair them."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +19,9 @@ logger = logging.getLogger(__name__)
 ModelReader = Callable[[str], DataFrame]
 
 
-def null_rows(rows: DataFrame, column: str) -> DataFrame:
-    """The rows without a value. Parquet's statistics skip every file and page that has none."""
-    return rows.where(F.isnull(column))
+def null_rows(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows that lack a value in any of the columns. Parquet's statistics skip every file that has none."""
+    return rows.where(reduce(or_, map(F.isnull, columns)))
 
 
 def _value_counts(rows: DataFrame, column: str) -> DataFrame:
@@ -43,23 +46,31 @@ def orphan_values(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ColumnTest:
-    """A rule for a column. `failures(rows, column, read)` counts the breaches; `read` gives other models."""
+    """A rule for columns. `failures(rows, columns, read)` counts each one's breaches; `read` gives other models."""
 
     name: str
-    failures: Callable[[DataFrame, str, ModelReader], int]
+    failures: Callable[[DataFrame, Sequence[str], ModelReader], Sequence[int]]
 
 
-NOT_NULL = ColumnTest("not_null", lambda rows, column, _: null_rows(rows, column).count())
-UNIQUE = ColumnTest("unique", lambda rows, column, _: repeated_values(rows, column).count())
+def _count_nulls(rows: DataFrame, columns: Sequence[str], _: ModelReader) -> Sequence[int]:
+    return null_rows(rows, *columns).agg(*(F.count_if(F.isnull(column)) for column in columns)).first()
+
+
+def _count_repeats(rows: DataFrame, columns: Sequence[str], _: ModelReader) -> Sequence[int]:
+    return [repeated_values(rows, column).count() for column in columns]
+
+
+NOT_NULL = ColumnTest("not_null", _count_nulls)
+UNIQUE = ColumnTest("unique", _count_repeats)
 
 
 def relationship(parent: str) -> ColumnTest:
     """The rule that every row's non-null value occurs in the `parent` model."""
 
-    def orphan_rows(rows: DataFrame, column: str, read: ModelReader) -> int:
-        return orphan_values(rows, column, read(parent)).agg(F.sum("copies")).first()[0] or 0
+    def count_orphans(rows: DataFrame, columns: Sequence[str], read: ModelReader) -> Sequence[int]:
+        return [orphan_values(rows, column, read(parent)).agg(F.sum("copies")).first()[0] or 0 for column in columns]
 
-    return ColumnTest("relationships", orphan_rows)
+    return ColumnTest("relationships", count_orphans)
 
 
 Declarations = Mapping[str, Mapping[str, Sequence[ColumnTest]]]
@@ -90,30 +101,40 @@ class QualityReport:
     passed: bool
 
 
+def _count_failures(read: ModelReader, model: str, test: ColumnTest, columns: Sequence[str]) -> dict[str, int]:
+    """The failures of those columns on which the test can run."""
+    try:
+        rows = read(model)
+        present = [column for column in columns if column in rows.columns]
+        return dict(zip(present, test.failures(rows, present, read))) if present else {}
+    except Exception:
+        logger.exception("Test %s on %s could not run", test.name, model)
+        return {}
+
+
 def run_tests(spark: SparkSession, read: ModelReader, declarations: Declarations = WAREHOUSE_TESTS) -> QualityReport:
     """Count the failures of every declared test on the models that `read` returns by name.
 
-    Each test is a job of its own that reads one column, so one that cannot run stops no other: it is
-    reported as not passed, with null `failures`.
+    All null tests of a model share one pass. A test that cannot run, because its model or column is missing
+    or unreadable, stops no other: it is reported as not passed, with null `failures`.
     """
-
-    def outcome(declared: tuple[str, str, ColumnTest]) -> tuple:
-        model, column, test = declared
-        try:
-            failures = test.failures(read(model), column, read)
-        except Exception:
-            logger.exception("Test %s on %s.%s could not run", test.name, model, column)
-            failures = None
-        if failures:
-            logger.warning("Test %s on %s.%s found %d failures", test.name, model, column, failures)
-        return model, column, test.name, failures, failures == 0
-
-    tests = (
+    declared = [
         (model, column, test)
         for model, columns in declarations.items()
-        for column, column_tests in columns.items()
-        for test in column_tests
-    )
-    outcomes = side_by_side(spark, outcome, tests)
-    columns = "model string, column_name string, test_name string, failures bigint, passed boolean"
-    return QualityReport(literal_rows(spark, outcomes, columns), all(passed for *_, passed in outcomes))
+        for column, tests in columns.items()
+        for test in tests
+    ]
+    columns_of = defaultdict(list)
+    for model, column, test in declared:
+        columns_of[model, test].append(column)
+    counts = side_by_side(spark, lambda key: _count_failures(read, *key, columns_of[key]), columns_of)
+    failures_of = dict(zip(columns_of, counts))
+
+    outcomes = []
+    for model, column, test in declared:
+        failures = failures_of[model, test].get(column)
+        if failures != 0:
+            logger.warning("Test %s on %s.%s did not pass (failures: %s)", test.name, model, column, failures)
+        outcomes.append((model, column, test.name, failures, failures == 0))
+    schema = "model string, column_name string, test_name string, failures bigint, passed boolean"
+    return QualityReport(literal_rows(spark, outcomes, schema), all(passed for *_, passed in outcomes))

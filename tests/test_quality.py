@@ -29,9 +29,10 @@ def test_each_kind_of_test_counts_its_own_failures(spark):
 
 
 def test_a_test_that_cannot_run_fails_without_stopping_the_others(spark):
-    report = run_tests(spark, lambda _: spark.range(3), {"numbers": {"absent": [NOT_NULL], "id": [UNIQUE]}})
+    declared = {"unbuilt": {"id": [NOT_NULL]}, "numbers": {"absent": [NOT_NULL], "id": [NOT_NULL, UNIQUE]}}
+    report = run_tests(spark, lambda model: {"numbers": spark.range(3)}[model], declared)
     assert not report.passed
-    assert rows_of(report.results, "failures", "passed") == [(None, False), (0, True)]
+    assert rows_of(report.results, "failures", "passed") == [(None, False), (None, False), (0, True), (0, True)]
 
 
 def test_sound_models_pass(spark):
