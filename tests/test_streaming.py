@@ -1,6 +1,7 @@
 """Streams fed in scrambled pieces, with a stop in the middle of a micro-batch, end as their specifications say."""
 
 import random
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,8 +10,8 @@ from skyledger.models.queries import stg_holidays
 from skyledger.sources.inputs import read_input, stream_input
 from skyledger.streaming import ingest, marts
 from tests.support.odd_tables import odd_tables
-from tests.support.results import assert_same_table, specified
-from tests.support.rows import write_file
+from tests.support.results import assert_same_table, specified, values_of
+from tests.support.rows import reading, weather_frame, write_file
 from tests.support.stops import stop_before_commit_of
 
 
@@ -57,3 +58,18 @@ def test_live_table_follows_the_deliveries(
     feed_in_pieces(spark, tmp_path, "weather_updates", lambda rows: job(warehouse, rows, *lookups), last_written)
     expected = specified(f"stream_{job.__name__}", odd_data)
     assert_same_table(warehouse.read(marts.LAYER, table).select(*expected.column_names), expected)
+
+
+def test_a_running_stream_picks_up_each_new_file(spark, warehouse, tmp_path):
+    landing = tmp_path / "weather_updates.parquet"
+    landing.mkdir()
+    query = marts.latest_readings(warehouse, stream_input(spark, str(tmp_path), "weather_updates")).start("1 second")
+    try:
+        for delivered, latest in [(2, 2), (1, 2), (3, 3)]:
+            weather_frame(spark, reading(f"2024-01-0{delivered}")).write.mode("append").parquet(str(landing))
+            # The first wait can end with a trigger that listed the folder just before the file appeared.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert values_of(warehouse.read(marts.LAYER, "latest_readings"), "date_key") == [date(2024, 1, latest)]
+    finally:
+        query.stop()
