@@ -58,3 +58,12 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     _, target = _locate(spark, f"{folder}/{name}")
     if file_system.exists(target) or not file_system.rename(draft, target):
         raise FileExistsError(f"{folder}/{name} was created by another job")
+
+
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that Spark has just written to a folder the suffix that their format asks for."""
+    file_system, _ = _locate(spark, folder)
+    for name in list_names(spark, folder):
+        paths = (_locate(spark, f"{folder}/{file}")[1] for file in (name, name.removesuffix(old) + new))
+        if name.endswith(old) and not file_system.rename(*paths):
+            raise OSError(f"{folder}/{name} could not be renamed")
