@@ -1,9 +1,9 @@
 """Learn what good text looks like from trusted examples and unlabelled text alone.
 
-1. A logistic model learns to tell trusted from unlabelled texts.
-2. Where it scores highest, unlabelled texts are all good, so their share there over the trusted texts' share estimates
-   the class prior (best-bin estimation, Garg et al., 2021). The shares are counted over all rows.
-3. With that prior, a second model minimises the non-negative unbiased risk (Kiryo et al., 2017).
+1. In each half of the rows, a logistic model learns to tell trusted from unlabelled texts, and scores the other half.
+2. Where scores are highest, unlabelled texts are all good, so their share there over the trusted texts' share
+   estimates the class prior (best-bin estimation, Garg et al., 2021). The shares are counted over all rows.
+3. With that prior, the final model minimises the non-negative unbiased risk under the sigmoid loss (Kiryo et al., 2017).
 
 A score depends on the text alone, which is used whole at any length; null is scored as empty. Every input row gives one
 score, whether ids are null or rows repeat, and equal texts score alike. Without a trusted or without an unlabelled text
@@ -25,9 +25,12 @@ from skyledger.llm.tokens import as_lists, as_matrix, text_chunks
 from skyledger.storage.scratch import materialize
 
 _SCORE_BINS = 1000
+# The chance that sampling noise alone makes a bin look the best. A small one keeps the estimate from thin bins.
+_DOUBT = 1e-6
+
 _STEPS = 400
 _RATE = 0.05
-_WEIGHT_DECAY = 1e-3
+_WEIGHT_DECAY = 0.01
 
 
 @dataclass(frozen=True)
@@ -58,12 +61,15 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
-def _loss_gradient(inputs: np.ndarray, weights: np.ndarray, label: int) -> np.ndarray:
-    return (_sigmoid(inputs @ weights) - label) @ inputs / len(inputs)
+def _separation_gradient(trusted: np.ndarray, unlabelled: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Of the logistic loss, with both sets weighing the same."""
+    return sum((_sigmoid(side @ weights) - label) @ side / len(side) for side, label in ((trusted, 1), (unlabelled, 0)))
 
 
-def _separation_gradient(trusted: np.ndarray, unlabelled: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return _loss_gradient(trusted, weights, 1) + _loss_gradient(unlabelled, weights, 0)
+def _mean_score(inputs: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The loss of calling all these texts bad, and its gradient."""
+    scores = _sigmoid(inputs @ weights)
+    return scores.mean(), (scores * (1 - scores)) @ inputs / len(inputs)
 
 
 def non_negative_risk_gradient(
@@ -71,15 +77,18 @@ def non_negative_risk_gradient(
 ) -> np.ndarray:
     """The risk on bad texts is that of calling all unlabelled texts bad, less the good ones' part of it.
 
-    Only overfitting can make that difference negative. When it is, the step raises it again instead.
+    Only overfitting can make that difference negative, so it counts as 0 then and cannot pay for other errors.
     """
-    bad_risk = np.logaddexp(0, unlabelled @ weights).mean() - prior * np.logaddexp(0, trusted @ weights).mean()
-    bad_gradient = _loss_gradient(unlabelled, weights, 0) - prior * _loss_gradient(trusted, weights, 0)
-    return prior * _loss_gradient(trusted, weights, 1) + bad_gradient if bad_risk >= 0 else -bad_gradient
+    trusted_score, trusted_slope = _mean_score(trusted, weights)
+    unlabelled_score, unlabelled_slope = _mean_score(unlabelled, weights)
+    bad_slope = unlabelled_slope - prior * trusted_slope if unlabelled_score >= prior * trusted_score else 0
+    return bad_slope - prior * trusted_slope
 
 
 def _minimise(trusted: np.ndarray, unlabelled: np.ndarray, gradient: Callable) -> tuple[tuple[float, ...], float]:
     """Descend on standardised features, and return the weights and the bias for the features as they are."""
+    if not (len(trusted) and len(unlabelled)):
+        return QualityModel.weights, QualityModel.bias
     centre, spread = unlabelled.mean(axis=0), np.maximum(unlabelled.std(axis=0), 0.05)
     sides = [np.column_stack([(side - centre) / spread, np.ones(len(side))]) for side in (trusted, unlabelled)]
     weights = np.zeros(FEATURE_COUNT + 1)
@@ -91,15 +100,20 @@ def _minimise(trusted: np.ndarray, unlabelled: np.ndarray, gradient: Callable) -
     return tuple(slopes.tolist()), float(weights[-1] - slopes @ centre)
 
 
-def _sample(rows: DataFrame, size: int) -> np.ndarray:
-    drawn = rows.orderBy(F.xxhash64("doc_id", "features")).limit(size).select("features")
-    return as_matrix(drawn.toArrow()["features"], FEATURE_COUNT).astype(float)
+def _in_first_half() -> Column:
+    return F.hash("doc_id", "features") < 0
+
+
+def _sampled_halves(rows: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    drawn = rows.orderBy(F.xxhash64("doc_id", "features")).limit(size).select("features", _in_first_half()).toArrow()
+    features, in_first = as_matrix(drawn[0], FEATURE_COUNT).astype(float), drawn[1].to_numpy()
+    return features[in_first], features[~in_first]
 
 
-def _counts_from_top(rows: DataFrame, model: QualityModel) -> np.ndarray:
+def _counts_from_top(rows: DataFrame, score: Column) -> np.ndarray:
     """How many rows lie in the highest bin of scores, in the two highest, and so on."""
     counts = np.zeros(_SCORE_BINS + 1)
-    for place, count in rows.groupBy(F.floor(model.score(F.col("features")) * _SCORE_BINS)).count().collect():
+    for place, count in rows.groupBy(F.floor(score * _SCORE_BINS).alias("bin")).count().collect():
         counts[place] = count
     return np.cumsum(counts[::-1])
 
@@ -111,7 +125,7 @@ def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
     """
     reached = trusted > 0
     trusted_share, unlabelled_share = trusted[reached] / trusted[-1], unlabelled[reached] / unlabelled[-1]
-    slack = sum(math.sqrt(math.log(40) / (2 * side[-1])) for side in (trusted, unlabelled))
+    slack = sum(math.sqrt(math.log(4 / _DOUBT) / (2 * side[-1])) for side in (trusted, unlabelled))
     best = np.argmin((unlabelled_share + slack) / trusted_share)
     share = min(unlabelled_share[best] / trusted_share[best], 1.0)
     error = math.sqrt(share * (1 - share) * (1 / trusted[-1] + 1 / unlabelled[-1]))
@@ -123,14 +137,15 @@ def fit_quality_model(trusted: DataFrame, unlabelled: DataFrame, max_fit_rows: i
 
     The weights are fitted to at most `max_fit_rows` rows of either set, drawn by hash. The prior counts every row.
     """
-    samples = _sample(trusted, max_fit_rows), _sample(unlabelled, max_fit_rows)
-    if not all(map(len, samples)):
+    halves = [_sampled_halves(rows, max_fit_rows) for rows in (trusted, unlabelled)]
+    if not all(map(len, samples := [np.vstack(pair) for pair in halves])):
         return QualityModel()
-    separator = QualityModel(*_minimise(*samples, _separation_gradient))
-    prior = estimate_prior(_counts_from_top(trusted, separator), _counts_from_top(unlabelled, separator))
+    first, second = (QualityModel(*_minimise(*half, _separation_gradient)) for half in zip(*halves))
+    separation = F.when(_in_first_half(), second.score(F.col("features"))).otherwise(first.score(F.col("features")))
+    prior = estimate_prior(_counts_from_top(trusted, separation), _counts_from_top(unlabelled, separation))
     return QualityModel(*_minimise(*samples, lambda *given: non_negative_risk_gradient(*given, prior)), prior)
 
 
 def score_quality(features: DataFrame, model: QualityModel) -> DataFrame:
-    """`doc_id` and `score`, the probability that the text is good."""
+    """`doc_id` and `score`, from 0 for a bad text to 1 for a good one."""
     return features.select("doc_id", model.score(F.col("features")).alias("score"))
