@@ -1,8 +1,8 @@
 """Find and redact credentials, in Spark SQL alone.
 
-Three patterns find secrets of a known shape. Any other long run of one character class is a candidate, and is
-reported if some window of it has the Shannon entropy of a random key. An allow-list suppresses harmless candidates,
-but never what a pattern found.
+Three patterns find secrets of a known shape. Beyond those, any long run of key characters is a candidate. Each part of
+it that keeps to one character class is reported if some window has the Shannon entropy of a random key of that class.
+An allow-list suppresses harmless candidates and parts, but never what a pattern found.
 
 Offsets count code points from 0, and ends are exclusive. Null and empty texts have no secrets. A text of any length is
 scanned whole, within its row and without a shuffle. Every input row gives one row, whether ids are null or rows repeat;
@@ -129,27 +129,35 @@ def _shaped_spans(text: Column, rank: int, shape: KnownShape) -> Column:
     return F.filter(F.transform(_located(text, shape.pattern), span), lambda it: it.end - it.start >= shape.min_length)
 
 
-def _random_spans(text: Column, rank: int, characters: CharacterClass, suppressed: Sequence[str]) -> Column:
-    def span(found: Column) -> Column:
-        entropy = peak_entropy(found.match, characters.alphabet, characters.window)
-        return _span(rank, characters.kind, found.match, found.end, entropy)
+def _unless_any(located: Column, patterns: Sequence[str]) -> Column:
+    any_pattern = "|".join(f"(?:{pattern})" for pattern in patterns)
+    return F.filter(located, lambda found: ~found.match.rlike(any_pattern)) if patterns else located
+
+
+def _random_spans(candidate: Column, place: int, allow_list: Sequence[str]) -> Column:
+    """The candidate's random runs of one class. Those that a narrower class covers whole are judged there."""
+    characters, offset = CHARACTER_CLASSES[place], candidate.end - F.octet_length(candidate.match)
 
-    candidates = _located(text, characters.run)
-    if suppressed:
-        harmless = "|".join(f"(?:{pattern})" for pattern in suppressed)
-        candidates = F.filter(candidates, lambda found: ~found.match.rlike(harmless))
-    return F.filter(F.transform(candidates, span), lambda it: it.entropy >= characters.min_entropy)
+    def span(run: Column) -> Column:
+        entropy = peak_entropy(run.match, characters.alphabet, characters.window)
+        return _span(len(KNOWN_SHAPES) + place, characters.kind, run.match, offset + run.end, entropy)
+
+    judged_before = [f"^{narrower.run}$" for narrower in CHARACTER_CLASSES[:place]]
+    runs = _unless_any(_located(candidate.match, characters.run), [*allow_list, *judged_before])
+    return F.filter(F.transform(runs, span), lambda it: it.entropy >= characters.min_entropy)
 
 
 def secret_spans(text: Column, allow_list: Sequence[str] = ALLOW_LIST) -> Column:
     """The `kind`, `start`, `end` and `entropy` (null for known shapes) of every secret, by start. Spans may overlap."""
 
+    def of_all_classes(candidate: Column) -> Column:
+        return F.concat(*(_random_spans(candidate, place, allow_list) for place in range(len(CHARACTER_CLASSES))))
+
     def spans(text: Column) -> Column:
-        found = [_shaped_spans(text, rank, shape) for rank, shape in enumerate(KNOWN_SHAPES)]
-        for place, characters in enumerate(CHARACTER_CLASSES):
-            judged_before = [f"^{narrower.run}$" for narrower in CHARACTER_CLASSES[:place]]
-            found.append(_random_spans(text, len(found), characters, [*allow_list, *judged_before]))
-        return F.transform(F.sort_array(F.concat(*found)), lambda span: span.dropFields("rank"))
+        shaped = [_shaped_spans(text, rank, shape) for rank, shape in enumerate(KNOWN_SHAPES)]
+        candidates = _unless_any(_located(text, CHARACTER_CLASSES[-1].run), allow_list)
+        found = F.concat(*shaped, F.flatten(F.transform(candidates, of_all_classes)))
+        return F.transform(F.sort_array(found), lambda span: span.dropFields("rank"))
 
     return once(or_empty(text), spans)
 
