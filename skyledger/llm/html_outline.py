@@ -90,7 +90,8 @@ class _Reader:
     def text(self, text: str) -> None:
         if not (self.skipped or self.open[-1][1]):
             self.texts.append(text := unescape(text))
-            self.link_chars += len(text) if self.link_depth else 0
+            # A headline often links to its own page, and is no less content for that.
+            self.link_chars += len(text) if self.link_depth and not self.open_tags["h1"] else 0
 
     def end_block(self) -> None:
         if self.texts:
