@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.exact import filled, total
+from skyledger.functions.exact import filled, total, weighted
 from skyledger.functions.weather import HIGH, LOCATION, LOW, RAIN, is_rainy
 from skyledger.operators.concurrency import side_by_side
 from skyledger.operators.discriminant import fit_discriminant
@@ -20,7 +20,8 @@ ZONE_FEATURES = ("warmth", "swing", "daily_range", "log_rain", "wet_share", "wet
 LEAST_DAYS = 365
 HELD_OUT_EVERY = 5
 
-_LOCATIONS_PER_TASK = 500_000
+# The tasks of a k-means fit. The seeded start depends on their number, so it never follows the data.
+FIT_PARTITIONS = 16
 
 
 def _standardised(rows: DataFrame, features: Sequence[str]) -> dict[str, Column]:
@@ -32,9 +33,9 @@ def _standardised(rows: DataFrame, features: Sequence[str]) -> dict[str, Column]
     }
 
 
-def _in_fixed_layout(rows: DataFrame, count: int) -> DataFrame:
+def _in_fixed_layout(rows: DataFrame, partitions: int) -> DataFrame:
     """Locations partitioned and ordered by their keys alone, so that a seeded fit is repeatable."""
-    return rows.repartition(count // _LOCATIONS_PER_TASK + 1, *LOCATION).sortWithinPartitions(*LOCATION)
+    return rows.repartition(partitions, *LOCATION).sortWithinPartitions(*LOCATION)
 
 
 def climate_profiles(readings: DataFrame) -> DataFrame:
@@ -42,7 +43,8 @@ def climate_profiles(readings: DataFrame) -> DataFrame:
 
     A location needs highs in all twelve months and some rainfall reading.
     """
-    months = readings.groupBy(*LOCATION, F.month("date_key")).agg(
+    per_month = weighted(readings).groupBy(*LOCATION, F.month("date_key"))
+    months = per_month.agg(
         total(HIGH).alias("high_total"),
         filled(HIGH).alias("highs"),
         total(RAIN).alias("rain_total"),
@@ -58,10 +60,13 @@ def climate_profiles(readings: DataFrame) -> DataFrame:
     return profiles.where("months = 12 AND mean_precip IS NOT NULL").drop("months")
 
 
-def climate_clusters(readings: DataFrame, clusters: int = 6, restarts: int = 3) -> DataFrame:
+def climate_clusters(
+    readings: DataFrame, clusters: int = 6, restarts: int = 3, partitions: int = FIT_PARTITIONS
+) -> DataFrame:
     """The `climate_profiles` with a `cluster_id` from k-means, numbered from the coldest type up.
 
-    K-means can settle in a poor optimum, so the best of several seeded `restarts` is kept.
+    K-means can settle in a poor optimum, so the best of several seeded `restarts` is kept. The same
+    locations and number of `partitions` give the same clusters on any cluster.
     """
     profiles = materialize(climate_profiles(readings))
     count = profiles.select(*CLUSTER_FEATURES).distinct().count()
@@ -69,7 +74,7 @@ def climate_clusters(readings: DataFrame, clusters: int = 6, restarts: int = 3)
         return profiles.withColumn("cluster_id", F.lit(0))
     scores = _standardised(profiles, CLUSTER_FEATURES).values()
     points = profiles.withColumn("features", array_to_vector(F.array(*scores)))
-    laid_out = _in_fixed_layout(points, count)
+    laid_out = _in_fixed_layout(points, partitions)
     fits = side_by_side(
         readings.sparkSession,
         lambda seed: KMeans(k=clusters, seed=seed, maxIter=100).fit(laid_out),
@@ -91,7 +96,8 @@ def zone_features(days: DataFrame) -> DataFrame:
     def average(measure: str) -> Column:
         return F.try_divide(total(measure).cast("double"), filled(measure))
 
-    months = days.groupBy(*LOCATION, F.trunc("date_key", "month").alias("month")).agg(
+    per_month = weighted(days).groupBy(*LOCATION, F.trunc("date_key", "month").alias("month"))
+    months = per_month.agg(
         F.expr("bit_count(bit_or(shiftleft(1L, day(date_key)))) AS days"),
         average(HIGH).alias("high"),
         average(LOW).alias("low"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import distinct_days_of_year
+from skyledger.functions.exact import row_count
 from skyledger.functions.weather import EXTREME_PERCENT, HIGH, LOCATION, day_type
 from skyledger.models.staging import clean_weather
 from skyledger.operators.histogram import from_percentile, ranked_histogram, up_to_percentile
@@ -35,7 +36,7 @@ def extreme_days(fact: DataFrame) -> DataFrame:
 
     The histogram gives the counts along with the limits, so the fact table is read only once.
     """
-    holidays = F.count_if("is_holiday").alias("holidays")
+    holidays = row_count(F.col("is_holiday")).alias("holidays")
     histogram = ranked_histogram(fact.where(F.isnotnull(HIGH)), LOCATION, HIGH, holidays)
     is_cold, is_hot = up_to_percentile(EXTREME_PERCENT), from_percentile(100 - EXTREME_PERCENT)
     return histogram.groupBy(*LOCATION).agg(

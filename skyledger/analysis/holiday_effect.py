@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analysis.trends import change_from_last_year
-from skyledger.functions.exact import filled, mean, total
+from skyledger.functions.exact import COPIES, filled, hundredths, mean, row_count, total, weighted
 from skyledger.functions.weather import HIGH, LOCATION, RAIN
 from skyledger.operators.fixed_effects import two_way_effect
 
@@ -18,12 +18,13 @@ def _holiday_gap(measure: str) -> Column:
 
 
 def _day_counts() -> list[Column]:
-    return [F.count_if("is_holiday").alias("holiday_days"), F.count_if(~F.col("is_holiday")).alias("regular_days")]
+    return [row_count(F.col("is_holiday")).alias("holiday_days"), row_count(~F.col("is_holiday")).alias("regular_days")]
 
 
 def by_year(fact: DataFrame) -> DataFrame:
     """Each location's holiday gap in highs and rainfall per year, and its change from the year before."""
-    years = fact.groupBy(*LOCATION, "year").agg(
+    per_year = weighted(fact).groupBy(*LOCATION, "year")
+    years = per_year.agg(
         *_day_counts(),
         _holiday_gap(HIGH).cast("double").alias("temp_diff"),
         _holiday_gap(RAIN).cast("double").alias("precip_diff"),
@@ -49,7 +50,8 @@ def season_adjusted(fact: DataFrame) -> DataFrame:
         )
 
     months = (
-        fact.groupBy(*LOCATION, "month")
+        weighted(fact)
+        .groupBy(*LOCATION, "month")
         .agg(F.array(sums(HIGH), sums(RAIN)).alias("sums"))
         .select(*LOCATION, F.inline("sums"))
     )
@@ -67,14 +69,16 @@ def significance(fact: DataFrame) -> DataFrame:
     """Welch's t test of each location's gap in highs, for locations with two readings of either kind of day."""
 
     def squared_error(where: Column) -> Column:
-        highs = F.when(where, F.col(HIGH))
-        # Merging partial variances leaves rounding noise even where all values are equal.
-        variance = F.when(F.min(highs) == F.max(highs), 0.0).otherwise(F.var_samp(highs))
-        return F.try_divide(variance, F.count(highs))
+        """The sample variance over the number of readings. Whole numbers keep equal readings at exactly 0."""
+        highs, count = hundredths(F.when(where, F.col(HIGH))), row_count(where)
+        linear = F.sum(highs * F.col(COPIES)).cast("decimal(19,0)")
+        squares = F.sum((highs * highs).cast("decimal(11,0)") * F.col(COPIES))
+        spread = (count * squares - linear * linear).cast("double") / 100**2
+        return F.try_divide(spread, F.pow(count, 2) * (count - 1))
 
     holiday = F.col("is_holiday")
     return (
-        fact.where(F.isnotnull(HIGH))
+        weighted(fact.where(F.isnotnull(HIGH)))
         .groupBy(*LOCATION)
         .agg(
             *_day_counts(),
@@ -90,7 +94,7 @@ def significance(fact: DataFrame) -> DataFrame:
 def controlled(fact: DataFrame) -> DataFrame:
     """Each country's holiday effect on highs in °C, net of each city's calendar months and of the years."""
     # Whole hundredths add up exactly as doubles, so the fit does not depend on the order of the rows.
-    readings = fact.where(F.isnotnull(HIGH)).withColumn("hundredths", F.rint(F.col(HIGH).cast("double") * 100))
+    readings = fact.where(F.isnotnull(HIGH)).withColumn("hundredths", hundredths(F.col(HIGH)))
     return two_way_effect(readings, "country_code", ["city", "month"], "year", "is_holiday", "hundredths").selectExpr(
         "country_code",
         "rows AS readings",

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import distinct_days_of_year
-from skyledger.functions.exact import filled, total
+from skyledger.functions.exact import filled, total, weighted
 from skyledger.functions.weather import HIGH, LOCATION, LOCATION_DAY, RAIN, is_rainy
 from skyledger.models.staging import named_holidays
 from skyledger.operators.regression import least_squares
@@ -32,7 +32,8 @@ def yearly_anomalies(fact: DataFrame) -> DataFrame:
 
     A partial year misses whole seasons and so looks extreme; `is_partial` marks it.
     """
-    years = fact.groupBy(*LOCATION, "year").agg(
+    per_year = weighted(fact).groupBy(*LOCATION, "year")
+    years = per_year.agg(
         F.zeroifnull(total(HIGH)).alias("total"),
         filled(HIGH).alias("readings"),
         distinct_days_of_year("date_key").alias("distinct_days"),
@@ -84,7 +85,8 @@ def holiday_outlook(readings: DataFrame, holidays: DataFrame) -> DataFrame:
     Readings are summed per day of the year first. Each holiday then looks up its fifteen or so days by
     key, instead of being compared with the location's whole history.
     """
-    normals = readings.groupBy(*LOCATION, F.dayofyear("date_key").alias("day_of_year")).agg(
+    per_day = weighted(readings).groupBy(*LOCATION, F.dayofyear("date_key").alias("day_of_year"))
+    normals = per_day.agg(
         F.max("date_key").alias("last_date"),
         F.count("*").alias("days"),
         total(HIGH).alias("high_total"),
@@ -93,12 +95,11 @@ def holiday_outlook(readings: DataFrame, holidays: DataFrame) -> DataFrame:
         filled(RAIN).alias("rain_readings"),
     )
     normals = materialize(normals)
-    coming = (
-        normals.groupBy(*LOCATION)
-        .agg(F.max("last_date").alias("last_date"))
-        .join(named_holidays(holidays), "country_code")
-        .where("date_key > last_date")
-        .select(*LOCATION_DAY, "holiday_name", F.explode(_same_time_of_year("date_key")).alias("day_of_year"))
+    ends = normals.groupBy(*LOCATION).agg(F.max("last_date").alias("last_date"))
+    # Locations mostly end on the same few days, and only those days are compared with the whole calendar.
+    ahead = ends.select("country_code", "last_date").distinct().join(named_holidays(holidays), "country_code")
+    coming = ends.join(ahead.where("date_key > last_date"), ["country_code", "last_date"]).select(
+        *LOCATION_DAY, "holiday_name", F.explode(_same_time_of_year("date_key")).alias("day_of_year")
     )
     return (
         coming.join(normals, [*LOCATION, "day_of_year"], "left")

@@ -1,35 +1,42 @@
-"""Sums, means and shares in decimal arithmetic.
+"""Counts, sums, means and shares in decimal arithmetic, over rows that each stand for a number of `copies`.
 
 A floating-point sum depends on the order of its rows, so a mean that lies on a rounding boundary could
 change from run to run. These aggregates give the same figure under any partitioning.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The widest decimal that Spark still sums in a long; it leaves room for totals up to 10^16.
-_SUMMAND = "decimal(8,2)"
+COPIES = "copies"
 
-# Raw values below the first magnitude can be summed as thousandths, below the second as wide decimals.
-_THOUSANDTHS_LIMIT = "1e6"
-_DECIMAL_LIMIT = "1e12"
 
-# The digits that a wide decimal has to spare for a number of copies.
-_COPIES_DIGITS = 7
+def weighted(rows: DataFrame) -> DataFrame:
+    """The rows as the aggregates here need them: those of a table without `copies` count once."""
+    return rows if COPIES in rows.columns else rows.withColumn(COPIES, F.lit(1).cast("long"))
 
 
-def _values(measure: str, where: Column | None) -> Column:
-    return F.col(measure) if where is None else F.when(where, F.col(measure))
+def _values(column: str, where: Column | None) -> Column:
+    return F.col(column) if where is None else F.when(where, F.col(column))
+
+
+def row_count(where: Column | None = None) -> Column:
+    """Aggregate: how many rows satisfy `where`."""
+    return F.zeroifnull(F.sum(_values(COPIES, where)))
+
+
+def hundredths(value: Column) -> Column:
+    """A decimal with at most two places as a whole number."""
+    return F.rint(value.cast("double") * 100).cast("long")
 
 
 def total(measure: str, where: Column | None = None) -> Column:
     """Aggregate: the sum of a measure with at most two decimals, over the rows that satisfy `where`."""
-    return F.sum(_values(measure, where).cast(_SUMMAND))
+    return (F.sum(hundredths(_values(measure, where)) * F.col(COPIES)) * F.expr("0.01")).cast("decimal(18,2)")
 
 
 def filled(measure: str, where: Column | None = None) -> Column:
     """Aggregate: how many of the rows that satisfy `where` have a value."""
-    return F.count(_values(measure, where))
+    return row_count(_values(measure, where).isNotNull())
 
 
 def mean(measure: str, where: Column | None = None) -> Column:
@@ -37,11 +44,6 @@ def mean(measure: str, where: Column | None = None) -> Column:
     return F.try_divide(total(measure, where), filled(measure, where))
 
 
-def rounded_means(places: int, **measures: str) -> list[Column]:
-    """Aggregates: the rounded mean of each measure under the name given."""
-    return [rounded(mean(measure), places).alias(name) for name, measure in measures.items()]
-
-
 def subtotals(*measures: str) -> list[Column]:
     """Aggregates: `<measure>_total` and `<measure>_readings`, which unlike a mean can be added up again."""
     return [
@@ -50,17 +52,26 @@ def subtotals(*measures: str) -> list[Column]:
     ]
 
 
+def sum_of_counts(count: str, where: Column | None = None) -> Column:
+    """Aggregate: the sum of a column of counts over the rows that satisfy `where`; 0 if there are none."""
+    return F.zeroifnull(F.sum(_values(count, where)))
+
+
+def mean_of_subtotals(measure: str, where: Column | None = None) -> Column:
+    """Aggregate: as `mean`, but over rows of `subtotals`."""
+    summed = F.sum(_values(f"{measure}_total", where)).cast("decimal(18,2)")
+    return F.try_divide(summed, sum_of_counts(f"{measure}_readings", where))
+
+
 def means_of_subtotals(places: int, **measures: str) -> list[Column]:
-    """Aggregates: as `rounded_means`, but over rows of `subtotals`."""
-    return [
-        rounded(F.expr(f"try_divide(sum({measure}_total), sum({measure}_readings))"), places).alias(name)
-        for name, measure in measures.items()
-    ]
+    """Aggregates: the rounded `mean_of_subtotals` of each measure under the name given."""
+    return [rounded(mean_of_subtotals(measure), places).alias(name) for name, measure in measures.items()]
 
 
 def mean_of_figures(figure: str, where: Column | None = None) -> Column:
     """Aggregate: the unweighted mean of doubles that were already rounded to at most two places."""
-    return F.try_divide(F.sum(_values(figure, where).cast("decimal(18,2)")), filled(figure, where))
+    figures = _values(figure, where)
+    return F.try_divide(F.sum(figures.cast("decimal(18,2)")), F.count(figures))
 
 
 def percent(part: Column, whole: Column) -> Column:
@@ -76,39 +87,3 @@ def rounded(value: Column, places: int) -> Column:
 def finite(measure: str) -> Column:
     """The measure, with null in place of NaN and the infinities."""
     return F.expr(f"IF(abs({measure}) < double('infinity'), {measure}, NULL)")
-
-
-def raw_total(measure: str, copies: str, places: int) -> Column:
-    """Aggregate: the rounded sum of finite doubles, each taken `copies` times as the decimal that it prints as."""
-    return _rounded_raw_sum(measure, copies, "1", places)
-
-
-def raw_mean(measure: str, copies: str, places: int) -> Column:
-    """Aggregate: the rounded mean of finite doubles, each taken `copies` times as the decimal that it prints as."""
-    return _rounded_raw_sum(measure, copies, f"sum(IF({measure} IS NULL, 0, {copies}))", places)
-
-
-def _rounded_raw_sum(value: str, copies: str, divisor: str, places: int) -> Column:
-    """The sum of `value` times `copies` over `divisor`, to at most two places.
-
-    Turning a double into a decimal goes through its text and would dominate the scan. Nearly all readings
-    are whole thousandths and are summed as longs; only the rest becomes a decimal of 18 places. Values too
-    large for that are added as doubles, where the last places no longer count.
-    """
-    scaled = f"rint({value} * 1000)"
-    is_thousandths = f"(abs({value}) < {_THOUSANDTHS_LIMIT} AND {scaled} / 1000 = {value})"
-    fits_decimal = f"(abs({value}) < {_DECIMAL_LIMIT} AND {copies} < 1e{_COPIES_DIGITS})"
-    as_decimal = f"{value}::DECIMAL(30, 18) * {copies}::DECIMAL({_COPIES_DIGITS}, 0)"
-    thousandths = f"sum(IF({is_thousandths}, bigint({scaled}), NULL) * {copies}) * 0.001"
-    finer = f"sum(IF(NOT {is_thousandths} AND {fits_decimal}, {as_decimal}, NULL))"
-    huge = f"sum(IF({is_thousandths} OR {fits_decimal}, NULL, {value} * {copies}))"
-
-    exact = f"(coalesce({thousandths}, 0)::DECIMAL(37, 18) + coalesce({finer}, 0)::DECIMAL(37, 18))"
-    # Every rounding boundary is a sum of whole thousandths, so cutting the sum there changes no result,
-    # and it frees the digits that an exact division needs.
-    cut = f"({exact} - {exact} % 0.001)::DECIMAL(23, 3)"
-    return F.expr(
-        f"""CASE WHEN count({value}) = 0 THEN NULL
-                 WHEN {huge} IS NULL THEN double(round(try_divide({cut}, {divisor}), {places}))
-                 ELSE round(try_divide({huge} + double({exact}), {divisor}), {places}) END"""
-    )

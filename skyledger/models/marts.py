@@ -8,33 +8,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import month_label
-from skyledger.functions.exact import means_of_subtotals, percent, rounded, rounded_means, subtotals
-from skyledger.functions.weather import (
-    HIGH,
-    LOCATION,
-    LOW,
-    MEASURES,
-    RAIN,
-    day_type,
-    is_heavy_rain,
-    is_rainy,
-    rain_category,
-)
+from skyledger.functions.exact import COPIES, means_of_subtotals, percent, rounded
+from skyledger.functions.weather import HIGH, LOCATION, LOW, RAIN, day_type, rain_category
+from skyledger.models.totals import totals as fact_totals
+from skyledger.operators.fanout import each_copy
+
+# The columns of the events mart that hold the measures.
+EVENT_MEASURES = {"precipitation_mm": RAIN, "max_temp_c": HIGH, "min_temp_c": LOW}
 
 
 def totals(fact: DataFrame, *grain: str) -> DataFrame:
-    """The days, rainy days, and each measure's total and readings, per location and the `grain` columns."""
-    return fact.groupBy(*LOCATION, *grain).agg(
-        F.count("*").alias("days"),
-        F.count_if(is_rainy()).alias("rainy_days"),
-        F.count_if(is_heavy_rain()).alias("heavy_rain_days"),
-        *subtotals(*MEASURES),
-    )
+    """The totals of the fact table per location and the `grain` columns."""
+    return fact_totals(fact, *LOCATION, *grain)
 
 
 def monthly_totals(fact: DataFrame) -> DataFrame:
     """The `totals` at a grain fine enough for every mart."""
-    return totals(fact, "year", "month", "is_holiday")
+    return totals(fact, "year", "month", "is_holiday").drop("hottest", "coldest", "first_date", "last_date")
 
 
 def _count(days: str) -> Column:
@@ -89,26 +79,23 @@ def yearly_climate_trends(sums: DataFrame) -> DataFrame:
 
 def per_holiday(fact: DataFrame) -> DataFrame:
     """Typical weather and the record high and low of each holiday in each location."""
-    return (
-        fact.where("is_holiday")
-        .groupBy(*LOCATION, "holiday_name")
-        .agg(
-            F.count("*").cast("int").alias("occurrences"),
-            *rounded_means(1, avg_max_temp=HIGH, avg_min_temp=LOW, avg_precip=RAIN),
-            rounded(F.max(HIGH), 1).alias("record_high"),
-            rounded(F.min(LOW), 1).alias("record_low"),
-        )
+    sums = totals(fact.where("is_holiday"), "holiday_name")
+    return sums.groupBy(*LOCATION, "holiday_name").agg(
+        _count("days").alias("occurrences"),
+        *means_of_subtotals(1, avg_max_temp=HIGH, avg_min_temp=LOW, avg_precip=RAIN),
+        rounded(F.max("hottest"), 1).alias("record_high"),
+        rounded(F.min("coldest"), 1).alias("record_low"),
     )
 
 
-def extreme_weather_events(fact: DataFrame) -> DataFrame:
-    """Every observed holiday with the band of its rainfall."""
+def holiday_events(fact: DataFrame) -> DataFrame:
+    """The rows of `extreme_weather_events`, with their `copies` if the fact rows have any."""
+    measures = (F.col(measure).alias(name) for name, measure in EVENT_MEASURES.items())
     return fact.where("is_holiday").select(
-        "date_key",
-        *LOCATION,
-        "holiday_name",
-        F.col(RAIN).alias("precipitation_mm"),
-        F.col(HIGH).alias("max_temp_c"),
-        F.col(LOW).alias("min_temp_c"),
-        rain_category(F.col(RAIN)),
+        "date_key", *LOCATION, "holiday_name", *measures, rain_category(F.col(RAIN)), *{COPIES} & {*fact.columns}
     )
+
+
+def extreme_weather_events(fact: DataFrame) -> DataFrame:
+    """Every observed holiday with the band of its rainfall."""
+    return each_copy(holiday_events(fact))

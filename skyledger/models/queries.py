@@ -44,15 +44,16 @@ def dim_holiday(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table with a gapless key of its own and keys to the dimensions."""
     locations = star.numbered_locations(cleaned_weather(spark, data_dir))
-    return star.fact_daily_weather(silver_weather_holidays(spark, data_dir), locations, dim_holiday(spark, data_dir))
+    days = star.tagged_days(stg_weather(spark, data_dir), stg_holidays(spark, data_dir))
+    return star.fact_daily_weather(days, locations, dim_holiday(spark, data_dir))
 
 
 def _fact_rows_of(weather: DataFrame, holidays: DataFrame) -> DataFrame:
-    return star.fact_rows(star.silver_weather_holidays(weather, holidays), star.dim_holiday(holidays))
+    return star.fact_rows(star.tagged_days(weather, holidays), star.dim_holiday(holidays))
 
 
 def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table without the two keys that no mart or report uses."""
+    """The fact table without the two keys that no mart or report uses, and with `copies` for repeated rows."""
     return _fact_rows_of(stg_weather(spark, data_dir), stg_holidays(spark, data_dir))
 
 

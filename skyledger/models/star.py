@@ -1,7 +1,8 @@
 """The silver table and the star schema built from it.
 
 Repeated calendar rows multiply the observations that they match. The models keep that visible rather than
-choose among the rows; the quality checks report it.
+choose among the rows; the quality checks report it. Only the stored tables list every such pair. Marts and
+reports also accept `fact_rows`, where one row stands for all its `copies`.
 
 No join carries a broadcast hint. Spark broadcasts a dimension when its measured size allows, and otherwise
 shuffles it and splits hot keys adaptively.
@@ -11,8 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import day_name, is_weekend, iso_weekday, season
+from skyledger.functions.exact import COPIES, weighted
 from skyledger.functions.weather import LOCATION, MEASURES, NOT_A_HOLIDAY
+from skyledger.operators.bucket_numbers import number_in_buckets
 from skyledger.operators.counting import literal_rows
+from skyledger.operators.fanout import spread_left_join
 from skyledger.operators.ranking import dense_keys, number_rows
 
 COUNTRY_DAY = ["date_key", "country_code"]
@@ -31,7 +35,9 @@ _DATE_PARTS = {
     "season_temperate": season,
 }
 
-_FACT_ORDER = ("date_key", *LOCATION, "holiday_name", *MEASURES, "is_holiday", "holiday_id")
+_LOCATIONS_PER_BUCKET = 65_536
+
+_FACT_ORDER = ("date_key", "location_id", "holiday_name", *MEASURES, "is_holiday", "holiday_id")
 _FACT_ATTRIBUTES = (*LOCATION, *MEASURES, "is_holiday", "holiday_name")
 _FACT_DATE_PARTS = ("is_weekend", "year", "month")
 
@@ -40,20 +46,26 @@ def _date_parts(*names: str) -> list[Column]:
     return [_DATE_PARTS[name]("date_key").alias(name) for name in names]
 
 
+def _holiday_tags() -> list[Column]:
+    return [
+        F.isnotnull("holiday_name").alias("is_holiday"),
+        F.coalesce("holiday_name", F.lit(NOT_A_HOLIDAY)).alias("holiday_name"),
+    ]
+
+
 def silver_weather_holidays(weather: DataFrame, holidays: DataFrame, *extra: str) -> DataFrame:
     """Each staged observation with its calendar attributes, once per holiday row of its country and day.
 
     A calendar row without a name does not make a holiday. `extra` names further weather columns to keep.
     """
     calendar = holidays.select(*COUNTRY_DAY, "holiday_name", "local_name", "holiday_type", "is_global")
-    return weather.join(calendar, COUNTRY_DAY, "left").select(
+    return spread_left_join(weather, calendar, COUNTRY_DAY).select(
         "date_key",
         *LOCATION,
         *MEASURES,
         "is_valid_temp_range",
         *_date_parts("year", "month", "day", "day_of_week", "is_weekend"),
-        F.isnotnull("holiday_name").alias("is_holiday"),
-        F.coalesce("holiday_name", F.lit(NOT_A_HOLIDAY)).alias("holiday_name"),
+        *_holiday_tags(),
         "local_name",
         "holiday_type",
         F.coalesce("is_global", F.lit(False)).alias("is_global_holiday"),
@@ -115,27 +127,58 @@ def dim_holiday(holidays: DataFrame) -> DataFrame:
     return numbered.unionByName(literal_rows(holidays.sparkSession, [_NO_HOLIDAY], numbered.schema.toDDL()))
 
 
-def fact_rows(silver: DataFrame, holiday_dimension: DataFrame) -> DataFrame:
-    """The rows of the fact table without `fact_id` and `location_id`.
+def tagged_days(weather: DataFrame, holidays: DataFrame, *extra: str) -> DataFrame:
+    """What the fact table needs of the silver rows. Calendar rows of one day and name are counted in `copies`."""
+    calendar = holidays.groupBy(*COUNTRY_DAY, "holiday_name").count()
+    copies = F.coalesce("count", F.lit(1)).alias(COPIES)
+    paired = weather.join(calendar, COUNTRY_DAY, "left")
+    return paired.select("date_key", *LOCATION, *MEASURES, *_holiday_tags(), *extra, copies)
+
+
+def _variants(holiday_dimension: DataFrame) -> DataFrame:
+    """The `count` of dimension rows per name, country and id.
 
-    No mart or report uses those two keys, so all of them accept these rows too and are spared the sort.
+    Only the member for regular days can share its name with another id. It is counted apart, since grouping by
+    the id would make Spark compute it even for results that do not use it.
+    """
+    _, name, _, country, *_ = _NO_HOLIDAY
+    has_default = F.col("holiday_name").eqNullSafe(name) & (F.col("country_code") == country)
+    real = holiday_dimension.groupBy("holiday_name", "country_code").agg(
+        F.max("holiday_id").alias("holiday_id"), (F.count("*") - has_default.cast("int")).alias("count")
+    )
+    default = literal_rows(real.sparkSession, [(name, country, NO_HOLIDAY_ID, 1)], real.schema.toDDL())
+    return real.where("count > 0").union(default)
+
+
+def fact_rows(silver: DataFrame, holiday_dimension: DataFrame, *extra: str) -> DataFrame:
+    """The fact table of silver rows or `tagged_days`, without `fact_id` and `location_id` and with `copies`.
+
+    The variants of a holiday multiply the copies, not the rows, so an aggregate costs the same however often
+    a calendar repeats itself. `extra` names further columns to keep.
     """
-    ids = holiday_dimension.select("holiday_name", "country_code", "holiday_id")
     return (
-        silver.where("country_code IS NOT NULL")
-        .join(ids, ["holiday_name", "country_code"], "left")
-        .fillna({"holiday_id": NO_HOLIDAY_ID})
-        .select("date_key", "holiday_id", *_FACT_ATTRIBUTES, *_FACT_DATE_PARTS)
+        weighted(silver.where("country_code IS NOT NULL"))
+        .join(_variants(holiday_dimension), ["holiday_name", "country_code"], "left")
+        .fillna({"holiday_id": NO_HOLIDAY_ID, "count": 1})
+        .withColumn(COPIES, F.col(COPIES) * F.col("count"))
+        .select("date_key", "holiday_id", *_FACT_ATTRIBUTES, *_date_parts(*_FACT_DATE_PARTS), *extra, COPIES)
     )
 
 
-def fact_daily_weather(silver: DataFrame, location_dimension: DataFrame, holiday_dimension: DataFrame) -> DataFrame:
+def with_location_ids(rows: DataFrame, location_dimension: DataFrame) -> DataFrame:
+    ids = location_dimension.selectExpr("city_name AS city", "country_code", "int(location_id) AS location_id")
+    return rows.join(ids, list(LOCATION))
+
+
+def fact_daily_weather(
+    silver: DataFrame, location_dimension: DataFrame, holiday_dimension: DataFrame, *extra: str
+) -> DataFrame:
     """The silver rows that have a country, once per variant of their holiday, keyed to the dimensions.
 
-    `fact_id` runs without gaps by day and city. Every other attribute breaks ties, so the same rows get the
-    same keys however they are laid out.
+    `fact_id` runs without gaps by day and location. Every other attribute breaks ties, so the same rows get
+    the same keys however they are laid out.
     """
-    ids = location_dimension.selectExpr("city_name AS city", "country_code", "int(location_id) AS location_id")
-    keyed = fact_rows(silver, holiday_dimension).join(ids, list(LOCATION))
-    to_sort = keyed.select("date_key", "location_id", "holiday_id", *_FACT_ATTRIBUTES)
-    return number_rows(to_sort, _FACT_ORDER, "fact_id").select("*", *_date_parts(*_FACT_DATE_PARTS))
+    keyed = with_location_ids(fact_rows(silver, holiday_dimension, *extra), location_dimension)
+    to_number = keyed.select("date_key", "location_id", "holiday_id", *_FACT_ATTRIBUTES, *extra, COPIES)
+    block = F.expr(f"location_id div {_LOCATIONS_PER_BUCKET}")
+    return number_in_buckets(to_number, _FACT_ORDER, block, "fact_id").select("*", *_date_parts(*_FACT_DATE_PARTS))

@@ -14,6 +14,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.exact import COPIES, weighted
+
 # Executors receive this module's functions with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -22,7 +24,7 @@ _FLAG_TERM = 2**31 - 2
 _TARGET_TERM = 2**31 - 1
 
 # The sums that stand for the rows of one unit and period.
-_CELL = ("period", "count(*)", "sum(flag)", "sum(target)", "sum(flag * target)", "sum(target * target)")
+_CELL = ("period", *(f"sum({COPIES} * {term})" for term in (1, "flag", "target", "flag * target", "target * target")))
 
 # A residual below this share of the target's spread is rounding noise.
 _NOISE = 1e-12
@@ -81,9 +83,8 @@ def two_way_effect(rows: DataFrame, group: str, unit: Sequence[str], period: str
     more than one short list of sums. Returns the group's `rows` and `flagged` rows, the flag's `effect` (null
     where the data do not determine it) and the `rmse`.
     """
-    variables = rows.selectExpr(
-        f"{group} AS panel", *unit, f"{period} AS period", f"int({flag}) AS flag", f"double({target}) AS target"
-    )
+    terms = {"panel": group, "period": period, "flag": f"int({flag})", "target": f"double({target})"}
+    variables = weighted(rows).selectExpr(*unit, COPIES, *(f"{term} AS {name}" for name, term in terms.items()))
     cells = variables.groupBy("panel", *unit, "period").agg(F.expr(f"array({', '.join(_CELL)}) AS cell"))
     return (
         cells.groupBy("panel", *unit)

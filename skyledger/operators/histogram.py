@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.exact import row_count, weighted
+
 
 def ranked_histogram(rows: DataFrame, group: Sequence[str], value: str, *counts: Column) -> DataFrame:
     """One row per group and distinct value, with nulls ranked above every number.
@@ -16,7 +18,7 @@ def ranked_histogram(rows: DataFrame, group: Sequence[str], value: str, *counts:
     ordered = Window.partitionBy(*group).orderBy(F.asc_nulls_last(value))
     up_to_here = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    histogram = rows.groupBy(*group, value).agg(F.count("*").alias("rows"), *counts)
+    histogram = weighted(rows).groupBy(*group, value).agg(row_count().alias("rows"), *counts)
     return histogram.withColumns(
         {"below": F.sum("rows").over(up_to_here) - F.col("rows"), "group_rows": F.sum("rows").over(everything)}
     )

@@ -9,6 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.fanout import first_copies
 from skyledger.storage.scratch import materialize
 
 # `monotonically_increasing_id` holds the position within a partition in this many bits, below its index.
@@ -19,21 +20,25 @@ def sort_keys(order: Sequence[str]) -> list[Column]:
     return [F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name) for name in order]
 
 
+def sorted_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows sorted by range over many partitions.
+
+    The partition that a row came from breaks ties, so even a run of equal rows is spread over many tasks,
+    and unlike a random salt it is the same on a retry.
+    """
+    keys = sort_keys(order)
+    spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys, "_origin")
+    return spread.sortWithinPartitions(*keys).drop("_origin")
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, *, after: int = 0) -> DataFrame:
     """Add a first column that numbers all rows in this order, without gaps, starting at `after` + 1.
 
-    The rows are sorted by range and stored with their position in the partition; adding the sizes of the
-    earlier partitions gives the number. Storing them pins the sampled range bounds, so a retried task
-    cannot shift a number. The partition that a row came from breaks ties, so even a run of equal rows is
-    spread over many tasks, and unlike a random salt it is the same on a retry.
+    The `sorted_rows` are stored with their position in the partition; adding the sizes of the earlier
+    partitions gives the number. Storing them pins the sampled range bounds, so a retried task cannot shift
+    a number.
     """
-    keys = sort_keys(order)
-    placed = materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys, "_origin")
-        .sortWithinPartitions(*keys)
-        .select(*rows.columns, F.monotonically_increasing_id().alias("_place"))
-    )
+    placed = materialize(sorted_rows(rows, order).withColumn("_place", F.monotonically_increasing_id()))
     partition = F.shiftright("_place", _POSITION_BITS)
     position = F.col("_place").bitwiseAND((1 << _POSITION_BITS) - 1)
     sizes = dict(placed.groupBy(partition).count().collect())
@@ -59,16 +64,16 @@ def dense_keys(rows: DataFrame, group: str, member: str, name: str) -> DataFrame
 
 
 def top_rows(rows: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
-    """The first `limit` rows with their `place`. Each task hands on only its own best rows."""
+    """The first `limit` rows with their `place`, one for each of their `copies`. A task hands on only its best."""
     keys = sort_keys(order)
-    best = rows.orderBy(*keys).limit(limit)
-    return best.select(F.row_number().over(Window.orderBy(*keys)).alias("place"), *rows.columns)
+    best = first_copies(rows, limit).orderBy(*keys).limit(limit)
+    return best.select(F.row_number().over(Window.orderBy(*keys)).alias("place"), "*")
 
 
 def top_rows_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
-    """The first `limit` rows of each group with their `place`.
+    """The first `limit` rows of each group with their `place`, one for each of their `copies`.
 
     Spark applies the limit before the shuffle too, so a hot group sends only `limit` rows per task.
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*sort_keys(order)))
-    return rows.withColumn("place", place).where(F.col("place") <= limit)
+    return first_copies(rows, limit).withColumn("place", place).where(F.col("place") <= limit)

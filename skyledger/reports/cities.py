@@ -1,16 +1,18 @@
 """The figures of the city app, computed for every city of the fact table at once.
 
 The app knows a city by its name alone, so a name that occurs in several countries is pooled. Windows run
-over a city's years or holidays, never over its days.
+over a city's years or holidays, never over its days. The `exact_` functions keep their figures as decimals.
+Where they take `sums`, those are `city_totals` or coarser totals with the columns that they group by.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import MONTH_NAMES, month_name
-from skyledger.functions.exact import mean, percent, rounded, total
+from skyledger.functions.exact import COPIES, mean_of_subtotals, percent, rounded, sum_of_counts, weighted
 from skyledger.functions.text import decimal_text, phrase
-from skyledger.functions.weather import HIGH, HOLIDAY, LOCATION, LOW, MEASURES, RAIN, is_heavy_rain, is_rainy
+from skyledger.functions.weather import HIGH, HOLIDAY, LOCATION, LOW, MEASURES, RAIN
+from skyledger.models.totals import totals
 from skyledger.operators.ranking import sort_keys, top_rows_per_group
 
 # Chances of rain that differ by fewer percentage points than this count as the same.
@@ -37,7 +39,7 @@ def directory(locations: DataFrame, fact: DataFrame) -> DataFrame:
     coverage = fact.groupBy("city").agg(
         F.min("date_key").alias("first_date"),
         F.max("date_key").alias("last_date"),
-        F.expr("bit_or(IF(is_holiday, shiftleft(1, month - 1), 0)) AS month_bits"),
+        F.expr("bit_or(IF(is_holiday, shiftleft(1, month(date_key) - 1), 0)) AS month_bits"),
     )
     months = F.filter(F.lit(MONTH_NAMES), lambda _, index: F.getbit("month_bits", index) == 1)
     return cities.join(coverage, "city", "left").select(
@@ -52,16 +54,20 @@ def daily(fact: DataFrame, city: str) -> DataFrame:
     )
 
 
-def _exact_kpis(fact: DataFrame) -> DataFrame:
+def city_totals(fact: DataFrame) -> DataFrame:
+    return totals(fact, "city", "year", "is_holiday")
+
+
+def exact_kpis(sums: DataFrame) -> DataFrame:
     means = (
-        mean(measure, _on(side)).alias(f"avg_{name}_{side}")
+        mean_of_subtotals(measure, _on(side)).alias(f"avg_{name}_{side}")
         for name, measure in {"max": HIGH, "min": LOW, "precip": RAIN}.items()
         for side in _SIDES
     )
-    figures = fact.groupBy("city").agg(
-        F.count("*").alias("total_days"),
-        *(F.count_if(_on(side)).alias(f"{side}_days") for side in _SIDES),
-        F.expr("CAST(count(*) AS DECIMAL(30, 15)) / 365.25 AS years_covered"),
+    figures = sums.groupBy("city").agg(
+        F.sum("days").alias("total_days"),
+        *(sum_of_counts("days", _on(side)).alias(f"{side}_days") for side in _SIDES),
+        F.expr("CAST(sum(days) AS DECIMAL(30, 15)) / 365.25 AS years_covered"),
         *means,
     )
     return figures.selectExpr(
@@ -75,7 +81,7 @@ def _exact_kpis(fact: DataFrame) -> DataFrame:
 
 def kpis(fact: DataFrame) -> DataFrame:
     """How much warmer and wetter each city's holidays are than its regular days, unrounded."""
-    exact = _exact_kpis(fact)
+    exact = exact_kpis(totals(fact, "city", "is_holiday"))
     return _as_doubles(exact, *(name for name, kind in exact.dtypes if kind.startswith("decimal")))
 
 
@@ -85,7 +91,7 @@ def kpi_cards(fact: DataFrame) -> DataFrame:
     def tenths(figure: str, unit: str, *, signed: bool = False) -> Column:
         return phrase(decimal_text(F.col(figure), signed=signed), unit)
 
-    return _exact_kpis(fact).select(
+    return exact_kpis(totals(fact, "city", "is_holiday")).select(
         "city",
         F.format_number("total_days", 0).alias("total_days_text"),
         tenths("years_covered", "").alias("years_text"),
@@ -96,32 +102,36 @@ def kpi_cards(fact: DataFrame) -> DataFrame:
     )
 
 
-def rain_compare(fact: DataFrame) -> DataFrame:
-    """Each city's chances of rain on holidays and on regular days, and a verdict on the difference."""
-    shares = fact.groupBy("city").agg(
+def exact_rain_compare(sums: DataFrame) -> DataFrame:
+    shares = sums.groupBy("city").agg(
         *(
-            percent(F.count_if(_on(side) & is_wet), F.count_if(_on(side))).alias(f"pct_{name}_{side}")
-            for name, is_wet in {"rainy": is_rainy(), "heavy": is_heavy_rain()}.items()
+            percent(sum_of_counts(wet_days, _on(side)), sum_of_counts("days", _on(side))).alias(f"pct_{name}_{side}")
+            for name, wet_days in {"rainy": "rainy_days", "heavy": "heavy_rain_days"}.items()
             for side in _SIDES
         )
     )
     gap = F.col("pct_rainy_holiday") - F.col("pct_rainy_regular")
     verdict = F.when(F.abs(gap) < SAME_RAIN_POINTS, "about the same").when(gap > 0, "rainier").otherwise("less rainy")
-    return _as_doubles(shares.withColumn("verdict", verdict), *shares.columns[1:])
+    return shares.withColumn("verdict", verdict)
 
 
-def holiday_stats(fact: DataFrame) -> DataFrame:
-    """Each city's holidays ranked from the warmest down, with the best and the coldest one marked."""
+def rain_compare(fact: DataFrame) -> DataFrame:
+    """Each city's chances of rain on holidays and on regular days, and a verdict on the difference."""
+    exact = exact_rain_compare(totals(fact, "city", "is_holiday"))
+    return _as_doubles(exact, *exact.columns[1:-1])
+
+
+def exact_holiday_stats(fact: DataFrame) -> DataFrame:
     holidays = (
-        fact.where("is_holiday")
+        totals(fact.where("is_holiday"), "city", "holiday_name")
         .groupBy("city", "holiday_name")
         .agg(
-            F.count("*").alias("occurrences"),
-            mean(HIGH).alias("avg_max"),
-            mean(LOW).alias("avg_min"),
-            mean(RAIN).alias("avg_precip"),
-            F.max(HIGH).alias("hottest"),
-            F.min(LOW).alias("coldest"),
+            F.sum("days").alias("occurrences"),
+            mean_of_subtotals(HIGH).alias("avg_max"),
+            mean_of_subtotals(LOW).alias("avg_min"),
+            mean_of_subtotals(RAIN).alias("avg_precip"),
+            F.max("hottest").alias("hottest"),
+            F.min("coldest").alias("coldest"),
         )
         .withColumn("place", _place_in_city("-avg_max", "holiday_name"))
     )
@@ -129,43 +139,48 @@ def holiday_stats(fact: DataFrame) -> DataFrame:
         "is_best": (F.col("place") == 1) & F.isnotnull("avg_max"),
         "is_coldest": F.col("place") == F.count("avg_max").over(Window.partitionBy("city")),
     }
-    return _as_doubles(holidays.withColumns(marks), "avg_max", "avg_min", "avg_precip")
+    return holidays.withColumns(marks)
+
+
+def holiday_stats(fact: DataFrame) -> DataFrame:
+    """Each city's holidays ranked from the warmest down, with the best and the coldest one marked."""
+    return _as_doubles(exact_holiday_stats(fact), "avg_max", "avg_min", "avg_precip")
 
 
 def monthly(fact: DataFrame) -> DataFrame:
     """Each city's monthly curves of highs and rainfall, one for holidays and one for regular days."""
     day_kind = F.when(F.col("is_holiday"), HOLIDAY).otherwise("Regular").alias("day_kind")
-    return fact.groupBy("city", "month", day_kind).agg(
+    months = totals(fact, "city", "month", "is_holiday").groupBy("city", "month", "is_holiday")
+    return months.agg(
+        day_kind,
         month_name(F.col("month")).alias("month_name"),
-        mean(HIGH).cast("double").alias("avg_max"),
-        mean(RAIN).cast("double").alias("avg_precip"),
-    )
+        mean_of_subtotals(HIGH).cast("double").alias("avg_max"),
+        mean_of_subtotals(RAIN).cast("double").alias("avg_precip"),
+    ).drop("is_holiday")
 
 
-def yearly_records(fact: DataFrame) -> DataFrame:
-    """Each city's yearly figures, with its hottest and its wettest year marked. The earlier year wins a tie."""
-    years = fact.groupBy("city", "year").agg(
-        mean(HIGH).alias("avg_max"),
-        mean(LOW).alias("avg_min"),
-        F.zeroifnull(total(RAIN)).alias("total_precip"),
-        F.count("*").alias("num_days"),
+def exact_yearly_records(sums: DataFrame) -> DataFrame:
+    years = sums.groupBy("city", "year").agg(
+        mean_of_subtotals(HIGH).alias("avg_max"),
+        mean_of_subtotals(LOW).alias("avg_min"),
+        F.zeroifnull(F.sum(f"{RAIN}_total")).alias("total_precip"),
+        F.sum("days").alias("num_days"),
     )
     marks = {
         "is_hottest": (_place_in_city("-avg_max", "year") == 1) & F.isnotnull("avg_max"),
         "is_wettest": _place_in_city("-total_precip", "year") == 1,
     }
-    return _as_doubles(years.withColumns(marks), "avg_max", "avg_min", "total_precip")
+    return years.withColumns(marks)
+
+
+def yearly_records(fact: DataFrame) -> DataFrame:
+    """Each city's yearly figures, with its hottest and its wettest year marked. The earlier year wins a tie."""
+    return _as_doubles(exact_yearly_records(totals(fact, "city", "year")), "avg_max", "avg_min", "total_precip")
 
 
 def holiday_records(fact: DataFrame, limit: int = 5) -> DataFrame:
     """Two lists per city: its 'wettest' holidays, and as 'hot_dry' the hottest ones without any rain."""
-    dry_high = F.when(F.col(RAIN) == 0, F.col(HIGH)).cast(fact.schema[RAIN].dataType)
-    scores = F.stack(F.lit(2), F.lit("wettest"), RAIN, F.lit("hot_dry"), dry_high)
-    candidates = fact.where("is_holiday").select(
-        "city", "date_key", "holiday_name", RAIN, HIGH, scores.alias("list_name", "score")
-    )
-    order = ["-score", "date_key", "holiday_name", HIGH]
-    return top_rows_per_group(candidates.dropna(subset="score"), ["city", "list_name"], order, limit).select(
+    return record_rows(fact, limit).select(
         "city",
         "list_name",
         "place",
@@ -174,3 +189,14 @@ def holiday_records(fact: DataFrame, limit: int = 5) -> DataFrame:
         rounded(F.col(RAIN), 1).alias("precip_mm"),
         rounded(F.col(HIGH), 1).alias("max_temp_c"),
     )
+
+
+def record_rows(fact: DataFrame, limit: int) -> DataFrame:
+    """The fact rows behind `holiday_records`, with the unrounded `score` that earned each its place."""
+    dry_high = F.when(F.col(RAIN) == 0, F.col(HIGH)).cast(fact.schema[RAIN].dataType)
+    scores = F.stack(F.lit(2), F.lit("wettest"), RAIN, F.lit("hot_dry"), dry_high)
+    candidates = weighted(fact.where("is_holiday")).select(
+        "city", "date_key", "holiday_name", RAIN, HIGH, COPIES, scores.alias("list_name", "score")
+    )
+    order = ["-score", "date_key", "holiday_name", HIGH]
+    return top_rows_per_group(candidates.dropna(subset="score"), ["city", "list_name"], order, limit)

@@ -1,26 +1,25 @@
 """Insights on the whole fact table, with all cities pooled.
 
 These reports go by the star schema's keys: a row is a holiday when it points to a real member of the
-holiday dimension.
+holiday dimension. All but the last two are made from `insight_totals`, so they can share one pass.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.exact import mean, means_of_subtotals, percent, rounded, rounded_means, subtotals, total
-from skyledger.functions.weather import (
-    EXTREME_PERCENT,
-    HIGH,
-    HOLIDAY,
-    LOW,
-    MEASURES,
-    RAIN,
-    REGULAR_DAY,
-    day_type,
-    is_heavy_rain,
-    is_rainy,
+from skyledger.functions.exact import (
+    COPIES,
+    mean_of_subtotals,
+    means_of_subtotals,
+    percent,
+    rounded,
+    row_count,
+    sum_of_counts,
+    weighted,
 )
+from skyledger.functions.weather import EXTREME_PERCENT, HIGH, HOLIDAY, LOW, RAIN, REGULAR_DAY, day_type
 from skyledger.models.star import NO_HOLIDAY_ID
+from skyledger.models.totals import totals
 from skyledger.operators.histogram import ranked_histogram
 from skyledger.operators.ranking import top_rows_per_group
 
@@ -29,62 +28,66 @@ def _is_holiday() -> Column:
     return F.col("holiday_id") != NO_HOLIDAY_ID
 
 
-def overall(fact: DataFrame) -> DataFrame:
+def insight_totals(fact: DataFrame) -> DataFrame:
+    """The totals by year, month, weekend and holiday. They grow with the calendar, not with the cities."""
+    return totals(fact, "year", "month", "is_weekend", "holiday_id")
+
+
+def overall(sums: DataFrame) -> DataFrame:
     """One row with the size and the date range of the fact table."""
-    return fact.agg(
-        F.count("*").alias("total_days"),
-        F.count_if(_is_holiday()).alias("holiday_days"),
-        F.count_if(~_is_holiday()).alias("non_holiday_days"),
-        F.min("date_key").alias("earliest_date"),
-        F.max("date_key").alias("latest_date"),
+    return sums.agg(
+        sum_of_counts("days").alias("total_days"),
+        sum_of_counts("days", _is_holiday()).alias("holiday_days"),
+        sum_of_counts("days", ~_is_holiday()).alias("non_holiday_days"),
+        F.min("first_date").alias("earliest_date"),
+        F.max("last_date").alias("latest_date"),
     )
 
 
-def by_day_type(fact: DataFrame) -> DataFrame:
+def by_day_type(sums: DataFrame) -> DataFrame:
     """Average weather on holidays and on regular days."""
-    return fact.groupBy(day_type(_is_holiday())).agg(
-        F.count("*").alias("num_days"),
-        *rounded_means(2, avg_max_temp_c=HIGH, avg_min_temp_c=LOW, avg_precipitation_mm=RAIN),
-        rounded(total(RAIN), 2).alias("total_precipitation_mm"),
+    return sums.groupBy(day_type(_is_holiday())).agg(
+        F.sum("days").alias("num_days"),
+        *means_of_subtotals(2, avg_max_temp_c=HIGH, avg_min_temp_c=LOW, avg_precipitation_mm=RAIN),
+        rounded(F.sum(f"{RAIN}_total"), 2).alias("total_precipitation_mm"),
     )
 
 
-def per_holiday(fact: DataFrame, holiday_dimension: DataFrame) -> DataFrame:
+def per_holiday(sums: DataFrame, holiday_dimension: DataFrame) -> DataFrame:
     """Typical weather and records per holiday name, over all countries that use the name.
 
-    A fact row counts once per dimension row with its id. The rows are summed per id before that join.
+    A fact row counts once per dimension row with its id.
     """
-    sums = (F.count("*").alias("days"), *subtotals(*MEASURES), F.max(HIGH).alias(HIGH), F.min(LOW).alias(LOW))
-    per_id = fact.where(_is_holiday()).groupBy("holiday_id").agg(*sums)
     return (
-        per_id.join(holiday_dimension, "holiday_id")
+        sums.where(_is_holiday())
+        .join(holiday_dimension, "holiday_id")
         .groupBy("holiday_name")
         .agg(
             F.sum("days").alias("occurrences"),
             *means_of_subtotals(1, avg_max_temp=HIGH, avg_min_temp=LOW, avg_precip_mm=RAIN),
-            rounded(F.max(HIGH), 1).alias("hottest_ever"),
-            rounded(F.min(LOW), 1).alias("coldest_ever"),
+            rounded(F.max("hottest"), 1).alias("hottest_ever"),
+            rounded(F.min("coldest"), 1).alias("coldest_ever"),
         )
     )
 
 
-def seasonal(fact: DataFrame) -> DataFrame:
+def seasonal(sums: DataFrame) -> DataFrame:
     """Holidays beside regular days in each calendar month that has a holiday."""
     holiday = _is_holiday()
-    months = fact.groupBy("month").agg(
+    months = sums.groupBy("month").agg(
         F.bool_or(holiday).alias("has_holiday"),
-        rounded(mean(HIGH, holiday), 1).alias("holiday_avg_max_temp"),
-        rounded(mean(HIGH, ~holiday), 1).alias("regular_avg_max_temp"),
-        rounded(mean(RAIN, holiday), 1).alias("holiday_avg_precip"),
-        rounded(mean(RAIN, ~holiday), 1).alias("regular_avg_precip"),
+        rounded(mean_of_subtotals(HIGH, holiday), 1).alias("holiday_avg_max_temp"),
+        rounded(mean_of_subtotals(HIGH, ~holiday), 1).alias("regular_avg_max_temp"),
+        rounded(mean_of_subtotals(RAIN, holiday), 1).alias("holiday_avg_precip"),
+        rounded(mean_of_subtotals(RAIN, ~holiday), 1).alias("regular_avg_precip"),
     )
     return months.where("has_holiday").drop("has_holiday")
 
 
-def rain(fact: DataFrame) -> DataFrame:
+def rain(sums: DataFrame) -> DataFrame:
     """The chance of rain and of heavy rain on holidays and on regular days. No reading counts as dry."""
-    days, rainy, heavy = F.count("*"), F.count_if(is_rainy()), F.count_if(is_heavy_rain())
-    return fact.groupBy(day_type(_is_holiday())).agg(
+    days, rainy, heavy = F.sum("days"), F.sum("rainy_days"), F.sum("heavy_rain_days")
+    return sums.groupBy(day_type(_is_holiday())).agg(
         days.alias("total_days"),
         rainy.alias("rainy_days"),
         rounded(percent(rainy, days), 1).alias("pct_rainy"),
@@ -93,43 +96,41 @@ def rain(fact: DataFrame) -> DataFrame:
     )
 
 
-def yearly(fact: DataFrame) -> DataFrame:
+def yearly(sums: DataFrame) -> DataFrame:
     """Temperatures and rainfall year by year, every row weighing the same."""
-    return fact.groupBy("year").agg(
-        *rounded_means(2, avg_max_temp=HIGH, avg_min_temp=LOW, avg_daily_precip=RAIN),
-        rounded(total(RAIN), 1).alias("total_annual_precip"),
+    return sums.groupBy("year").agg(
+        *means_of_subtotals(2, avg_max_temp=HIGH, avg_min_temp=LOW, avg_daily_precip=RAIN),
+        rounded(F.sum(f"{RAIN}_total"), 1).alias("total_annual_precip"),
     )
 
 
-def weekend_holidays(fact: DataFrame) -> DataFrame:
+def weekend_holidays(sums: DataFrame) -> DataFrame:
     """Holidays that fall on a weekend beside those on a weekday."""
     timing = F.when(F.col("is_weekend"), "Weekend Holiday").otherwise("Weekday Holiday")
     return (
-        fact.where(_is_holiday())
+        sums.where(_is_holiday())
         .groupBy(timing.alias("holiday_timing"))
-        .agg(F.count("*").alias("num_days"), *rounded_means(1, avg_max_temp=HIGH, avg_precip_mm=RAIN))
+        .agg(F.sum("days").alias("num_days"), *means_of_subtotals(1, avg_max_temp=HIGH, avg_precip_mm=RAIN))
     )
 
 
 def holiday_records(fact: DataFrame, holiday_dimension: DataFrame, limit: int = 5) -> DataFrame:
     """Two lists of holiday observations: the 'wettest', and as 'driest' the hottest without any rain.
 
-    A fact row takes one place per dimension row with its id. Only the leading rows go through that join.
+    A fact row takes one place per dimension row with its id.
     """
     shown = ("date_key", "city", "holiday_name", RAIN, HIGH)
     is_wettest = F.col("list_name") == "wettest"
     candidates = (
-        fact.where(_is_holiday())
-        .select(*shown, "holiday_id", F.explode(F.lit(["wettest", "driest"])).alias("list_name"))
+        weighted(fact.where(_is_holiday()))
+        .join(holiday_dimension.groupBy("holiday_id").count(), "holiday_id")
+        .withColumn(COPIES, F.col(COPIES) * F.col("count"))
+        .select(*shown, COPIES, F.explode(F.lit(["wettest", "driest"])).alias("list_name"))
         .where(is_wettest | (F.col(RAIN) == 0))
         .withColumn("score", F.when(is_wettest, F.col(RAIN)).otherwise(F.col(HIGH)))
     )
-
-    def leading(rows: DataFrame) -> DataFrame:
-        return top_rows_per_group(rows, ["list_name"], ["-score", "date_key", "city", "holiday_name", HIGH], limit)
-
-    pairs = leading(candidates).join(holiday_dimension.select("holiday_id"), "holiday_id")
-    return leading(pairs).select("list_name", "place", *shown)
+    order = ["-score", "date_key", "city", "holiday_name", HIGH]
+    return top_rows_per_group(candidates, ["list_name"], order, limit).select("list_name", "place", *shown)
 
 
 def extremes(fact: DataFrame) -> DataFrame:
@@ -138,7 +139,7 @@ def extremes(fact: DataFrame) -> DataFrame:
     A day's percentile is its percent rank by daily high. Days without a high rank above all others, so
     they can count as hot.
     """
-    histogram = ranked_histogram(fact, [], HIGH, F.count_if(_is_holiday()).alias("holidays"))
+    histogram = ranked_histogram(fact, [], HIGH, row_count(_is_holiday()).alias("holidays"))
     rank, others = F.col("below") * 100, F.greatest(F.col("group_rows") - 1, F.lit(1))
     days_by_type = F.stack(
         F.lit(2), F.lit(HOLIDAY), F.col("holidays"), F.lit(REGULAR_DAY), F.col("rows") - F.col("holidays")

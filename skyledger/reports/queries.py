@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from skyledger.config import DEFAULT_CITY_PAIR
 from skyledger.models import marts, star
 from skyledger.models import queries as models
-from skyledger.reports import cities, insights, pivots, raw
+from skyledger.reports import cities, findings, insights, pivots, raw
 from skyledger.sources.inputs import read_input
 from skyledger.storage.scratch import materialize
 
 
+def raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_input(spark, data_dir, "bronze_weather"), read_input(spark, data_dir, "bronze_holidays")
+
+
 def _raw_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    weather = read_input(spark, data_dir, "bronze_weather")
-    return raw.pair_with_calendar(weather, read_input(spark, data_dir, "bronze_holidays"))
+    return raw.pair_with_calendar(*raw_tables(spark, data_dir))
 
 
 def raw_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +51,12 @@ def raw_wettest_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every uncleaned observation with a holiday flag and label."""
-    return raw.timeline(_raw_pairs(spark, data_dir))
+    return raw.timeline(*raw_tables(spark, data_dir))
 
 
 def export_flat_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uncleaned weather and holidays as one wide table."""
-    return raw.flat_fact(_raw_pairs(spark, data_dir))
+    return raw.flat_fact(*raw_tables(spark, data_dir))
 
 
 def city_monthly_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +66,7 @@ def city_monthly_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_wettest_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten wettest holidays of every city."""
-    return pivots.city_wettest_holidays(models.mart_extreme_weather_events(spark, data_dir))
+    return pivots.city_wettest_holidays(marts.holiday_events(models.holiday_fact_rows(spark, data_dir)))
 
 
 def overview_day_type_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,39 +106,44 @@ def overview_wettest_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivots.wettest_ranking(models.mart_extreme_weather_events(spark, data_dir))
 
 
+def _insight_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.insight_totals(models.fact_rows(spark, data_dir))
+
+
 def insight_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and date range of the fact table."""
-    return insights.overall(models.fact_rows(spark, data_dir))
+    return insights.overall(_insight_totals(spark, data_dir))
 
 
 def insight_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average weather on holidays and regular days over all cities."""
-    return insights.by_day_type(models.fact_rows(spark, data_dir))
+    return insights.by_day_type(_insight_totals(spark, data_dir))
 
 
 def insight_per_holiday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical weather and records per holiday name over all cities."""
-    return insights.per_holiday(models.holiday_fact_rows(spark, data_dir), models.dim_holiday(spark, data_dir))
+    sums = insights.insight_totals(models.holiday_fact_rows(spark, data_dir))
+    return insights.per_holiday(sums, models.dim_holiday(spark, data_dir))
 
 
 def insight_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holidays beside regular days in each month that has holidays."""
-    return insights.seasonal(models.fact_rows(spark, data_dir))
+    return insights.seasonal(_insight_totals(spark, data_dir))
 
 
 def insight_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of rain on holidays and regular days over all cities."""
-    return insights.rain(models.fact_rows(spark, data_dir))
+    return insights.rain(_insight_totals(spark, data_dir))
 
 
 def insight_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperatures and rainfall year by year over all cities."""
-    return insights.yearly(models.fact_rows(spark, data_dir))
+    return insights.yearly(_insight_totals(spark, data_dir))
 
 
 def insight_weekend_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holidays on weekends beside those on weekdays."""
-    return insights.weekend_holidays(models.holiday_fact_rows(spark, data_dir))
+    return insights.weekend_holidays(insights.insight_totals(models.holiday_fact_rows(spark, data_dir)))
 
 
 def insight_holiday_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,8 +159,8 @@ def insight_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_city_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities on offer. Repeats change no date range, so the weather is not deduplicated."""
     weather = models.cleaned_weather(spark, data_dir)
-    silver = star.silver_weather_holidays(weather, models.stg_holidays(spark, data_dir))
-    return cities.directory(star.locations(weather), silver.where("country_code IS NOT NULL"))
+    days = star.tagged_days(weather, models.stg_holidays(spark, data_dir))
+    return cities.directory(star.locations(weather), days.where("country_code IS NOT NULL"))
 
 
 def app_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,3 +196,8 @@ def app_yearly_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_holiday_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's five wettest and five hottest rain-free holidays."""
     return cities.holiday_records(models.holiday_fact_rows(spark, data_dir))
+
+
+def app_key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every city's key findings in sentences."""
+    return findings.key_findings(models.fact_rows(spark, data_dir), models.holiday_fact_rows(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import is_weekend, timestamp_text
-from skyledger.functions.exact import finite, percent, raw_mean, raw_total, rounded
+from skyledger.functions.exact import COPIES, finite, percent, rounded, row_count
 from skyledger.functions.weather import (
     HIGH,
     HOLIDAY,
@@ -23,30 +23,42 @@ from skyledger.functions.weather import (
     is_heavy_rain,
     is_rainy,
 )
+from skyledger.operators.exact_sums import Mean, Total, aggregate_exactly
+from skyledger.operators.fanout import spread_left_join
 from skyledger.operators.ranking import top_rows
 
+_DAY = ["day", "country_code"]
 
-def pair_with_calendar(weather: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Each weather row once per holiday of its day and exact country code, or once if there is none.
 
-    A pair stands for `copies` equal calendar rows. Aggregates take that as a weight, so only the reports that
-    list every pair grow with the repeats in a calendar.
-    """
-    calendar = holidays.groupBy(F.to_date("holiday_date").alias("day"), "country_code", "holiday_name").count()
-    paired = weather.withColumn("day", F.to_date("obs_time")).join(calendar, ["day", "country_code"], "left")
-    return paired.select(
+def _dated(weather: DataFrame, holidays: DataFrame) -> tuple[DataFrame, DataFrame]:
+    calendar = holidays.select(F.to_date("holiday_date").alias("day"), "country_code", "holiday_name")
+    return weather.withColumn("day", F.to_date("obs_time")), calendar
+
+
+def _pairs(joined: DataFrame) -> DataFrame:
+    return joined.select(
         "obs_time",
         F.month("day").alias("month"),
         *LOCATION,
         *MEASURES,
         "holiday_name",
         day_type(F.isnotnull("count")),
-        F.coalesce("count", F.lit(1)).alias("copies"),
+        F.coalesce("count", F.lit(1)).alias(COPIES),
     )
 
 
-def _each_copy(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumn("copies", F.expr("explode(array_repeat(1, int(copies)))"))
+def pair_with_calendar(weather: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Each weather row once per holiday of its day and exact country code, or once if there is none.
+
+    A pair stands for `copies` equal calendar rows, which aggregates take as a weight.
+    """
+    days, calendar = _dated(weather, holidays)
+    return _pairs(days.join(calendar.groupBy(*calendar.columns).count(), _DAY, "left"))
+
+
+def _every_pair(weather: DataFrame, holidays: DataFrame) -> DataFrame:
+    days, calendar = _dated(weather, holidays)
+    return _pairs(spread_left_join(days, calendar.withColumn("count", F.lit(1)), _DAY))
 
 
 def _finite_measures(rows: DataFrame) -> DataFrame:
@@ -57,61 +69,50 @@ def _is_holiday() -> Column:
     return F.col("day_type") == HOLIDAY
 
 
-def _means(places: int, **measures: str) -> list[Column]:
-    return [raw_mean(measure, "copies", places).alias(name) for name, measure in measures.items()]
+def _means(decimals: int, **measures: str) -> dict[str, Mean]:
+    return {name: Mean(measure, decimals) for name, measure in measures.items()}
 
 
 def summary(pairs: DataFrame) -> DataFrame:
     """Average weather per city on holidays and regular days."""
-    return (
-        _finite_measures(pairs)
-        .groupBy("city", "day_type")
-        .agg(
-            F.sum("copies").alias("num_days"),
-            *_means(2, avg_max_temp=HIGH, avg_min_temp=LOW, avg_precipitation=RAIN),
-            raw_total(RAIN, "copies", 2).alias("total_precipitation"),
-        )
-    )
+    figures = {
+        "num_days": row_count(),
+        **_means(2, avg_max_temp=HIGH, avg_min_temp=LOW, avg_precipitation=RAIN),
+        "total_precipitation": Total(RAIN, 2),
+    }
+    return aggregate_exactly(_finite_measures(pairs), ["city", "day_type"], figures)
 
 
 def per_holiday(pairs: DataFrame) -> DataFrame:
     """Typical weather and records per city and holiday."""
-    return (
-        _finite_measures(pairs.where(_is_holiday()))
-        .groupBy("city", "holiday_name")
-        .agg(
-            F.sum("copies").alias("occurrences"),
-            *_means(1, avg_max_temp=HIGH, avg_min_temp=LOW, avg_precip=RAIN),
-            rounded(F.max(HIGH), 1).alias("record_high"),
-            rounded(F.min(LOW), 1).alias("record_low"),
-        )
-    )
+    figures = {
+        "occurrences": row_count(),
+        **_means(1, avg_max_temp=HIGH, avg_min_temp=LOW, avg_precip=RAIN),
+        "record_high": rounded(F.max(HIGH), 1),
+        "record_low": rounded(F.min(LOW), 1),
+    }
+    return aggregate_exactly(_finite_measures(pairs.where(_is_holiday())), ["city", "holiday_name"], figures)
 
 
 def yearly(weather: DataFrame) -> DataFrame:
     """Temperatures and total rainfall per city and year. Undated rows form a year of their own."""
-    return (
-        _finite_measures(weather)
-        .withColumn("copies", F.lit(1))
-        .groupBy("city", F.year("obs_time").alias("year"))
-        .agg(
-            *_means(2, avg_max_temp=HIGH, avg_min_temp=LOW),
-            raw_total(RAIN, "copies", 1).alias("total_precipitation"),
-            F.count("*").alias("days_recorded"),
-        )
-    )
+    figures = {
+        **_means(2, avg_max_temp=HIGH, avg_min_temp=LOW),
+        "total_precipitation": Total(RAIN, 1),
+        "days_recorded": row_count(),
+    }
+    return aggregate_exactly(_finite_measures(weather).withColumn("year", F.year("obs_time")), ["city", "year"], figures)
 
 
 def monthly(pairs: DataFrame) -> DataFrame:
     """Holidays beside regular days per city and calendar month."""
-    days = _finite_measures(pairs).groupBy("city", "month", "day_type")
-    return days.agg(*_means(1, avg_max_temp=HIGH, avg_precip=RAIN))
+    figures = _means(1, avg_max_temp=HIGH, avg_precip=RAIN)
+    return aggregate_exactly(_finite_measures(pairs), ["city", "month", "day_type"], figures)
 
 
 def rain_probability(pairs: DataFrame) -> DataFrame:
     """The chance of rain per city on holidays and regular days. A day without a reading counts as dry."""
-    days = F.sum("copies")
-    rainy, heavy = (F.sum(F.when(is_wet, F.col("copies")).otherwise(0)) for is_wet in (is_rainy(), is_heavy_rain()))
+    days, rainy, heavy = row_count(), row_count(is_rainy()), row_count(is_heavy_rain())
     return (
         _finite_measures(pairs)
         .groupBy("city", "day_type")
@@ -127,8 +128,7 @@ def rain_probability(pairs: DataFrame) -> DataFrame:
 def wettest_pairs(pairs: DataFrame, limit: int = 10) -> DataFrame:
     """The wettest holiday observations of all cities with their `place`, unrounded. Each copy takes a place."""
     order = [f"-{RAIN}", "obs_time", "city", "holiday_name", HIGH]
-    leading = top_rows(_finite_measures(pairs.where(_is_holiday())), order, limit).drop("place")
-    return top_rows(_each_copy(leading), order, limit).select(
+    return top_rows(_finite_measures(pairs.where(_is_holiday())), order, limit).select(
         "place",
         timestamp_text(F.col("obs_time")).alias("date_text"),
         "city",
@@ -144,21 +144,22 @@ def wettest_holidays(pairs: DataFrame, limit: int = 10) -> DataFrame:
     return wettest_pairs(pairs, limit).withColumns({name: rounded(F.col(name), 1) for name in figures})
 
 
-def timeline(pairs: DataFrame) -> DataFrame:
-    """Every observation with a 0/1 holiday flag and a label, for timeline charts."""
-    return _each_copy(pairs).select(
+def timeline(weather: DataFrame, holidays: DataFrame, *extra: str) -> DataFrame:
+    """Every observation with a 0/1 holiday flag and a label, for timeline charts. `extra` columns are kept."""
+    return _every_pair(weather, holidays).select(
         timestamp_text(F.col("obs_time")).alias("date_text"),
         "city",
         F.col(HIGH).alias("max_temp"),
         F.col(RAIN).alias("precipitation"),
         _is_holiday().cast("int").alias("is_holiday"),
         F.coalesce("holiday_name", F.lit(REGULAR_DAY)).alias("day_label"),
+        *extra,
     )
 
 
-def flat_fact(pairs: DataFrame) -> DataFrame:
+def flat_fact(weather: DataFrame, holidays: DataFrame) -> DataFrame:
     """One wide table for self-service charts, with dates as text and flags as 0/1 so any tool can read it."""
-    return _each_copy(pairs).select(
+    return _every_pair(weather, holidays).select(
         timestamp_text(F.col("obs_time")).alias("date_key"),
         *LOCATION,
         *MEASURES,
@@ -168,14 +169,3 @@ def flat_fact(pairs: DataFrame) -> DataFrame:
         F.coalesce("holiday_name", F.lit(NOT_A_HOLIDAY)).alias("holiday_name"),
         "day_type",
     )
-
-
-def pairs_of_flat_fact(flat: DataFrame) -> DataFrame:
-    """A `flat_fact` with the columns of the pairs that it was made from, so every report here accepts it."""
-    return flat.withColumns(
-        {
-            "obs_time": F.col("date_key").cast("timestamp_ntz"),
-            "holiday_name": F.nullif("holiday_name", F.lit(NOT_A_HOLIDAY)),
-            "copies": F.lit(1),
-        }
-    )

@@ -6,9 +6,12 @@ from datetime import date, timedelta
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
+from skyledger.operators.bucket_numbers import number_in_buckets
 from skyledger.operators.concurrency import side_by_side
 from skyledger.operators.counting import literal_rows, repeated_numbers, table_sizes
+from skyledger.operators.fanout import each_copy, spread_left_join
 from skyledger.operators.gaps import missing_day_ranges
 from skyledger.operators.histogram import ranked_histogram
 from skyledger.operators.merge import greatest_per_key, matching, not_matching
@@ -43,6 +46,35 @@ def test_equal_rows_are_numbered_by_many_tasks(spark):
     assert len(numbered.inputFiles()) >= 6
 
 
+@pytest.mark.parametrize("max_bucket_rows", [1, 25, 10_000])
+def test_bucket_numbers_follow_the_order_whichever_buckets_are_oversized(spark, max_bucket_rows):
+    draw = random.Random(9)
+    rows = [(draw.randrange(5), draw.choice([*range(40), *[7] * 20]), draw.choice([1, 1, 3])) for _ in range(300)]
+    rows.append((9, 0, 2000))
+    given = literal_rows(spark, rows, "day int, place int, copies long")
+    numbered = number_in_buckets(given, ["day", "place"], F.expr("place div 10"), "number", max_bucket_rows)
+    repeated = sorted((day, place) for day, place, copies in rows for _ in range(copies))
+    assert_rows(numbered, [(number, *row) for number, row in enumerate(repeated, 1)])
+
+
+def rows_per_task(rows):
+    return values_of(rows.groupBy(F.spark_partition_id()).count(), "count")
+
+
+def test_the_copies_of_one_row_are_made_by_all_tasks(spark):
+    per_task = rows_per_task(each_copy(literal_rows(spark, [("a", 1_000_000), ("b", 1)], "key string, copies long")))
+    assert sum(per_task) == 1_000_001 and max(per_task) < 130_000
+
+
+def test_many_matches_are_joined_by_all_tasks_and_none_is_lost(spark):
+    rows = literal_rows(spark, [*[(1,)] * 200, (2,), (3,), (None,)], "key long").coalesce(1)
+    lookup = spark.range(2502).selectExpr("IF(id < 2500, 1L, 2L) AS key", "id div 2 AS value")
+    joined = spread_left_join(rows, lookup, ["key"])
+    assert max(rows_per_task(joined)) < 80_000
+    expected = [*((1, value, 400) for value in range(1250)), (2, 1250, 2), (3, None, 1), (None, None, 1)]
+    assert_rows(joined.groupBy("key", "value").count(), expected)
+
+
 def test_dense_keys_are_shared_by_equal_pairs_and_leave_no_gaps(spark):
     members = [("XB", "a"), ("XA", None), ("XA", "b"), ("XA", "b"), ("XA", "B")]
     keyed = dense_keys(literal_rows(spark, members, "country string, name string"), "country", "name", "id")

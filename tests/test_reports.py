@@ -16,8 +16,8 @@ DAYS = [str(date(2021, 1, 1) + timedelta(days=offset)) for offset in range(365)]
 
 def fact_of(spark, readings, holiday_days=()):
     calendar = staging.stg_holidays(holiday_frame(spark, *map(holiday, holiday_days)))
-    silver = star.silver_weather_holidays(staging.stg_weather(weather_frame(spark, *readings)), calendar)
-    return star.fact_rows(silver, star.dim_holiday(calendar))
+    days = star.tagged_days(staging.stg_weather(weather_frame(spark, *readings)), calendar)
+    return star.fact_rows(days, star.dim_holiday(calendar))
 
 
 def test_pivots_average_the_rounded_figures_of_namesakes_without_weights(spark):
@@ -68,6 +68,19 @@ def test_raw_aggregates_count_billions_of_pairs_without_listing_them(spark):
     assert raw.wettest_holidays(pairs).count() == 10
 
 
+def test_fact_aggregates_count_billions_of_pairs_without_listing_them(spark):
+    def varied(row, column, count):
+        return row.withColumn(column, F.explode(F.sequence(F.lit(1), F.lit(count)).cast("array<string>")))
+
+    weather = staging.stg_weather(varied(weather_frame(spark, reading(DAYS[0], rain=0.1)), "_batch_id", 10_000))
+    calendar = staging.stg_holidays(varied(holiday_frame(spark, holiday(DAYS[0])), "local_name", 1000))
+    fact = star.fact_rows(star.tagged_days(weather, calendar), star.dim_holiday(calendar))
+    assert_rows(insights.by_day_type(insights.insight_totals(fact)), [("Holiday", 10**10, 20.0, 10.0, 0.1, 1e9)])
+    assert_rows(insights.extremes(fact), [("Holiday", 0, 10**10, 10**10)])
+    assert rows_of(cities.yearly_records(fact), "num_days", "total_precip") == [(10**10, 1e9)]
+    assert pivots.city_wettest_holidays(marts.holiday_events(fact)).count() == 10
+
+
 def test_a_summer_holiday_is_not_warm_for_its_season(spark):
     days = [reading("2021-01-10", 0.0), reading("2021-07-10", 30.0), reading("2021-07-11", 29.0)]
     effect = holiday_effect.season_adjusted(fact_of(spark, days, ["2021-07-11"]))
