@@ -30,6 +30,13 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[
     return rows.groupBy(*keys).agg(F.max(F.struct(*precedence)).alias("_best")).select(*keys, "_best.*")
 
 
+def surpassing(rows: DataFrame, rivals: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """The rows that are greater by the `precedence` columns than every rival with their key."""
+    own, other = (F.struct(*(f"{side}.{name}" for name in precedence)) for side in ("own", "rival"))
+    same_key = F.expr(" AND ".join(f"own.{key} <=> rival.{key}" for key in keys))
+    return rows.alias("own").join(rivals.alias("rival"), same_key & (other >= own), "left_anti")
+
+
 def years_in(rows: DataFrame, year: Column) -> list[int]:
     """The years that occur in the rows, to choose the folders of a table that a merge must touch."""
     return sorted(found for (found,) in rows.select(year).distinct().dropna().collect())

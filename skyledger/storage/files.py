@@ -1,6 +1,7 @@
 """The few file operations that tables need, on any file system that Spark can reach."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -31,11 +32,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those that match a pattern, if there is any."""
-    file_system, hadoop_path = _locate(spark, pattern)
-    matches = file_system.globStatus(hadoop_path)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    file_system, hadoop_path = _locate(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -60,10 +65,27 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         raise FileExistsError(f"{folder}/{name} was created by another job")
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. The target must be new; its parent is created if need be."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"{source} could not be renamed to {target}")
+
+
 def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the files that Spark has just written to a folder the suffix that their format asks for."""
-    file_system, _ = _locate(spark, folder)
     for name in list_names(spark, folder):
-        paths = (_locate(spark, f"{folder}/{file}")[1] for file in (name, name.removesuffix(old) + new))
-        if name.endswith(old) and not file_system.rename(*paths):
-            raise OSError(f"{folder}/{name} could not be renamed")
+        if name.endswith(old):
+            move(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix(old)}{new}")
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new path that readers of `parent` do not see. Whatever the block leaves there is removed again."""
+    draft = f"{parent}/_draft-{uuid4().hex}"
+    try:
+        yield draft
+    finally:
+        file_system, hadoop_path = _locate(spark, draft)
+        file_system.delete(hadoop_path, True)

@@ -8,17 +8,23 @@ deleted, so a DataFrame keeps reading the version that it started with.
 
 import json
 import re
-from collections.abc import Collection, Sequence
+from bisect import bisect_left
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import groupby
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.storage import catalog, files
 
-_YEAR_COLUMN = "data_year"
-_YEAR_FOLDER = re.compile(rf"/{_YEAR_COLUMN}=(-?\d+)$")
+YEAR_COLUMN = "data_year"
+_YEAR_FOLDER = re.compile(rf"/{YEAR_COLUMN}=(-?\d+)$")
+
+# How many folders of one year `compact` leaves alone.
+MAX_FOLDERS = 8
 
 
 class MissingTableError(LookupError):
@@ -30,12 +36,14 @@ class Version:
     """One state of a table. Number 0 stands for a table that does not exist yet.
 
     The table's own folders are recorded by name, so that it can be moved; adopted ones by their full address.
+    `built_from` has the numbers of the versions of other tables to which its keys refer.
     """
 
     number: int = 0
     schema: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     token: str | None = None
+    built_from: dict[str, int] = field(default_factory=dict)
 
     def holds(self, token: str | None) -> bool:
         return token is not None and token == self.token
@@ -44,8 +52,11 @@ class Version:
         """The folders that may hold rows of these years: their own, and those not split by year."""
         if years is None:
             return self.folders
-        matches = ((folder, _YEAR_FOLDER.search(folder)) for folder in self.folders)
-        return [folder for folder, match in matches if not match or int(match[1]) in years]
+        return [folder for folder in self.folders if _year_of(folder) in (None, *years)]
+
+
+def _year_of(folder: str) -> int | None:
+    return int(match[1]) if (match := _YEAR_FOLDER.search(folder)) else None
 
 
 def _is_adopted(folder: str) -> bool:
@@ -64,14 +75,14 @@ class StoredTable:
     spark: SparkSession
     path: str
     catalog_name: str | None = None
-    file_format: str = "parquet"
 
-    def version(self) -> Version:
-        newest = files.last_match(self.spark, f"{self.path}/_versions/*.json")
-        return Version(**json.loads(files.read_text(self.spark, newest))) if newest else Version()
+    def version(self, number: int | None = None) -> Version:
+        """The version with this number, by default the newest."""
+        number = number or self._newest_number()
+        return Version(**json.loads(files.read_text(self.spark, self._version_file(number)))) if number else Version()
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return not self._lacks(1)
 
     def holds(self, token: str) -> bool:
         return self.version().holds(token)
@@ -81,6 +92,11 @@ class StoredTable:
         version = self._existing_version()
         return self._scan(StructType.fromJson(version.schema), version.folders_of(years))
 
+    def read_version(self, number: int) -> DataFrame:
+        """The rows as they were in an earlier version."""
+        version = self._existing_version(number)
+        return self._scan(StructType.fromJson(version.schema), version.folders)
+
     def read_or_empty(self, like: DataFrame, years: Collection[int] | None = None) -> DataFrame:
         """As `read`, but a table not yet written has no rows and the columns of `like`."""
         return self.read(years) if self.exists() else like.limit(0)
@@ -110,6 +126,7 @@ class StoredTable:
         token: str | None = None,
         force: bool = False,
         unless_empty: bool = False,
+        built_from: Mapping[str, int] | None = None,
     ) -> None:
         """Make `rows` the whole table.
 
@@ -117,10 +134,11 @@ class StoredTable:
         """
         before = self.version()
         if before.holds(token) and not force:
+            self._register(before)
             return
         written = self._write(rows, year)
         if not (unless_empty and self._scan(rows.schema, written).isEmpty()):
-            self._commit(before, rows.schema, written, token)
+            self._commit(before, rows.schema, written, token, **(built_from or {}))
 
     def replace_years(self, rows: DataFrame, years: Collection[int], *, year: Column) -> None:
         """Put `rows` in the place of what `read(years)` returns. Other years keep their files."""
@@ -134,15 +152,41 @@ class StoredTable:
         """Add `rows` to the table, creating it if need be."""
         before = self.version()
         if before.holds(token):
+            self._register(before)
             return
         self._require_same_columns(before, rows)
         written = self._write(rows, year)
-        if not (before.number and self._scan(rows.schema, written).isEmpty()):
+        if before.number and self._scan(rows.schema, written).isEmpty():
+            self._register(before)
+        else:
             self._commit(before, rows.schema, before.folders + written, token or before.token)
 
-    def register(self) -> None:
-        """Point the table's catalog entry, if it has one, at the current version."""
-        self._register(self.version())
+    def compact(self, *order: str) -> None:
+        """Merge the small folders that appends have left, sorted by `order`, in each year that has too many.
+
+        A folder larger than all smaller ones together is left alone, so a row is rewritten only as its year doubles.
+        """
+        before = self.version()
+        own = sorted((folder for folder in before.folders if not _is_adopted(folder)), key=lambda f: str(_year_of(f)))
+        for year, folders in [(year, list(folders)) for year, folders in groupby(own, _year_of)]:
+            if len(folders) > MAX_FOLDERS:
+                sizes = {folder: files.size_of(self.spark, f"{self.path}/{folder}") for folder in folders}
+                small = sorted(folders, key=sizes.get)
+                while len(small) > 2 and 2 * sizes[small[-1]] > sum(map(sizes.get, small)):
+                    small.pop()
+                self._merge_folders(small, year, order)
+
+    def _merge_folders(self, folders: list[str], year: int | None, order: Sequence[str]) -> None:
+        before = self.version()
+        rows = self._scan(StructType.fromJson(before.schema), folders).hint("rebalance")
+        merged = rows.sortWithinPartitions(*order) if order else rows
+        kept = [folder for folder in before.folders if folder not in folders]
+        written = self._write(merged, None if year is None else F.lit(year))
+        self._commit(before, rows.schema, kept + written, before.token)
+
+    def register(self, number: int | None = None) -> None:
+        """Point the table's catalog entry, if it has one, at this version, by default the newest."""
+        self._register(self.version(number))
 
     def _register(self, version: Version) -> None:
         if not (self.catalog_name and version.number):
@@ -157,8 +201,21 @@ class StoredTable:
         else:
             catalog.point_view_at(self.spark, self.catalog_name, paths)
 
-    def _existing_version(self) -> Version:
-        version = self.version()
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}.json"
+
+    def _lacks(self, number: int) -> bool:
+        return not files.exists(self.spark, self._version_file(number))
+
+    def _newest_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last one and the folder is never listed."""
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=self._lacks) - 1
+
+    def _existing_version(self, number: int | None = None) -> Version:
+        version = self.version(number)
         if not version.number:
             raise MissingTableError(f"No table has been written to {self.path}")
         return version
@@ -167,7 +224,7 @@ class StoredTable:
         return [folder if _is_adopted(folder) else f"{self.path}/{folder}" for folder in folders]
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).format(self.file_format).load(self._resolve(folders))
+        return self.spark.read.schema(schema).parquet(*self._resolve(folders))
 
     def _require_same_columns(self, version: Version, rows: DataFrame) -> None:
         offered = rows.schema.simpleString()
@@ -177,17 +234,17 @@ class StoredTable:
     def _write(self, rows: DataFrame, year: Column | None) -> list[str]:
         """Write the rows to at least one new folder, so that even an empty table has a file with its columns."""
         name = f"data-{uuid4().hex}"
-        writer = rows.write if year is None else rows.withColumn(_YEAR_COLUMN, year).write.partitionBy(_YEAR_COLUMN)
-        if self.file_format == "json":
-            writer = writer.option("ignoreNullFields", False)
-        writer.format(self.file_format).save(f"{self.path}/{name}")
+        writer = rows.write if year is None else rows.withColumn(YEAR_COLUMN, year).write.partitionBy(YEAR_COLUMN)
+        writer.parquet(f"{self.path}/{name}")
         if year is None:
             return [name]
         years = files.list_names(self.spark, f"{self.path}/{name}")
         return [f"{name}/{part}" for part in years] or self._write(rows.limit(0), None)
 
-    def _commit(self, before: Version, schema: StructType, folders: list[str], token: str | None) -> None:
-        version = Version(before.number + 1, schema.jsonValue(), folders, token)
-        name = f"{version.number:010d}.json"
-        files.create_text(self.spark, f"{self.path}/_versions", name, json.dumps(asdict(version)))
+    def _commit(
+        self, before: Version, schema: StructType, folders: list[str], token: str | None, **built_from: int
+    ) -> None:
+        version = Version(before.number + 1, schema.jsonValue(), folders, token, built_from)
+        folder, _, name = self._version_file(version.number).rpartition("/")
+        files.create_text(self.spark, folder, name, json.dumps(asdict(version)))
         self._register(version)

@@ -1,23 +1,34 @@
 """Stopping a job at a chosen moment, as a lost application would."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from types import ModuleType
 
 import pytest
 
-from skyledger.storage import files
+from skyledger.storage import catalog, files
 
 
 @contextmanager
-def stop_before_commit_of(table: str) -> Iterator[None]:
-    """Within the block, a table whose path ends like this gets its files written but never its new version."""
-    create_text = files.create_text
+def stop_before(module: ModuleType, function: str, applies: Callable[..., bool]) -> Iterator[None]:
+    """Within the block, a call fails before it does anything if `applies` to its arguments after the session."""
+    original = getattr(module, function)
 
-    def create_unless_stopped(spark, folder: str, name: str, text: str) -> None:
-        if folder.endswith(f"{table}/_versions"):
+    def unless_stopped(spark, *arguments):
+        if applies(*arguments):
             raise InterruptedError("stopped by the test")
-        create_text(spark, folder, name, text)
+        return original(spark, *arguments)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(files, "create_text", create_unless_stopped)
+        patch.setattr(module, function, unless_stopped)
         yield
+
+
+def stop_before_commit_of(table: str) -> AbstractContextManager:
+    """A table whose path ends like this gets its files written but never its new version."""
+    return stop_before(files, "create_text", lambda folder, *_: folder.endswith(f"{table}/_versions"))
+
+
+def stop_before_catalog_entry_of(table: str) -> AbstractContextManager:
+    """A table whose name ends like this gets its new version, but SQL is not told."""
+    return stop_before(catalog, "point_table_at", lambda name, *_: name.endswith(table))

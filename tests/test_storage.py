@@ -9,10 +9,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from skyledger.operators.ranking import number_rows
+from skyledger.storage.corrected import CorrectedTable
 from skyledger.storage.scratch import materialize, scratch_path
-from skyledger.storage.table import MissingTableError
+from skyledger.storage.table import MAX_FOLDERS, MissingTableError
 from skyledger.storage.warehouse import Warehouse
-from tests.support.results import values_of
+from tests.support.results import assert_rows, values_of
 from tests.support.stops import stop_before_commit_of
 
 
@@ -92,6 +93,35 @@ def test_other_years_keep_their_files(spark, table):
     assert table.obsolete_paths() == [second]
 
 
+def test_compaction_bounds_the_folders_and_spares_a_large_one(spark, table):
+    table.replace(spark.range(-200_000, 0), year=F.lit(2020))
+    (large,) = table.paths()
+    for number in range(20):
+        table.append(spark.range(number, number + 1, numPartitions=1), year=F.lit(2020), token=f"row {number}")
+        table.compact("id")
+        assert len(table.paths()) <= MAX_FOLDERS and table.holds(f"row {number}")
+    assert large in table.paths() and stored(table) == list(range(-200_000, 20))
+
+
+def test_the_latest_correction_of_a_key_counts_before_during_and_after_folding(spark, warehouse):
+    def rows(*values):
+        return spark.sql(f"SELECT year, string(key), value FROM VALUES {', '.join(values)} AS given (year, key, value)")
+
+    table = CorrectedTable(warehouse, "latest", "values", ("year", "key"), "year")
+    table.put(rows("(2020, 'a', 1)", "(2021, NULL, 2)", "(2021, 'b', 3)"))
+    untouched, _ = table.base.paths()
+    table.put(rows("(2021, NULL, 4)", "(2022, 'a', 5)"))
+    table.put(rows("(2021, NULL, 6)", "(2021, NULL, 7)"))
+    expected = [(2020, "a", 1), (2021, "b", 3), (2022, "a", 5), (2021, None, 6), (2021, None, 7)]
+    assert_rows(table.read(), expected)
+    with stop_before_commit_of("values_corrections"), pytest.raises(InterruptedError):
+        table.fold()
+    assert_rows(table.read(), expected)
+    table.fold()
+    assert_rows(warehouse.read("latest", "values"), expected)
+    assert table.corrections.read().isEmpty() and untouched in table.base.paths()
+
+
 def test_rows_with_other_columns_are_not_appended(spark, table):
     table.replace(spark.range(2))
     with pytest.raises(ValueError, match="holds struct<id:bigint>"):
