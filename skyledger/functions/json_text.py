@@ -1,6 +1,7 @@
 """Strict reading of JSON response bodies."""
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ _STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 
+# A field name that no landed text can contain, so none can imitate the envelope that it is read in.
+_SEAL = f"seal_{uuid4().hex}"
+
 
 def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with a costly `value` computed once however often `use` mentions it."""
@@ -21,16 +25,18 @@ def parse_document(text: Column, schema: str) -> Column:
     """The text as a value of the given type; null unless it is exactly one JSON value that fits the type.
 
     On its own, `from_json` returns what it could read of a cut-off text and ignores whatever follows the
-    first value. Reading the text inside an envelope that must be reached to its end exposes both.
+    first value. Reading the text inside an envelope exposes both: the envelope has exactly its
+    own two fields only if the text neither breaks off nor closes a bracket that it did not open.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}')),
-        f"values array<{schema}>, complete boolean, unreadable string",
+        F.concat(F.lit(f'{{"{_SEAL}":{{"{_SEAL}":['), text, F.lit(f'],"{_SEAL}_end":[]}}}}')),
+        f"{_SEAL} map<string, array<{schema}>>, unreadable string",
         _STRICT_OPTIONS,
     )
 
     def unwrap(read: Column) -> Column:
-        is_whole = read["complete"] & read["unreadable"].isNull() & (F.array_size(read["values"]) == 1)
-        return F.when(is_whole, F.get(read["values"], 0))
+        values = F.get(F.map_values(read[_SEAL]), 0)
+        is_whole = (F.map_keys(read[_SEAL]) == F.lit([_SEAL, f"{_SEAL}_end"])) & read["unreadable"].isNull()
+        return F.when(is_whole & (F.array_size(values) == 1), F.get(values, 0))
 
     return evaluate_once(envelope, unwrap)

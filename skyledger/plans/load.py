@@ -16,6 +16,7 @@ from skyledger.operators.concurrency import side_by_side
 from skyledger.operators.counting import union_all
 from skyledger.sources import holiday_feed, weather_feed
 from skyledger.sources.inputs import adopt_inputs, read_input
+from skyledger.storage.scratch import materialize
 from skyledger.storage.table import StoredTable
 from skyledger.storage.warehouse import Warehouse
 
@@ -68,7 +69,7 @@ def load_weather(warehouse: Warehouse, payloads: DataFrame, cities: DataFrame, r
     table.replace(weather_feed.bronze_weather_rows(payloads, cities, run), token=_token(run), unless_empty=True)
     replaced = table.holds(_token(run))
     if replaced:
-        cities = cities.join(table.read().select(*LOCATION).distinct(), list(LOCATION), "left_anti")
+        cities = weather_feed.cities_without_rows(table.read(), payloads, cities, run)
     silent = cities.select("city_id", *LOCATION, F.lit(run.batch_id).alias("batch_id"))
     _report(warehouse.table("audit", "cities_without_rows"), silent, "configured cities")
     return replaced
@@ -80,7 +81,7 @@ def load_holidays(warehouse: Warehouse, payloads: DataFrame, cities: DataFrame,
     The countries and years that gave no rows are listed with the reason in `audit.calendars_without_rows`.
     """
     table = warehouse.table("bronze", "holidays")
-    calendars = holiday_feed.fetched_calendars(payloads, cities, run)
+    calendars = materialize(holiday_feed.fetched_calendars(payloads, cities, run))
     table.replace(holiday_feed.bronze_holiday_rows(calendars, run), token=_token(run), unless_empty=True)
     lacking = calendars.where("outcome != 'loaded'").drop("records").withColumn("batch_id", F.lit(run.batch_id))
     _report(warehouse.table("audit", "calendars_without_rows"), lacking, "yearly calendars")

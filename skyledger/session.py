@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "10",
     # A feed response is some 50 KB, and a task holds a whole batch of them in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # JSON may repeat a key, and the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Reporting tools put display names in double quotes, as standard SQL does.
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
 }

@@ -18,6 +18,7 @@ BODY_SCHEMA = """struct<daily: struct<
     precipitation_sum: array<double>>>"""
 
 _LISTS = ("time", *MEASURES)
+_UNTYPED_SCHEMA = f"struct<daily: struct<{', '.join(f'{name}: variant' for name in _LISTS)}>>"
 
 
 def _number_or_null(value: Column) -> Column:
@@ -28,7 +29,7 @@ def _salvage(body: Column) -> Column:
     """Fit an untyped body to the schema: what is not a list is absent, and what is not a number is null."""
 
     def listed(name: str, element: str) -> Column:
-        return F.try_variant_get(body["daily"], f"$.{name}", f"array<{element}>")
+        return body["daily"][name].try_cast(f"array<{element}>")
 
     measures = (F.transform(listed(name, "variant"), _number_or_null).alias(name) for name in MEASURES)
     daily = F.struct(listed("time", "string").alias("time"), *measures)
@@ -40,12 +41,13 @@ def judge_responses(payloads: DataFrame) -> DataFrame:
 
     The outcome is 'failed' (an error status, or a body that is no JSON object), 'ragged' (lists of unequal
     length), 'empty' (no days) or 'loaded'. Bodies are read against the declared schema; only those that do
-    not fit it take the slower way through untyped values.
+    not fit it take the slower way through untyped values. A `daily` that is no object has no days.
     """
     text = F.when(F.col("http_status") == 200, F.col("body"))
     parsed = F.coalesce(
         parse_document(text, BODY_SCHEMA),
-        evaluate_once(parse_document(text, "struct<daily: variant>"), _salvage),
+        evaluate_once(parse_document(text, _UNTYPED_SCHEMA), _salvage),
+        F.when(parse_document(text, "struct<daily: string>").isNotNull(), F.struct(F.lit(None)).cast(BODY_SCHEMA)),
     )
     lengths = [F.array_size(f"parsed.daily.{name}") for name in _LISTS]
     outcome = (
@@ -70,12 +72,7 @@ def explode_days(responses: DataFrame) -> DataFrame:
     return days.select(parse_day(F.col("time")).cast("timestamp_ntz").alias("obs_time"), *MEASURES, *kept)
 
 
-def bronze_weather_rows(payloads: DataFrame, cities: DataFrame, run: LoadRun) -> DataFrame:
-    """The bronze rows of a run: for every configured city, the days of its deciding response.
-
-    If that response is ragged or empty, the city has no rows and no later attempt steps in. Days outside
-    the run's window are dropped; undated and repeated days are left for staging to deal with.
-    """
+def _days_of_cities(payloads: DataFrame, cities: DataFrame, run: LoadRun) -> DataFrame:
     usable = (
         judge_responses(payloads.where(F.col("http_status") == 200))
         .groupBy("city_id")
@@ -84,8 +81,28 @@ def bronze_weather_rows(payloads: DataFrame, cities: DataFrame, run: LoadRun) ->
         .select("city_id", "response.daily")
     )
     day = F.to_date("obs_time")
-    return (
-        explode_days(usable.join(cities, "city_id").select("daily", *LOCATION))
-        .where(F.coalesce(day.between(run.first_day, run.last_day), F.lit(True)))
-        .select("*", *audit_columns(SOURCE_SYSTEM, timestamp_literal(run.run_time)))
-    )
+    days = explode_days(usable.join(cities, "city_id").select("daily", *LOCATION, "city_id"))
+    return days.where(F.coalesce(day.between(run.first_day, run.last_day), F.lit(True)))
+
+
+def bronze_weather_rows(payloads: DataFrame, cities: DataFrame, run: LoadRun) -> DataFrame:
+    """The bronze rows of a run: for every configured city, the days of its deciding response.
+
+    If that response is ragged or empty, the city has no rows and no later attempt steps in. Days outside
+    the run's window are dropped; undated and repeated days are left for staging to deal with.
+    """
+    audit = audit_columns(SOURCE_SYSTEM, timestamp_literal(run.run_time))
+    return _days_of_cities(payloads, cities, run).drop("city_id").select("*", *audit)
+
+
+def cities_without_rows(loaded: DataFrame, payloads: DataFrame, cities: DataFrame, run: LoadRun) -> DataFrame:
+    """The entries of the city list that added nothing to the `loaded` rows of a run.
+
+    Rows name their location but not their entry, so the responses of locations that are listed twice are read again.
+    """
+    listed_twice = cities.groupBy(*LOCATION).count().where("count > 1")
+    twins = cities.join(listed_twice, list(LOCATION), "left_semi")
+    twin_days = _days_of_cities(payloads.join(twins, "city_id", "left_semi"), twins, run)
+    accounted_for = loaded.select(*LOCATION).union(listed_twice.select(*LOCATION)).distinct()
+    silent_twins = twins.join(twin_days.select("city_id").distinct(), "city_id", "left_anti")
+    return cities.join(accounted_for, list(LOCATION), "left_anti").unionByName(silent_twins)

@@ -32,12 +32,14 @@ def test_each_response_gets_the_first_outcome_that_applies(spark):
         '{"daily": 5}': "empty",
         good[:-1]: "failed",
         good + "}": "failed",
+        good + '],"x":[1': "failed",
+        '{"daily": {"time": [], "time": ["2021-01-01"], "precipitation_sum": ["none"]}}': "loaded",
         f"[{good}]": "failed",
         "<html></html>": "failed",
         None: "failed",
     }
     responses = [weather_response(number, 1, body) for number, body in enumerate(outcomes)]
-    judged = judge_responses(input_frame(spark, "weather_payloads", responses))
+    judged = judge_responses(input_frame(spark.newSession(), "weather_payloads", responses))
     assert dict(rows_of(judged, "body", "outcome")) == outcomes
 
 

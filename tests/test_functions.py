@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from skyledger.functions import calendar, exact
@@ -15,6 +16,7 @@ from skyledger.functions.json_text import parse_document
 from skyledger.functions.text import decimal_text
 from skyledger.functions.weather import rain_category
 from skyledger.operators.counting import literal_rows
+from skyledger.operators.exact_sums import Mean, Total, aggregate_exactly
 from tests.support.results import assert_rows, rows_of, values_of
 
 
@@ -79,33 +81,41 @@ def test_display_text_keeps_the_sign_of_the_unrounded_value(spark):
 def test_mean_on_a_rounding_boundary_goes_away_from_zero(spark):
     readings = [("up", "1.00"), ("up", "1.01"), ("down", "-1.00"), ("down", "-1.01")]
     rows = literal_rows(spark, [*((key, Decimal(x)) for key, x in readings), ("none", None)], "key string, x dec(5,2)")
-    means = rows.groupBy("key").agg(*exact.rounded_means(2, mean="x"))
+    means = exact.weighted(rows).groupBy("key").agg(exact.rounded(exact.mean("x"), 2))
     assert dict(rows_of(means)) == {"up": 1.01, "down": -1.01, "none": None}
 
 
-def test_raw_sums_take_doubles_as_they_print(spark):
+def raw_figures(spark, groups: dict[int, Counter]):
+    counted = ((key, x, copies) for key, xs in groups.items() for x, copies in [*xs.items(), (None, 1)])
+    figures = {"total": Total("x", 2), "tenths": Total("x", 1), "mean": Mean("x", 2)}
+    return aggregate_exactly(literal_rows(spark, counted, "key int, x double, copies long"), ["key"], figures)
+
+
+@pytest.mark.parametrize("copies", [1, 10**9])
+def test_raw_sums_take_doubles_as_they_print_at_any_magnitude(spark, copies):
     choices = random.Random(7).choices
     values = [0.1, 0.2, 1.005, -2.675, 0.30000000000000004, 0.29999999999999993, 1e-7, 99999.9, 1234567.895, -0.005]
-    groups = {key: choices(values, k=1 + key % 6) for key in range(600)}
-    counted = ((key, x, copies) for key, xs in groups.items() for x, copies in Counter([*xs, None]).items())
-    figures = (exact.raw_total("x", "copies", 1).alias("total"), exact.raw_mean("x", "copies", 2).alias("mean"))
-    result = literal_rows(spark, counted, "key int, x double, copies long").groupBy("key").agg(*figures)
-    sums = {key: sum(Fraction(repr(x)) for x in xs) for key, xs in groups.items()}
-    assert sorted(rows_of(result)) == [
-        (key, half_away_from_zero(sums[key], 1), half_away_from_zero(sums[key] / len(xs), 2))
-        for key, xs in groups.items()
+    values += [1e290, -1e290, 2e23, -1e23, -1e23, 5e-324, -1e-300, 0.0005, 0.0045, -123456789012.345]
+    groups = {key: Counter(choices(values, k=1 + key % 6)) for key in range(1200)}
+    groups = {key: Counter({x: count * copies for x, count in xs.items()}) for key, xs in groups.items()}
+    sums = {key: sum(Fraction(repr(x)) * count for x, count in xs.items()) for key, xs in groups.items()}
+    assert sorted(rows_of(raw_figures(spark, groups))) == [
+        (key, *(half_away_from_zero(sums[key], places) for places in (2, 1)), half_away_from_zero(sums[key] / n, 2))
+        for key, n in ((key, xs.total()) for key, xs in groups.items())
     ]
 
 
-def test_raw_sums_survive_values_beyond_any_decimal(spark):
-    rows = literal_rows(spark, [(1e300, 1), (3e300, 2), (1.5, 1), (None, 1)], "x double, copies long")
-    assert_rows(rows.agg(exact.raw_total("x", "copies", 1).alias("total")), [(7e300,)])
+def test_the_largest_and_the_smallest_values_both_decide_a_rounding(spark):
+    groups = {1: Counter([1000000000000.065, -1e12]), 2: Counter([0.005, -1e-20]), 3: Counter([1e300, 3e300, 3e300, 1.5])}
+    totals = raw_figures(spark, groups | {4: Counter()}).select("key", "total")
+    assert_rows(totals, [(1, 0.07), (2, 0.0), (3, 7e300), (4, None)])
 
 
 def test_only_whole_json_documents_are_read(spark):
     texts = ['{"a": 1}', ' {"a":\n2, "b": []} ']
     # Broken texts, made up for the test.
     texts += ['{"a": 1', '{"a": 1} x', '{"a": 1}, {"a": 2}', "{'a': 1}", '{"a": 1,}', ""]
+    texts += ['{"a": 1}],"x":[1', '{"a": 1}],"x":[', '{"a": 1}]}}', '{"a": 1}]},"x":{"y":[', '{"a": 1},"x":2']
 
     def strictly(text):
         try:
