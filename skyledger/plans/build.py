@@ -3,7 +3,7 @@
 import hashlib
 import logging
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -38,7 +38,14 @@ SOURCES = {"weather": "bronze", "holidays": "bronze", "country_zones": "lookup"}
 # The layer of tables that only pass a result from one model on to others.
 WORK_LAYER = "work"
 
-_FACT = ("fact_daily_weather",)
+# The schema in which SQL finds the fact table beside exactly the dimensions that it was built from.
+STAR_LAYER = "star"
+
+FACT = "fact_daily_weather"
+DIMENSIONS = ("dim_date", "dim_location", "dim_holiday")
+STAR_MODELS = (FACT, *DIMENSIONS)
+
+_FACT = (FACT,)
 _TOTALS = ("monthly_totals",)
 
 # The models of one wave depend only on sources and earlier waves, so they are built side by side.
@@ -53,14 +60,7 @@ WAVES = (
         Model("dim_location", "gold", ("stg_weather", "country_zones"), star.dim_location),
         Model("dim_holiday", "gold", ("stg_holidays",), star.dim_holiday),
     ),
-    (
-        Model(
-            "fact_daily_weather",
-            "gold",
-            ("silver_weather_holidays", "dim_location", "dim_holiday"),
-            star.fact_daily_weather,
-        ),
-    ),
+    (Model(FACT, "gold", ("silver_weather_holidays", "dim_location", "dim_holiday"), star.fact_daily_weather),),
     (
         Model("monthly_totals", WORK_LAYER, _FACT, marts.monthly_totals),
         Model("mart_per_holiday", "gold", _FACT, marts.per_holiday),
@@ -91,6 +91,24 @@ def read_model(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.read(LAYERS[name], name)
 
 
+def _star_versions(warehouse: Warehouse) -> dict[str, int]:
+    """A build renumbers the dimensions before it stores the fact table, so their newest versions may not fit it."""
+    fact = warehouse.table("gold", FACT).version()
+    return {FACT: fact.number} | {name: fact.built_from.get(name, 0) for name in DIMENSIONS}
+
+
+def read_star(warehouse: Warehouse, *names: str) -> list[DataFrame]:
+    """These tables of the star schema in one state, even while a build runs or after one was stopped."""
+    versions = _star_versions(warehouse)
+    return [warehouse.table("gold", name).read_version(versions[name]) for name in names]
+
+
+def register_star(warehouse: Warehouse) -> None:
+    """Point the `STAR_LAYER` at the state that `read_star` reads."""
+    for name, number in _star_versions(warehouse).items():
+        replace(warehouse.table("gold", name), catalog_name=warehouse.sql_name(STAR_LAYER, name)).register(number)
+
+
 def adopt_sources(warehouse: Warehouse, data_dir: str) -> Warehouse:
     """Start a warehouse from the bronze tables and the zone lookup of a data folder, without copying them."""
     adopt_inputs(warehouse.table("lookup", "country_zones"), data_dir, "country_zones")
@@ -134,7 +152,8 @@ def _build_model(warehouse: Warehouse, model: Model, force: bool) -> str:
         table.register()
         return "current"
     rows = model.compute(*(read_model(warehouse, name) for name in model.inputs))
-    table.replace(rows, token=token, force=force)
+    keyed_to = {name: warehouse.table("gold", name).version().number for name in DIMENSIONS if model.name == FACT}
+    table.replace(rows, token=token, force=force, built_from=keyed_to)
     return "built"
 
 
@@ -168,6 +187,8 @@ def build_warehouse(
         warehouse.table(layer, source).register()
     for wave in WAVES:
         side_by_side(warehouse.spark, attempt, (model for model in wave if model.name in wanted))
+    if warehouse.objects(STAR_LAYER):
+        register_star(warehouse)
     if errors:
         skipped = [name for name in MODELS if states.get(name) == "skipped"]
         raise BuildError(errors, skipped) from next(iter(errors.values()))

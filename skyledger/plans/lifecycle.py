@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.config import LoadRun
@@ -13,8 +13,11 @@ from skyledger.operators.concurrency import side_by_side
 from skyledger.operators.counting import literal_rows, table_sizes, union_all
 from skyledger.operators.merge import years_in
 from skyledger.plans.load import FEED_TIMES
+from skyledger.sources.inputs import SCHEMAS
+from skyledger.storage import files
+from skyledger.storage.plain import add_to_folder
 from skyledger.storage.scratch import materialize
-from skyledger.storage.table import StoredTable
+from skyledger.storage.table import YEAR_COLUMN
 from skyledger.storage.warehouse import Warehouse
 
 MAIN_LAYERS = ("bronze", "raw", "silver", "gold")
@@ -29,23 +32,31 @@ def inventory(warehouse: Warehouse, layers: Sequence[str] = MAIN_LAYERS) -> Data
     return listed.join(sizes, "name").select("layer", "object_name", "row_count", "layer_objects")
 
 
-def archive_weather(weather: DataFrame, archive: StoredTable, cutoff_year: int) -> None:
-    """Copy the bronze rows from before `cutoff_year` to the archive, unchanged and in a folder per year.
+def read_archive(spark: SparkSession, location: str) -> DataFrame:
+    """The archived rows with the year of their folder; none if nothing was archived."""
+    schema = f"{SCHEMAS['bronze_weather']}, {YEAR_COLUMN} int"
+    if files.exists(spark, location):
+        return spark.read.schema(schema).parquet(location)
+    return literal_rows(spark, [], schema)
 
-    Only rows that the archive lacks are added, counting repeats. A second run therefore adds nothing, and
-    a run after the source was purged loses nothing.
+
+def archive_weather(weather: DataFrame, location: str, cutoff_year: int) -> None:
+    """Copy the bronze rows from before `cutoff_year` unchanged to a plain Parquet folder with a subfolder per year.
+
+    Only rows that the archive lacks are added, counting repeats. A second or restarted run therefore adds no
+    copies, and a run after the source was purged loses nothing.
     """
     old = weather.where(F.col("obs_time") < timestamp_literal(datetime(cutoff_year, 1, 1)))
-    year = F.year("obs_time")
-    if archive.exists():
-        old = old.exceptAll(archive.read(years_in(old, year)))
-    archive.append(old, year=year)
+    old, year = old.withColumn(YEAR_COLUMN, F.year("obs_time")), F.col(YEAR_COLUMN)
+    if files.list_names(weather.sparkSession, location):
+        old = old.exceptAll(read_archive(weather.sparkSession, location).where(year.isin(years_in(old, year))))
+    add_to_folder(old, location, YEAR_COLUMN)
 
 
-def archive_report(archive: StoredTable) -> DataFrame:
+def archive_report(spark: SparkSession, location: str) -> DataFrame:
     """What the archive holds per year: rows, cities, first and last time, and rows that lack a measure."""
     per_city = (
-        archive.read()
+        read_archive(spark, location)
         .groupBy(F.year("obs_time").alias("year"), "city")
         .agg(
             F.count("*").alias("rows"),

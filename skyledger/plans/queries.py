@@ -12,7 +12,6 @@ from skyledger.plans.refresh import check_warehouse, refresh_warehouse
 from skyledger.quality.assertions import WAREHOUSE_TESTS
 from skyledger.sources.inputs import SCHEMAS, adopt_inputs, read_input
 from skyledger.storage.scratch import scratch_path
-from skyledger.storage.table import StoredTable
 from skyledger.storage.warehouse import Warehouse
 
 
@@ -70,9 +69,9 @@ def warehouse_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cold_archive(spark: SparkSession, data_dir: str, cutoff_year: int = DEFAULT_ARCHIVE_CUTOFF) -> DataFrame:
     """Archive the bronze weather from before the cut-off year and confirm what the archive holds."""
-    archive = StoredTable(spark, scratch_path(spark, "archive"))
+    archive = scratch_path(spark, "archive")
     lifecycle.archive_weather(read_input(spark, data_dir, "bronze_weather"), archive, cutoff_year)
-    return lifecycle.archive_report(archive)
+    return lifecycle.archive_report(spark, archive)
 
 
 def retention_rollover(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import duckdb
 import pytest
 
 from skyledger.config import DEFAULT_RUN, LoadRun
@@ -10,10 +11,11 @@ from skyledger.plans.build import MARTS, MODELS, BuildError, adopt_sources, atta
 from skyledger.plans.load import Landing, load_feeds, load_report
 from skyledger.plans.refresh import refresh_warehouse
 from skyledger.sources.inputs import read_input
+from skyledger.storage import files
 from skyledger.storage.warehouse import Warehouse
 from tests.support.results import assert_rows, assert_same_table, rows_of, specified, values_of
 from tests.support.rows import holiday, holiday_frame, reading, weather_frame
-from tests.support.stops import stop_before_commit_of
+from tests.support.stops import stop_before, stop_before_catalog_entry_of, stop_before_commit_of
 
 
 def versions(warehouse, *layers):
@@ -42,11 +44,21 @@ def test_a_stopped_load_is_finished_and_then_changes_nothing(spark, warehouse, o
         load_feeds(warehouse, landing, DEFAULT_RUN)
     assert [version.number for version in versions(warehouse, "bronze", "raw").values()] == [1] * 4
     assert_same_table(warehouse.read("raw", "weather"), specified("ingest_weather_payloads", odd_data))
-    assert sorted(values_of(warehouse.read("audit", "cities_without_rows"), "city_id")) == [3, 4, 5, 6, 14]
+    silent = values_of(warehouse.read("audit", "cities_without_rows"), "city_id")
+    assert sorted(silent) == [3, 4, 5, 6, 10, 11, 12, 13, 14]
     lacking = rows_of(warehouse.read("audit", "calendars_without_rows"), "country_code", "calendar_year", "outcome")
     assert {("XA", 2019, "not_offered"), ("XA", 2022, "failed"), ("XD", 2024, "missing")} < set(lacking)
 
 
+def test_a_load_stopped_between_version_and_catalog_is_repaired_by_its_restart(spark, warehouse, odd_data):
+    landing = Landing.read(spark, odd_data)
+    adopt_sources(warehouse, odd_data)
+    with stop_before_catalog_entry_of("raw.weather"), pytest.raises(InterruptedError):
+        load_feeds(warehouse, landing, DEFAULT_RUN)
+    load_feeds(warehouse, landing, DEFAULT_RUN)
+    assert_rows(warehouse.read("raw", "weather"), rows_of(warehouse.read("bronze", "weather")))
+
+
 @pytest.mark.parametrize("model", MODELS)
 def test_stored_model_matches_its_specification(odd_warehouse, odd_data, model):
     assert_same_table(read_model(odd_warehouse, model), specified(model, odd_data))
@@ -125,9 +137,13 @@ def test_rollover_purges_once_and_later_rewrites_only_the_oldest_year(spark, war
     assert newest[0] in weather.paths()
 
 
-def test_archive_neither_repeats_nor_loses_rows(spark, warehouse):
-    old, late = [reading("2020-12-31 23:59", city=" Ashby ")] * 2, reading("2019-01-01", rain=None)
-    archive = warehouse.table("cold", "weather")
+def test_archive_neither_repeats_nor_loses_rows_for_any_reader(spark, tmp_path):
+    old = [*[reading("2020-12-31 23:59", city=" Ashby ")] * 2, reading("2018-01-01")]
+    late, archive = reading("2019-01-01", rain=None), str(tmp_path / "archive")
+    with stop_before(files, "move", lambda _, target: "=2020" in target), pytest.raises(InterruptedError):
+        lifecycle.archive_weather(weather_frame(spark, *old), archive, 2021)
+    assert_rows(spark.read.parquet(archive).drop("data_year"), old[2:])
     for rows in ([*old, reading("2021-01-01"), reading(None)], old, [late]):
         lifecycle.archive_weather(weather_frame(spark, *rows), archive, 2021)
-    assert_rows(archive.read(), [*old, late])
+    assert_rows(spark.read.parquet(archive).drop("data_year"), [*old, late])
+    assert duckdb.sql(f"SELECT count(*) FROM '{tmp_path}/**/*.parquet'").fetchone() == (4,)
