@@ -1,7 +1,7 @@
 """The city dashboard and the overview dashboard, eight panels each.
 
-A refresh computes the panels of all cities at once from the marts and stores them, so that opening a
-dashboard only reads a few rows.
+A refresh computes the panels of all cities at once from the marts and stores them in one table, sorted by
+city, so that opening a dashboard is a single job that reads a few rows.
 """
 
 import logging
@@ -10,6 +10,8 @@ from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,47 +20,42 @@ from skyledger.operators.counting import union_all
 from skyledger.reports import pivots
 from skyledger.serving import publish
 from skyledger.serving.panels import Panel
-from skyledger.storage.table import StoredTable
 from skyledger.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 LAYER = "dashboards"
+CITY_PANELS = (LAYER, "city_panels")
 EMPTY_CITY_PANELS = ("audit", "empty_city_panels")
 
 _TEMPERATURES = ("avg_max_temp", "avg_min_temp")
 _RAIN_SHARES = ("pct_rainy", "pct_heavy_rain")
 _SUMMARY = ("day_type", "num_days", *_TEMPERATURES, "avg_precipitation")
 _RANKING = ("holiday_name", "occurrences", *_TEMPERATURES, "avg_precip", "record_high", "record_low")
+_MONTHS = ("month_name", "holiday_max", "regular_max")
+_WET = ("place", "date_key", "holiday_name", "precipitation_mm", "max_temp_c")
 _WARMEST_FIRST = ("-avg_max_temp", "holiday_name")
 
 
 class _CityPanel(NamedTuple):
-    """How a panel is made from its mart, and the `label` and `order` under which it is shown."""
+    """The `columns` that a panel shows of its mart, or of what `make` turns that into. The first is the label."""
 
     title: str
     mart: str
-    make: Callable[[DataFrame], DataFrame]
-    label: str
+    columns: Sequence[str]
     order: Sequence[str] = ()
-
-    def showing(self, rows: DataFrame) -> Panel:
-        return Panel(self.title, rows, [self.label], self.order)
-
-
-def _columns(*names: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda mart: mart.select("city", *names)
+    make: Callable[[DataFrame], DataFrame] = lambda mart: mart
 
 
 _CITY_PANELS = {
-    1: _CityPanel("Holidays and regular days", "mart_weather_summary", _columns(*_SUMMARY), "day_type"),
-    2: _CityPanel("Temperatures", "mart_weather_summary", _columns("day_type", *_TEMPERATURES), "day_type"),
-    3: _CityPanel("Chance of rain", "mart_rain_probability", _columns("day_type", *_RAIN_SHARES), "day_type"),
-    4: _CityPanel("Holidays by warmth", "mart_per_holiday", _columns(*_RANKING), "holiday_name", _WARMEST_FIRST),
-    5: _CityPanel("Temperatures by year", "mart_yearly_climate_trends", _columns("year", *_TEMPERATURES), "year"),
-    6: _CityPanel("Rainfall by year", "mart_yearly_climate_trends", _columns("year", "total_precipitation"), "year"),
-    7: _CityPanel("Highs by month", "mart_monthly_seasonality", pivots.city_monthly_pivot, "month_name"),
-    8: _CityPanel("The ten wettest holidays", "mart_extreme_weather_events", pivots.city_wettest_holidays, "place"),
+    1: _CityPanel("Holidays and regular days", "mart_weather_summary", _SUMMARY),
+    2: _CityPanel("Temperatures", "mart_weather_summary", ("day_type", *_TEMPERATURES)),
+    3: _CityPanel("Chance of rain", "mart_rain_probability", ("day_type", *_RAIN_SHARES)),
+    4: _CityPanel("Holidays by warmth", "mart_per_holiday", _RANKING, _WARMEST_FIRST),
+    5: _CityPanel("Temperatures by year", "mart_yearly_climate_trends", ("year", *_TEMPERATURES)),
+    6: _CityPanel("Rainfall by year", "mart_yearly_climate_trends", ("year", "total_precipitation")),
+    7: _CityPanel("Highs by month", "mart_monthly_seasonality", _MONTHS, make=pivots.city_monthly_pivot),
+    8: _CityPanel("The ten wettest holidays", "mart_extreme_weather_events", _WET, make=pivots.city_wettest_holidays),
 }
 
 
@@ -89,48 +86,47 @@ def _overview_panels(published: Callable[[str], DataFrame], cities: tuple[str, s
     }
 
 
-def _panel_table(warehouse: Warehouse, dashboard: str, number: int) -> StoredTable:
-    return warehouse.table(LAYER, f"{dashboard}_panel_{number}")
-
-
-def _store(warehouse: Warehouse, dashboard: str, panels: dict[int, Panel]) -> dict[int, Panel]:
-    """Replace the stored panels and return them as stored. Sorting by city lets a lookup skip most pages."""
-
-    def store(number: int) -> Panel:
-        table, rows = _panel_table(warehouse, dashboard, number), panels[number].rows
-        table.replace(rows.sortWithinPartitions("city") if dashboard == "city" else rows)
-        return replace(panels[number], rows=table.read())
-
-    return dict(zip(panels, side_by_side(warehouse.spark, store, panels)))
-
-
-def empty_city_panels(panels: dict[int, Panel]) -> DataFrame:
+def empty_city_panels(stored: DataFrame) -> DataFrame:
     """The `city` and `panel` of every panel that has no row for a city that some other panel shows."""
-    shown = union_all(panel.rows.select("city", F.lit(1 << number).alias("bit")) for number, panel in panels.items())
-    lacking = F.filter(F.lit(list(panels)), lambda number: F.getbit("bits", number) == 0)
-    return shown.groupBy("city").agg(F.bit_or("bit").alias("bits")).select("city", F.explode(lacking).alias("panel"))
+    shown = stored.groupBy("city").agg(F.expr("bit_or(shiftleft(1, panel)) AS bits"))
+    lacking = F.filter(F.lit(list(_CITY_PANELS)), lambda number: F.getbit("bits", number) == 0)
+    return shown.select("city", F.explode(lacking).alias("panel"))
 
 
 def refresh_city_dashboards(warehouse: Warehouse) -> dict[int, Panel]:
     """Store every city's panels from the gold marts, and list the empty ones in `audit.empty_city_panels`."""
-    computed = {
-        number: panel.showing(panel.make(warehouse.read("gold", panel.mart))) for number, panel in _CITY_PANELS.items()
-    }
-    panels = _store(warehouse, "city", computed)
-    empty = warehouse.table(*EMPTY_CITY_PANELS)
-    empty.replace(empty_city_panels(panels))
+    table, empty = warehouse.table(*CITY_PANELS), warehouse.table(*EMPTY_CITY_PANELS)
+    rows = union_all(
+        panel.make(warehouse.read("gold", panel.mart)).select("city", F.lit(number).alias("panel"), *panel.columns)
+        for number, panel in _CITY_PANELS.items()
+    )
+    table.replace(rows.hint("rebalance", "city").sortWithinPartitions("city"))
+    stored = table.read()
+    empty.replace(empty_city_panels(stored))
     if count := empty.read().count():
         logger.warning("%d city panels are empty; see %s", count, empty.catalog_name)
-    return panels
+    return {
+        number: Panel(title, stored.where(F.col("panel") == number).select("city", *columns), columns[:1], order)
+        for number, (title, _, columns, order, _) in _CITY_PANELS.items()
+    }
+
+
+def city_panel_rows(warehouse: Warehouse, city: str) -> dict[int, pa.Table]:
+    """The rows of one city's panels in display order, as the last refresh stored them, read in one job."""
+    stored = warehouse.table(*CITY_PANELS).read().where(F.col("city") == city).toArrow()
+
+    def rows(number: int, panel: _CityPanel) -> pa.Table:
+        keys = panel.order or panel.columns[:1]
+        order = [(name.lstrip("-"), "descending" if name.startswith("-") else "ascending") for name in keys]
+        return stored.filter(pc.field("panel") == number).select(panel.columns).sort_by(order)
+
+    return {number: rows(number, panel) for number, panel in _CITY_PANELS.items()}
 
 
 def city_dashboard(warehouse: Warehouse, city: str) -> dict[int, Panel]:
-    """One city's panels as the last refresh stored them."""
-    stored = {number: _panel_table(warehouse, "city", number).read() for number in _CITY_PANELS}
-    return {
-        number: panel.showing(stored[number].where(F.col("city") == city).drop("city"))
-        for number, panel in _CITY_PANELS.items()
-    }
+    """The `city_panel_rows` with their titles. Showing them reads no file again."""
+    panels = city_panel_rows(warehouse, city).items()
+    return {number: Panel(_CITY_PANELS[number].title, warehouse.spark.createDataFrame(rows)) for number, rows in panels}
 
 
 def empty_panels(panels: dict[int, Panel]) -> list[int]:
@@ -139,7 +135,14 @@ def empty_panels(panels: dict[int, Panel]) -> list[int]:
 
 def refresh_overview_dashboard(warehouse: Warehouse, cities: tuple[str, str]) -> dict[int, Panel]:
     """Store the overview's panels from the published marts, comparing two `cities`, and log the empty ones."""
-    panels = _store(warehouse, "overview", _overview_panels(partial(warehouse.read, publish.LAYER), cities))
+    computed = _overview_panels(partial(warehouse.read, publish.LAYER), cities)
+
+    def store(number: int) -> Panel:
+        table = warehouse.table(LAYER, f"overview_panel_{number}")
+        table.replace(computed[number].rows)
+        return replace(computed[number], rows=table.read())
+
+    panels = dict(zip(computed, side_by_side(warehouse.spark, store, computed)))
     for number in empty_panels(panels):
         logger.warning("Overview panel %d (%s) is empty", number, panels[number].title)
     return panels

@@ -1,11 +1,19 @@
 """Reports in several sections: the insight report, one city's report and the saved questions."""
 
+from collections.abc import Mapping
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.concurrency import side_by_side
+from skyledger.plans.build import FACT, read_star
 from skyledger.reports import cities, insights, raw
-from skyledger.serving.exports import exported_table
+from skyledger.reports.findings import key_findings
+from skyledger.serving.exports import read_export
 from skyledger.serving.panels import Panel
+from skyledger.storage.plain import replace_folder
 from skyledger.storage.scratch import materialize
 from skyledger.storage.warehouse import Warehouse
 
@@ -20,19 +28,30 @@ CITY_FIGURE_SECTIONS = (
 )
 
 
+def deliver(spark: SparkSession, sections: Mapping, location: str) -> dict:
+    """Write every section of a report to `<location>/<its key>` as plain Parquet, and return them as written."""
+
+    def write(key: int | str) -> Panel:
+        rows = sections[key].rows
+        replace_folder(rows, location, str(key))
+        return replace(sections[key], rows=spark.read.schema(rows.schema).parquet(f"{location}/{key}"))
+
+    return dict(zip(sections, side_by_side(spark, write, sections)))
+
+
 def insight_report(warehouse: Warehouse) -> dict[int, Panel]:
-    """The nine sections over all cities. All read the same stored version, even if a build runs meanwhile."""
-    fact = warehouse.table("gold", "fact_daily_weather").read()
-    holidays = warehouse.table("gold", "dim_holiday").read()
-    per_holiday = insights.per_holiday(fact, holidays)
+    """The nine sections over all cities, from one state of the star schema and in three passes over the fact table."""
+    fact, holidays = read_star(warehouse, FACT, "dim_holiday")
+    sums = materialize(insights.insight_totals(fact))
+    per_holiday = insights.per_holiday(sums, holidays)
     return {
-        1: Panel("The data at a glance", insights.overall(fact)),
-        2: Panel("Holidays and regular days", insights.by_day_type(fact), ["day_type"]),
+        1: Panel("The data at a glance", insights.overall(sums)),
+        2: Panel("Holidays and regular days", insights.by_day_type(sums), ["day_type"]),
         3: Panel("Each holiday", per_holiday, ["holiday_name"], ["-avg_max_temp", "holiday_name"]),
-        4: Panel("Within the same month", insights.seasonal(fact), ["month"]),
-        5: Panel("Chance of rain", insights.rain(fact), ["day_type"]),
-        6: Panel("Year by year", insights.yearly(fact), ["year"]),
-        7: Panel("Weekend and weekday holidays", insights.weekend_holidays(fact), ["holiday_timing"]),
+        4: Panel("Within the same month", insights.seasonal(sums), ["month"]),
+        5: Panel("Chance of rain", insights.rain(sums), ["day_type"]),
+        6: Panel("Year by year", insights.yearly(sums), ["year"]),
+        7: Panel("Weekend and weekday holidays", insights.weekend_holidays(sums), ["holiday_timing"]),
         8: Panel("Wettest and driest holidays", insights.holiday_records(fact, holidays), ["list_name", "place"]),
         9: Panel("Extreme days", insights.extremes(fact), ["day_type"]),
     }
@@ -43,10 +62,11 @@ def city_report(warehouse: Warehouse, city: str) -> dict[str, Panel]:
 
     The city's rows are taken from the fact table once; the sections then read only those.
     """
-    days = materialize(cities.daily(warehouse.read("gold", "fact_daily_weather"), city))
-    locations = warehouse.read("gold", "dim_location").where(F.col("city_name") == city)
+    fact, locations = read_star(warehouse, FACT, "dim_location")
+    days = materialize(cities.daily(fact, city))
     return {
-        "app_city_directory": Panel("City", cities.directory(locations, days)),
+        "app_city_directory": Panel("City", cities.directory(locations.where(F.col("city_name") == city), days)),
+        "app_key_findings": Panel("Key findings", key_findings(days).select("finding", "sentence"), ["finding"]),
         "app_kpi_cards": Panel("Headlines", cities.kpi_cards(days)),
         "app_kpis": Panel("Holidays and regular days", cities.kpis(days)),
         "app_rain_compare": Panel("Chance of rain", cities.rain_compare(days)),
@@ -61,13 +81,11 @@ def city_report(warehouse: Warehouse, city: str) -> dict[str, Panel]:
 def saved_questions(spark: SparkSession, location: str) -> dict[int, Panel]:
     """The answers to the reporting tool's eight questions, from the export at `location` alone."""
 
-    def exported(name: str) -> DataFrame:
-        return exported_table(spark, location, name).read()
-
     def by_city(title: str, rows: DataFrame, *label: str) -> Panel:
         return Panel(title, rows, label, ["city", *label])
 
-    days = raw.pairs_of_flat_fact(exported("fact_weather_holiday"))
+    exported = partial(read_export, spark, location)
+    days = raw.pair_with_calendar(exported("weather"), exported("holidays"))
     summary, ranking, yearly = map(exported, ("summary_holiday_vs_regular", "per_holiday_weather", "yearly_trend"))
     return {
         1: by_city("Holidays and regular days", summary, "day_type"),

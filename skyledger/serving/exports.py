@@ -1,20 +1,22 @@
 """Exports for tools that do not speak to Spark: Parquet tables for a reporting tool, JSON for dashboards.
 
-An export is a stored table, so a new one takes the place of the last only when it is complete.
-`StoredTable.paths` tells a tool which folder to read.
+Each table or endpoint is the plain folder `<location>/<name>`. A new export takes its place only when it is complete.
 """
 
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from skyledger.functions.exact import finite
 from skyledger.operators.concurrency import side_by_side
 from skyledger.operators.counting import table_sizes
+from skyledger.operators.ranking import sorted_rows
 from skyledger.reports import raw
-from skyledger.storage.table import StoredTable
+from skyledger.storage.plain import replace_folder
+from skyledger.storage.scratch import materialize
 
 RawReport = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -28,22 +30,19 @@ def _require_known(what: str, names: Collection[str], known: Collection[str]) ->
         raise ValueError(f"Unknown {what}: {', '.join(unknown)}. Known: {', '.join(known)}")
 
 
-DERIVED_TABLES: Mapping[str, RawReport] = {
-    "fact_weather_holiday": _of_pairs(raw.flat_fact),
-    "summary_holiday_vs_regular": _of_pairs(raw.summary),
-    "per_holiday_weather": _of_pairs(raw.per_holiday),
-    "yearly_trend": lambda weather, _: raw.yearly(weather),
-}
 EXPORT_TABLES: Mapping[str, RawReport] = {
     "weather": lambda weather, _: weather,
     "holidays": lambda _, holidays: holidays,
-    **DERIVED_TABLES,
+    "fact_weather_holiday": raw.flat_fact,
+    "summary_holiday_vs_regular": _of_pairs(raw.summary),
+    "per_holiday_weather": _of_pairs(raw.per_holiday),
+    "yearly_trend": lambda weather, _: raw.yearly(weather),
 }
 
 
-def exported_table(spark: SparkSession, location: str, name: str) -> StoredTable:
+def read_export(spark: SparkSession, location: str, name: str) -> DataFrame:
     _require_known("table", [name], EXPORT_TABLES)
-    return StoredTable(spark, f"{location}/{name}")
+    return spark.read.parquet(f"{location}/{name}")
 
 
 def export_tables(
@@ -51,32 +50,37 @@ def export_tables(
 ) -> None:
     """Export the raw weather and holidays and four tables derived from them, replacing an earlier export."""
     _require_known("table", names, EXPORT_TABLES)
-    spark = weather.sparkSession
 
     def export(name: str) -> None:
-        exported_table(spark, location, name).replace(EXPORT_TABLES[name](weather, holidays))
+        replace_folder(EXPORT_TABLES[name](weather, holidays), location, name)
 
-    side_by_side(spark, export, names)
+    side_by_side(weather.sparkSession, export, names)
 
 
 def table_export_report(spark: SparkSession, location: str) -> DataFrame:
     """The rows and distinct cities of every exported table, read back from the export."""
-    tables = {name: exported_table(spark, location, name).read() for name in EXPORT_TABLES}
+    tables = {name: read_export(spark, location, name) for name in EXPORT_TABLES}
     sizes = table_sizes(spark, tables, {name: "city" for name, rows in tables.items() if "city" in rows.columns})
     return sizes.selectExpr("name AS table_name", "row_count", "distinct_values AS city_count")
 
 
 @dataclass(frozen=True)
 class Endpoint:
-    """A report on the raw tables, and the fields that its JSON records promise."""
+    """A report on the raw tables, the fields that its JSON records promise, and the order in which charts draw them.
+
+    `label` and `value` are the fields, if any, by which a chart names a record and by which it ranks it.
+    """
 
     report: RawReport
     schema: str
+    order: tuple[str, ...] = ()
+    label: str = "NULL"
+    value: str = "NULL"
 
     def records(self, weather: DataFrame, holidays: DataFrame) -> DataFrame:
-        """The promised fields of the report. JSON has no NaN or infinity, so those become null."""
-        fields = StructType.fromDDL(self.schema)
-        return self.report(weather, holidays).select(
+        """The promised fields of the report, in order. JSON has no NaN or infinity, so those become null."""
+        fields, rows = StructType.fromDDL(self.schema), self.report(weather, holidays)
+        return (sorted_rows(rows, self.order) if self.order else rows).select(
             *(finite(f.name).alias(f.name) if f.dataType == DoubleType() else f.name for f in fields)
         )
 
@@ -86,19 +90,27 @@ ENDPOINTS = {
         _of_pairs(raw.summary),
         "city string, day_type string, num_days bigint, "
         "avg_max_temp double, avg_min_temp double, avg_precipitation double",
+        order=("city", "day_type"),
+        label="day_type",
     ),
     "per_holiday": Endpoint(
         _of_pairs(raw.per_holiday),
         "city string, holiday_name string, occurrences bigint, "
         "avg_max_temp double, avg_min_temp double, avg_precip double, record_high double, record_low double",
+        order=("city", "-avg_max_temp", "holiday_name"),
+        value="avg_max_temp",
     ),
     "yearly": Endpoint(
         lambda weather, _: raw.yearly(weather),
         "city string, year int, avg_max_temp double, avg_min_temp double, total_precipitation double",
+        order=("city", "year"),
+        label="year",
     ),
     "monthly": Endpoint(
         _of_pairs(raw.monthly),
         "city string, month int, day_type string, avg_max_temp double, avg_precip double",
+        order=("city", "month", "day_type"),
+        label="month",
     ),
     "rain_probability": Endpoint(
         _of_pairs(raw.rain_probability),
@@ -108,37 +120,65 @@ ENDPOINTS = {
     "wettest_holidays": Endpoint(
         _of_pairs(raw.wettest_holidays),
         "date_text string, city string, holiday_name string, precipitation_mm double, max_temp_c double",
+        order=("place",),
+        label="date_text",
+        value="precipitation_mm",
     ),
     "timeline": Endpoint(
-        _of_pairs(raw.timeline),
-        "date_text string, city string, max_temp double, precipitation double, "
-        "is_holiday int, day_label string",
+        lambda weather, holidays: raw.timeline(weather, holidays, "obs_time"),
+        "date_text string, city string, max_temp double, precipitation double, is_holiday int, day_label string",
+        order=("city", "obs_time"),
+        label="date_text",
     ),
 }
-
-
-def endpoint_table(spark: SparkSession, location: str, name: str) -> StoredTable:
-    _require_known("endpoint", [name], ENDPOINTS)
-    return StoredTable(spark, f"{location}/{name}", file_format="json")
+SORTED_ENDPOINTS = tuple(name for name, endpoint in ENDPOINTS.items() if endpoint.order)
 
 
 def read_endpoint(spark: SparkSession, location: str, name: str) -> DataFrame:
     """An endpoint's records under its declared schema. A record that does not fit it is an error."""
-    paths = endpoint_table(spark, location, name).paths()
-    return spark.read.json(paths, ENDPOINTS[name].schema, mode="FAILFAST")
+    _require_known("endpoint", [name], ENDPOINTS)
+    return spark.read.json(f"{location}/{name}", ENDPOINTS[name].schema, mode="FAILFAST")
 
 
 def export_endpoints(
     weather: DataFrame, holidays: DataFrame, location: str, names: Collection[str] = tuple(ENDPOINTS)
 ) -> None:
-    """Write each endpoint's records as JSON lines to its own folder, replacing an earlier export."""
+    """Write each endpoint's records as JSON lines to its own folder, replacing an earlier export.
+
+    Whoever reads the files in the order of their names gets the records in the endpoint's order.
+    """
     _require_known("endpoint", names, ENDPOINTS)
-    spark = weather.sparkSession
 
     def export(name: str) -> None:
-        endpoint_table(spark, location, name).replace(ENDPOINTS[name].records(weather, holidays))
+        replace_folder(ENDPOINTS[name].records(weather, holidays), location, name, "json")
+
+    side_by_side(weather.sparkSession, export, names)
+
 
-    side_by_side(spark, export, names)
+def endpoint_response(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """An exported endpoint as a reader receives it: each `record` with its `position`, city, label and value.
+
+    Lines are counted per piece of a file, and a line's position follows from those counts without a shuffle.
+    """
+    _require_known("endpoint", [name], ENDPOINTS)
+    endpoint, piece = ENDPOINTS[name], ["file_name", "file_block_start"]
+    lines = spark.read.text(f"{location}/{name}").select(
+        "value", *(f"_metadata.{column}" for column in piece), F.monotonically_increasing_id().alias("line")
+    )
+    pieces = lines.groupBy(*piece).agg(F.count("*").alias("lines"), F.max("line").alias("last_line"))
+    shift = F.sum("lines").over(Window.orderBy(F.length("file_name"), *piece)) - F.col("last_line")
+    return (
+        lines.join(materialize(pieces.withColumn("shift", shift)), piece)
+        .select("line", "shift", "value", F.inline(F.array(F.from_json("value", endpoint.schema))))
+        .select(
+            F.lit(name).alias("endpoint"),
+            F.expr("line + shift AS position"),
+            "city",
+            F.expr(f"string({endpoint.label}) AS row_label"),
+            F.expr(f"double({endpoint.value}) AS sort_value"),
+            F.col("value").alias("record"),
+        )
+    )
 
 
 def endpoint_report(spark: SparkSession, location: str, names: Collection[str] = tuple(ENDPOINTS)) -> DataFrame:

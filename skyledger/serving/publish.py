@@ -4,11 +4,12 @@ import re
 from collections.abc import Collection, Mapping, Sequence
 from typing import Any, NamedTuple
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame
 
 from skyledger.operators.concurrency import side_by_side
 from skyledger.operators.counting import literal_rows, table_sizes
-from skyledger.plans.build import MODELS
+from skyledger.plans.build import MODELS, STAR_LAYER, STAR_MODELS, register_star
 from skyledger.storage.warehouse import Warehouse
 
 LAYER = "published"
@@ -41,11 +42,16 @@ PUBLISHED_NAMES = (
 
 
 def publish_gold(warehouse: Warehouse, models: Collection[str] = GOLD_MODELS) -> None:
-    """Create or replace every name of these models. The names are views: no copy, and never out of date."""
+    """Create or replace every name of these models.
+
+    The names are views, so they follow every build. Those of the dimensions change only together with the fact table.
+    """
 
     def publish(entry: PublishedName) -> None:
-        warehouse.define_view(LAYER, entry.name, f"SELECT * FROM {warehouse.sql_name('gold', entry.model)}")
+        source = warehouse.sql_name(STAR_LAYER if entry.model in STAR_MODELS else "gold", entry.model)
+        warehouse.define_view(LAYER, entry.name, f"SELECT * FROM {source}")
 
+    register_star(warehouse)
     side_by_side(warehouse.spark, publish, (entry for entry in PUBLISHED_NAMES if entry.model in models))
 
 
@@ -72,9 +78,19 @@ def run_sql(warehouse: Warehouse, query: str, parameters: Mapping[str, Any] | Se
     Display names go in backticks, or in double quotes in a session from `build_session`. The text is compiled
     as a subquery, where Spark's grammar allows no statement that writes, so those raise a `ParseException`.
     That guards against mistakes; who may read what is for the cluster's access control to decide.
+
+    The dialect is Spark's. Two habits from other databases raise a `ValueError` that says what to do instead.
     """
+    if re.match(r"(?i)\s*SHOW\s+(FULL\s+)?TABLES\b", query):
+        names = ", ".join(list_published(warehouse))
+        raise ValueError(f"Only queries can be run. `list_published` gives the tables: {names}")
     mentioned = set(re.findall(r"\w+", query.lower())).intersection(warehouse.objects(LAYER))
     scope = ", ".join(f"{name} AS (TABLE {warehouse.sql_name(LAYER, name)})" for name in sorted(mentioned))
     statement = f"SELECT * FROM (\n{query.strip().removesuffix(';')}\n)"
     bound = dict(parameters) if isinstance(parameters, Mapping) else list(parameters)
-    return warehouse.spark.sql(f"WITH {scope} {statement}" if scope else statement, args=bound or None)
+    try:
+        return warehouse.spark.sql(f"WITH {scope} {statement}" if scope else statement, args=bound or None)
+    except ParseException as error:
+        if error.getCondition() == "DATATYPE_MISSING_SIZE":
+            raise ValueError("Spark's type for text of any length is STRING: write CAST(... AS STRING)") from error
+        raise

@@ -6,14 +6,17 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.config import DEFAULT_CITY, DEFAULT_CITY_PAIR
-from skyledger.models import marts, star
+from skyledger.models import marts
 from skyledger.models import queries as models
 from skyledger.operators.concurrency import side_by_side
-from skyledger.plans.build import MARTS
+from skyledger.operators.counting import union_all
+from skyledger.plans.build import FACT, MARTS, STAR_MODELS
 from skyledger.plans.queries import built_warehouse
 from skyledger.reports import cities
+from skyledger.reports.queries import raw_tables
 from skyledger.serving import dashboards, documents, exports, publish
 from skyledger.serving.panels import all_figures
+from skyledger.serving.saved_panels import check_panels
 from skyledger.sources.inputs import read_input
 from skyledger.storage.scratch import materialize, scratch_path
 from skyledger.storage.warehouse import Warehouse
@@ -41,11 +44,6 @@ def _warehouse_with(spark: SparkSession, **gold: DataFrame) -> Warehouse:
     return warehouse
 
 
-def _warehouse_with_fact(spark: SparkSession, data_dir: str, **dimensions: DataFrame) -> Warehouse:
-    """A scratch warehouse with these dimensions and the whole fact table, less two keys that no report reads."""
-    return _warehouse_with(spark, fact_daily_weather=models.fact_rows(spark, data_dir), **dimensions)
-
-
 def _warehouse_with_marts(spark: SparkSession, data_dir: str) -> Warehouse:
     """A scratch warehouse with only the marts, for which the fact table need not be stored or sorted."""
     inputs = (marts.monthly_totals(models.fact_rows(spark, data_dir)), models.holiday_fact_rows(spark, data_dir))
@@ -61,15 +59,15 @@ def _warehouse_with_marts(spark: SparkSession, data_dir: str) -> Warehouse:
     )
 
 
-def _raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_input(spark, data_dir, "bronze_weather"), read_input(spark, data_dir, "bronze_holidays")
+def _published_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = built_warehouse(spark, data_dir)
+    publish.publish_gold(warehouse)
+    return warehouse
 
 
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish the gold tables, and count the rows behind each of their 27 names."""
-    warehouse = built_warehouse(spark, data_dir)
-    publish.publish_gold(warehouse)
-    return publish.publication_report(warehouse)
+    return publish.publication_report(_published_warehouse(spark, data_dir))
 
 
 def adhoc_gold_sql(
@@ -79,50 +77,55 @@ def adhoc_gold_sql(
     parameters: Mapping[str, Any] | Sequence[Any] = (),
 ) -> DataFrame:
     """Build and publish the gold tables and run a read-only query on them, by default `EXAMPLE_SQL`."""
-    warehouse = built_warehouse(spark, data_dir)
-    publish.publish_gold(warehouse)
     if query is None:
         query, parameters = EXAMPLE_SQL, parameters or EXAMPLE_PARAMETERS
-    return publish.run_sql(warehouse, query, parameters)
+    return publish.run_sql(_published_warehouse(spark, data_dir), query, parameters)
 
 
 def bi_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the six tables of the reporting tool and confirm what each holds."""
     location = scratch_path(spark, "export")
-    exports.export_tables(*_raw_tables(spark, data_dir), location)
+    exports.export_tables(*raw_tables(spark, data_dir), location)
     return exports.table_export_report(spark, location)
 
 
 def json_endpoint_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the JSON records of the seven endpoints and confirm what each holds."""
     location = scratch_path(spark, "endpoints")
-    exports.export_endpoints(*_raw_tables(spark, data_dir), location)
+    exports.export_endpoints(*raw_tables(spark, data_dir), location)
     return exports.endpoint_report(spark, location)
 
 
+def json_endpoint_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the six sorted endpoints, and return their records in the order in which a reader receives them."""
+    location, names = scratch_path(spark, "endpoints"), exports.SORTED_ENDPOINTS
+    exports.export_endpoints(*raw_tables(spark, data_dir), location, names)
+    return union_all(side_by_side(spark, lambda name: exports.endpoint_response(spark, location, name), names))
+
+
 def saved_questions_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of the reporting tool's eight questions, answered from a fresh export."""
     location = scratch_path(spark, "export")
-    exports.export_tables(*_raw_tables(spark, data_dir), location, exports.DERIVED_TABLES)
+    exports.export_tables(*raw_tables(spark, data_dir), location)
     return all_figures(documents.saved_questions(spark, location), "question", ["city"])
 
 
 def insights_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figures of the nine-section insight report, from the stored star schema."""
-    warehouse = _warehouse_with_fact(spark, data_dir, dim_holiday=models.dim_holiday(spark, data_dir))
-    return all_figures(documents.insight_report(warehouse), "section")
+    """Deliver the nine-section insight report from the stored star schema, and return its figures."""
+    sections = documents.insight_report(built_warehouse(spark, data_dir, STAR_MODELS))
+    return all_figures(documents.deliver(spark, sections, scratch_path(spark, "report")), "section")
 
 
 def app_city_report(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
-    """The figures of one city's report, from the stored star schema."""
-    locations = star.locations(models.cleaned_weather(spark, data_dir))
-    sections = documents.city_report(_warehouse_with_fact(spark, data_dir, dim_location=locations), city)
-    return all_figures({name: sections[name] for name in documents.CITY_FIGURE_SECTIONS}, "section")
+    """Deliver one city's whole report from the stored star schema, and return its figures."""
+    sections = documents.city_report(built_warehouse(spark, data_dir, STAR_MODELS), city)
+    delivered = documents.deliver(spark, sections, scratch_path(spark, "report"))
+    return all_figures({name: delivered[name] for name in documents.CITY_FIGURE_SECTIONS}, "section")
 
 
 def app_city_daily(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
     """One city's daily timeline, from the stored fact table."""
-    return cities.daily(_warehouse_with_fact(spark, data_dir).read("gold", "fact_daily_weather"), city)
+    return cities.daily(built_warehouse(spark, data_dir, [FACT]).read("gold", FACT), city)
 
 
 def city_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,3 +142,10 @@ def overview_dashboard_refresh(
     publish.publish_gold(warehouse, MARTS)
     panels = dashboards.refresh_overview_dashboard(warehouse, compared)
     return all_figures(panels, "panel", ["city"], unlabelled=None)
+
+
+def dashboard_panel_check(
+    spark: SparkSession, data_dir: str, compared: tuple[str, str] = DEFAULT_CITY_PAIR
+) -> DataFrame:
+    """Run the saved SQL of every panel on the published names, and report which pass, are empty or fail."""
+    return check_panels(_published_warehouse(spark, data_dir), read_input(spark, data_dir, "city_config"), compared)

@@ -1,15 +1,21 @@
 """Published names, a user's SQL, dashboards, reports and exports."""
 
 import json
+import random
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.errors import ParseException
 
 from skyledger.config import DEFAULT_CITY, DEFAULT_CITY_PAIR
-from skyledger.serving import dashboards, documents, exports, publish
-from tests.support.results import assert_rows, values_of
-from tests.support.rows import holiday, holiday_frame, reading, weather_frame
+from skyledger.plans.build import FACT, STAR_MODELS, BuildError, build_warehouse
+from skyledger.plans.queries import built_warehouse
+from skyledger.serving import dashboards, documents, exports, publish, saved_panels
+from skyledger.storage import files
+from tests.support.results import assert_rows, rows_of, values_of
+from tests.support.rows import configured, holiday, holiday_frame, input_frame, reading, weather_frame, write_tables
+from tests.support.stops import stop_before, stop_before_commit_of
 
 AWKWARD_CITY = ' Zoë, "the Port" '
 
@@ -20,6 +26,11 @@ def published(odd_warehouse):
     return odd_warehouse
 
 
+def records_in(folder: Path) -> list[dict]:
+    """An endpoint as a reader without Spark gets it."""
+    return [json.loads(line) for path in sorted(folder.glob("*.json")) for line in path.read_bytes().splitlines()]
+
+
 def test_listing_shows_tables_and_aliases_after_publishing_again(published):
     publish.publish_gold(published)
     assert publish.list_published(published) == sorted([*publish.GOLD_MODELS, *publish.LEGACY_ALIASES])
@@ -57,9 +68,53 @@ def test_sql_that_would_change_anything_is_refused(published, statement):
         publish.run_sql(published, statement)
 
 
-def test_city_dashboards_are_retrievable_by_city_and_report_empty_panels(published):
+@pytest.mark.parametrize(
+    ("statement", "advice"),
+    [("show tables", "list_published.*dim_date"), ("SELECT CAST(year AS VARCHAR) FROM yearly_trend", "AS STRING")],
+)
+def test_habits_from_other_databases_get_advice(published, statement, advice):
+    with pytest.raises(ValueError, match=advice):
+        publish.run_sql(published, statement)
+
+
+def test_keys_and_dimensions_agree_after_a_build_was_stopped_between_them(spark, tmp_path):
+    def highs_by_holiday():
+        joined = "SELECT named.holiday_name, temperature_2m_max FROM fact_daily_weather JOIN dim_holiday AS named"
+        from_sql = dict(rows_of(publish.run_sql(warehouse, f"{joined} USING (holiday_id) WHERE holiday_id > 0")))
+        assert from_sql == dict(rows_of(documents.insight_report(warehouse)[3].rows, "holiday_name", "avg_max_temp"))
+        return from_sql
+
+    weather = [reading("2021-01-01", 1.0), reading("2021-04-01", 12.0), reading("2021-07-01", 30.0)]
+    calendar = [holiday("2021-01-01", "New Year"), holiday("2021-07-01", "Summer")]
+    warehouse = built_warehouse(spark, write_tables(tmp_path, bronze_weather=weather, bronze_holidays=calendar), STAR_MODELS)
+    warehouse.table("bronze", "holidays").append(holiday_frame(spark, holiday("2021-04-01", "April")))
+    with stop_before_commit_of(FACT), pytest.raises(BuildError):
+        build_warehouse(warehouse, STAR_MODELS)
+    publish.publish_gold(warehouse, STAR_MODELS)
+    assert highs_by_holiday() == {"New Year": 1, "Summer": 30}
+    build_warehouse(warehouse, STAR_MODELS)
+    assert highs_by_holiday() == {"April": 12, "New Year": 1, "Summer": 30}
+
+
+def test_a_failing_panel_is_reported_and_stops_no_other(spark, published):
+    # Two panels broken for the test: one cannot be planned, and one fails on its rows.
+    broken = {("city", 2): "SELECT nothing FROM summary", ("overview", 1): "SELECT int(city) AS `No.` FROM summary"}
+    cities = input_frame(spark, "city_config", [configured(1, DEFAULT_CITY), configured(2, f" {DEFAULT_CITY}")])
+    panels = {("city", 5): saved_panels.SAVED_PANELS["city", 5]} | broken
+    checked = saved_panels.check_panels(published, cities, DEFAULT_CITY_PAIR, panels).orderBy("panel", "city")
+    assert rows_of(checked, "row_count", "status") == [*[(None, "FAIL")] * 3, (0, "WARN"), (6, "PASS")]
+    assert "`nothing`" in values_of(checked, "error")[1]
+    (titles,) = values_of(published.read(*saved_panels.PANEL_RUNS).where("panel = 5 AND seconds > 0"), "titles")
+    assert titles == ["City", "Year", "Mean High (°C)", "Mean Low (°C)"]
+
+
+def test_city_dashboards_are_retrievable_in_one_job_and_report_empty_panels(spark, published):
     dashboards.refresh_city_dashboards(published)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "one dashboard")
     panels = dashboards.city_dashboard(published, DEFAULT_CITY)
+    assert all(panel.display().collect() for panel in panels.values())
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("one dashboard")) == 1
     assert dashboards.empty_panels(panels) == []
     assert panels[2].display().columns == ["Day Type", "Mean High (°C)", "Mean Low (°C)"]
     assert values_of(panels[8].display(), "Place") == list(range(1, 11))
@@ -87,16 +142,30 @@ def test_an_export_keeps_text_as_it_is_and_replaces_the_last_one(spark, tmp_path
     rows = [reading("2021-01-01", None, city=AWKWARD_CITY), reading(None, city="", country=None)]
     for weather in ([reading("2020-01-01")], rows):
         exports.export_tables(weather_frame(spark, *weather), holiday_frame(spark), str(tmp_path), ["weather"])
-    assert_rows(exports.exported_table(spark, str(tmp_path), "weather").read(), rows)
+    with stop_before(files, "move", lambda *_: True), pytest.raises(InterruptedError):
+        exports.export_tables(weather_frame(spark, reading(None)), holiday_frame(spark), str(tmp_path), ["weather"])
+    assert_rows(spark.read.parquet(str(tmp_path / "weather")), rows)
+    assert_rows(duckdb.sql(f"FROM '{tmp_path}/weather/**/*.parquet'").to_arrow_table(), rows)
+
+
+def test_an_export_leaves_a_foreign_folder_alone(spark, tmp_path):
+    (tmp_path / "weather").mkdir()
+    with pytest.raises(FileExistsError, match="not written by this library"):
+        exports.export_tables(weather_frame(spark), holiday_frame(spark), str(tmp_path), ["weather"])
+
+
+def test_the_wettest_holidays_of_an_export_break_ties_by_fractions_of_a_second(spark, tmp_path):
+    weather = weather_frame(spark, reading("2021-01-01 00:00:00.7"), reading("2021-01-01 00:00:00.2", city="Zell"))
+    exports.export_tables(weather, holiday_frame(spark, holiday("2021-01-01", "Not a Holiday")), str(tmp_path))
+    answer = documents.saved_questions(spark, str(tmp_path))[4].display()
+    assert rows_of(answer, "City", "Holiday") == [("Zell", "Not a Holiday"), ("Ashby", "Not a Holiday")]
 
 
 def test_endpoint_records_are_strict_json_with_every_field(spark, tmp_path):
     weather = weather_frame(spark, reading("2021-01-01", float("nan"), rain=1.5, city=AWKWARD_CITY))
     for _ in range(2):
         exports.export_endpoints(weather, holiday_frame(spark, holiday("2021-01-01")), str(tmp_path), ["timeline"])
-    (folder,) = exports.endpoint_table(spark, str(tmp_path), "timeline").paths()
-    lines = [line for path in Path(folder).glob("*.json") for line in path.read_text(encoding="utf-8").splitlines()]
-    assert [json.loads(line) for line in lines] == [
+    assert records_in(tmp_path / "timeline") == [
         {
             "date_text": "2021-01-01 00:00:00",
             "city": AWKWARD_CITY,
@@ -108,6 +177,29 @@ def test_endpoint_records_are_strict_json_with_every_field(spark, tmp_path):
     ]
 
 
+def test_records_arrive_in_order_across_files_and_are_numbered_that_way(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    times = [*(f"{year}-01-01 00:00:00.{tenth}" for year in range(2015, 2022) for tenth in range(10)), None]
+    places = [(city, time) for city in ("Zell", "ashby", None) for time in times]
+    rows = [reading(time, float(place), city=city) for place, (city, time) in enumerate(places, 1)]
+    calendar = holiday_frame(session, holiday("2015-01-01", "Early"), holiday("2021-01-01", "Late"))
+    exports.export_endpoints(weather_frame(session, *random.Random(1).sample(rows, len(rows))), calendar, str(tmp_path))
+
+    responses = {}
+    for name in exports.SORTED_ENDPOINTS:
+        responses[name] = exports.endpoint_response(session, str(tmp_path), name).toArrow().sort_by("position")
+        numbered = [(position, json.loads(record)) for position, record in rows_of(responses[name], "position", "record")]
+        assert numbered == list(enumerate(records_in(tmp_path / name), 1))
+    assert [record["max_temp"] for record in records_in(tmp_path / "timeline")] == list(range(1, len(rows) + 1))
+    assert rows_of(responses["per_holiday"], "city", "row_label", "sort_value")[:2] == [
+        ("Zell", None, 65.5),
+        ("Zell", None, 5.5),
+    ]
+    assert values_of(responses["yearly"], "row_label")[5:9] == ["2020", "2021", None, "2015"]
+
+
 def test_an_unknown_endpoint_is_refused_with_the_known_ones(spark, tmp_path):
     with pytest.raises(ValueError, match="Unknown endpoint: hourly. Known: summary, per_holiday"):
         exports.export_endpoints(weather_frame(spark), holiday_frame(spark), str(tmp_path), ["summary", "hourly"])
