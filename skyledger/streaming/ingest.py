@@ -39,6 +39,8 @@ def payload_ingest(warehouse: Warehouse, payloads: DataFrame, cities: DataFrame)
         rejects = batch.where(~is_loaded).select(*payloads.columns, "outcome")
         writes = {LANDED_DAYS: explode_days(loaded), REJECTED_RESPONSES: rejects}
         side_by_side(warehouse.spark, lambda name: warehouse.table(*name).append(writes[name], token=token), writes)
+        for name in writes:
+            warehouse.table(*name).compact()
 
     return StreamJob(responses, store, warehouse.checkpoint("payload_ingest"))
 
@@ -74,5 +76,6 @@ def silver_enrich(warehouse: Warehouse, deliveries: DataFrame, holidays: DataFra
             span = map(timestamp_literal, batch.agg(F.min("_ingested_at"), F.max("_ingested_at")).first())
             fresh = not_matching(fresh, silver.read().where(F.col("_ingested_at").between(*span)), batch.columns)
         silver.append(silver_weather_holidays(fresh, holidays, "_source_system"), token=token)
+        silver.compact("_ingested_at")
 
     return StreamJob(clean_weather(deliveries), store, warehouse.checkpoint("silver_enrich"))

@@ -21,6 +21,7 @@ from skyledger.incremental.readings import PRECEDENCE, READING_COLUMNS, winning_
 from skyledger.models.staging import clean_weather, named_holidays
 from skyledger.models.star import COUNTRY_DAY
 from skyledger.operators.merge import greatest_per_key, matching, not_matching, years_in
+from skyledger.storage.table import StoredTable
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming.runner import StreamJob
 
@@ -34,6 +35,16 @@ def _located_days(deliveries: DataFrame) -> DataFrame:
     return clean_weather(deliveries).where("country_code IS NOT NULL").select(*READING_COLUMNS)
 
 
+def _logged_on_days_of(batch: DataFrame, log: StoredTable, day: str) -> DataFrame:
+    """The logged rows with a `day` that the batch has too.
+
+    Logs are split by year and compacted in the order of days, so folders and Parquet statistics skip the others.
+    """
+    days = [found for (found,) in batch.select(day).distinct().collect()]
+    listed = ", ".join(f"DATE '{found}'" for found in days) or "NULL"
+    return log.read({found.year for found in days}).where(f"{day} IN ({listed})")
+
+
 def latest_readings(warehouse: Warehouse, deliveries: DataFrame) -> StreamJob:
     """Keep each location's most recent day and its winning reading in `live.latest_readings`."""
     mart = warehouse.table(LAYER, "latest_readings")
@@ -91,9 +102,9 @@ def weekly_extremes(warehouse: Warehouse, deliveries: DataFrame) -> StreamJob:
     )
 
     def store(batch: DataFrame, token: str) -> None:
-        year = F.year("week_start")
-        log.append(_location_weeks(batch), year=year, token=token)
-        logged = matching(log.read(years_in(batch, year)), batch, _COUNTRY_WEEK)
+        log.append(_location_weeks(batch), year=F.year("week_start"), token=token)
+        log.compact("week_start")
+        logged = matching(_logged_on_days_of(batch, log, "week_start"), batch, _COUNTRY_WEEK)
         weeks = (
             _location_weeks(logged)
             .groupBy(*_COUNTRY_WEEK)
@@ -109,12 +120,17 @@ def weekly_extremes(warehouse: Warehouse, deliveries: DataFrame) -> StreamJob:
     return StreamJob(days, store, warehouse.checkpoint("weekly_extremes"))
 
 
-def _rain_counts(readings: DataFrame, sign: int) -> DataFrame:
-    """What each reading adds to its country's counts, or with a `sign` of -1 takes from them."""
+def _rain_changes(logged: DataFrame, delivered: DataFrame) -> DataFrame:
+    """For each delivered day: what its winner so far takes from the counts, and what its new winner adds."""
+    reading = F.struct(*PRECEDENCE, "day_type")
+    rivals = logged.withColumn("counted", reading).unionByName(delivered, allowMissingColumns=True)
+    days = rivals.groupBy(*LOCATION_DAY).agg(F.max("counted").alias("before"), F.max(reading).alias("after"))
+    signed = days.selectExpr("country_code", "stack(2, -1, before, 1, after) AS (sign, reading)")
+    readings, sign = signed.where("reading IS NOT NULL").select("country_code", "sign", "reading.*"), F.col("sign")
     return readings.select(
         "country_code",
         "day_type",
-        F.lit(sign).alias("total_days"),
+        sign.alias("total_days"),
         F.when(is_rainy(), sign).otherwise(0).alias("rainy_days"),
         F.when(is_heavy_rain(), sign).otherwise(0).alias("heavy_rain_days"),
     )
@@ -125,23 +141,21 @@ def rain_probability(warehouse: Warehouse, deliveries: DataFrame, holidays: Data
 
     A streaming aggregate cannot take a row back, so the readings are logged in `live.counted_readings`.
     For the days of a micro-batch, the readings that counted so far are withdrawn from the mart and the new
-    winners added. The log is only ever appended to, and after the mart, so a replay sees it as it was.
+    winners added. The log gets its new rows after the mart, so a replay sees it as it was.
     """
     mart, log = warehouse.table(LAYER, "rain_probability"), warehouse.table(LAYER, "counted_readings")
     holiday_days = named_holidays(holidays).select(*COUNTRY_DAY, F.lit(True).alias("is_holiday")).distinct()
     days = _located_days(deliveries).join(holiday_days, COUNTRY_DAY, "left")
 
     def store(batch: DataFrame, token: str) -> None:
-        delivered, year = winning_readings(batch, "day_type"), F.year("date_key")
-        logged = log.read_or_empty(delivered, years_in(batch, year))
-        before = winning_readings(matching(logged, batch, LOCATION_DAY), "day_type")
-        after = winning_readings(before.unionByName(batch), "day_type")
-        changes = _rain_counts(after, 1).unionByName(_rain_counts(before, -1))
+        logged = _logged_on_days_of(batch, log, "date_key") if log.exists() else batch.limit(0)
+        changes = _rain_changes(matching(logged, batch, LOCATION_DAY), batch)
         counts = mart.read_or_empty(changes).select(*changes.columns).unionByName(changes)
         totals = counts.groupBy("country_code", "day_type").agg(*(F.sum(name).alias(name) for name in _RAIN_COUNTS))
         share = rounded(percent(F.col("rainy_days"), F.col("total_days")), 1)
         mart.replace(totals.where("total_days > 0").withColumn("pct_rainy", share), token=token)
-        log.append(delivered, year=year, token=token)
+        log.append(winning_readings(batch, "day_type"), year=F.year("date_key"), token=token)
+        log.compact("date_key")
 
     tagged = days.select(*READING_COLUMNS, day_type(F.col("is_holiday")))
     return StreamJob(tagged, store, warehouse.checkpoint("rain_probability"))

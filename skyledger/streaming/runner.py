@@ -35,4 +35,9 @@ class StreamJob:
     def _store_batch(self, batch: DataFrame, number: int) -> None:
         # The query's id lives in its checkpoint, so a new checkpoint never passes for a replay of an old one.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.store(batch, f"stream {query_id} batch {number}")
+        try:
+            # Most jobs use a batch several times, some at once. Counting fills the cache before any of that.
+            batch.persist().count()
+            self.store(batch, f"stream {query_id} batch {number}")
+        finally:
+            batch.unpersist()

@@ -1,16 +1,17 @@
 """Streams fed in scrambled pieces, with a stop in the middle of a micro-batch, end as their specifications say."""
 
 import random
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger.models.queries import stg_holidays
 from skyledger.sources.inputs import read_input, stream_input
+from skyledger.storage.table import MAX_FOLDERS
 from skyledger.streaming import ingest, marts
 from tests.support.odd_tables import odd_tables
-from tests.support.results import assert_same_table, specified, values_of
+from tests.support.results import assert_rows, assert_same_table, specified, values_of
 from tests.support.rows import reading, weather_frame, write_file
 from tests.support.stops import stop_before_commit_of
 
@@ -60,6 +61,20 @@ def test_live_table_follows_the_deliveries(
     assert_same_table(warehouse.read(marts.LAYER, table).select(*expected.column_names), expected)
 
 
+def test_twenty_batches_are_each_read_once_and_leave_few_folders(spark, warehouse, empty_data, tmp_path):
+    landing = tmp_path / "weather_updates.parquet"
+    landing.mkdir()
+    for week in range(20):
+        days = (date(2021, 1, 4) + timedelta(days=7 * week + offset) for offset in range(7))
+        write_file(landing / f"{week}.parquet", "weather_updates", [reading(str(day), rain=week % 2) for day in days])
+    deliveries = stream_input(spark, str(tmp_path), "weather_updates", files_per_batch=1)
+    query = marts.rain_probability(warehouse, deliveries, stg_holidays(spark, empty_data)).start()
+    query.awaitTermination()
+    assert [progress["numInputRows"] for progress in query.recentProgress] == [7] * 20
+    assert len(warehouse.table(marts.LAYER, "counted_readings").paths()) <= MAX_FOLDERS
+    assert_rows(warehouse.read(marts.LAYER, "rain_probability"), [("XA", "Regular Day", 140, 70, 0, 50.0)])
+
+
 def test_a_running_stream_picks_up_each_new_file(spark, warehouse, tmp_path):
     landing = tmp_path / "weather_updates.parquet"
     landing.mkdir()
