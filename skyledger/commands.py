@@ -5,14 +5,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from skyledger.config import LoadRun
-from skyledger.incremental import batches, locations, readings, yearly_mart
+from skyledger.config import DEFAULT_CITY_PAIR, LoadRun
+from skyledger.incremental import backfill, batches, locations, readings, yearly_mart
+from skyledger.incremental.restatement import restate_calendar
+from skyledger.incremental.weekly import WeeklyStar
 from skyledger.plans import build, lifecycle, load, refresh
 from skyledger.quality.quarantine import quarantine_weather
 from skyledger.serving import dashboards, documents, exports, publish
 from skyledger.serving.panels import Panel
+from skyledger.serving.saved_panels import PANEL_RUNS, check_panels
 from skyledger.sources.inputs import read_input, stream_input
-from skyledger.storage.table import StoredTable
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming import ingest, marts
 
@@ -69,8 +71,7 @@ class Commands:
 
     def merge(self, data: str) -> None:
         """Merge the weekly deliveries into the current readings and their yearly mart."""
-        current = self.warehouse.table(*readings.CURRENT_READINGS)
-        mart = self.warehouse.table(*yearly_mart.YEARLY_MART)
+        current, mart = readings.readings_table(self.warehouse), yearly_mart.mart_table(self.warehouse)
         if not mart.exists():
             readings.merge_readings(current, self.warehouse.read("bronze", "weather"))
             yearly_mart.store_yearly_mart(mart, current.read())
@@ -79,6 +80,31 @@ class Commands:
         yearly_mart.refresh_yearly_mart(mart, current.read(), deliveries)
         self._show(mart.read().where("touched"))
 
+    def weekly(self, data: str) -> None:
+        """Carry the weekly deliveries through a star schema and marts whose keys never change."""
+        star, zones = WeeklyStar(self.warehouse), self._input(data, "country_zones")
+        star.start(self.warehouse.read("bronze", "weather"), build.read_model(self.warehouse, "stg_holidays"), zones)
+        star.take_in(self._input(data, "weather_updates"), zones)
+        self._show(star.table("mart_weather_summary").read())
+
+    def fold(self) -> None:
+        """Write the corrections that `merge` and `weekly` have gathered into their tables, to keep reading cheap."""
+        star = WeeklyStar(self.warehouse)
+        merged = readings.readings_table(self.warehouse), yearly_mart.mart_table(self.warehouse)
+        for table in (*merged, star.fact, star.totals, star.events):
+            table.fold()
+
+    def backfill(self, data: str, run: LoadRun) -> None:
+        """Fill the days that the bronze weather lacks from the landed responses, and show what is still missing."""
+        bronze, cities = self.warehouse.table("bronze", "weather"), self._input(data, "city_config")
+        backfill.backfill(bronze, self._input(data, "weather_payloads"), cities, run)
+        self._show(backfill.backfill_report(bronze, cities, run))
+
+    def restate(self, data: str, run: LoadRun) -> None:
+        """Apply the landed holiday calendars to the built models, and show the holidays whose figures change."""
+        payloads, cities = self._input(data, "holiday_payloads"), self._input(data, "city_config")
+        self._show(restate_calendar(self.warehouse, payloads, cities, run).where("change_type != 'same'"))
+
     def merge_locations(self, data: str) -> None:
         """Add newly delivered locations to the location dimension. Unlike a rebuild, this keeps all keys."""
         dimension = self.warehouse.table("gold", "dim_location")
@@ -102,9 +128,8 @@ class Commands:
 
     def archive(self, location: str, cutoff_year: int) -> None:
         """Copy the bronze weather from before a year to cold storage."""
-        cold = StoredTable(self.warehouse.spark, location)
-        lifecycle.archive_weather(self.warehouse.read("bronze", "weather"), cold, cutoff_year)
-        self._show(lifecycle.archive_report(cold))
+        lifecycle.archive_weather(self.warehouse.read("bronze", "weather"), location, cutoff_year)
+        self._show(lifecycle.archive_report(self.warehouse.spark, location))
 
     def rollover(self, run: LoadRun) -> None:
         """Purge the bronze rows that have left the rolling horizon."""
@@ -152,6 +177,14 @@ class Commands:
         publish.publish_gold(self.warehouse)
         self._show_panels(dashboards.refresh_overview_dashboard(self.warehouse, tuple(compared)))
 
+    def check_panels(self, data: str) -> bool:
+        """Run the saved SQL of all dashboard panels for the configured cities, and fail if any of it cannot run."""
+        publish.publish_gold(self.warehouse)
+        outcomes = check_panels(self.warehouse, self._input(data, "city_config"), DEFAULT_CITY_PAIR)
+        self._show(self.warehouse.read(*PANEL_RUNS))
+        self._show(outcomes.where("status != 'PASS'"))
+        return outcomes.where("status = 'FAIL'").isEmpty()
+
     def export(self, location: str) -> None:
         """Export the raw tables and four derived ones for a reporting tool."""
         exports.export_tables(*self._raw_tables(), location)

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.config import DEFAULT_RUN, LoadRun
-from skyledger.incremental import changes, readings, yearly_mart
+from skyledger.incremental import backfill, changes, readings, weekly, yearly_mart
 from skyledger.incremental.batches import append_batches
 from skyledger.incremental.locations import merge_locations
 from skyledger.incremental.refetch import refetch_plan
+from skyledger.incremental.restatement import restate_calendar
 from skyledger.models import queries as models
 from skyledger.models import staging
+from skyledger.plans.queries import built_warehouse
 from skyledger.sources.holiday_feed import bronze_holiday_rows, fetched_calendars
 from skyledger.sources.inputs import adopt_inputs, read_all_weather, read_input
 from skyledger.sources.weather_feed import bronze_weather_rows
@@ -23,7 +25,7 @@ def bronze_append_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one reading per location and day, merge the weekly deliveries in, and return the table."""
-    current = Warehouse.scratch(spark).table(*readings.CURRENT_READINGS)
+    current = readings.readings_table(Warehouse.scratch(spark))
     readings.merge_readings(current, read_input(spark, data_dir, "bronze_weather"))
     readings.merge_readings(current, read_input(spark, data_dir, "weather_updates"))
     return current.read()
@@ -31,7 +33,7 @@ def weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_yearly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the yearly climate mart, refresh the groups that the weekly deliveries touch, and return it."""
-    mart = Warehouse.scratch(spark).table(*yearly_mart.YEARLY_MART)
+    mart = yearly_mart.mart_table(Warehouse.scratch(spark))
     history = models.cleaned_weather(spark, data_dir)
     yearly_mart.store_yearly_mart(mart, history)
     yearly_mart.refresh_yearly_mart(mart, history, read_input(spark, data_dir, "weather_updates"))
@@ -63,3 +65,25 @@ def refresh_revisions(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT
 def weather_refetch_plan(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) -> DataFrame:
     """The calls to the weather feed that would fill every configured location's gaps in the rolling window."""
     return refetch_plan(read_input(spark, data_dir, "city_config"), read_all_weather(spark, data_dir), run)
+
+
+def weather_gap_backfill(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) -> DataFrame:
+    """Fill the stored weather's missing days from the landed responses, and report what each location still lacks."""
+    bronze, cities = Warehouse.scratch(spark).table("bronze", "weather"), read_input(spark, data_dir, "city_config")
+    adopt_inputs(bronze, data_dir, "bronze_weather", "weather_updates")
+    backfill.backfill(bronze, read_input(spark, data_dir, "weather_payloads"), cities, run)
+    return backfill.backfill_report(bronze, cities, run)
+
+
+def calendar_restatement(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) -> DataFrame:
+    """Build the warehouse, apply the landed calendars to it, and show how each location's holiday figures change."""
+    payloads, cities = read_input(spark, data_dir, "holiday_payloads"), read_input(spark, data_dir, "city_config")
+    return restate_calendar(built_warehouse(spark, data_dir), payloads, cities, run)
+
+
+def weekly_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a star schema with its marts, carry the weekly deliveries through it, and return its fact table."""
+    star, zones = weekly.WeeklyStar(Warehouse.scratch(spark)), read_input(spark, data_dir, "country_zones")
+    star.start(read_input(spark, data_dir, "bronze_weather"), models.stg_holidays(spark, data_dir), zones)
+    star.take_in(read_input(spark, data_dir, "weather_updates"), zones)
+    return star.fact.read().drop(*weekly.LINEAGE)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.calendar import timestamp_literal
 from skyledger.functions.weather import LOCATION, LOCATION_DAY, MEASURES
 from skyledger.models.staging import clean_weather
-from skyledger.operators.merge import greatest_per_key, matching, not_matching, years_in
-from skyledger.storage.table import StoredTable
-
-CURRENT_READINGS = ("latest", "readings")
+from skyledger.operators.merge import greatest_per_key, surpassing
+from skyledger.storage.corrected import CorrectedTable
+from skyledger.storage.warehouse import Warehouse
 
 # Of several rows for one day, the greatest by these columns wins. The measures only settle ties within a
 # batch, so that the winner never depends on the order of arrival.
@@ -17,9 +17,13 @@ PRECEDENCE = ("_ingested_at", "_batch_id", *MEASURES)
 READING_COLUMNS = ("date_key", *LOCATION, *MEASURES, "_batch_id", "_ingested_at")
 
 
+def readings_table(warehouse: Warehouse) -> CorrectedTable:
+    return CorrectedTable(warehouse, "latest", "readings", LOCATION_DAY, "year(date_key)")
+
+
 def winning_readings(days: DataFrame, *extra: str) -> DataFrame:
     """The winning one of each location's cleaned rows for a day. `extra` names further columns to keep."""
-    return greatest_per_key(days, LOCATION_DAY, (*PRECEDENCE, *extra)).select(*READING_COLUMNS, *extra)
+    return greatest_per_key(days, ("date_key", *LOCATION), (*PRECEDENCE, *extra)).select(*READING_COLUMNS, *extra)
 
 
 def current_readings(weather: DataFrame) -> DataFrame:
@@ -27,16 +31,15 @@ def current_readings(weather: DataFrame) -> DataFrame:
     return winning_readings(clean_weather(weather))
 
 
-def merge_readings(current: StoredTable, deliveries: DataFrame) -> None:
+def merge_readings(current: CorrectedTable, deliveries: DataFrame) -> None:
     """Merge bronze rows into the stored current readings, creating the table on first use.
 
-    Only the delivered years are rewritten, and in them only the stored rows of delivered days compete with
-    the deliveries. Deliveries may come in any order and any number of times.
+    Only the delivered readings that win are written. No stored reading from before the oldest delivery can beat
+    one, so Parquet statistics skip nearly all of the table. Deliveries may come in any order and any number of times.
     """
-    days, year = clean_weather(deliveries).select(*READING_COLUMNS), F.year("date_key")
+    delivered = current_readings(deliveries)
     if not current.exists():
-        current.replace(winning_readings(days), year=year)
-    elif years := years_in(days, year):
-        stored = current.read(years)
-        winners = winning_readings(matching(stored, days, LOCATION_DAY).unionByName(days))
-        current.replace_years(not_matching(stored, days, LOCATION_DAY).unionByName(winners), years, year=year)
+        current.put(delivered)
+    elif oldest := deliveries.agg(F.min("_ingested_at")).first()[0]:
+        rivals = current.read().where(F.col("_ingested_at") >= timestamp_literal(oldest))
+        current.put(surpassing(delivered, rivals, LOCATION_DAY, PRECEDENCE))

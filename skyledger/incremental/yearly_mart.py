@@ -7,15 +7,18 @@ from skyledger.functions.weather import LOCATION
 from skyledger.incremental.readings import READING_COLUMNS, winning_readings
 from skyledger.models import marts
 from skyledger.models.staging import clean_weather
-from skyledger.operators.merge import matching, not_matching, years_in
+from skyledger.operators.merge import matching, years_in
+from skyledger.storage.corrected import CorrectedTable
 from skyledger.storage.scratch import materialize
-from skyledger.storage.table import StoredTable
-
-YEARLY_MART = ("latest", "yearly_climate_trends")
+from skyledger.storage.warehouse import Warehouse
 
 _GROUP = ("year", *LOCATION)
 
 
+def mart_table(warehouse: Warehouse) -> CorrectedTable:
+    return CorrectedTable(warehouse, "latest", "yearly_climate_trends", _GROUP, "year")
+
+
 def _with_year(days: DataFrame) -> DataFrame:
     return days.where("country_code IS NOT NULL").select(*READING_COLUMNS, F.year("date_key").alias("year"))
 
@@ -25,20 +28,21 @@ def _mart_rows(days: DataFrame, *, touched: bool) -> DataFrame:
     return marts.yearly_climate_trends(sums).withColumn("touched", F.lit(touched))
 
 
-def store_yearly_mart(mart: StoredTable, history: DataFrame) -> None:
+def store_yearly_mart(mart: CorrectedTable, history: DataFrame) -> None:
     """Build the whole mart from a `history` of cleaned weather rows or of current readings."""
-    mart.replace(_mart_rows(history, touched=False), year=F.col("year"))
+    mart.put(_mart_rows(history, touched=False))
 
 
-def refresh_yearly_mart(mart: StoredTable, history: DataFrame, deliveries: DataFrame) -> None:
+def refresh_yearly_mart(mart: CorrectedTable, history: DataFrame, deliveries: DataFrame) -> None:
     """Recompute the rows of the locations and years that the deliveries fall in, and mark them as `touched`.
 
     A group is recomputed from its history rather than adjusted, so a correction replaces a value instead of
     adding to it and a second run changes nothing. The history may or may not hold the deliveries already.
+    Only groups that change are written.
     """
     delivered, year = _with_year(clean_weather(deliveries)), F.col("year")
     touched = materialize(delivered.select(*_GROUP).distinct())
     if years := years_in(touched, year):
         earlier = matching(_with_year(history).where(year.isin(years)), touched, _GROUP)
         groups = _mart_rows(earlier.unionByName(delivered), touched=True)
-        mart.replace_years(not_matching(mart.read(years), touched, _GROUP).unionByName(groups), years, year=year)
+        mart.put(groups.subtract(mart.read().where("touched")))

@@ -59,6 +59,10 @@ def test_a_dashboard_is_shown_once_it_is_stored(printed):
     assert "New Year" in printed("dashboard", "Kel'Ossua")
 
 
+def test_all_saved_panels_run(printed, odd_data):
+    assert "WARN" in printed("check-panels", odd_data)
+
+
 def test_an_adopted_warehouse_serves_endpoints(spark, odd_data, tmp_path, capsys):
     named = ["--warehouse", str(tmp_path / "warehouse"), "--prefix", "adopted_"]
     assert main([*named, "adopt", odd_data]) == main([*named, "endpoints", str(tmp_path / "json"), "yearly"]) == 0
@@ -73,7 +77,11 @@ def test_saved_questions_are_answered_from_an_export(printed, tmp_path):
 def test_weekly_deliveries_and_housekeeping(printed, odd_data, tmp_path):
     assert "Newhaven" in printed("merge-locations", odd_data)
     assert "days_recorded" in printed("merge", odd_data)
+    assert "Newhaven" in printed("weekly", odd_data)
+    printed("fold")
     assert "20240229_000000" in printed("append", odd_data)
+    assert "first_missing" in printed("backfill", odd_data, *RUN_TIME)
+    assert "change_type" in printed("restate", odd_data, *RUN_TIME)
     printed("stream", "holiday_rain_alerts", odd_data)
     assert "|1969|" in printed("archive", tmp_path, "--cutoff-year", 2020)
     assert "purged" in printed("rollover", *RUN_TIME)

@@ -1,17 +1,26 @@
 """Incremental jobs end in the same tables however the deliveries are ordered, grouped, stopped or repeated."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.config import DEFAULT_RUN
+from skyledger.incremental import weekly
+from skyledger.incremental.backfill import backfill, backfill_report
 from skyledger.incremental.batches import append_batches
 from skyledger.incremental.locations import merge_locations
-from skyledger.incremental.readings import merge_readings
-from skyledger.incremental.yearly_mart import refresh_yearly_mart, store_yearly_mart
+from skyledger.incremental.readings import merge_readings, readings_table
+from skyledger.incremental.restatement import restate_calendar
+from skyledger.incremental.yearly_mart import mart_table, refresh_yearly_mart, store_yearly_mart
+from skyledger.models.queries import stg_holidays
 from skyledger.models.staging import clean_weather
 from skyledger.models.star import dim_location
-from skyledger.sources.inputs import read_all_weather
+from skyledger.plans.build import MARTS, MODELS, BuildError, read_model
+from skyledger.plans.queries import built_warehouse
+from skyledger.sources.inputs import read_all_weather, read_input
 from tests.support.results import assert_rows, assert_same_table, rows_of, specified, values_of
-from tests.support.rows import input_frame, reading, weather_frame
+from tests.support.rows import configured, daily_body, input_frame, reading, weather_frame, weather_response
 from tests.support.stops import stop_before_commit_of
 
 LATER = "2024-01-04"
@@ -36,30 +45,38 @@ def test_a_batch_is_appended_whole_and_once(spark, table):
     assert_rows(table.read(), [stored, *new])
 
 
-def test_merging_batches_newest_first_and_twice_gives_the_same_readings(spark, table, odd_data):
-    weather = read_all_weather(spark, odd_data)
+def test_merging_batches_newest_first_and_twice_gives_the_same_readings(spark, warehouse, odd_data):
+    table, weather = readings_table(warehouse), read_all_weather(spark, odd_data)
     batch_ids = sorted(set(values_of(weather, "_batch_id")), reverse=True)
     for batch_id in [*batch_ids, batch_ids[1]]:
         merge_readings(table, weather.where(F.col("_batch_id") == batch_id))
     assert_same_table(table.read(), specified("weather_upsert", odd_data))
 
 
-def test_a_correction_replaces_the_whole_reading_and_rewrites_only_its_year(spark, table):
+def test_a_correction_replaces_the_whole_reading(spark, warehouse):
+    table = readings_table(warehouse)
     merge_readings(table, weather_frame(spark, reading("2020-06-01"), reading("2021-06-01")))
-    untouched, _ = table.paths()
     merge_readings(table, weather_frame(spark, reading("2021-06-01", high=None, loaded=LATER)))
     assert values_of(table.read().orderBy("date_key"), "temperature_2m_max") == [20, None]
-    assert untouched in table.paths()
 
 
-def test_yearly_mart_replaces_corrected_values_and_leaves_other_groups(spark, table):
+def test_a_merge_writes_no_more_rows_than_its_batch_has(spark, warehouse, small_data):
+    table, updates = readings_table(warehouse), read_input(spark, small_data, "weather_updates")
+    batch = updates.where(F.col("_batch_id") == updates.first()["_batch_id"])
+    for delivered in (read_input(spark, small_data, "bronze_weather"), batch, batch):
+        merge_readings(table, delivered)
+    assert table.base.version().number == table.corrections.version().number == 1
+    assert 0 < table.corrections.read().count() <= batch.count()
+
+
+def test_yearly_mart_replaces_corrected_values_and_writes_only_their_groups(spark, warehouse):
+    table = mart_table(warehouse)
     days = [reading("2020-06-01"), reading("2021-06-01", rain=4.0), reading("2021-06-02", rain=1.0)]
     history = clean_weather(weather_frame(spark, *days, reading("2021-06-01", city="Birch")))
     store_yearly_mart(table, history)
-    untouched, _ = table.paths()
     for _ in range(2):
         refresh_yearly_mart(table, history, weather_frame(spark, reading("2021-06-01", 30.0, rain=2.0, loaded=LATER)))
-    assert untouched in table.paths()
+    assert table.base.version().number == table.corrections.read().count() == 1
     assert_rows(
         table.read(),
         [
@@ -79,3 +96,56 @@ def test_new_locations_are_numbered_after_the_old_ones_and_only_once(spark, tabl
     merged = rows_of(merge_locations(table, deliveries, zones), "location_id", "city_name", "is_new")
     assert sorted(merged) == [(1, "Moor", False), (2, "Zell", True), (3, "Ashby", True)]
     assert values_of(merge_locations(table, deliveries, zones), "is_new") == [False] * 3
+
+
+def test_a_backfill_adds_only_missing_days_and_only_once(spark, table):
+    held = [reading("2019-02-28 12:00", None, None, None, city="Ashby "), reading("2019-03-01", city="ASHBY")]
+    body = daily_body("2019-02-28", "2019-03-01", "2019-03-01", "2019-03-03", None)
+    payloads = input_frame(spark, "weather_payloads", [weather_response(1, 1, body), weather_response(2, 2, "{")])
+    cities = input_frame(spark, "city_config", [configured(1, " Ashby", "xa"), configured(2, "Birch")])
+    table.replace(weather_frame(spark, *held))
+    with stop_before_commit_of("rows"), pytest.raises(InterruptedError):
+        backfill(table, payloads, cities, DEFAULT_RUN)
+    for _ in range(2):
+        backfill(table, payloads, cities, DEFAULT_RUN)
+    assert sorted(values_of(table.read(), "city")) == [*[" Ashby"] * 3, "ASHBY", "Ashby "]
+    assert_rows(
+        backfill_report(table, cities, DEFAULT_RUN),
+        [("Ashby", "XA", 1, 2, 1825, 3, date(2019, 3, 2)), ("Birch", "XA", 0, 0, 1828, 0, date(2019, 2, 28))],
+    )
+
+
+def test_a_stopped_restatement_ends_like_a_build_from_the_amended_calendar(spark, odd_data):
+    warehouse = built_warehouse(spark, odd_data)
+    landed = [read_input(spark, odd_data, name) for name in ("holiday_payloads", "city_config")]
+    with stop_before_commit_of("mart_weather_summary"), pytest.raises(BuildError):
+        restate_calendar(warehouse, *landed, DEFAULT_RUN)
+    changes = restate_calendar(warehouse, *landed, DEFAULT_RUN).where("change_type != 'added'")
+    before = rows_of(specified("mart_per_holiday", odd_data), "city", "holiday_name", "occurrences")
+    assert_rows(changes.select("city", "holiday_name", "old_occurrences"), before)
+    amended = warehouse.read("bronze", "holidays").toArrow()
+    for model in MODELS:
+        assert_same_table(read_model(warehouse, model), specified(model, odd_data, bronze_holidays=amended))
+    assert warehouse.table("bronze", "weather").version().number == 1
+
+
+def test_weekly_deliveries_one_by_one_with_a_stop_end_like_all_at_once(spark, warehouse, odd_data):
+    weather, updates, zones = (
+        read_input(spark, odd_data, name) for name in ("bronze_weather", "weather_updates", "country_zones")
+    )
+    star = weekly.WeeklyStar(warehouse)
+    star.start(weather, stg_holidays(spark, odd_data), zones)
+    star.take_in(updates.where("_batch_id < '2024'"), zones)
+    with stop_before_commit_of("monthly_totals_corrections"), pytest.raises(InterruptedError):
+        star.take_in(updates.where("_batch_id > '2024'"), zones)
+    star.take_in(updates.where("_batch_id > '2024'"), zones)
+
+    assert_same_table(star.fact.read().drop(*weekly.LINEAGE), specified("weekly_warehouse_refresh", odd_data))
+    assert (star.fact.base.version().number, star.fact.corrections.version().number) == (1, 2)
+    winners = [
+        reading(str(day), *(None if value is None else float(value) for value in measures), city, country)
+        for day, city, country, *measures, _, _ in rows_of(specified("weather_upsert", odd_data))
+    ]
+    one_per_day = weather_frame(spark, *winners).toArrow()
+    for name in (*MARTS, "dim_date"):
+        assert_same_table(warehouse.read(weekly.LAYER, name), specified(name, odd_data, bronze_weather=one_per_day))
