@@ -1,12 +1,12 @@
 """Mix a corpus so that its sources have given weights, by repeating some documents and leaving out others.
 
-A source's rate is its target over its size. Each of its documents is taken floor(rate) times, and once more if a hash
-of the document falls below the fraction of the rate. The documents are never shuffled while the table of sources can be
-broadcast, and the same rows and seed give the same mix on any cluster.
+A source's rate is its target over its size. Each of its documents is taken floor(rate) times, and once more if a seeded
+hash of the document falls below the fraction of the rate. Texts are never shuffled while the table of sources can be
+broadcast, and the same rows give the same mix on any cluster.
 
 Sizes are counts of words over whole texts; a null or empty text has size 0. Null is a source like any other. A source
 without words or without a weight has target 0. Every input row is drawn for, whether ids are null or rows repeat; equal
-rows draw alike. An empty table gives an empty mix.
+rows draw alike. An empty table gives an empty mix. Other columns take no part, whatever their names.
 """
 
 from collections.abc import Sequence
@@ -20,13 +20,15 @@ from skyledger.operators.ranking import number_rows
 from skyledger.storage.scratch import materialize
 
 
-def _size(text: str) -> Column:
-    return count_matches(or_empty(F.col(text)), WORD)
+def document_sizes(documents: DataFrame) -> DataFrame:
+    """`doc_id`, `source`, `size` and the hash to draw by. It is stored, so planning a mix reads the texts only once."""
+    size = count_matches(or_empty(F.col("text")), WORD).alias("size")
+    return materialize(documents.select("doc_id", "source", size, F.xxhash64("doc_id", "text").alias("identity")))
 
 
-def source_sizes(documents: DataFrame) -> DataFrame:
-    """Each `source` with its `source_size` in words. Add a `weight` and pass it to `repetition_rates`."""
-    return materialize(documents.groupBy("source").agg(F.sum(_size("text")).alias("source_size")))
+def source_sizes(sizes: DataFrame) -> DataFrame:
+    """Each `source` of the `document_sizes` with its `source_size`. Add a `weight` for `repetition_rates`."""
+    return sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
 
 
 def with_cycling_weights(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
@@ -50,7 +52,7 @@ def _words_per_weight(sources: DataFrame, limit: Column, share: float) -> float:
 
 
 def repetition_rates(sources: DataFrame, share: float = 1.0, max_repeats: int = 3) -> DataFrame:
-    """Give sources (`source`, `source_size`, `weight`) their `target` in words and their `rate`.
+    """Give sources (`source`, `source_size`, `weight`) their `target` in words, their `rate` and a `seed` of 0.
 
     The targets divide `share` times the size of the corpus by weight. None exceeds `max_repeats` times its source:
     the excess goes to the others by weight, and is lost only if all are full.
@@ -59,7 +61,10 @@ def repetition_rates(sources: DataFrame, share: float = 1.0, max_repeats: int =
     limit = (F.col("source_size") * max_repeats).cast("double")
     target = F.least(F.col("weight") * _words_per_weight(sources, limit, share), limit)
     rate = F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))
-    rates = sources.withColumns({"target": target, "rate": rate})
+    return _stored(sources.withColumns({"target": target, "rate": rate, "seed": F.lit(0)}))
+
+
+def _stored(rates: DataFrame) -> DataFrame:
     return lookup_table(rates, 64 + F.octet_length(or_empty(F.col("source").cast("string"))))
 
 
@@ -68,27 +73,35 @@ def _with_rates(documents: DataFrame, rates: DataFrame) -> DataFrame:
     return documents.alias("document").join(rates.alias("rates"), same_source, "left")
 
 
-def _copies(seed: int) -> Column:
+def _copies(identity: Column, seed: Column) -> Column:
     rate = F.coalesce("rates.rate", F.lit(0.0))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "document.doc_id", "document.text"), 11) / float(1 << 53)
+    draw = F.shiftrightunsigned(F.xxhash64(seed, identity), 11) / float(1 << 53)
     return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
 
 
-def plan_mix(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
-    """Per document: its `size`, the figures of its source and the `copies` that `mix` emits. Other columns go."""
-    return _with_rates(documents, rates).select(
-        "document.doc_id",
-        "document.source",
-        _size("document.text").alias("size"),
-        "rates.source_size",
-        "rates.target",
-        "rates.rate",
-        _copies(seed).alias("copies"),
-    )
+def with_best_seeds(rates: DataFrame, sizes: DataFrame, seeds: Sequence[int] = range(16)) -> DataFrame:
+    """Give each source the seed whose draws come closest to its target, and of equally close ones the smallest.
+
+    In a source with few documents or a few very long ones, a single set of draws can miss the target by far.
+    """
+
+    def miss(seed: int) -> Column:
+        taken = F.sum(F.col("size") * _copies(F.col("identity"), F.lit(seed)))
+        return F.struct(F.abs(taken - F.col("target")), F.lit(seed).alias("seed"))
+
+    sources = _with_rates(sizes, rates).groupBy("document.source", "source_size", "weight", "target", "rate")
+    return _stored(sources.agg(F.array_min(F.array(*map(miss, seeds)))["seed"].alias("seed")))
+
+
+def plan_mix(sizes: DataFrame, rates: DataFrame) -> DataFrame:
+    """The `document_sizes` with the figures of their source and the `copies` that `mix` emits."""
+    copies = _copies(F.col("identity"), F.col("seed")).alias("copies")
+    rated = _with_rates(sizes, rates)
+    return rated.select("doc_id", "document.source", "size", "source_size", "target", "rate", copies)
 
 
-def mix(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def mix(documents: DataFrame, rates: DataFrame) -> DataFrame:
     """A row for each copy, with all the document's columns and `copy_number` from 1, which replaces any such column."""
-    copies = _copies(seed)
+    copies = _copies(F.xxhash64("document.doc_id", "document.text"), F.col("rates.seed"))
     numbers = F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies.cast("int"))))
     return _with_rates(documents.drop("copy_number"), rates).select("document.*", numbers.alias("copy_number"))

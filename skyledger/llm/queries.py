@@ -100,14 +100,15 @@ def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return masked_lm.score_documents(documents, masked_lm.train_masked_model(documents))
 
 
-def production_rates(documents: DataFrame) -> DataFrame:
-    """The repetition rates at which the sources, in order of name, weigh `SOURCE_WEIGHTS` in turn."""
-    return mixing.repetition_rates(mixing.with_cycling_weights(mixing.source_sizes(documents), SOURCE_WEIGHTS))
+def production_rates(sizes: DataFrame) -> DataFrame:
+    """The rates and seeds at which the sources of these `document_sizes`, by name, weigh `SOURCE_WEIGHTS` in turn."""
+    sources = mixing.with_cycling_weights(mixing.source_sizes(sizes), SOURCE_WEIGHTS)
+    return mixing.with_best_seeds(mixing.repetition_rates(sources), sizes)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the production mix takes, repeats counted."""
-    documents = read_table(spark, data_dir, "documents")
+    sizes = mixing.document_sizes(read_table(spark, data_dir, "documents"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    plan = mixing.plan_mix(documents, production_rates(documents))
+    plan = mixing.plan_mix(sizes, production_rates(sizes))
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")

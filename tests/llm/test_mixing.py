@@ -37,21 +37,33 @@ def test_a_budget_beyond_all_limits_fills_every_weighted_source(spark):
 def test_each_source_comes_near_its_target_under_any_partitioning(spark):
     rows = [(doc_id, "word " * (1 + doc_id % 7), "aaaabbc"[doc_id // 1000]) for doc_id in range(7000)]
     table = identified(spark, rows)
-    rates = production_rates(table)
-    plan = mixing.plan_mix(table, rates)
+    rates = production_rates(sizes := mixing.document_sizes(table))
+    plan = mixing.plan_mix(sizes, rates)
     taken = plan.groupBy("source", "target", "rate").agg(F.expr("sum(size * copies)"), F.min("copies"), F.max("copies"))
     for _, target, rate, words, fewest, most in rows_of(taken):
         assert words == pytest.approx(target, rel=0.06)
         assert rate - 1 < fewest <= most < rate + 1 and most <= 3
     emitted = Counter(values_of(mixing.mix(table.repartition(5), rates), "doc_id"))
     assert emitted == +Counter(dict(rows_of(plan, "doc_id", "copies")))
-    assert emitted != Counter(values_of(mixing.mix(table, rates, seed=1), "doc_id"))
+    assert emitted != Counter(values_of(mixing.mix(table, mixing.with_best_seeds(rates, sizes, [99])), "doc_id"))
+
+
+def test_each_source_gets_the_closest_draws_that_any_seed_gives(spark):
+    def misses(rates):
+        taken = mixing.plan_mix(sizes, rates).groupBy("source", "target").agg(F.expr("sum(size * copies)"))
+        return {source: abs(words - target) for source, target, words in rows_of(taken)}
+
+    rows = [(doc_id, "word " * (1 + doc_id % 41) ** 2, f"source {doc_id % 10}") for doc_id in range(400)]
+    rates = production_rates(sizes := mixing.document_sizes(identified(spark, rows)))
+    by_seed = [misses(rates.withColumn("seed", F.lit(seed))) for seed in range(16)]
+    assert misses(rates) == {source: min(tried[source] for tried in by_seed) for source in by_seed[0]}
 
 
 def test_odd_rows_are_all_planned_and_mixed_with_their_columns(spark):
     table = with_clashing_columns(identified(spark, odd_rows()))
-    rates = production_rates(table)
-    assert_rows(mixing.plan_mix(table, rates).select("doc_id", "size"), [(r[0], len(words_of(r[1]))) for r in odd_rows()])
+    rates = production_rates(sizes := mixing.document_sizes(table))
+    expected = [(row[0], len(words_of(row[1]))) for row in odd_rows()]
+    assert_rows(mixing.plan_mix(sizes, rates).select("doc_id", "size"), expected)
     mixed = mixing.mix(table, rates)
     assert sorted(mixed.columns) == sorted(table.columns)
     assert_rows(mixed.where("source IS NULL").select("copy_number", "rate"), [(n, "theirs") for n in (1, 2, 3)])
@@ -60,4 +72,4 @@ def test_odd_rows_are_all_planned_and_mixed_with_their_columns(spark):
 @pytest.mark.parametrize("texts", [(), (None, "")])
 def test_a_corpus_without_words_gives_an_empty_mix(spark, texts):
     table = documents(spark, *texts)
-    assert mixing.mix(table, production_rates(table)).isEmpty()
+    assert mixing.mix(table, production_rates(mixing.document_sizes(table))).isEmpty()
