@@ -1,14 +1,14 @@
 """From raw documents to a training mix, in five stages.
 
 A stage takes the session, all documents that the stage before it kept, and the data folder. Its result is stored before
-the next one starts, so a lost executor costs only tasks of one stage. Every stage passes all columns on, extra ones too.
-Nulls, empty and long texts, ties, repeated rows and empty tables are treated as each operator's module describes.
+the next one starts, so a lost executor costs only tasks of one stage. Every stage passes all columns on, extra ones
+too. Nulls, empty and long texts, ties, repeated rows and empty tables are treated as each operator's module describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm.decontamination import drop_contaminated
-from skyledger.llm.mixing import mix
+from skyledger.llm.mixing import document_sizes, mix
 from skyledger.llm.near_duplicates import drop_near_duplicates
 from skyledger.llm.quality_rules import keep_passing
 from skyledger.llm.queries import production_rates, read_table
@@ -38,7 +38,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Emit each document as often as its source's weight asks, up to three times, with its `copy_number`."""
-    return mix(docs, production_rates(docs))
+    return mix(docs, production_rates(document_sizes(docs)))
 
 
 STAGES = [
