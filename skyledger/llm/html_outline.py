@@ -21,10 +21,10 @@ _IMPLIED_ENDS["tr"] = ("td", "th", "tr")
 # Tags, and words in classes, ids and roles, by which authors mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement alert alertdialog banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies dialog footer gdpr header masthead menu menubar modal nav navbar navigation
-    newsletter notice pager pagination popup promo related replies reply search share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert adverts advertisement alert alertdialog banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu menubar modal nav navbar
+    navigation newsletter notice pager pagination popup promo related replies reply search share sharing sidebar signup
+    social sponsor sponsored subscribe toolbar widget""".split()
 )
 
 _MARKUP = re.compile(
@@ -37,6 +37,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TELLING = re.compile("class|id|role|style")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_ARTICLE_HEADER = re.compile(r"(?:article|content|entry|post|story)[-_]+header")
 _STATE_OR_TOPIC = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*|\d+")
 
 
@@ -71,9 +72,13 @@ def _read_attributes(tag: str, attributes: str) -> tuple[str, frozenset[str], bo
     if not _TELLING.search(attributes := attributes.lower()):
         return tag, marks, False
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = _STATE_OR_TOPIC.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    # The id of a heading is mostly made from its text.
+    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = _STATE_OR_TOPIC.sub("", " ".join(values.get(name, "") for name in naming))
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     marks |= _FURNITURE_WORDS.intersection(re.findall("[a-z]+", names))
+    if _ARTICLE_HEADER.search(names):
+        marks -= {"header"}
     return " ".join([tag, *sorted(names.split())]), marks, bool(hidden)
 
 
@@ -116,13 +121,20 @@ class _Reader:
         while (innermost := elements[self.open[-1][0]].tag) == "p" or innermost in HEADINGS or innermost in ended:
             self.close_innermost()
         label, marks, hidden = _read_attributes(tag, attributes)
-        if marks and self.open_tags["article"]:
+        if marks and (self.open_tags["article"] or self.open_tags["main"]):
             marks -= {"header"}
         parent, parent_hidden = self.open[-1]
         self.open.append((len(elements), hidden or parent_hidden))
         self.open_tags[tag] += 1
         elements.append(Element(parent, tag, label, marks))
 
+    def hides_text(self, tag: str, attributes: str) -> bool:
+        """Inside a skipped element only its like matter, to find its end. In code, "comment" marks no furniture."""
+        if self.skipped:
+            return tag == self.skipped[-1][0]
+        _, marks, hidden = _read_attributes(tag, attributes)
+        return tag in _NOT_TEXT or hidden or bool(marks) and not self.open_tags["pre"]
+
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self.start_block(tag, attributes)
@@ -132,7 +144,7 @@ class _Reader:
             self.end_block()
         elif tag in _VOID or tag in _PAGE or (tag != "a" and attributes.endswith("/")):
             return
-        elif tag == self.skipped[-1][0] if self.skipped else tag in _NOT_TEXT or any(_read_attributes(tag, attributes)[1:]):
+        elif self.hides_text(tag, attributes):
             self.skipped.append((tag, len(self.open)))
         elif tag == "a" and "href" in attributes.lower():
             self.link_depth = len(self.open)

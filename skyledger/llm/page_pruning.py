@@ -11,6 +11,8 @@ _ATTENUATION = 0.9
 _MAIN_SHARE = 0.7
 # An article element without the headline must have this much of the page's information, or it is a teaser.
 _ARTICLE_SHARE = 0.3
+# The importance from which a node's text differs between pages more than it repeats.
+_VARIED = 0.5
 
 # Unstyled running text. It goes only with its branch, since good articles repeat headings and sentences.
 _PROSE = HEADINGS | {"p", "pre", "blockquote", "li", "dt", "dd", "tr", "td", "th"}
@@ -74,6 +76,14 @@ class _Page:
         places = (place for place, found in enumerate(self.tags) if found == tag and self.information[place])
         return max(places, key=self.information.__getitem__, default=None)
 
+    def continues(self, sibling: int, branch: int) -> bool:
+        """Whether an article in `branch` would go on in its sibling: varied running text, or another part like it."""
+        is_alike = self.labels[sibling] == self.labels[branch] != "div"
+        return self.importance[sibling] >= _VARIED and (is_alike or self.tags[sibling] in _PROSE)
+
+    def is_important(self, place: int, limit: float) -> bool:
+        return self.content[place] > 0 and self.importance[place] * self.content[place] >= limit * self.chars[place]
+
     def main_branch(self, headline: int | None) -> int:
         """The article around the headline, or another that matters, or else the branch where information gathers."""
         around = headline or 0
@@ -85,8 +95,7 @@ class _Page:
         main = self.most_informative("main") or 0
         while informative := [child for child in self.children[main] if self.information[child]]:
             best = max(informative, key=self.information.__getitem__)
-            others = [child for child in informative if child != best and self.importance[child] >= 0.5]
-            continued = any(self.tags[child] in _PROSE or self.labels[child] == self.labels[best] != "div" for child in others)
+            continued = any(self.continues(child, best) for child in informative if child != best)
             if continued or not self.children[best] or self.information[best] < _MAIN_SHARE * self.information[main]:
                 break
             main = best
@@ -108,8 +117,7 @@ def kept_elements(
     kept[main] = True
     for place in range(main + 1, len(parents)):
         if kept[parents[place]]:
-            important = page.content[place] and page.importance[place] * page.content[place] >= limit * page.chars[place]
-            kept[place] = bool(important) or labels[place] in _PROSE
-    if headline and page.importance[headline] >= limit:
+            kept[place] = labels[place] in _PROSE or page.is_important(place, limit)
+    if headline and page.is_important(headline, limit):
         kept[headline] = True
     return kept

@@ -20,7 +20,8 @@ UNMARKED = """<div class=k1>The Daily Example, first with the news since long ag
 <div class=k6><p>{legal}</p></div>"""
 
 MARKED = """<html><head><title>Tab</title><style>p{{margin:0}}</style><script>var end="</p>";</script></head>
-<body class=has-sidebar><form><div id=cookie-notice>We use cookies.</div><header><h1>Site</h1><nav><a href=/>Home</a></header>
+<body class=has-sidebar><form><div id=cookie-notice>We use cookies.</div>
+<header><h1>Site</h1><nav><a href=/>Home</a></header>
 <div class="page sidebar-left"><main><article><header><h1><a href=#>{title}</a></h1></header><p><b>{first}<br>
 <div class="ad slot3">{other}</div><!-- <p>draft</p> --><p>{second}<span hidden>unseen</span><button>Share</button>
 <section id=comments><article><p>{legal}</article></section></article>
@@ -57,6 +58,12 @@ def test_marked_furniture_goes_even_from_a_lone_page(spark, count):
     assert extracted(spark, rows) == ["\n\n".join(parts) for _, parts in pages]
 
 
+def test_words_that_mark_furniture_are_harmless_within_an_article(spark):
+    html = """<div class=post><div class=post-header><h1>Title</h1></div><h2 id=social-search>Part</h2>
+        <pre>x = 1 <span class=comment># one</span></pre><p>Text<span class=share>Tell a friend</span></div>"""
+    assert extracted(spark, [(1, "http://code.example", html)]) == ["Title\n\nPart\n\nx = 1 # one\n\nText"]
+
+
 def test_a_site_of_copies_keeps_its_article(spark):
     html, parts = filled(MARKED, 1)
     rows = [(seed, "http://mirror.example/", f"{html}<!-- served {seed // 2} -->") for seed in range(6)]
