@@ -16,8 +16,9 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` of the links (`node`, `partner`) with its `component`, the smallest node that it can reach.
 
-    Every pass merges each node into its smallest neighbour, and stores the links that are left between the merged nodes.
-    Nodes should be hashes: in random order the graph shrinks by a steady factor, and a star is gone in two passes.
+    Every pass merges each node into its smallest neighbour, and stores the links that are left between the merged
+    nodes. Nodes should be hashes: in random order the graph shrinks by a steady factor, and a star is gone in two
+    passes.
     """
     contractions = []
     while not links.isEmpty():

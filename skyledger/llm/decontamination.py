@@ -24,7 +24,8 @@ _TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+)*+|[%$€£¥°]"
 
 # Words that stand for a number, words and signs that are units, and pronouns that change along with a name.
 _NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million""".split()
+    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million
+    billion""".split()
 _UNITS = """% percent $ € £ ¥ dollar dollars cent cents euro euros yen ° degree degrees
     mm cm km meter meters metre metres centimeters centimetres kilometers kilometres inch inches foot feet yard yards
     mile miles mph mg kg gram grams kilogram kilograms ton tons ounce ounces oz pound pounds lb lbs
@@ -97,7 +98,8 @@ def _benchmark_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     literals = F.size(F.filter("kinds", lambda kind: ~kind.isin(NUMBER, NAME, UNIT)))
     windows = _windows(sized, matching.window).where(literals >= matching.min_literals)
     renamed = windows.withColumnsRenamed({"start": "item_start", "values": "item_values"})
-    return lookup_table(renamed.distinct(), 64 + 32 * matching.window + 2 * F.octet_length(F.concat_ws("", "item_values")))
+    row_bytes = 64 + 32 * matching.window + 2 * F.octet_length(F.concat_ws("", "item_values"))
+    return lookup_table(renamed.distinct(), row_bytes)
 
 
 def _consistent(slots: Column) -> Column:

@@ -79,7 +79,7 @@ def passage_digests(text: Column) -> Column:
 def licence_digests(catalogue: DataFrame) -> DataFrame:
     """One `licence` and `category` for each `digest` of a catalogue's texts. Texts without a word are left out."""
     worded = catalogue.where(canonical_lines(F.col("text")).rlike(r"\S"))
-    by_digest = worded.select(passage_digests(F.col("text"))[0].alias("digest"), "licence", "category").groupBy("digest")
+    by_digest = worded.withColumn("digest", passage_digests(F.col("text"))[0]).groupBy("digest")
     return by_digest.agg(F.min(F.struct("licence", "category")).alias("known")).select("digest", "known.*")
 
 

@@ -7,10 +7,10 @@
 4. All candidate pairs that this leaves open are compared in tiles, so no bucket is capped.
 5. Links are confirmed on full shingle sets, and their connected components are the groups.
 
-Words lie between ASCII white space, with A-Z in lower case. A text with fewer words than a shingle is one shingle. A null
-or blank text has none, is linked with nothing and is kept. Texts of any length are used whole. Of each group, the row
-with the smallest id is kept: null ids come last, and of rows that tie or repeat, exactly one is kept. An empty table
-gives an empty result. Other columns take no part, whatever their names.
+Words lie between ASCII white space, with A-Z in lower case. A text with fewer words than a shingle is one shingle. A
+null or blank text has none, is linked with nothing and is kept. Texts of any length are used whole. Of each group, the
+row with the smallest id is kept: null ids come last, and of rows that tie or repeat, exactly one is kept. An empty
+table gives an empty result. Other columns take no part, whatever their names.
 """
 
 from collections.abc import Iterator
@@ -60,7 +60,8 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     crowded = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     shared = materialize(entries.join(lookup_table(crowded, 48), "bucket"))
     centrality = lookup_table(shared.groupBy("node").agg(F.sum(F.col("members") - 1).alias("centrality")))
-    leaders = shared.join(centrality, "node").groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("leader"))
+    leader = F.max(F.struct("centrality", "node")).alias("leader")
+    leaders = shared.join(centrality, "node").groupBy("bucket").agg(leader)
     return (
         shared.join(leaders, "bucket")
         .groupBy("node")

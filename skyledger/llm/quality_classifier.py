@@ -3,7 +3,8 @@
 1. In each half of the rows, a logistic model learns to tell trusted from unlabelled texts, and scores the other half.
 2. Where scores are highest, unlabelled texts are all good, so their share there over the trusted texts' share
    estimates the class prior (best-bin estimation, Garg et al., 2021). The shares are counted over all rows.
-3. With that prior, the final model minimises the non-negative unbiased risk under the sigmoid loss (Kiryo et al., 2017).
+3. With that prior, the final model minimises the non-negative unbiased risk under the sigmoid loss
+   (Kiryo et al., 2017).
 
 A score depends on the text alone, which is used whole at any length; null is scored as empty. Every input row gives one
 score, whether ids are null or rows repeat, and equal texts score alike. Without a trusted or without an unlabelled text

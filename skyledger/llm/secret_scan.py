@@ -46,8 +46,10 @@ class CharacterClass:
         return f"[{re.escape(self.alphabet)}]{{{self.window},}}"
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+
 KNOWN_SHAPES = (
-    KnownShape("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    KnownShape("assign", _ASSIGNMENT, group=2, min_length=6),
     KnownShape("access", r"AKIA[A-Z0-9]{16,}"),
     KnownShape("hex", r"[0-9a-f]{24,}"),
 )

@@ -3,13 +3,14 @@
 The DOMs of a host are merged: elements with the same path of tags and classes are one node. What a site repeats on its
 pages is template, and what varies is content, so a node's importance comes from two entropies: that of its styles (the
 sequences of its children) and that of each of its texts over the pages. Each page then loses its unimportant branches.
-Links and marked furniture, such as <nav> or class="ad", add no importance, which covers adverts and comments that differ
-on every page, and hosts with too few pages to tell.
+Links and marked furniture, such as <nav> or class="ad", add no importance, which covers adverts and comments that
+differ on every page, and hosts with too few pages to tell.
 
 The tree is a table of nodes made by aggregation, so a host of any size is spread over the cluster. Null or empty HTML
 gives an empty text, and HTML of any length or depth is read whole. Pages without a host each form a site of their own.
 Every input row gives one row, whether ids are null or rows repeat; repeated HTML counts as one page of its site. Of
-branches that tie, one is chosen by its place in the page. An empty table gives an empty result. Other columns are ignored.
+branches that tie, one is chosen by its place in the page. An empty table gives an empty result. Other columns are
+ignored.
 """
 
 from collections import Counter
@@ -102,7 +103,7 @@ def style_tree(outlines: DataFrame) -> DataFrame:
         F.sum("pages").alias("pages"), F.count("*").alias("styles"), spread.alias("style_spread")
     )
 
-    texts = F.transform("block_texts", lambda text: F.struct(F.xxhash64(text).alias("hash"), F.length(text).alias("chars")))
+    texts = F.expr("transform(block_texts, text -> struct(xxhash64(text) AS hash, length(text) AS chars))")
     nodes = F.transform("block_elements", lambda element: F.col("nodes")[element])
     blocks = outlines.select("page", F.inline(F.arrays_zip(nodes.alias("node"), texts.alias("text"), "block_content")))
     per_text = blocks.groupBy("node", "text.hash", "text.chars", "block_content").agg(pages())

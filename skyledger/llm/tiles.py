@@ -97,8 +97,8 @@ def _spanning_links(tile: pa.Table, scheme: MinHash) -> pa.Table:
 def link_groups(members: DataFrame, sets: DataFrame, scheme: MinHash, block_weight: int) -> DataFrame:
     """Confirmed links (`node`, `partner`, `group`) that connect whatever all similar pairs of a group would connect.
 
-    A row of `members` puts a `node`, with its `n_shingles` and `signature`, into a `group`. Members of one `circle` need
-    no comparing, and those with one `label` are known to be connected. `sets` has the `shingles` of each `node`.
+    A row of `members` puts a `node`, with its `n_shingles` and `signature`, into a `group`. Members of one `circle`
+    need no comparing, and those with one `label` are known to be connected. `sets` has the `shingles` of each `node`.
     """
     tiles = _tiles(members, block_weight)
     shortlisted = tiles.groupBy(*_TILE).applyInArrow(lambda tile: _shortlist(tile, scheme), tiles.schema)

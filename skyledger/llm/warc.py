@@ -1,12 +1,12 @@
 """Write pages to web archives, and read archives whose records may be segmented across files.
 
-Writing: of pages with equal payloads, the one with the smallest id (null last, ties by URL) is a response and the others
-revisit it. Bodies are chunked, and long records are cut into segments. Null HTML is an empty payload, and a null URL is
-written as about:blank. Repeated rows give equal records with one record id. An empty table gives no records. Other
-columns are ignored, whatever their names.
+Writing: of pages with equal payloads, the one with the smallest id (null last, ties by URL) is a response and the
+others revisit it. Bodies are chunked, and long records are cut into segments. Null HTML is an empty payload, and a null
+URL is written as about:blank. Repeated rows give equal records with one record id. An empty table gives no records.
+Other columns are ignored, whatever their names.
 
-Reading: whole records are decoded where they are read. Only segments are shuffled, by the id of their first record, so a
-group is one record however popular its payload. A damaged record has a `fault` and no payload, and stops nothing.
+Reading: whole records are decoded where they are read. Only segments are shuffled, by the id of their first record, so
+a group is one record however popular its payload. A damaged record has a `fault` and no payload, and stops nothing.
 """
 
 import re
@@ -94,7 +94,8 @@ def _page_records(page: tuple, date: str, segment_bytes: int) -> Iterator[bytes]
     }
     if revisits:
         fields |= {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": _record_id(first_id, first_url, digest)}
-    return _segmented(fields, _HTTP_HEADER + (b"" if revisits else encode_chunked(payload, _CHUNK_BYTES)), segment_bytes)
+    body = b"" if revisits else encode_chunked(payload, _CHUNK_BYTES)
+    return _segmented(fields, _HTTP_HEADER + body, segment_bytes)
 
 
 def _open_member(record: bytes) -> bytes:
@@ -150,8 +151,9 @@ def _decoded(fields: dict[str, str], block: bytes | None, fault: str | None = No
     payload = http_payload(block) if fields.get("content-type", "").startswith("application/http") else block
     if payload is None:
         return *described, None, stated, "broken chunks"
-    digest = payload_digest(payload)
-    return (*described, payload, digest, None) if stated in (None, digest) else (*described, None, stated, "wrong digest")
+    if stated not in (None, digest := payload_digest(payload)):
+        return *described, None, stated, "wrong digest"
+    return *described, payload, digest, None
 
 
 def _whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +184,7 @@ def _reassembled(segments: DataFrame) -> DataFrame:
     segment = F.struct(F.col("number").try_cast("int").alias("number"), "block")
     records = segments.groupBy("origin").agg(
         F.first("fields", ignorenulls=True).alias("fields"),
-        F.array_distinct(F.sort_array(F.collect_list(segment))).alias("parts"),
+        F.array_distinct(F.sort_array(F.collect_set(segment))).alias("parts"),
         F.max(F.col("total").try_cast("long")).alias("total"),
     )
     complete = F.col("total").isNotNull() & (F.col("parts.number") == F.sequence(F.lit(1), F.size("parts")))
@@ -209,7 +211,8 @@ def page_index(records: DataFrame) -> DataFrame:
 
     A revisit has the size of the response that it refers to, and that response's page id.
     """
-    sized = records.withColumns({"page_id": F.col("page_id").try_cast("long"), "bytes": F.length("payload").cast("long")})
+    size = F.length("payload").cast("long")
+    sized = records.withColumns({"page_id": F.col("page_id").try_cast("long"), "bytes": size})
     index = materialize(sized.drop("payload", "url").distinct()).alias("record")
     responses = index.where("record_type = 'response'").alias("response")
     # Responses join on their own id rather than all on null, which would send them to one task.

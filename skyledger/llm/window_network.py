@@ -8,7 +8,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Shape:
-    """`radius` tokens on either side, out of `inputs` different ones, are embedded, joined and fed to a hidden layer."""
+    """`radius` tokens on either side, out of `inputs` different ones, are embedded and feed one hidden layer."""
 
     radius: int = 2
     inputs: int = 4096

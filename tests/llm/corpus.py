@@ -12,8 +12,9 @@ from skyledger.operators.counting import literal_rows
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that the operators use for their own columns.
-CLASHING_NAMES = """bit copies copy_number count digest document features first kept measured node place rate rates redacted
-    row_id score size source_size spans start target template text_hash tokens weight width written""".split()
+CLASHING_NAMES = """bit copies copy_number count digest document features first identity kept measured node place rate
+    rates redacted row_id score seed size source_size spans start target template text_hash tokens weight width
+    written""".split()
 
 _SYLLABLES = "ba do fi gu ha je ki lo mu na pe ri so tu vä wé".split()
 
@@ -26,7 +27,8 @@ def prose(seed: int, count: int) -> str:
     """Sentences of invented words, which share next to nothing with those of another seed."""
     draw, sentences = random.Random(seed), []
     while count > 0:
-        words = ["".join(draw.choices(_SYLLABLES, k=draw.randint(1, 4))) for _ in range(min(count, draw.randint(6, 14)))]
+        length = min(count, draw.randint(6, 14))
+        words = ["".join(draw.choices(_SYLLABLES, k=draw.randint(1, 4))) for _ in range(length)]
         sentences.append(" ".join(words).capitalize() + draw.choice([". ", ". ", ".\n"]))
         count -= len(words)
     return "".join(sentences).strip()

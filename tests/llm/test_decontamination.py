@@ -15,8 +15,8 @@ SHORT = "which river is the longest?"
 
 
 def benchmark(spark, *extra):
-    items = [(1, QUESTION), (2, PASSAGE), (2, PASSAGE), (3, SHORT), (4, None), (5, ""), (6, "1 2 3 4 5 6 7 8 9"), *extra]
-    return literal_rows(spark, items, "item_id long, text string")
+    items = [(1, QUESTION), (2, PASSAGE), (2, PASSAGE), (3, SHORT), (4, None), (5, ""), (6, "1 2 3 4 5 6 7 8 9")]
+    return literal_rows(spark, [*items, *extra], "item_id long, text string")
 
 
 def verdicts(spark, *passages):
@@ -43,7 +43,8 @@ def test_other_values_count_only_if_they_are_filled_in_consistently(spark):
     consistent = TEMPLATE.format("Jon", "seven", "km", "Ava", "Jon", 12, "km", "Jon", "Ava")
     new_people = TEMPLATE.format("Jon", 7, "km", "Ava", "Lee", 12, "km", "Kim", "Ava")
     one_person = TEMPLATE.format("Jon", 7, "km", "Jon", "Jon", 12, "km", "Jon", "Jon")
-    assert verdicts(spark, QUESTION, consistent, new_people, one_person) == [(1, False), (1, True), *[(None, False)] * 2]
+    found = verdicts(spark, QUESTION, consistent, new_people, one_person)
+    assert found == [(1, False), (1, True), (None, False), (None, False)]
 
 
 def test_short_overlaps_and_rows_of_figures_are_clean(spark):

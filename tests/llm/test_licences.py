@@ -22,7 +22,8 @@ def scanned(spark, *texts, catalogue=None):
 
 
 def test_the_canonical_form_has_only_the_words_of_the_terms(spark):
-    text = " * Copyright (C) 2020 Ada Example\r\n * All rights reserved.\n1. This LICENCE & the above\ncopyright notice, v2.0!"
+    text = " * Copyright (C) 2020 Ada Example\r\n * All rights reserved.\n"
+    text += "1. This LICENCE & the above\ncopyright notice, v2.0!"
     canonical = b"this license and the above copyright notice v2 0"
     assert values_of(scanned(spark, text), "canonical_sha256") == [hashlib.sha256(canonical).hexdigest()]
 

@@ -77,7 +77,7 @@ def test_estimates_are_corrected_for_chance_agreement(bits, shared):
 
 def test_components_of_a_long_path_and_a_large_star(spark):
     partner = F.when(F.col("id") < 300, F.col("id") + 1).otherwise(-1)
-    links = spark.range(3000).where("id != 300").select(F.xxhash64("id").alias("node"), F.xxhash64(partner).alias("partner"))
+    links = spark.range(3000).where("id != 300").select(F.xxhash64("id"), F.xxhash64(partner)).toDF("node", "partner")
     groups = connected_components(links).groupBy("component").agg(F.count("*"), F.min("node") == F.col("component"))
     assert_rows(groups.drop("component"), [(301, True), (2700, True)])
 

@@ -49,7 +49,8 @@ def test_features_do_not_depend_on_neighbouring_texts():
 
 def test_odd_rows_each_get_a_score(spark):
     features = classifier.document_features(with_clashing_columns(identified(spark, odd_rows())))
-    scores = rows_of(classifier.score_quality(features, classifier.fit_quality_model(features.where("doc_id = 4"), features)))
+    model = classifier.fit_quality_model(features.where("doc_id = 4"), features)
+    scores = rows_of(classifier.score_quality(features, model))
     assert sorted((doc_id for doc_id, _ in scores), key=str) == sorted((row[0] for row in odd_rows()), key=str)
     assert all(0 <= score <= 1 for _, score in scores) and dict(scores)[0] == dict(scores)[1]
 

@@ -15,7 +15,8 @@ from skyledger.operators.counting import literal_rows
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support.results import assert_rows, rows_of
 
-CHUNKED = b"HTTP/1.1 200 OK\r\nTRANSFER-ENCODING: Chunked\r\n\r\n4;note=x\r\nWiki\r\nA\r\npedia\r\n\r\n\xff\r\n0\r\nA: b\r\n\r\n"
+CHUNKED = b"HTTP/1.1 200 OK\r\nTRANSFER-ENCODING: Chunked\r\n\r\n"
+CHUNKED += b"4;note=x\r\nWiki\r\nA\r\npedia\r\n\r\n\xff\r\n0\r\nA: b\r\n\r\n"
 
 
 def archived(spark, folder, rows, **options):
@@ -40,7 +41,8 @@ def segment(name, number, block, total=None, **fields):
 def test_any_payload_survives_the_round_trip(spark, tmp_path, segment_bytes):
     draw = random.Random(6)
     pieces = ["\r", "\n", "\r\n", "\r\n\r\n", "WARC/1.1\r\n", "Content-Length: 3", "0\r\n\r\n", "\0", "é😀", "text"]
-    texts = [f"{seed}" + "".join(draw.choices(pieces, k=draw.randrange(80))) for seed in range(200)] + [prose(1, 20_000)]
+    texts = [f"{seed}" + "".join(draw.choices(pieces, k=draw.randrange(80))) for seed in range(200)]
+    texts.append(prose(1, 20_000))
     rows = [(page_id, f"http://a.example/{page_id}", text) for page_id, text in enumerate(texts)]
     records = archived(spark, tmp_path, rows, segment_bytes=segment_bytes)
     expected = [(str(page_id), url, text.encode(), sha1(text.encode()), None) for page_id, url, text in rows]
@@ -54,13 +56,14 @@ def test_every_record_is_a_gzip_member_of_its_own(spark, tmp_path):
         member = zlib.decompressobj(wbits=31)
         records.append(member.decompress(data))
         data = member.unused_data
-    assert [record.split(b"\r\n")[1] for record in records] == [b"WARC-Type: response"] + [b"WARC-Type: continuation"] * 2
+    assert [record.split()[2] for record in records] == [b"response", b"continuation", b"continuation"]
     assert all(record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n") for record in records)
     assert b"WARC-Target-URI: http://a.example/x%20y%0D%0AFake:%20field\r\n" in records[0]
 
 
 def test_copies_revisit_the_smallest_id_and_odd_rows_are_kept(spark, tmp_path):
-    rows = [(7, "a", "é"), (3, None, "é"), (3, None, "é"), (None, "b", "é"), (5, "c", None), (6, "d", ""), (6, "d", "x")]
+    rows = [(7, "a", "é"), (3, None, "é"), (3, None, "é"), (None, "b", "é")]
+    rows += [(5, "c", None), (6, "d", ""), (6, "d", "x")]
     assert_rows(
         page_index(archived(spark, tmp_path, rows)).drop("fault"),
         [
@@ -75,7 +78,8 @@ def test_copies_revisit_the_smallest_id_and_odd_rows_are_kept(spark, tmp_path):
 
 
 def test_small_copies_can_stay_responses(spark, tmp_path):
-    records = archived(spark, tmp_path, [(1, "", "ab"), (2, "", "ab"), (3, "", "abc"), (4, "", "abc")], min_revisit_bytes=3)
+    rows = [(1, "", "ab"), (2, "", "ab"), (3, "", "abc"), (4, "", "abc")]
+    records = archived(spark, tmp_path, rows, min_revisit_bytes=3)
     assert rows_of(records.where("record_type = 'revisit'"), "page_id") == [("4",)]
 
 
