@@ -16,7 +16,7 @@ _BLOCK = (*LOCATION, "block")
 
 
 def _place_in_window(run: LoadRun) -> Column:
-    """A row's cleaned location, and the `block` and `bit` of its day; null unless it has both and lies in the window."""
+    """A row's cleaned location, and the `block` and `bit` of its day; null without either, or outside the window."""
     offset = f"datediff(date(obs_time), DATE '{run.first_day}')"
     block, bit = F.expr(f"{offset} div {_BLOCK_DAYS}"), F.expr(f"shiftleft(1L, {offset} % {_BLOCK_DAYS})")
     is_placed = F.to_date("obs_time").between(run.first_day, run.last_day) & F.concat(*LOCATION).isNotNull()

@@ -7,8 +7,8 @@ WITH fetched AS (
 ), held AS (
     SELECT DISTINCT city, country_code, date_key, true AS is_held FROM cleaned_deliveries
 ), wanted AS (
-    SELECT DISTINCT city, country_code, unnest(generate_series(DATE '2019-02-28', DATE '2024-02-29', INTERVAL 1 DAY))::DATE
-           AS date_key
+    SELECT DISTINCT city, country_code,
+           unnest(generate_series(DATE '2019-02-28', DATE '2024-02-29', INTERVAL 1 DAY))::DATE AS date_key
     FROM configured_locations
 )
 SELECT city, country_code,

@@ -11,7 +11,8 @@ WITH arrivals AS (
     LEFT JOIN stg_holidays AS entry USING (date_key, country_code)
 )
 SELECT row_number() OVER (
-           ORDER BY is_new, IF(is_new, arrived_at, NULL), date_key, city, country_code, holiday_name, is_holiday, holiday_id
+           ORDER BY is_new, IF(is_new, arrived_at, NULL),
+                    date_key, city, country_code, holiday_name, is_holiday, holiday_id
        ) AS fact_id,
        date_key, location_id, coalesce(holiday_id, 0) AS holiday_id, city, country_code,
        temperature_2m_max, temperature_2m_min, precipitation_sum, is_holiday, holiday_name,

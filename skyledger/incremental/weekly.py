@@ -91,10 +91,12 @@ class WeeklyStar:
             .agg(F.max(F.struct(*PRECEDENCE)).alias("winner"), F.min("_ingested_at").alias("arrived_at"))
             .select(*LOCATION_DAY, "winner.*", "arrived_at")
         )
-        months, fact = delivered.withColumns({"year": F.year("date_key"), "month": F.month("date_key")}), self.fact.read()
+        fact = self.fact.read()
+        months = delivered.withColumns({"year": F.year("date_key"), "month": F.month("date_key")})
         in_years = fact.where(F.col("year").isin(years_in(months, F.col("year"))))
         touched = materialize(matching(in_years, months, _LOCATION_MONTH))
-        added = self._numbered(not_matching(delivered, touched, LOCATION_DAY), fact.agg(F.max("fact_id")).first()[0] or 0)
+        last_id = fact.agg(F.max("fact_id")).first()[0] or 0
+        added = self._numbered(not_matching(delivered, touched, LOCATION_DAY), last_id)
         changes = materialize(_corrected(touched, delivered).unionByName(added).select(fact.columns))
         self.fact.put(changes)
         current = not_matching(touched, changes, ["fact_id"]).unionByName(changes)
@@ -112,8 +114,8 @@ class WeeklyStar:
     def _store_marts(self, whole_months: DataFrame, whole_days: DataFrame) -> None:
         """Replace the totals of these months and the events of these days, and make the small marts anew from those."""
         spark = self.warehouse.spark
-        parts = [(self.totals, marts.monthly_totals(whole_months)), (self.events, marts.extreme_weather_events(whole_days))]
-        side_by_side(spark, lambda part: part[0].put(part[1]), parts)
+        parts = {self.totals: marts.monthly_totals(whole_months), self.events: marts.extreme_weather_events(whole_days)}
+        side_by_side(spark, lambda table: table.put(parts[table]), parts)
         sums = self.totals.read()
         holidays = self.events.read().withColumnsRenamed(marts.EVENT_MEASURES).withColumn("is_holiday", F.lit(True))
         made = {name: mart(sums) for name, mart in _MARTS_OF_TOTALS.items()}

@@ -20,8 +20,8 @@ def _sum_before(column: str, window: Window) -> Column:
 def _bucket_offsets(rows: DataFrame, day: str, max_bucket_rows: int) -> DataFrame:
     """Per bucket: whether it is `_oversized`, and what to add to the numbers that its rows get.
 
-    Ordinary buckets are numbered one by one, so they skip all earlier rows. The oversized ones are numbered together, so
-    they skip only the ordinary rows. A single task sees one row per day, or the buckets of one day.
+    Ordinary buckets are numbered one by one, so they skip all earlier rows. The oversized ones are numbered together,
+    so they skip only the ordinary rows. A single task sees one row per day, or the buckets of one day.
     """
     size = F.sum(COPIES)
     oversized = (size > max_bucket_rows) | (size > MODEST_GROWTH * F.count("*"))
@@ -30,11 +30,11 @@ def _bucket_offsets(rows: DataFrame, day: str, max_bucket_rows: int) -> DataFram
     )
     kinds = ("all", "ordinary")
     days = buckets.groupBy(day).agg(*(F.sum(kind).alias(kind) for kind in kinds))
-    earlier_days = days.select(day, *(_sum_before(kind, Window.orderBy(day)).alias(f"earlier_{kind}") for kind in kinds))
+    earlier = days.select(day, *(_sum_before(kind, Window.orderBy(day)).alias(f"earlier_{kind}") for kind in kinds))
     in_day = Window.partitionBy(day).orderBy("_block")
     before = {kind: F.col(f"earlier_{kind}") + _sum_before(kind, in_day) for kind in kinds}
     offset = F.when(F.col("_oversized"), before["ordinary"]).otherwise(before["all"])
-    return materialize(buckets.join(earlier_days, day).select(day, "_block", "_oversized", offset.alias("_offset")))
+    return materialize(buckets.join(earlier, day).select(day, "_block", "_oversized", offset.alias("_offset")))
 
 
 def number_in_buckets(

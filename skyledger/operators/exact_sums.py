@@ -1,8 +1,8 @@
 """Sums and means of doubles, each taken as the decimal that it prints as, without error at any magnitude.
 
-No decimal type spans the doubles, so numbers are written in base 1000: place 0 holds the thousandths, place 1 the units,
-place -1 the millionths. Each place is summed on its own as a long, and the carries are made once per group. Nearly all
-readings are whole thousandths; they go into place 0 undivided and never become text.
+No decimal type spans the doubles, so numbers are written in base 1000: place 0 holds the thousandths, place 1 the
+units, place -1 the millionths. Each place is summed on its own as a long, and the carries are made once per group.
+Nearly all readings are whole thousandths; they go into place 0 undivided and never become text.
 """
 
 from collections.abc import Mapping, Sequence
@@ -55,7 +55,7 @@ def _part_in_place(value: str) -> str:
 
 
 def _carried(measure: str, sign: str, addend: str) -> str:
-    """The whole thousandths of `sign` times the sum, plus `addend`, as digits from the top. Only the first has a sign."""
+    """The whole thousandths of `sign` times the sum, plus `addend`, as digits. The top one bears the sign."""
     held = f"({sign} * part.{measure} + IF(part.place = 0, {addend}, 0) + digits[0])"
     return f"""aggregate(parts, array(0L), (digits, part) ->
         array(({held} - pmod({held}, 1000)) div 1000)

@@ -42,8 +42,8 @@ def _finding(name: str, applies: Column | bool = True) -> Column:
         parts += [words, _WRITTEN_AS[style](F.col(column))] if column else [words]
         if column and column != "subject":
             figures.append(parts[-1])
-    sentence = F.when(F.lit(applies), phrase(*parts))
-    return F.struct(F.lit(name).alias("finding"), F.concat_ws("|", *figures).alias("figures"), sentence.alias("sentence"))
+    sentence = F.when(F.lit(applies), phrase(*parts)).alias("sentence")
+    return F.struct(F.lit(name).alias("finding"), F.concat_ws("|", *figures).alias("figures"), sentence)
 
 
 def _told(rows: DataFrame, subject: Column | str, *findings: Column) -> DataFrame:

@@ -101,7 +101,8 @@ def yearly(weather: DataFrame) -> DataFrame:
         "total_precipitation": Total(RAIN, 1),
         "days_recorded": row_count(),
     }
-    return aggregate_exactly(_finite_measures(weather).withColumn("year", F.year("obs_time")), ["city", "year"], figures)
+    days = _finite_measures(weather).withColumn("year", F.year("obs_time"))
+    return aggregate_exactly(days, ["city", "year"], figures)
 
 
 def monthly(pairs: DataFrame) -> DataFrame:

@@ -13,5 +13,6 @@ SELECT checked.*, number::INT AS panel,
 FROM checked
 CROSS JOIN range(1, 9) AS numbers (number)
 LEFT JOIN figures
-     ON figures.dashboard = checked.dashboard AND figures.city IS NOT DISTINCT FROM checked.city AND figures.panel = number
+     ON figures.dashboard = checked.dashboard AND figures.city IS NOT DISTINCT FROM checked.city
+    AND figures.panel = number
 GROUP BY checked.dashboard, checked.city, number

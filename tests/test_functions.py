@@ -106,7 +106,8 @@ def test_raw_sums_take_doubles_as_they_print_at_any_magnitude(spark, copies):
 
 
 def test_the_largest_and_the_smallest_values_both_decide_a_rounding(spark):
-    groups = {1: Counter([1000000000000.065, -1e12]), 2: Counter([0.005, -1e-20]), 3: Counter([1e300, 3e300, 3e300, 1.5])}
+    groups = {1: Counter([1000000000000.065, -1e12]), 2: Counter([0.005, -1e-20])}
+    groups[3] = Counter([1e300, 3e300, 3e300, 1.5])
     totals = raw_figures(spark, groups | {4: Counter()}).select("key", "total")
     assert_rows(totals, [(1, 0.07), (2, 0.0), (3, 7e300), (4, None)])
 

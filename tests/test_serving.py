@@ -86,7 +86,8 @@ def test_keys_and_dimensions_agree_after_a_build_was_stopped_between_them(spark,
 
     weather = [reading("2021-01-01", 1.0), reading("2021-04-01", 12.0), reading("2021-07-01", 30.0)]
     calendar = [holiday("2021-01-01", "New Year"), holiday("2021-07-01", "Summer")]
-    warehouse = built_warehouse(spark, write_tables(tmp_path, bronze_weather=weather, bronze_holidays=calendar), STAR_MODELS)
+    data_dir = write_tables(tmp_path, bronze_weather=weather, bronze_holidays=calendar)
+    warehouse = built_warehouse(spark, data_dir, STAR_MODELS)
     warehouse.table("bronze", "holidays").append(holiday_frame(spark, holiday("2021-04-01", "April")))
     with stop_before_commit_of(FACT), pytest.raises(BuildError):
         build_warehouse(warehouse, STAR_MODELS)
@@ -190,7 +191,7 @@ def test_records_arrive_in_order_across_files_and_are_numbered_that_way(spark, t
     responses = {}
     for name in exports.SORTED_ENDPOINTS:
         responses[name] = exports.endpoint_response(session, str(tmp_path), name).toArrow().sort_by("position")
-        numbered = [(position, json.loads(record)) for position, record in rows_of(responses[name], "position", "record")]
+        numbered = [(place, json.loads(record)) for place, record in rows_of(responses[name], "position", "record")]
         assert numbered == list(enumerate(records_in(tmp_path / name), 1))
     assert [record["max_temp"] for record in records_in(tmp_path / "timeline")] == list(range(1, len(rows) + 1))
     assert rows_of(responses["per_holiday"], "city", "row_label", "sort_value")[:2] == [

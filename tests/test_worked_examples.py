@@ -92,7 +92,8 @@ def test_freshness_targets_include_their_last_day(run):
     cities = [configured(number, city) for number, city in enumerate("ABCDEE")]
     checked = run("dq_freshness", bronze_weather=earlier, weather_updates=updates, city_config=cities).orderBy("city")
     assert rows_of(checked)[0] == ("A", "XA", day(MAY[5]), datetime(2024, 2, 29, 23), 7, "weekly")
-    assert rows_of(checked, "age_days", "status")[1:] == [(8, "monthly"), (31, "monthly"), (32, "stale"), (None, "never")]
+    _, *others = rows_of(checked, "age_days", "status")
+    assert others == [(8, "monthly"), (31, "monthly"), (32, "stale"), (None, "never")]
 
 
 def test_the_first_valid_response_decides_a_fetch(run):
@@ -164,7 +165,8 @@ def test_a_day_is_the_same_only_if_its_whole_set_of_readings_is(run):
 def test_refetches_cover_both_ends_of_the_window_and_every_gap(run):
     stored = {"bronze_weather": map(reading, ["2019-02-27", "2019-03-02", "2019-03-04"])}
     stored["weather_updates"] = [reading("2024-02-28", None)]
-    plan = run("weather_refetch_plan", city_config=[configured(7), configured(5, "Ashby "), configured(9, "B")], **stored)
+    cities = [configured(7), configured(5, "Ashby "), configured(9, "B")]
+    plan = run("weather_refetch_plan", city_config=cities, **stored)
     assert_rows(
         plan.select("city_id", "start_date", "end_date", "missing_days"),
         [
@@ -200,9 +202,10 @@ def test_significance_counts_repeats_and_survives_no_scatter(run):
     varied = list(map(reading, MAY, [20.0, 25.0, 10.0, 12.0, None]))
     others = [*(reading(d, 0.1, city="Flat") for d in MAY[:4]), *(reading(d, city="Brief") for d in MAY[:3])]
     calendar = [*FOURFOLD, holiday(MAY[1], "Fair")]
+    tested = run("holiday_effect_significance", bronze_weather=varied + others, bronze_holidays=calendar)
     # Holidays 20, 20, 20, 20 and 25 have variance 5; regular days 10 and 12 have variance 2.
     assert_rows(
-        run("holiday_effect_significance", bronze_weather=varied + others, bronze_holidays=calendar).drop("country_code"),
+        tested.drop("country_code"),
         [("Ashby", 5, 2, 10.0, math.sqrt(2), 10 / math.sqrt(2), True), ("Flat", 5, 2, 0.0, 0.0, None, False)],
     )
 
@@ -227,7 +230,8 @@ def test_coverage_counts_repeats_only_as_rows(run):
 
 
 def test_holidays_without_a_high_rank_last_and_are_never_the_coldest(run):
-    weather = [reading(MAY[0], 15.0), reading(MAY[1], 10.0, 2.0), reading(MAY[2], 20.0, rain=1.0), reading(MAY[3], None)]
+    weather = [reading(MAY[0], 15.0), reading(MAY[1], 10.0, 2.0), reading(MAY[2], 20.0, rain=1.0)]
+    weather.append(reading(MAY[3], None))
     calendar = list(map(holiday, MAY, ["b", "B", "B", "A"]))
     assert_rows(
         run("app_holiday_stats", bronze_weather=weather, bronze_holidays=calendar).drop("city"),
