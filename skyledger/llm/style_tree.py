@@ -83,7 +83,7 @@ def page_outlines(pages: DataFrame) -> DataFrame:
         rows = ((*keys, *_tree_columns(site, outline_of(html))) for *keys, site, html in rows_of(batches))
         return batches_of(rows, schema)
 
-    return materialize(named.mapInArrow(parse, from_arrow_schema(schema)))
+    return materialize(named.mapInArrow(parse, from_arrow_schema(schema)), compression="zstd")
 
 
 def style_tree(outlines: DataFrame) -> DataFrame:
