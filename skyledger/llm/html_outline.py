@@ -91,8 +91,10 @@ class _Reader:
         self.link_depth = 0
         self.texts: list[str] = []
         self.link_chars = 0
+        self.after_line_break = False  # a second one leaves a blank line, which ends the block
 
     def text(self, text: str) -> None:
+        self.after_line_break = self.after_line_break and text.isspace()
         if not (self.skipped or self.open[-1][1]):
             self.texts.append(text := unescape(text))
             # A headline often links to its own page, and is no less content for that.
@@ -138,10 +140,11 @@ class _Reader:
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self.start_block(tag, attributes)
+        elif tag == "hr" or tag == "br" and self.after_line_break:
+            self.end_block()
         elif tag == "br":
             self.text(" ")
-        elif tag == "hr":
-            self.end_block()
+            self.after_line_break = True
         elif tag in _VOID or tag in _PAGE or (tag != "a" and attributes.endswith("/")):
             return
         elif self.hides_text(tag, attributes):

@@ -7,15 +7,16 @@ from skyledger.llm.html_outline import HEADINGS, Outline
 
 # The more styles a node has, the more its importance is that of its presentation rather than of its children.
 _ATTENUATION = 0.9
-# A branch that has this much of its parent's information, and is not running text, is where the article lies.
+# The share of its parent's information that makes a branch the place of the article.
 _MAIN_SHARE = 0.7
-# An article element without the headline must have this much of the page's information, or it is a teaser.
-_ARTICLE_SHARE = 0.3
+# The share that is enough if the branch holds the headline or is an article element.
+_HINTED_SHARE = 0.3
 # The importance from which a node's text differs between pages more than it repeats.
 _VARIED = 0.5
 
-# Unstyled running text. It goes only with its branch, since good articles repeat headings and sentences.
-_PROSE = HEADINGS | {"p", "pre", "blockquote", "li", "dt", "dd", "tr", "td", "th"}
+# Without a class, these go only with their branch, since good articles repeat headings, sentences and cells.
+_RUNNING_TEXT = HEADINGS | {"p", "pre", "blockquote"}
+_ITEMS = {"li", "dt", "dd", "tr", "td", "th"}
 
 
 class NodeStatistics(NamedTuple):
@@ -27,6 +28,10 @@ class NodeStatistics(NamedTuple):
     chars: float
     content_chars: float
 
+    def shared_by(self, elements: int) -> "NodeStatistics":
+        """For each of the elements that the node stands for on one page."""
+        return NodeStatistics(*self[:3], self.chars / elements, self.content_chars / elements)
+
 
 def furniture(outline: Outline) -> list[bool]:
     """Which elements lie in marked furniture. A mark does not count on an element that wraps the page's content."""
@@ -76,31 +81,53 @@ class _Page:
         places = (place for place, found in enumerate(self.tags) if found == tag and self.information[place])
         return max(places, key=self.information.__getitem__, default=None)
 
+    def path_to(self, place: int | None) -> list[int]:
+        """The element and those around it, innermost first."""
+        path = []
+        while place:
+            path.append(place)
+            place = self.parents[place]
+        return path
+
     def continues(self, sibling: int, branch: int) -> bool:
         """Whether an article in `branch` would go on in its sibling: varied running text, or another part like it."""
-        is_alike = self.labels[sibling] == self.labels[branch] != "div"
-        return self.importance[sibling] >= _VARIED and (is_alike or self.tags[sibling] in _PROSE)
+        is_alike = self.labels[sibling] == self.labels[branch] and self.labels[branch] not in ("div", "tr", "td")
+        return self.importance[sibling] >= _VARIED and (is_alike or self.tags[sibling] in _RUNNING_TEXT - {"h1"})
 
     def is_important(self, place: int, limit: float) -> bool:
         return self.content[place] > 0 and self.importance[place] * self.content[place] >= limit * self.chars[place]
 
+    def is_widget(self, place: int, limit: float) -> bool:
+        """A minor box that always has the same title, such as "Your views", is template along with its filling."""
+        is_minor = 2 * self.information[place] < self.information[self.parents[place]]
+        is_box = self.tags[place] in ("div", "section") and self.labels[place] != self.tags[place]
+        title = min(self.children[place], default=None)
+        return is_minor and is_box and title is not None and self.content[title] > 0 and self.importance[title] < limit
+
     def main_branch(self, headline: int | None) -> int:
         """The article around the headline, or another that matters, or else the branch where information gathers."""
-        around = headline or 0
-        while around and self.tags[around] != "article":
-            around = self.parents[around]
+        around_headline = self.path_to(headline)
+        if articles := [place for place in around_headline if self.tags[place] == "article"]:
+            return articles[0]
         article = self.most_informative("article")
-        if around or article and self.information[article] >= _ARTICLE_SHARE * self.information[0]:
-            return around or article
-        main = self.most_informative("main") or 0
-        while informative := [child for child in self.children[main] if self.information[child]]:
-            best = max(informative, key=self.information.__getitem__)
-            continued = any(self.continues(child, best) for child in informative if child != best)
-            if continued or not self.children[best] or self.information[best] < _MAIN_SHARE * self.information[main]:
-                break
-            main = best
+        if article and self.information[article] >= _HINTED_SHARE * self.information[0]:
+            return article
+        main, hinted = self.most_informative("main") or 0, set(around_headline)
+        while inner := self._main_child(main, hinted):
+            main = inner
         return main
 
+    def _main_child(self, place: int, hinted: set[int]) -> int | None:
+        def lead(child: int) -> float:
+            needed = _HINTED_SHARE if child in hinted else _MAIN_SHARE
+            return self.information[child] / (needed * self.information[place])
+
+        informative = [child for child in self.children[place] if self.information[child]]
+        best = max(informative, key=lead, default=None)
+        if best is None or lead(best) < 1 or not (self.children[best] or self.tags[best] == "td"):
+            return None
+        return None if any(self.continues(child, best) for child in informative if child != best) else best
+
 
 def kept_elements(
     parents: Sequence[int], labels: Sequence[str], nodes: Sequence[NodeStatistics], min_importance: float
@@ -113,11 +140,13 @@ def kept_elements(
     headline = page.most_informative("h1")
     main = page.main_branch(headline)
     limit = min_importance * page.importance[main]
-    kept = [False] * len(parents)
-    kept[main] = True
+    # Rows and cells right below the main branch lay the page out, and are judged like any other branch.
+    layout = {main, *(child for child in page.children[main] if page.tags[child] == "tr")}
+    kept = [place == main for place in range(len(parents))]
     for place in range(main + 1, len(parents)):
         if kept[parents[place]]:
-            kept[place] = labels[place] in _PROSE or page.is_important(place, limit)
+            is_spared = labels[place] in _RUNNING_TEXT or labels[place] in _ITEMS and parents[place] not in layout
+            kept[place] = is_spared or page.is_important(place, limit) and not page.is_widget(place, limit)
     if headline and page.is_important(headline, limit):
         kept[headline] = True
     return kept

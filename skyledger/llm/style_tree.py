@@ -30,7 +30,7 @@ from skyledger.llm.rows import batches_of, rows_of
 from skyledger.storage.scratch import materialize
 
 # Bare layout elements differ only by their place among their like. All others merge with their like.
-_PLACED = {"div", "section", "table", "td", "ul"}
+_PLACED = {"div", "section", "table", "tr", "td", "ul"}
 
 _OUTLINE = {
     "layout": pa.int64(),
@@ -147,8 +147,8 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.25) -> DataFra
     width = len(NodeStatistics._fields)
 
     def main_text(parents: list, labels: list, nodes: list, figures: list, elements: list, texts: list) -> str:
-        starts = zip(sorted(set(nodes)), range(0, len(figures), width))
-        known = {node: NodeStatistics(*figures[start : start + width]) for node, start in starts}
+        placed = zip(sorted(Counter(nodes).items()), range(0, len(figures), width))
+        known = {node: NodeStatistics(*figures[at : at + width]).shared_by(count) for (node, count), at in placed}
         kept = kept_elements(parents, labels, [known[node] for node in nodes], min_importance)
         return "\n\n".join(text for element, text in zip(elements, texts) if kept[element])
 

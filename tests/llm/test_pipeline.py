@@ -22,6 +22,7 @@ def data_folder(spark, folder, table):
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
+    # Junk, a near copy, a leak and a password, all made up for the test.
     planted = [
         (10, prose(10, 200).upper()),
         (11, prose(10, 200)),

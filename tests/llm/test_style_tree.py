@@ -27,6 +27,15 @@ MARKED = """<html><head><title>Tab</title><style>p{{margin:0}}</style><script>va
 <section id=comments><article><p>{legal}</article></section></article>
 <aside><article><h2>Teaser</h2><p>{other}</article></aside></main></div><footer>&copy; {other}</footer></form>"""
 
+# Layouts without any telling name, in which the readers' varied text outweighs or sits inside the article's box.
+WITH_READERS = [
+    "<div><div><h1>{title}</h1><p>{first}<p>{second}</div><div><p>{other}<p>{other} {other} {other} {other}</div>",
+    "<div class=a><h1>{title}</h1><p>{first}<p>{second}<div class=b><h3>Your views</h3><p>{other}</div></div>",
+    "<div class=a><h1>{title}</h1><div class=b><div>{first}</div><div>{second}</div></div><div class=c>{other}</div>",
+    """<table><tr><td>The Daily Example<tr><td><a href=/>Home</a> <a href=/x>{other}</a>
+       <td><h1>{title}</h1>{first}<br> <br>{second}<td>{other}<tr><td>{legal}</table>""",
+]
+
 
 def line(seed, count):
     return " ".join(prose(seed, count).split())
@@ -51,6 +60,12 @@ def test_what_a_site_repeats_goes_although_nothing_marks_it(spark, monkeypatch,
     assert "Pay us every month." in alone
 
 
+def test_the_article_is_told_from_other_varied_text_by_its_place(spark):
+    pages = [(site, *filled(template, seed)) for site, template in enumerate(WITH_READERS) for seed in range(1, 5)]
+    rows = [(page_id, f"http://site{site}.example", html) for page_id, (site, html, _) in enumerate(pages)]
+    assert extracted(spark, rows) == ["\n\n".join(parts) for *_, parts in pages]
+
+
 @pytest.mark.parametrize("count", [1, 4])
 def test_marked_furniture_goes_even_from_a_lone_page(spark, count):
     pages = [filled(MARKED, seed) for seed in range(1, count + 1)]
