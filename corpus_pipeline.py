@@ -5,6 +5,8 @@ the next one starts, so a lost executor costs only tasks of one stage. Every sta
 too. Nulls, empty and long texts, ties, repeated rows and empty tables are treated as each operator's module describes.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm.decontamination import drop_contaminated
@@ -13,6 +15,7 @@ from skyledger.llm.near_duplicates import drop_near_duplicates
 from skyledger.llm.quality_rules import keep_passing
 from skyledger.llm.queries import production_rates, read_table
 from skyledger.llm.secret_scan import redact_secrets
+from skyledger.session import build_session
 from skyledger.storage.scratch import materialize
 
 
@@ -56,3 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data", help="the folder with the tables documents and benchmark")
+    parser.add_argument("output", help="a new folder for the mix")
+    given = parser.parse_args()
+    run(build_session(), given.data).write.parquet(given.output)
