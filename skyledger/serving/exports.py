@@ -158,13 +158,13 @@ def export_endpoints(
 def endpoint_response(spark: SparkSession, location: str, name: str) -> DataFrame:
     """An exported endpoint as a reader receives it: each `record` with its `position`, city, label and value.
 
-    Lines are counted per piece of a file, and a line's position follows from those counts without a shuffle.
+    Lines are counted per piece of a file, and a line's position follows from those counts without a shuffle. The
+    lines are stored first, because Spark cuts files into other pieces when the cluster changes its size.
     """
     _require_known("endpoint", [name], ENDPOINTS)
     endpoint, piece = ENDPOINTS[name], ["file_name", "file_block_start"]
-    lines = spark.read.text(f"{location}/{name}").select(
-        "value", *(f"_metadata.{column}" for column in piece), F.monotonically_increasing_id().alias("line")
-    )
+    read = spark.read.text(f"{location}/{name}").select("value", *(f"_metadata.{column}" for column in piece))
+    lines = materialize(read.withColumn("line", F.monotonically_increasing_id()))
     pieces = lines.groupBy(*piece).agg(F.count("*").alias("lines"), F.max("line").alias("last_line"))
     shift = F.sum("lines").over(Window.orderBy(F.length("file_name"), *piece)) - F.col("last_line")
     return (

@@ -40,9 +40,9 @@ def _logged_on_days_of(batch: DataFrame, log: StoredTable, day: str) -> DataFram
 
     Logs are split by year and compacted in the order of days, so folders and Parquet statistics skip the others.
     """
-    days = [found for (found,) in batch.select(day).distinct().collect()]
-    listed = ", ".join(f"DATE '{found}'" for found in days) or "NULL"
-    return log.read({found.year for found in days}).where(f"{day} IN ({listed})")
+    days = dict(batch.select(F.unix_date(day), F.year(day)).distinct().collect())
+    listed = ", ".join(f"date_from_unix_date({number})" for number in days) or "NULL"
+    return log.read(set(days.values())).where(f"{day} IN ({listed})")
 
 
 def latest_readings(warehouse: Warehouse, deliveries: DataFrame) -> StreamJob:

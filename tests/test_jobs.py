@@ -146,4 +146,4 @@ def test_archive_neither_repeats_nor_loses_rows_for_any_reader(spark, tmp_path):
     for rows in ([*old, reading("2021-01-01"), reading(None)], old, [late]):
         lifecycle.archive_weather(weather_frame(spark, *rows), archive, 2021)
     assert_rows(spark.read.parquet(archive).drop("data_year"), [*old, late])
-    assert duckdb.sql(f"SELECT count(*) FROM '{tmp_path}/**/*.parquet'").fetchone() == (4,)
+    assert duckdb.sql(f"SELECT count(*) FROM '{tmp_path}/**/*.parquet'").fetchall() == [(4,)]
