@@ -61,7 +61,7 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     shared = materialize(entries.join(lookup_table(crowded, 48), "bucket"))
     centrality = lookup_table(shared.groupBy("node").agg(F.sum(F.col("members") - 1).alias("centrality")))
     leader = F.max(F.struct("centrality", "node")).alias("leader")
-    leaders = shared.join(centrality, "node").groupBy("bucket").agg(leader)
+    leaders = lookup_table(shared.join(centrality, "node").groupBy("bucket").agg(leader))
     return (
         shared.join(leaders, "bucket")
         .groupBy("node")
@@ -107,12 +107,13 @@ def _verdicts(documents: DataFrame, scheme: MinHash, block_weight: int) -> DataF
     grouped = rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT_KEY, "row_id"))
     groups = grouped.groupBy("component").agg(first.alias("first"), F.count("*").alias("group_size"))
-    return grouped.join(groups, "component").select(
+    alone = F.isnull("group_size")
+    return grouped.join(lookup_table(groups.where("group_size > 1"), 96), "component", "left").select(
         *DOCUMENT_KEY,
         "n_shingles",
-        F.col("first.doc_id").alias("component_id"),
-        (F.col("row_id") == F.col("first.row_id")).alias("kept"),
-        "group_size",
+        F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+        (alone | (F.col("row_id") == F.col("first.row_id"))).alias("kept"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
 
 

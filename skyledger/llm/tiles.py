@@ -100,7 +100,9 @@ def link_groups(members: DataFrame, sets: DataFrame, scheme: MinHash, block_weig
     A row of `members` puts a `node`, with its `n_shingles` and `signature`, into a `group`. Members of one `circle`
     need no comparing, and those with one `label` are known to be connected. `sets` has the `shingles` of each `node`.
     """
-    tiles = _tiles(members, block_weight)
+    # Signatures are small for the work they cause, so adaptive execution must not merge their partitions.
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = _tiles(members, block_weight).repartition(partitions, *_TILE)
     shortlisted = tiles.groupBy(*_TILE).applyInArrow(lambda tile: _shortlist(tile, scheme), tiles.schema)
     loaded = sets.join(lookup_table(shortlisted, 128 + 8 * scheme.signature_words), "node")
     schema = "node long, partner long, group long"
