@@ -2,61 +2,62 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.exact import COPIES
 from skyledger.operators.fanout import MODEST_GROWTH, each_copy
-from skyledger.operators.ranking import number_rows, sort_keys
+from skyledger.operators.ranking import number_rows
 from skyledger.storage.scratch import materialize
 
 MAX_BUCKET_ROWS = 2_000_000
 
 
-def _sum_before(column: str, window: Window) -> Column:
-    return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(column)
+def _sum_before(amount: str, window: str) -> str:
+    return f"sum({amount}) OVER ({window} ROWS UNBOUNDED PRECEDING) - {amount}"
 
 
-def _bucket_offsets(rows: DataFrame, day: str, max_bucket_rows: int) -> DataFrame:
-    """Per bucket: whether it is `_oversized`, and what to add to the numbers that its rows get.
+def _buckets(rows: DataFrame, day: str, max_bucket_rows: int) -> DataFrame:
+    """Per bucket: its `size` in rows, and whether it is `_oversized` because they are too many or grow too much."""
+    oversized = f"sum({COPIES}) > least({max_bucket_rows}, {MODEST_GROWTH} * count(*)) AS _oversized"
+    return materialize(rows.groupBy(day, "_block").agg(F.sum(COPIES).alias("size"), F.expr(oversized)))
+
+
+def _offsets(buckets: DataFrame, day: str) -> DataFrame:
+    """What to add to the numbers that a bucket's rows get.
 
     Ordinary buckets are numbered one by one, so they skip all earlier rows. The oversized ones are numbered together,
     so they skip only the ordinary rows. A single task sees one row per day, or the buckets of one day.
     """
-    size = F.sum(COPIES)
-    oversized = (size > max_bucket_rows) | (size > MODEST_GROWTH * F.count("*"))
-    buckets = rows.groupBy(day, "_block").agg(
-        oversized.alias("_oversized"), size.alias("all"), F.when(oversized, 0).otherwise(size).alias("ordinary")
-    )
-    kinds = ("all", "ordinary")
-    days = buckets.groupBy(day).agg(*(F.sum(kind).alias(kind) for kind in kinds))
-    earlier = days.select(day, *(_sum_before(kind, Window.orderBy(day)).alias(f"earlier_{kind}") for kind in kinds))
-    in_day = Window.partitionBy(day).orderBy("_block")
-    before = {kind: F.col(f"earlier_{kind}") + _sum_before(kind, in_day) for kind in kinds}
-    offset = F.when(F.col("_oversized"), before["ordinary"]).otherwise(before["all"])
-    return materialize(buckets.join(earlier, day).select(day, "_block", "_oversized", offset.alias("_offset")))
+    amounts = {"every": "size", "ordinary": "IF(_oversized, 0, size)"}
+    days = buckets.groupBy(day).agg(*(F.expr(f"sum({amount}) AS {kind}") for kind, amount in amounts.items()))
+    earlier = days.selectExpr(day, *(f"{_sum_before(kind, f'ORDER BY {day}')} AS {kind}" for kind in amounts))
+    in_day = f"PARTITION BY {day} ORDER BY _block"
+    before = {kind: f"{kind} + {_sum_before(amount, in_day)}" for kind, amount in amounts.items()}
+    offset = f"IF(_oversized, {before['ordinary']}, {before['every']}) AS _offset"
+    return buckets.join(earlier, day).selectExpr(day, "_block", "_oversized", offset)
 
 
 def number_in_buckets(
     rows: DataFrame, order: Sequence[str], block: Column, name: str, max_bucket_rows: int = MAX_BUCKET_ROWS
 ) -> DataFrame:
-    """Repeat each row by its `copies`, and add a first column that numbers the result in this order from 1.
+    """Repeat each row by its `copies`, and add a first column that numbers the result in this ascending order from 1.
 
     The order starts with a non-null day, and `block` is a number that never falls along it within a day. The rows of a
     day and block are a bucket. Counts give each bucket its first number, so the rows are shuffled once and no range is
     sampled. Only buckets too large for a task, such as a hot location's day, go through `number_rows`.
     """
-    columns, bucket = [column for column in rows.columns if column != COPIES], [order[0], "_block"]
+    columns, (day, *within_day) = [column for column in rows.columns if column != COPIES], order
     blocked = rows.withColumn("_block", block)
-    offsets = _bucket_offsets(blocked, order[0], max_bucket_rows)
-    placed = blocked.join(offsets, bucket)
-    before = F.col("_offset") + _sum_before(COPIES, Window.partitionBy(*bucket).orderBy(*sort_keys(order[1:])))
+    offsets = materialize(_offsets(_buckets(blocked, day, max_bucket_rows), day))
+    placed = blocked.join(offsets, [day, "_block"])
+    in_bucket = f"PARTITION BY {day}, _block ORDER BY {', '.join(f'{key} NULLS LAST' for key in within_day)}"
     numbered = (
         placed.where("NOT _oversized")
-        .withColumn("_before", before)
-        .select(F.expr(f"explode(sequence(_before + 1, _before + {COPIES})) AS {name}"), *columns)
+        .selectExpr("*", f"_offset + {_sum_before(COPIES, in_bucket)} AS _before")
+        .selectExpr(f"explode(sequence(_before + 1, _before + {COPIES})) AS {name}", *columns)
     )
     if offsets.where("_oversized").isEmpty():
         return numbered
     spread = number_rows(each_copy(placed.where("_oversized")), order, name)
-    return numbered.union(spread.select((F.col(name) + F.col("_offset")).alias(name), *columns))
+    return numbered.union(spread.selectExpr(f"{name} + _offset", *columns))

@@ -37,21 +37,18 @@ def _scientific(value: str) -> str:
     return f"CASE WHEN {is_plain} THEN NULL {shortest} END"
 
 
-def _exponent(value: str) -> str:
-    return f"int(substring_index({value}_text, 'e', -1))"
-
-
-def _top_place(value: str) -> str:
-    return f"int(floor({_exponent(value)} / 3) + 1)"
+def _in_base_1000(value: str) -> list[str]:
+    """From the scientific text: the value's `_top` place, and its `_digits` from there on, three to a place."""
+    mantissa, exponent = (f"substring_index({value}_text, 'e', {side})" for side in (1, -1))
+    digits = f"repeat('0', 2 - pmod(int({exponent}), 3)) || replace({mantissa}, '.')"
+    top = f"int(floor(int({exponent}) / 3) + 1)"
+    return [f"{top} AS {value}_top", f"rpad({digits}, {3 * _PLACES}, '0') AS {value}_digits"]
 
 
 def _part_in_place(value: str) -> str:
-    mantissa = f"replace(substring_index({value}_text, 'e', 1), '.')"
-    digits = f"rpad(repeat('0', 2 - pmod({_exponent(value)}, 3)) || {mantissa}, {3 * _PLACES}, '0')"
-    depth = f"({_top_place(value)} - place)"
-    return f"""CASE WHEN {value}_text IS NULL THEN IF(place = 0, bigint(rint({value} * 1000)), 0)
-                    WHEN {depth} BETWEEN 0 AND {_PLACES - 1}
-                    THEN bigint(sign({value})) * bigint(substr({digits}, 3 * {depth} + 1, 3)) END"""
+    return f"""CASE WHEN {value}_top IS NULL THEN IF(place = 0, bigint(rint({value} * 1000)), 0)
+                    WHEN place <= {value}_top AND place > {value}_top - {_PLACES}
+                    THEN bigint(sign({value})) * bigint(substr({value}_digits, 3 * ({value}_top - place) + 1, 3)) END"""
 
 
 def _carried(measure: str, sign: str, addend: str) -> str:
@@ -83,11 +80,12 @@ def aggregate_exactly(rows: DataFrame, keys: Sequence[str], figures: Mapping[str
     others = {name: figure for name, figure in figures.items() if name not in exact}
     others |= {f"{measure}_readings": filled(measure) for measure in measures}
 
-    tops = ", ".join(map(_top_place, measures))
+    tops = ", ".join(f"{measure}_top" for measure in measures)
     places = f"sequence(least({_PLACES - 1}, {tops}) - {_PLACES - 1}, greatest(0, {tops}))"
     per_place = (
         weighted(rows)
-        .withColumns({f"{measure}_text": F.expr(_scientific(measure)) for measure in measures})
+        .selectExpr("*", *(f"{_scientific(measure)} AS {measure}_text" for measure in measures))
+        .selectExpr("*", *(column for measure in measures for column in _in_base_1000(measure)))
         .withColumn("place", F.expr(f"explode(IF(coalesce({tops}) IS NULL, array(0), {places}))"))
         .groupBy(*keys, "place")
         .agg(

@@ -63,13 +63,16 @@ def _report(table: StoredTable, problems: DataFrame, what: str) -> None:
 def load_weather(warehouse: Warehouse, payloads: DataFrame, cities: DataFrame, run: LoadRun) -> bool:
     """Replace `bronze.weather` with the run's rows, and say whether it did: no rows keep the old table.
 
-    The cities that gave no rows are listed in `audit.cities_without_rows`.
+    The entries of the city list that gave no rows are listed in `audit.cities_without_rows`. A location may be listed
+    twice, so the files note which entry each row came from.
     """
     table = warehouse.table("bronze", "weather")
-    table.replace(weather_feed.bronze_weather_rows(payloads, cities, run), token=_token(run), unless_empty=True)
+    rows = weather_feed.bronze_weather_rows(payloads, cities, run, "city_id")
+    table.replace(rows, token=_token(run), unless_empty=True, hidden=["city_id"])
     replaced = table.holds(_token(run))
     if replaced:
-        cities = weather_feed.cities_without_rows(table.read(), payloads, cities, run)
+        answered = warehouse.spark.read.schema("city_id long").parquet(*table.paths())
+        cities = cities.join(answered.distinct(), "city_id", "left_anti")
     silent = cities.select("city_id", *LOCATION, F.lit(run.batch_id).alias("batch_id"))
     _report(warehouse.table("audit", "cities_without_rows"), silent, "configured cities")
     return replaced

@@ -72,7 +72,13 @@ def explode_days(responses: DataFrame) -> DataFrame:
     return days.select(parse_day(F.col("time")).cast("timestamp_ntz").alias("obs_time"), *MEASURES, *kept)
 
 
-def _days_of_cities(payloads: DataFrame, cities: DataFrame, run: LoadRun) -> DataFrame:
+def bronze_weather_rows(payloads: DataFrame, cities: DataFrame, run: LoadRun, *extra: str) -> DataFrame:
+    """The bronze rows of a run: for every configured city, the days of its deciding response.
+
+    If that response is ragged or empty, the city has no rows and no later attempt steps in. Days outside
+    the run's window are dropped; undated and repeated days are left for staging to deal with. `extra` names
+    further columns of the city list to keep.
+    """
     usable = (
         judge_responses(payloads.where(F.col("http_status") == 200))
         .groupBy("city_id")
@@ -81,28 +87,8 @@ def _days_of_cities(payloads: DataFrame, cities: DataFrame, run: LoadRun) -> Dat
         .select("city_id", "response.daily")
     )
     day = F.to_date("obs_time")
-    days = explode_days(usable.join(cities, "city_id").select("daily", *LOCATION, "city_id"))
-    return days.where(F.coalesce(day.between(run.first_day, run.last_day), F.lit(True)))
-
-
-def bronze_weather_rows(payloads: DataFrame, cities: DataFrame, run: LoadRun) -> DataFrame:
-    """The bronze rows of a run: for every configured city, the days of its deciding response.
-
-    If that response is ragged or empty, the city has no rows and no later attempt steps in. Days outside
-    the run's window are dropped; undated and repeated days are left for staging to deal with.
-    """
-    audit = audit_columns(SOURCE_SYSTEM, timestamp_literal(run.run_time))
-    return _days_of_cities(payloads, cities, run).drop("city_id").select("*", *audit)
-
-
-def cities_without_rows(loaded: DataFrame, payloads: DataFrame, cities: DataFrame, run: LoadRun) -> DataFrame:
-    """The entries of the city list that added nothing to the `loaded` rows of a run.
-
-    Rows name their location but not their entry, so the responses of locations that are listed twice are read again.
-    """
-    listed_twice = cities.groupBy(*LOCATION).count().where("count > 1")
-    twins = cities.join(listed_twice, list(LOCATION), "left_semi")
-    twin_days = _days_of_cities(payloads.join(twins, "city_id", "left_semi"), twins, run)
-    accounted_for = loaded.select(*LOCATION).union(listed_twice.select(*LOCATION)).distinct()
-    silent_twins = twins.join(twin_days.select("city_id").distinct(), "city_id", "left_anti")
-    return cities.join(accounted_for, list(LOCATION), "left_anti").unionByName(silent_twins)
+    return (
+        explode_days(usable.join(cities, "city_id").select("daily", *LOCATION, *extra))
+        .where(F.coalesce(day.between(run.first_day, run.last_day), F.lit(True)))
+        .select("*", *audit_columns(SOURCE_SYSTEM, timestamp_literal(run.run_time)))
+    )

@@ -34,11 +34,12 @@ def point_table_at(spark: SparkSession, name: str, schema: StructType, path: str
     spark.catalog.createTable(name, path=path, source="parquet", schema=schema.toNullable())
 
 
-def point_view_at(spark: SparkSession, name: str, paths: Sequence[str]) -> None:
+def point_view_at(spark: SparkSession, name: str, schema: StructType, paths: Sequence[str]) -> None:
     """Make `name` a view on several Parquet paths or patterns, which a table's one location cannot hold."""
     if _kind(spark, name) == "EXTERNAL":
         spark.sql(f"DROP TABLE {name}")
-    define_view(spark, name, " UNION ALL ".join(f"SELECT * FROM parquet.`{path}`" for path in paths))
+    columns = ", ".join(f"`{column}`" for column in schema.names)
+    define_view(spark, name, " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{path}`" for path in paths))
 
 
 def list_objects(spark: SparkSession, schema: str) -> list[str]:

@@ -37,26 +37,23 @@ class CorrectedTable:
         return self.base.exists()
 
     def read(self) -> DataFrame:
-        """The current rows. This also makes them known to SQL, under the table's name."""
-        self.base.register()
-        query = f"SELECT * FROM {self.base.catalog_name} AS old"
-        if self.corrections.exists():
-            self.corrections.register()
-            same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in self.keys)
-            unless_corrected = f"ANTI JOIN {self.corrections.catalog_name} AS new ON {same_key}"
-            query = f"""{query} {unless_corrected}
-                UNION ALL SELECT * EXCEPT (_revision) FROM {self.corrections.catalog_name} AS old
-                {unless_corrected} AND new._revision > old._revision"""
-        self.warehouse.define_view(self.layer, self.name, query)
-        return self.warehouse.read(self.layer, self.name)
+        """The current rows."""
+        if not self.corrections.exists():
+            return self.base.read()
+        query = self._query("{base}", "{corrections}")
+        return self.warehouse.spark.sql(query, base=self.base.read(), corrections=self.corrections.read())
 
     def put(self, rows: DataFrame) -> None:
         """Add new keys and replace the rows of known ones, entirely or not at all. The first rows become the base."""
         if self.exists():
+            self.base.register()
             self.corrections.append(rows.withColumn("_revision", F.lit(self.corrections.version().number)))
             self.corrections.compact()
+            view = self._query(self.base.catalog_name, self.corrections.catalog_name)
         else:
             self.base.replace(rows, year=F.expr(self.year))
+            view = f"TABLE {self.base.catalog_name}"
+        self.warehouse.define_view(self.layer, self.name, view)
 
     def fold(self) -> None:
         """Rewrite the corrected years of the base and start the corrections anew. The content never changes."""
@@ -64,3 +61,11 @@ class CorrectedTable:
         if self.corrections.exists() and (years := years_in(self.corrections.read(), year)):
             self.base.replace_years(self.read().where(year.isin(years)), years, year=year)
             self.corrections.replace(self.corrections.read().limit(0))
+
+    def _query(self, base: str, corrections: str) -> str:
+        same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in self.keys)
+        return f"""
+            SELECT * FROM {base} AS old ANTI JOIN {corrections} AS new ON {same_key}
+            UNION ALL
+            SELECT * EXCEPT (_revision)
+            FROM {corrections} AS old ANTI JOIN {corrections} AS new ON {same_key} AND new._revision > old._revision"""

@@ -127,10 +127,12 @@ class StoredTable:
         force: bool = False,
         unless_empty: bool = False,
         built_from: Mapping[str, int] | None = None,
+        hidden: Sequence[str] = (),
     ) -> None:
         """Make `rows` the whole table.
 
         `force` writes even if the table holds the token. With `unless_empty`, no rows leave the table as it is.
+        `hidden` columns go into the files at its `paths`, but are no columns of the table.
         """
         before = self.version()
         if before.holds(token) and not force:
@@ -138,7 +140,7 @@ class StoredTable:
             return
         written = self._write(rows, year)
         if not (unless_empty and self._scan(rows.schema, written).isEmpty()):
-            self._commit(before, rows.schema, written, token, **(built_from or {}))
+            self._commit(before, rows.drop(*hidden).schema, written, token, **(built_from or {}))
 
     def replace_years(self, rows: DataFrame, years: Collection[int], *, year: Column) -> None:
         """Put `rows` in the place of what `read(years)` returns. Other years keep their files."""
@@ -196,10 +198,11 @@ class StoredTable:
         paths = [folder for folder in version.folders if _is_adopted(folder)]
         if own := [folder for folder in version.folders if not _is_adopted(folder)]:
             paths.append(files.any_of(home, own) if len(own) > 1 else f"{home}/{own[0]}")
+        schema = StructType.fromJson(version.schema)
         if len(version.folders) == 1:
-            catalog.point_table_at(self.spark, self.catalog_name, StructType.fromJson(version.schema), paths[0])
+            catalog.point_table_at(self.spark, self.catalog_name, schema, paths[0])
         else:
-            catalog.point_view_at(self.spark, self.catalog_name, paths)
+            catalog.point_view_at(self.spark, self.catalog_name, schema, paths)
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"
