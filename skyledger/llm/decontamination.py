@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.columns import matches, or_empty, positions
-from skyledger.llm.frames import DOCUMENT_KEY, join_on_key, keyed_texts, lookup_table
+from skyledger.llm.frames import DOCUMENT_KEY, join_on_key, keyed_texts, lookup_table, sieved
 
 NUMBER, NAME, UNIT, PRONOUN = "<number>", "<name>", "<unit>", "<pronoun>"
 
@@ -115,12 +115,13 @@ def find_matches(documents: DataFrame, benchmark: DataFrame, matching: Matching
     """A row for each document and benchmark item (`item_id`, `text`) that it holds.
 
     `matched_tokens` and `coverage` say how much of the item was found, and `reparameterised` whether slots differ.
-    While the benchmark's windows are small enough to broadcast, only windows that match are shuffled.
+    Windows pass a sieve first, so few are shuffled even if the benchmark is too large to broadcast.
     """
     index = _benchmark_windows(benchmark, matching)
     widths = [row.width for row in index.select("width").distinct().collect()] or [matching.window]
     templates = with_templates(keyed_texts(documents)).withColumn("width", F.explode(F.lit(widths)))
-    hits = _windows(templates, matching.window).drop("kinds", "width").join(index, "window_hash")
+    windows = _windows(templates, matching.window).drop("kinds", "width")
+    hits = sieved(windows, index, "window_hash").join(index, "window_hash")
 
     covered = F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
     slots = F.filter(F.arrays_zip("kinds", "item_values", "values"), lambda it: it["kinds"].isin(NUMBER, NAME, UNIT))
@@ -152,7 +153,7 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
     best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "reparameterised"))
     per_document = find_matches(documents, benchmark, matching).groupBy(*DOCUMENT_KEY)
     found = lookup_table(per_document.agg(F.count("*").alias("n_items"), best.alias("best")), 128)
-    return join_on_key(documents.select("doc_id", "text"), found, "left").select(
+    return join_on_key(keyed_texts(documents).drop("text"), found, "left").select(
         "doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),

@@ -7,6 +7,9 @@ from skyledger.storage.scratch import materialize
 
 BROADCAST_BYTES = 32 << 20
 
+# The 64-bit words of a sieve. With five million keys, it lets about one other row in a hundred through.
+_SIEVE_WORDS = 1 << 20
+
 # Together these tell documents apart even where ids are null or repeated.
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 
@@ -17,9 +20,10 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 
 
 def join_on_key(documents: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
-    """Join documents to rows that carry their key. The key's columns on that side are left out of the result."""
+    """Join documents, or just their keys, to rows that carry a key. That side's key is left out of the result."""
     same_id = F.col("document.doc_id").eqNullSafe(F.col("keyed.doc_id"))
-    same_text = F.xxhash64("document.text") == F.col("keyed.text_hash")
+    text_hash = F.xxhash64("document.text") if "text" in documents.columns else F.col("document.text_hash")
+    same_text = text_hash == F.col("keyed.text_hash")
     added = [f"keyed.{name}" for name in keyed.columns if name not in DOCUMENT_KEY and how not in ("semi", "anti")]
     return documents.alias("document").join(keyed.alias("keyed"), same_id & same_text, how).select("document.*", *added)
 
@@ -34,6 +38,17 @@ def lookup_table(rows: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
     return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
 
 
+def sieved(rows: DataFrame, keys: DataFrame, hash_column: str) -> DataFrame:
+    """The rows whose 64-bit hash is among the `keys`, and a few others, without a shuffle of the rows.
+
+    The keys become a blocked Bloom filter, which has at most `_SIEVE_WORDS` rows however many they are.
+    """
+    word = F.pmod(hash_column, F.lit(_SIEVE_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hash_column}, {at}) & 63))" for at in (40, 46, 52)))
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(sieve), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), "semi")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}
