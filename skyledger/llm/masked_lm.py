@@ -115,12 +115,16 @@ def _frequency_classes(counts: np.ndarray, classes: int) -> np.ndarray:
 
 
 def build_vocabulary(documents: DataFrame, size: int, classes: int) -> Vocabulary:
-    counts = materialize(token_counts(documents))
-    n_tokens, n_types = counts.agg(F.sum("count"), F.count("*")).first()
-    known = counts.orderBy(F.desc("count"), "token").limit(size).toArrow()
+    """A coarse histogram of the counts tells which tokens can be among the `size` most frequent before any sort."""
+    counts = materialize(token_counts(documents)).withColumn("level", F.floor(8 * F.log2("count")))
+    n_tokens = n_types = lowest_level = 0
+    for level, tokens, types in sorted(counts.groupBy("level").agg(F.sum("count"), F.count("*")).collect())[::-1]:
+        lowest_level = level if n_types < size else lowest_level
+        n_tokens, n_types = n_tokens + tokens, n_types + types
+    known = counts.where(F.col("level") >= lowest_level).orderBy(F.desc("count"), "token").limit(size).toArrow()
     known_counts = known["count"].to_numpy()
     # The last class holds all other tokens, and one that was never seen.
-    entry_counts = np.append(known_counts, (n_tokens or 0) - known_counts.sum() + 1)
+    entry_counts = np.append(known_counts, n_tokens - known_counts.sum() + 1)
     entry_classes = np.append(_frequency_classes(known_counts, classes - 1), classes - 1)
     class_counts = np.bincount(entry_classes, entry_counts)
     log_shares = np.log(entry_counts / class_counts[entry_classes])
