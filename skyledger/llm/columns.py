@@ -22,6 +22,11 @@ def count_matches(text: Column, pattern: str) -> Column:
     return F.size(matches(text, pattern)).cast("long")
 
 
+def uniform(*values: Column) -> Column:
+    """A number from 0 to just below 1 that looks random but depends only on the values."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)` with `value` computed a single time.
 

@@ -34,6 +34,8 @@ _MARKUP = re.compile(
            | [!?][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+# Python refuses to convert numbers of thousands of digits, and browsers show them as the replacement character.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TELLING = re.compile("class|id|role|style")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -167,7 +169,7 @@ class _Reader:
 
 def outline_of(html: str) -> Outline:
     """Scripts, styles, comments, controls and hidden elements give no text. References are decoded, spaces folded."""
-    reader, parts = _Reader(), _MARKUP.split(html)
+    reader, parts = _Reader(), _MARKUP.split(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         if text:
             reader.text(text)

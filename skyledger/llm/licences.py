@@ -43,7 +43,7 @@ _SPELLINGS = {
 }
 
 # What may open a line and is no part of the terms. A wrapped sentence can begin with "copyright" too, but has no year.
-_COPYRIGHT_LINE = r"(?:copyright *(?:\(c\)|©|\d{4}|[<\[{])|\(c\) *\d{4}|©).*(?:\n\W*all rights reserved)?"
+_COPYRIGHT_LINE = r"(?:copyright *(?:\(c\)|©|\d{4}|[<\[{])|\(c\) *\d{4}|©).*(?:\n\W{0,16}all rights reserved)?"
 _LIST_NUMBER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=[ \t])"
 _NOT_TERMS = rf"(?d)\n[^\p{{L}}\p{{N}}\n]{{0,16}}?(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
 

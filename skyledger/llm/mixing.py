@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.columns import WORD, count_matches, or_empty
+from skyledger.llm.columns import WORD, count_matches, or_empty, uniform
 from skyledger.llm.frames import lookup_table
 from skyledger.operators.ranking import number_rows
 from skyledger.storage.scratch import materialize
@@ -75,8 +75,7 @@ def _with_rates(documents: DataFrame, rates: DataFrame) -> DataFrame:
 
 def _copies(identity: Column, seed: Column) -> Column:
     rate = F.coalesce("rates.rate", F.lit(0.0))
-    draw = F.shiftrightunsigned(F.xxhash64(seed, identity), 11) / float(1 << 53)
-    return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+    return F.floor(rate) + (uniform(seed, identity) < rate - F.floor(rate)).cast("long")
 
 
 def with_best_seeds(rates: DataFrame, sizes: DataFrame, seeds: Sequence[int] = range(16)) -> DataFrame:

@@ -13,7 +13,7 @@ import operator
 import re
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +60,7 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_alnum", string.ascii_letters + string.digits, 20, 3.7),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.1),
 )
+_CANDIDATE = replace(CHARACTER_CLASSES[-1], window=min(characters.window for characters in CHARACTER_CLASSES)).run
 
 ALLOW_LIST = (
     r"^(?!.*(?:[A-Za-z][0-9]|[0-9][A-Za-z]))",  # words, numbers and paths: no letter touches a digit
@@ -157,7 +158,7 @@ def secret_spans(text: Column, allow_list: Sequence[str] = ALLOW_LIST) -> Column
 
     def spans(text: Column) -> Column:
         shaped = [_shaped_spans(text, rank, shape) for rank, shape in enumerate(KNOWN_SHAPES)]
-        candidates = _unless_any(_located(text, CHARACTER_CLASSES[-1].run), allow_list)
+        candidates = _unless_any(_located(text, _CANDIDATE), allow_list)
         found = F.concat(*shaped, F.flatten(F.transform(candidates, of_all_classes)))
         return F.transform(F.sort_array(found), lambda span: span.dropFields("rank"))
 

@@ -73,7 +73,7 @@ def _tree_columns(site: str, outline: Outline) -> tuple:
 
 def page_outlines(pages: DataFrame) -> DataFrame:
     """Parse each page once and store its elements and blocks. Pages with the same nodes have the same `layout`."""
-    html = or_empty(F.col("html"))
+    html = F.make_valid_utf8(or_empty(F.col("html")))
     host = F.lower(F.regexp_extract(F.trim("url"), r"^(?:[\w+.-]+://|//)?(?:[^/?#@]*@)?([^/?#:]*)", 1))
     site = F.coalesce(F.nullif(host, F.lit("")), F.sha1(html))
     named = pages.select("page_id", "url", F.xxhash64(site, html).alias("page"), site.alias("site"), html.alias("html"))

@@ -103,6 +103,7 @@ def test_entropies_are_to_the_base_of_a_nodes_pages(spark):
         ("<p>&amp;lt;<script>never closed<p>x", ["&lt;"]),
         ("<p>a<!-- never closed <p>x", ["a"]),
         ("<p>a<a href='cut", ["a"]),
+        pytest.param(f"a&#{'9' * 5000};", ["a\N{REPLACEMENT CHARACTER}"], id="endless reference"),
     ],
 )
 def test_sloppy_markup_gives_the_blocks_that_a_browser_shows(html, blocks):

@@ -8,6 +8,7 @@ import zlib
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 
 from skyledger.llm.warc import page_index, read_archives, write_archives
 from skyledger.llm.warc_format import decode_chunked, encode_record
@@ -77,6 +78,17 @@ def test_copies_revisit_the_smallest_id_and_odd_rows_are_kept(spark, tmp_path):
     )
 
 
+def test_a_task_that_is_lost_while_writing_leaves_no_second_copy(spark, tmp_path):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost by the test")
+
+    pages = spark.range(30_000, numPartitions=2).selectExpr("id AS page_id", "'u' AS url", "string(id) AS html")
+    write_archives(pages.mapInArrow(lose_first_attempt, pages.schema), str(tmp_path / "out"), datetime(2024, 3, 7))
+    assert read_archives(spark, str(tmp_path / "out")).where("fault IS NULL").count() == 30_000
+
+
 def test_small_copies_can_stay_responses(spark, tmp_path):
     rows = [(1, "", "ab"), (2, "", "ab"), (3, "", "abc"), (4, "", "abc")]
     records = archived(spark, tmp_path, rows, min_revisit_bytes=3)
