@@ -9,6 +9,8 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh generates several hundred classes, and streams and reports use the same ones again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 DEFAULT_SETTINGS = {
