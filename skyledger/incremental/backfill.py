@@ -55,7 +55,8 @@ def backfill_report(bronze: StoredTable, cities: DataFrame, run: LoadRun) -> Dat
     sides = [wanted, _held_blocks(before, run, "held", "rows_before"), _held_blocks(now, run, "present", "rows_now")]
     figures = ("configured", "held", "rows_before", "present", "rows_now")
     blocks = union_all(sides).groupBy(*_BLOCK).agg(*(F.zeroifnull(F.max(name)).alias(name) for name in figures))
-    first_gap = F.expr(f"int(min(block * {_BLOCK_DAYS} + bit_count(present & ~(present + 1))))")
+    days_before_gap = f"nullif(bit_count(present & ~(present + 1)), {_BLOCK_DAYS})"
+    first_gap = F.expr(f"int(min(block * {_BLOCK_DAYS} + {days_before_gap}))")
     return (
         blocks.where("configured = 1")
         .groupBy(*LOCATION)
