@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.adam import Adam
+from skyledger.llm.columns import uniform
 from skyledger.llm.text_features import FEATURE_COUNT, text_features
 from skyledger.llm.tokens import as_lists, as_matrix, text_chunks
 from skyledger.storage.scratch import materialize
@@ -106,7 +107,10 @@ def _in_first_half() -> Column:
 
 
 def _sampled_halves(rows: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    drawn = rows.orderBy(F.xxhash64("doc_id", "features")).limit(size).select("features", _in_first_half()).toArrow()
+    """The `size` rows with the smallest draws. Only about twice as many compete, so no task sees the others."""
+    draw = uniform(F.col("doc_id"), F.col("features"))
+    competing = rows.where(draw * rows.count() < 2 * size + 100)
+    drawn = competing.orderBy(draw).limit(size).select("features", _in_first_half()).toArrow()
     features, in_first = as_matrix(drawn[0], FEATURE_COUNT).astype(float), drawn[1].to_numpy()
     return features[in_first], features[~in_first]
 
