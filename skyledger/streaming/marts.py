@@ -35,7 +35,7 @@ def _located_days(deliveries: DataFrame) -> DataFrame:
     return clean_weather(deliveries).where("country_code IS NOT NULL").select(*READING_COLUMNS)
 
 
-def _logged_on_days_of(batch: DataFrame, log: StoredTable, day: str) -> DataFrame:
+def logged_on_days_of(batch: DataFrame, log: StoredTable, day: str) -> DataFrame:
     """The logged rows with a `day` that the batch has too.
 
     Logs are split by year and compacted in the order of days, so folders and Parquet statistics skip the others.
@@ -104,7 +104,7 @@ def weekly_extremes(warehouse: Warehouse, deliveries: DataFrame) -> StreamJob:
     def store(batch: DataFrame, token: str) -> None:
         log.append(_location_weeks(batch), year=F.year("week_start"), token=token)
         log.compact("week_start")
-        logged = matching(_logged_on_days_of(batch, log, "week_start"), batch, _COUNTRY_WEEK)
+        logged = matching(logged_on_days_of(batch, log, "week_start"), batch, _COUNTRY_WEEK)
         weeks = (
             _location_weeks(logged)
             .groupBy(*_COUNTRY_WEEK)
@@ -148,7 +148,7 @@ def rain_probability(warehouse: Warehouse, deliveries: DataFrame, holidays: Data
     days = _located_days(deliveries).join(holiday_days, COUNTRY_DAY, "left")
 
     def store(batch: DataFrame, token: str) -> None:
-        logged = _logged_on_days_of(batch, log, "date_key") if log.exists() else batch.limit(0)
+        logged = logged_on_days_of(batch, log, "date_key") if log.exists() else batch.limit(0)
         changes = _rain_changes(matching(logged, batch, LOCATION_DAY), batch)
         counts = mart.read_or_empty(changes).select(*changes.columns).unionByName(changes)
         totals = counts.groupBy("country_code", "day_type").agg(*(F.sum(name).alias(name) for name in _RAIN_COUNTS))

@@ -11,6 +11,8 @@ from skyledger.incremental.readings import current_readings
 from skyledger.models.staging import stg_weather
 from skyledger.ready_made import ready_made_queries
 from skyledger.reports import cities
+from skyledger.serving.documents import insight_report
+from skyledger.streaming.marts import logged_on_days_of
 from tests.support.results import assert_same_table, specified, values_of
 
 QUERIES = ready_made_queries()
@@ -56,6 +58,20 @@ def test_city_lookup_is_pushed_to_the_stored_fact(odd_warehouse):
     assert "EqualTo(city,Ashby)" in plan_of(cities.daily(odd_warehouse.read("gold", "fact_daily_weather"), "Ashby"))
 
 
+def test_only_two_insight_sections_go_back_to_the_fact_table(odd_warehouse):
+    sections = insight_report(odd_warehouse).items()
+    assert [key for key, section in sections if "fact_daily_weather" in str(section.rows.inputFiles())] == [8, 9]
+
+
+def test_a_stream_reads_only_the_delivered_days_of_its_log(spark, warehouse):
+    log = warehouse.table("live", "log")
+    days = spark.range(2000).selectExpr("date_add(DATE '2019-01-01', int(id)) AS day")
+    log.replace(days, year=F.year("day"))
+    logged = logged_on_days_of(days.where("day IN ('2021-05-01', '2021-05-08')"), log, "day")
+    assert "PushedFilters: [In(day, [2021-05-01,2021-05-08])]" in plan_of(logged)
+    assert all("=2021/" in path for path in logged.inputFiles())
+
+
 @pytest.mark.parametrize("name", ["city_wettest_holidays", "app_holiday_records", "insight_holiday_records"])
 def test_top_lists_are_cut_before_the_shuffle(spark, tiny_data, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(QUERIES[name](spark, tiny_data)))
