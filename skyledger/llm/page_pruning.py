@@ -13,6 +13,8 @@ _MAIN_SHARE = 0.7
 _HINTED_SHARE = 0.3
 # The importance from which a node's text differs between pages more than it repeats.
 _VARIED = 0.5
+# What even repeated text counts for. Without it, a site of nothing but copies would have no main branch.
+_LEAST_IMPORTANCE = 0.01
 
 # Without a class, these go only with their branch, since good articles repeat headings, sentences and cells.
 _RUNNING_TEXT = HEADINGS | {"p", "pre", "blockquote"}
@@ -61,8 +63,7 @@ class _Page:
         self.children: list[list[int]] = [[] for _ in parents]
         self.chars = [node.chars for node in nodes]
         self.content = [node.content_chars for node in nodes]
-        # Without the small addend, a site of nothing but copies would have no main branch.
-        self.information = [node.content_chars * (node.text_importance + 0.01) for node in nodes]
+        self.information = [node.content_chars * (node.text_importance + _LEAST_IMPORTANCE) for node in nodes]
         self.importance = [0.0] * len(parents)
         weighted = [node.content_chars * node.text_importance for node in nodes]
         for place in reversed(range(len(parents))):
@@ -81,6 +82,19 @@ class _Page:
         places = (place for place, found in enumerate(self.tags) if found == tag and self.information[place])
         return max(places, key=self.information.__getitem__, default=None)
 
+    def headline(self) -> int | None:
+        """Of the varied top headings, the one whose article, or else whose parent, has the most information."""
+        article_of = [0]
+        for place in range(1, len(self.tags)):
+            article_of.append(place if self.tags[place] == "article" else article_of[self.parents[place]])
+
+        def weight(place: int) -> float:
+            headed = article_of[place] or self.parents[place]
+            return (self.importance[place] + _LEAST_IMPORTANCE) * self.information[headed]
+
+        headings = (place for place, tag in enumerate(self.tags) if tag == "h1" and self.information[place])
+        return max(headings, key=weight, default=None)
+
     def path_to(self, place: int | None) -> list[int]:
         """The element and those around it, innermost first."""
         path = []
@@ -137,7 +151,7 @@ def kept_elements(
     A branch's importance counts only for the share of its text that is neither links nor furniture.
     """
     page = _Page(parents, labels, nodes)
-    headline = page.most_informative("h1")
+    headline = page.headline()
     main = page.main_branch(headline)
     limit = min_importance * page.importance[main]
     # Rows and cells right below the main branch lay the page out, and are judged like any other branch.

@@ -25,7 +25,8 @@ MARKED = """<html><head><title>Tab</title><style>p{{margin:0}}</style><script>va
 <div class="page sidebar-left"><main><article><header><h1><a href=#>{title}</a></h1></header><p><b>{first}<br>
 <div class="ad slot3">{other}</div><!-- <p>draft</p> --><p>{second}<span hidden>unseen</span><button>Share</button>
 <section id=comments><article><p>{legal}</article></section></article>
-<aside><article><h2>Teaser</h2><p>{other}</article></aside></main></div><footer>&copy; {other}</footer></form>"""
+<aside><article><h2>Teaser</h2><p>{other}</article><article><h1>{other}</h1></article></aside>
+</main></div><footer>&copy; {other}</footer></form>"""
 
 # Layouts without any telling name, in which the readers' varied text outweighs or sits inside the article's box.
 WITH_READERS = [
