@@ -5,6 +5,9 @@ class in the corpus. Frequent tokens have classes of their own. Tokens are count
 train the network: in each of a few passes, every task trains a copy on its part of the corpus and Spark averages them.
 The weights therefore depend on how the input is split into partitions, but not on retries.
 
+Every token keeps its exact count, so the model grows with the corpus. Tasks hold the counts of a vocabulary of frequent
+tokens. Those of all rarer tokens stay a table, and scoring joins them in. An unseen token counts as seen once.
+
 Tokens are words and ASCII signs, with A-Z in lower case. Every token of a text of any length is scored. A null or blank
 text has no tokens, log-likelihood 0 and a null perplexity. Every input row gives one row, whether ids are null or rows
 repeat, and equal texts score alike. A model of an empty corpus gives every token probability 1. Other columns are
@@ -23,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.adam import Adam
+from skyledger.llm.frames import lookup_table
 from skyledger.llm.tokens import Tokens, as_lists, text_chunks, tokenise
 from skyledger.llm.window_network import Shape, WindowNetwork
 from skyledger.storage.scratch import materialize
@@ -36,7 +40,7 @@ _AVERAGED_PIECES = 64
 class Training:
     """Each document is used in one of `passes`, where the share `mask_rate` of its tokens is masked and predicted.
 
-    Tokens beyond the `vocabulary_size` most frequent ones count as equally likely.
+    Tokens beyond the `vocabulary_size` most frequent ones are rare, and form one class.
     """
 
     vocabulary_size: int = 100_000
@@ -49,7 +53,7 @@ class Training:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Token hashes by falling count. `classes` and `log_shares` have one more entry, for all other tokens."""
+    """Token hashes by falling count. `classes` and `log_shares` have one more entry, for a rare token seen once."""
 
     hashes: pd.Index
     classes: np.ndarray
@@ -58,19 +62,29 @@ class Vocabulary:
 
 
 @dataclass(frozen=True)
-class MaskedModel:
+class Predictor:
+    """The part of a model that every task holds."""
+
     vocabulary: Vocabulary
     shape: Shape
     weights: np.ndarray
 
 
+@dataclass(frozen=True)
+class MaskedModel:
+    """`rare_counts` has the `count` of every `token` of the corpus that is not in the predictor's vocabulary."""
+
+    predictor: Predictor
+    rare_counts: DataFrame
+
+
 class _Examples:
     """The tokens of a chunk of texts as examples: each one's vocabulary entry, and the inputs around it."""
 
-    def __init__(self, tokens: Tokens, model: MaskedModel) -> None:
-        radius, edge, rare = model.shape.radius, model.shape.inputs - 1, model.shape.inputs - 2
-        self.entries = model.vocabulary.hashes.get_indexer(tokens.hashes.view(np.int64))
-        self.classes = model.vocabulary.classes[self.entries]
+    def __init__(self, tokens: Tokens, predictor: Predictor) -> None:
+        radius, edge, rare = predictor.shape.radius, predictor.shape.inputs - 1, predictor.shape.inputs - 2
+        self.entries = predictor.vocabulary.hashes.get_indexer(tokens.hashes.view(np.int64))
+        self.classes = predictor.vocabulary.classes[self.entries]
         self._places = np.arange(len(self.entries)) + radius * (tokens.owners + 1)
         self._inputs = np.full(len(self.entries) + radius * len(tokens.bounds), edge)
         self._inputs[self._places] = np.where((self.entries >= 0) & (self.entries < rare), self.entries, rare)
@@ -114,31 +128,38 @@ def _frequency_classes(counts: np.ndarray, classes: int) -> np.ndarray:
     return np.repeat(np.arange(classes), np.diff(ends))
 
 
-def build_vocabulary(documents: DataFrame, size: int, classes: int) -> Vocabulary:
-    """A coarse histogram of the counts tells which tokens can be among the `size` most frequent before any sort."""
-    counts = materialize(token_counts(documents)).withColumn("level", F.floor(8 * F.log2("count")))
+def split_vocabulary(counts: DataFrame, size: int, classes: int) -> tuple[Vocabulary, DataFrame]:
+    """The `size` most frequent of the `token_counts` as a vocabulary, and the rows of all others.
+
+    A coarse histogram of the counts tells which tokens can be among the most frequent before any sort.
+    """
+    levels = F.floor(8 * F.log2("count"))
     n_tokens = n_types = lowest_level = 0
-    for level, tokens, types in sorted(counts.groupBy("level").agg(F.sum("count"), F.count("*")).collect())[::-1]:
+    for level, tokens, types in sorted(counts.groupBy(levels).agg(F.sum("count"), F.count("*")).collect())[::-1]:
         lowest_level = level if n_types < size else lowest_level
         n_tokens, n_types = n_tokens + tokens, n_types + types
-    known = counts.where(F.col("level") >= lowest_level).orderBy(F.desc("count"), "token").limit(size).toArrow()
+    known = counts.where(levels >= lowest_level).orderBy(F.desc("count"), "token").limit(size).toArrow()
     known_counts = known["count"].to_numpy()
-    # The last class holds all other tokens, and one that was never seen.
+    # The last class holds all rare tokens, and one that was never seen.
     entry_counts = np.append(known_counts, n_tokens - known_counts.sum() + 1)
     entry_classes = np.append(_frequency_classes(known_counts, classes - 1), classes - 1)
     class_counts = np.bincount(entry_classes, entry_counts)
     log_shares = np.log(entry_counts / class_counts[entry_classes])
-    log_shares[-1] = -np.log(n_types - len(known) + 1)
+    log_shares[-1] = -np.log(entry_counts[-1])
     class_log_shares = np.log(np.maximum(class_counts / class_counts.sum(), 1e-12))
-    return Vocabulary(pd.Index(known["token"].to_numpy()), entry_classes, log_shares, class_log_shares)
+    vocabulary = Vocabulary(pd.Index(known["token"].to_numpy()), entry_classes, log_shares, class_log_shares)
+    if not len(known):
+        return vocabulary, counts
+    count, last_count, last_token = F.col("count"), known["count"][-1].as_py(), known["token"][-1].as_py()
+    return vocabulary, counts.where((count < last_count) | (count == last_count) & (F.col("token") > last_token))
 
 
-def _training_pass(texts: DataFrame, model: MaskedModel, training: Training) -> MaskedModel:
+def _training_pass(texts: DataFrame, predictor: Predictor, training: Training) -> Predictor:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, seen = WindowNetwork(model.shape, model.weights.copy()), 0
+        network, seen = WindowNetwork(predictor.shape, predictor.weights.copy()), 0
         optimiser, random = Adam(network.weights, training.learning_rate), np.random.default_rng(training.seed)
         for chunk in text_chunks(batches):
-            examples = _Examples(_tokens(chunk), model)
+            examples = _Examples(_tokens(chunk), predictor)
             masked = random.permutation(np.flatnonzero(random.random(len(examples.entries)) < training.mask_rate))
             for start in range(0, len(masked), training.batch_size):
                 optimiser.step(network.gradient(*examples.batch(masked[start : start + training.batch_size])))
@@ -150,34 +171,56 @@ def _training_pass(texts: DataFrame, model: MaskedModel, training: Training) ->
     copies = texts.mapInArrow(train, "piece long, seen long, weights array<float>")
     mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("weights")), F.col("seen")), "float32")
     pieces = [weights for _, weights in sorted(copies.groupBy("piece").agg(mean).collect())]
-    return replace(model, weights=np.concatenate(pieces, dtype=np.float32)) if pieces else model
+    return replace(predictor, weights=np.concatenate(pieces, dtype=np.float32)) if pieces else predictor
 
 
 def train_masked_model(documents: DataFrame, shape: Shape = Shape(), training: Training = Training()) -> MaskedModel:
     """Only the vocabulary and the averaged weights leave the cluster, and the parameters bound both."""
-    vocabulary = build_vocabulary(documents, training.vocabulary_size, shape.classes)
+    counts = materialize(token_counts(documents))
+    vocabulary, rare_counts = split_vocabulary(counts, training.vocabulary_size, shape.classes)
     start = WindowNetwork.untrained(shape, vocabulary.class_log_shares, training.seed)
-    model = MaskedModel(vocabulary, shape, start.weights)
+    predictor = Predictor(vocabulary, shape, start.weights)
     for turn in range(training.passes):
         texts = documents.select("text").where(F.pmod(F.xxhash64("text"), training.passes) == turn)
-        model = _training_pass(texts, model, replace(training, learning_rate=training.learning_rate / (turn + 1)))
-    return model
+        slowed = replace(training, learning_rate=training.learning_rate / (turn + 1))
+        predictor = _training_pass(texts, predictor, slowed)
+    return MaskedModel(predictor, rare_counts)
 
 
-def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
-    """Per row: `doc_id`, `n_tokens`, the summed natural `log_likelihood` and the `pseudo_perplexity` per token."""
+def _predicted(documents: DataFrame, predictor: Predictor) -> DataFrame:
+    """Each row's score if all its `rare_tokens` had been seen once. It is stored, which fixes its `row_id`."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = WindowNetwork(model.shape, model.weights)
+        network = WindowNetwork(predictor.shape, predictor.weights)
         for chunk in text_chunks(batches):
-            examples = _Examples(tokens := _tokens(chunk), model)
-            scores = model.vocabulary.log_shares[examples.entries]
+            examples = _Examples(tokens := _tokens(chunk), predictor)
+            scores = predictor.vocabulary.log_shares[examples.entries]
             for start in range(0, len(scores), _SCORED_AT_ONCE):
                 part = slice(start, start + _SCORED_AT_ONCE)
                 scores[part] += network.log_probabilities(*examples.batch(part))
-            sums = np.bincount(tokens.owners, scores, len(chunk)).astype(float)
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": tokens.counts, "log_likelihood": sums})
-
-    schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_tokens long, log_likelihood double"
+            rare = np.flatnonzero(examples.entries < 0)
+            yield pa.record_batch(
+                {
+                    "doc_id": chunk["doc_id"],
+                    "n_tokens": tokens.counts,
+                    "predicted": np.bincount(tokens.owners, scores, len(chunk)).astype(float),
+                    "rare_tokens": as_lists(tokens.hashes[rare], np.searchsorted(rare, tokens.bounds)),
+                }
+            )
+
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {id_type}, n_tokens long, predicted double, rare_tokens array<long>"
     scored = documents.select("doc_id", "text").mapInArrow(score, schema)
+    return materialize(scored.withColumn("row_id", F.monotonically_increasing_id()))
+
+
+def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
+    """Per row: `doc_id`, `n_tokens`, the summed natural `log_likelihood` and the `pseudo_perplexity` per token."""
+    rows = _predicted(documents, model.predictor)
+    uses = rows.select("row_id", F.explode("rare_tokens").alias("token"))
+    counted = uses.join(lookup_table(model.rare_counts.where("count > 1")), "token")
+    # A sum of decimals is the same in any order.
+    gains = counted.groupBy("row_id").agg(F.sum(F.log("count").cast("decimal(8, 6)")).cast("double").alias("gain"))
+    log_likelihood = F.col("predicted") + F.coalesce("gain", F.lit(0.0))
+    scored = rows.join(gains, "row_id", "left").select("doc_id", "n_tokens", log_likelihood.alias("log_likelihood"))
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from skyledger.llm import frames
 from skyledger.llm.masked_lm import Training, score_documents, token_counts, train_masked_model
 from skyledger.llm.tokens import tokenise
 from skyledger.llm.window_network import Shape, WindowNetwork
@@ -55,12 +56,12 @@ def test_held_out_texts_score_far_above_their_shuffles(spark, model):
 
 
 def test_a_score_is_the_sum_over_every_masked_token(spark, model):
-    words, vocabulary = [*walk(7, 5000), "unseen", "w3"], model.vocabulary
+    words, vocabulary, shape = [*walk(7, 5000), "unseen", "w3"], model.predictor.vocabulary, model.predictor.shape
     entries = vocabulary.hashes.get_indexer(tokenise(pa.array(words)).hashes.view(np.int64))
-    edge = [model.shape.inputs - 1] * 2
-    inputs = [*edge, *(entry if entry >= 0 else model.shape.inputs - 2 for entry in entries), *edge]
+    edge = [shape.inputs - 1] * 2
+    inputs = [*edge, *(entry if entry >= 0 else shape.inputs - 2 for entry in entries), *edge]
     contexts = np.array([inputs[at : at + 2] + inputs[at + 3 : at + 5] for at in range(len(words))])
-    network = WindowNetwork(model.shape, model.weights)
+    network = WindowNetwork(shape, model.predictor.weights)
     expected = (network.log_probabilities(contexts, vocabulary.classes[entries]) + vocabulary.log_shares[entries]).sum()
     scored = score_documents(documents(spark, "w1 w2", " ".join(words), "w5").coalesce(1), model).where("doc_id = 1")
     assert rows_of(scored, "n_tokens", "log_likelihood") == [(len(words), pytest.approx(expected, rel=1e-5))]
@@ -69,11 +70,27 @@ def test_a_score_is_the_sum_over_every_masked_token(spark, model):
     assert np.exp(everything + vocabulary.log_shares).sum() == pytest.approx(1, abs=1e-4)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, 0])
+def test_tokens_beyond_the_vocabulary_keep_their_exact_counts(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
+    counts = Counter(a=9, b=5, c=5, d=5, e=3, f=2, g=1)
+    # Without training, the network gives each class its share of the corpus. The vocabulary ends within a tie.
+    unigrams = train_masked_model(documents(spark, *counts.elements()), training=Training(vocabulary_size=3, passes=0))
+    assert sorted(values_of(unigrams.rare_counts, "count")) == [1, 2, 3, 5]
+
+    texts = [*counts, "unseen", "a e e f unseen g"]
+    expected = [sum(np.log(counts.get(word, 1) / (counts.total() + 1)) for word in text.split()) for text in texts]
+    scored = score_documents(documents(spark, *texts), unigrams).orderBy("doc_id")
+    assert values_of(scored, "log_likelihood") == pytest.approx(expected, rel=1e-5)
+
+
 def test_odd_rows_each_get_a_score(spark):
     table = with_clashing_columns(identified(spark, odd_rows()))
-    scores = rows_of(score_documents(table, train_masked_model(table, training=Training(vocabulary_size=500))))
+    scored = score_documents(table, train_masked_model(table, training=Training(vocabulary_size=500)))
+    scores = rows_of(scored.orderBy(scored.doc_id.asc_nulls_last()))
     assert scores[:3] == [(doc_id, 0, 0.0, None) for doc_id in range(3)]
-    assert scores[4] == scores[5] and len(scores) == len(odd_rows())
+    assert [(score[0], times) for score, times in Counter(scores).items() if times > 1] == [(4, 2)]
+    assert len(scores) == len(odd_rows())
     assert all(1 < perplexity < 1e6 for *_, perplexity in scores[3:])
 
 
