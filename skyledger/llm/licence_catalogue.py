@@ -1,4 +1,4 @@
-"""The licences known out of the box: the texts and standard headers in `licence_texts`, and one-line notices."""
+"""The licences known out of the box: short texts and headers in `licence_texts`, notices, and digests of long texts."""
 
 from collections.abc import Iterator
 from itertools import product
@@ -7,6 +7,8 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.llm.licences import licence_digests
+
 _TEXTS = Path(__file__).with_name("licence_texts")
 
 # Each licence's SPDX identifier, its category and the names by which notices call it.
@@ -22,6 +24,8 @@ _LICENCES = {
     "CC-BY-4.0": ("permissive", ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"]),
     "CC-BY-SA-4.0": ("copyleft", ["CC BY-SA 4.0"]),
     "MPL-2.0": ("copyleft", ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0"]),
+    "GFDL-1.3": ("copyleft", ["the GNU Free Documentation License, version 1.3"]),
+    "LGPL-2.1": ("copyleft", ["the GNU Lesser General Public License, version 2.1", "the LGPLv2.1"]),
     "LGPL-3.0": ("copyleft", ["the GNU Lesser General Public License, version 3", "the LGPLv3"]),
     "GPL-2.0": ("copyleft", ["the GNU General Public License, version 2", "the GPLv2"]),
     "GPL-3.0": ("copyleft", ["the GNU General Public License, version 3", "the GPLv3"]),
@@ -31,6 +35,24 @@ _LICENCES = {
     "CC-BY-NC-ND-4.0": ("non_commercial", ["CC BY-NC-ND 4.0"]),
 }
 
+# The `licence_digests` of the long licences as their stewards publish them. The Apache licence also goes without its
+# appendix, and without the closing line before that.
+_LONG_TEXTS = {
+    "f213b407df637bc294997de205aecfc82e06a5e4ef6d75893ec348ca26dd13c2": "Apache-2.0",
+    "24ba171ebbbd6eca7b8e3ff38b568cbcf55acee49ca31ff39168122f6ddc98fe": "Apache-2.0",
+    "d4660dd61c430428a5a8a94b10068fbbbf015ab69577e38e518d54f2a6b291c6": "Apache-2.0",
+    "39d45f9c62b038145006a228a201a41f601ba17dc8b3133443fa291466ba1913": "CC0-1.0",
+    "3e03599855be6f5154c1bba1c4189768a3518f5863527559438fa78fa2262af5": "GFDL-1.3",
+    "2e8e378a3d24393c0f3fd1439ffbe84e750886c09715e622426a6a0e54fa1bee": "GPL-2.0",
+    "3695e90f7fe4b461853cec533de5675ab2b6b1fcafcb504d6c64ded76f675d64": "GPL-3.0",
+    "f2755dc4b609b314faab32d30ca6d0466b60adc931cece2ea4f0b61f483bfc98": "LGPL-2.1",
+    "cb8c0f424bdd5c42a0b18285893829d988e9fb9a00d0cd604a59ebe8da7eeb45": "LGPL-3.0",
+    "8dce888cb942d93cebeb8e0fea8afac43e084f54254ac4d9b99cfde68a62468b": "MPL-2.0",
+}
+
+# Of these, `licence_texts` has the file header. Its first paragraph names the licence, and so is a notice by itself.
+_HEADERS = ("Apache-2.0", "GPL-3.0", "MPL-2.0")
+
 # A notice is one choice from each of these, followed by a name.
 _NOTICE_PARTS = (
     ("", "This work is", "This project is", "This software is", "This file is"),
@@ -43,13 +65,22 @@ def _wordings(licence: str, names: list[str]) -> Iterator[str]:
     yield f"SPDX-License-Identifier: {licence}"
     yield from map(" ".join, product(*_NOTICE_PARTS, names))
     if (file := _TEXTS / f"{licence}.txt").exists():
+        text = file.read_text(encoding="utf-8")
         titles = {"", *names, *(name.removeprefix("the ") for name in names)}
-        yield from (f"{title}\n\n{file.read_text(encoding='utf-8')}" for title in sorted(titles))
+        yield from (f"{title}\n\n{text}" for title in sorted(titles))
+        if licence in _HEADERS:
+            yield text.partition("\n\n")[0]
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """A row (`licence`, `category`, `text`) for every wording. Union it with rows of your own to know more."""
+    """A row (`licence`, `category`, `text`) for every short wording."""
     rows = [{"licence": "LicenseRef-All-Rights-Reserved", "category": "proprietary", "text": "All rights reserved."}]
     for licence, (category, names) in _LICENCES.items():
         rows += ({"licence": licence, "category": category, "text": text} for text in _wordings(licence, names))
     return spark.createDataFrame(pa.Table.from_pylist(rows))
+
+
+def known_digests(spark: SparkSession) -> DataFrame:
+    """The `licence_digests` of all short wordings and long texts. Union it with those of your own to know more."""
+    rows = [{"licence": name, "category": _LICENCES[name][0], "digest": digest} for digest, name in _LONG_TEXTS.items()]
+    return licence_digests(known_licences(spark)).unionByName(spark.createDataFrame(pa.Table.from_pylist(rows)))

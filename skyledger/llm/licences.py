@@ -1,9 +1,9 @@
 """Identify licences by the digest of their canonical wording, in Spark SQL alone.
 
-The canonical form follows the SPDX matching guidelines: it has no case, punctuation, layout, list numbers or copyright
-lines, and one spelling for equivalent words. A document's entire text is hashed in that form and joined to the digests
-of known licences. So is each entire paragraph and line, which finds notices and file headers within longer texts.
-Nothing is matched approximately: a licence with one word changed is another licence.
+The canonical form follows the SPDX matching guidelines: it has no case, punctuation, layout, list numbers, copyright
+lines or names of holders, and one spelling for equivalent words. A document's entire text is hashed in that form and
+joined to the digests of known licences. So is each entire paragraph and line, which finds notices and file headers
+within longer texts. Nothing is matched approximately: a licence with one word changed is another licence.
 
 Null, empty and unknown texts have no licence. Texts of any length are hashed whole. Rows are told apart by id and text,
 so null and repeated ids get results of their own, and repeated rows give one. An empty table gives an empty result.
@@ -42,8 +42,20 @@ _SPELLINGS = {
     "whilst": "while",
 }
 
-# What may open a line and is no part of the terms. A wrapped sentence can begin with "copyright" too, but has no year.
-_COPYRIGHT_LINE = r"(?:copyright *(?:\(c\)|©|\d{4}|[<\[{])|\(c\) *\d{4}|©).*(?:\n\W{0,16}all rights reserved)?"
+# The words between which the BSD, MIT and ISC licences leave room for a holder's name.
+_AROUND_HOLDERS = {
+    "neither the name of": "nor the names of",
+    "software is provided by": "as is",
+    "in no event shall": "be liable",
+}
+_EQUIVALENTS = _SPELLINGS | {
+    rf"{before}(?: \S+){{1,12}}? {after}": f"{before} the holder {after}" for before, after in _AROUND_HOLDERS.items()
+}
+
+# What may open a line and is no part of the terms. A wrapped sentence can begin with "copyright" too, but it has no
+# year and is not the first line.
+_COPYRIGHT = r"copyright *(?:\(c\)|©|\d{4}|[<\[{])|(?<=\A\n)copyright |\(c\) *\d{4}|©"
+_COPYRIGHT_LINE = rf"(?:{_COPYRIGHT}).*(?:\n\W{{0,16}}(?:(?:all )?rights )?reserved)?"
 _LIST_NUMBER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=[ \t])"
 _NOT_TERMS = rf"(?d)\n[^\p{{L}}\p{{N}}\n]{{0,16}}?(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
 
@@ -57,9 +69,9 @@ def canonical_lines(text: Column) -> Column:
 def _respelled(passage: Column) -> Column:
     padded = F.concat(F.lit(" "), passage, F.lit(" "))
     respelled = padded
-    for variant, kept in _SPELLINGS.items():
+    for variant, kept in _EQUIVALENTS.items():
         respelled = F.regexp_replace(respelled, f" {variant}(?= )", f" {kept}")
-    return F.when(padded.rlike(f" (?:{'|'.join(_SPELLINGS)}) "), F.trim(respelled)).otherwise(passage)
+    return F.when(padded.rlike(f" (?:{'|'.join(_EQUIVALENTS)}) "), F.trim(respelled)).otherwise(passage)
 
 
 def passage_digests(text: Column) -> Column:
@@ -77,19 +89,20 @@ def passage_digests(text: Column) -> Column:
 
 
 def licence_digests(catalogue: DataFrame) -> DataFrame:
-    """One `licence` and `category` for each `digest` of a catalogue's texts. Texts without a word are left out."""
+    """A catalogue (`licence`, `category`, `text`) with a `digest` in the place of each text that has a word."""
     worded = catalogue.where(canonical_lines(F.col("text")).rlike(r"\S"))
-    by_digest = worded.withColumn("digest", passage_digests(F.col("text"))[0]).groupBy("digest")
-    return by_digest.agg(F.min(F.struct("licence", "category")).alias("known")).select("digest", "known.*")
+    return worded.select("licence", "category", passage_digests(F.col("text"))[0].alias("digest"))
 
 
-def scan_licences(documents: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Look documents up in a catalogue (`licence`, `category`, `text`), such as `known_licences`.
+def scan_licences(documents: DataFrame, known_digests: DataFrame) -> DataFrame:
+    """Look documents up among `licence_digests`, such as those that `licence_catalogue` offers.
 
     Per document: its `canonical_sha256`, the `whole_text_licence` if it is one, all `licences` found in it, sorted, and
     the most restrictive `category` among them.
     """
-    known = lookup_table(licence_digests(catalogue), 192 + F.octet_length(F.concat_ws("", "licence", "category")))
+    firsts = known_digests.groupBy("digest").agg(F.min(F.struct("licence", "category")).alias("first"))
+    row_bytes = 192 + F.octet_length(F.concat_ws("", "licence", "category"))
+    known = lookup_table(firsts.select("digest", "first.*"), row_bytes)
     digests = F.posexplode(passage_digests(F.col("text"))).alias("place", "digest")
     found = keyed_texts(documents).select(*DOCUMENT_KEY, digests).join(known, "digest", "left")
     whole = F.col("place") == 0

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import masked_lm, mixing, quality_classifier, quality_rules, warc
 from skyledger.llm.decontamination import flag_contaminated
-from skyledger.llm.licence_catalogue import known_licences
+from skyledger.llm.licence_catalogue import known_digests
 from skyledger.llm.licences import scan_licences
 from skyledger.llm.minhash import MinHash
 from skyledger.llm.near_duplicates import group_near_duplicates
@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document is or states, joined by commas, and their most restrictive category."""
-    found = scan_licences(read_table(spark, data_dir, "documents"), known_licences(spark))
+    found = scan_licences(read_table(spark, data_dir, "documents"), known_digests(spark))
     return found.withColumn("licences", F.array_join("licences", ","))
 
 

@@ -2,15 +2,19 @@
 
 import hashlib
 import textwrap
+from pathlib import Path
 
 import pytest
 
-from skyledger.llm.licence_catalogue import known_licences
-from skyledger.llm.licences import scan_licences
+from skyledger.llm.licence_catalogue import known_digests, known_licences
+from skyledger.llm.licences import licence_digests, scan_licences
 from skyledger.operators.counting import literal_rows
 from tests.llm.corpus import documents, identified, odd_rows, prose, with_clashing_columns
 from tests.support.results import rows_of, values_of
 
+# Where Debian and its relatives keep the published texts of long licences.
+PUBLISHED = Path("/usr/share/common-licenses")
+
 
 @pytest.fixture(scope="module")
 def full_texts(spark):
@@ -18,7 +22,8 @@ def full_texts(spark):
 
 
 def scanned(spark, *texts, catalogue=None):
-    return scan_licences(documents(spark, *texts), catalogue or known_licences(spark)).orderBy("doc_id")
+    digests = licence_digests(catalogue) if catalogue else known_digests(spark)
+    return scan_licences(documents(spark, *texts), digests).orderBy("doc_id")
 
 
 def test_the_canonical_form_has_only_the_words_of_the_terms(spark):
@@ -37,6 +42,32 @@ def test_every_full_text_is_known_in_another_layout_and_spelling(spark, full_tex
     assert values_of(scanned(spark, *map(restyled, full_texts.values())), "whole_text_licence") == list(full_texts)
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="needs the published licence texts")
+def test_the_digests_of_long_licences_are_those_of_the_published_texts(spark):
+    files = ["Apache-2.0", "CC0-1.0", "GFDL-1.3", "GPL-2", "GPL-3", "LGPL-2.1", "LGPL-3", "MPL-2.0"]
+    texts = [(PUBLISHED / name).read_text() for name in files]
+    terms, closing, _ = texts[0].partition("END OF TERMS AND CONDITIONS")
+    apache = [terms, terms + closing, texts[0].replace("[yyyy] [name of copyright owner]", "2021 Example Ltd.")]
+    expected = [name if "." in name else f"{name}.0" for name in files] + ["Apache-2.0"] * len(apache)
+    assert values_of(scanned(spark, *texts, *apache), "whole_text_licence") == expected
+
+
+def test_holders_may_be_named_in_the_terms_and_without_a_year(spark, full_texts):
+    named = full_texts["BSD-3-Clause"].replace("the copyright holder nor", "Example, Inc. nor")
+    named = named.replace("THE COPYRIGHT HOLDERS AND", "THE REGENTS AND").replace("THE COPYRIGHT HOLDER OR", "ADA OR")
+    wrapped = f"Copyright (c) 2009 Example, Inc. All\nrights reserved.{named}"
+    undated = f"Copyright Example Foundation and other contributors{full_texts['MIT']}"
+    assert values_of(scanned(spark, wrapped, undated), "licences") == [["BSD-3-Clause"], ["MIT"]]
+
+
+def test_a_header_of_several_paragraphs_is_found_above_code(spark, full_texts):
+    def source_file(licence):
+        return "".join(f"// {line}\n" for line in full_texts[licence].splitlines()) + "\nint main() { return 0; }\n"
+
+    found = scanned(spark, source_file("Apache-2.0"), source_file("GPL-3.0"))
+    assert rows_of(found, "whole_text_licence", "licences") == [(None, ["Apache-2.0"]), (None, ["GPL-3.0"])]
+
+
 def test_a_changed_or_extended_licence_is_not_that_licence(spark, full_texts):
     changed = full_texts["MIT"].replace("without restriction", "with restriction")
     assert values_of(scanned(spark, changed, full_texts["MIT"] + "Do no evil."), "licences") == [[], []]
@@ -61,7 +92,7 @@ def test_an_own_catalogue_may_repeat_itself_and_hold_blanks(spark):
 
 def test_odd_rows_give_one_result_each_and_an_empty_table_none(spark):
     rows = [*odd_rows(), (9, f"{prose(9, 60_000)}\nAll rights reserved.")]
-    found = scan_licences(with_clashing_columns(identified(spark, rows)), known_licences(spark))
+    found = scan_licences(with_clashing_columns(identified(spark, rows)), known_digests(spark))
     expected = [(row[0], "proprietary" if row[0] == 9 else None) for row in set(rows)]
     assert sorted(rows_of(found, "doc_id", "category"), key=str) == sorted(expected, key=str)
     assert scanned(spark).isEmpty()
