@@ -156,19 +156,31 @@ def _decoded(fields: dict[str, str], block: bytes | None, fault: str | None = No
     return *described, payload, digest, None
 
 
+def _origin(fields: dict[str, str]) -> str | None:
+    """The id of the record that a segment belongs to. None for a whole record, and for a segment that names none."""
+    if "warc-segment-number" not in fields:
+        return None
+    return fields.get("warc-segment-origin-id") or fields.get("warc-record-id") or None
+
+
 def _whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    whole = (record for record in _stored_records(batches) if "warc-segment-number" not in record[0])
-    return batches_of((_decoded(*record) for record in whole), _RECORDS)
+    """Segments without an origin are reported here, one by one, since a shuffle would gather them all in one group."""
+    records = (
+        _decoded(fields, block, "no origin" if "warc-segment-number" in fields else None)
+        for fields, block in _stored_records(batches)
+        if not _origin(fields)
+    )
+    return batches_of(records, _RECORDS)
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def segment(fields: dict[str, str], block: bytes | None) -> tuple:
-        origin = fields.get("warc-segment-origin-id")
         place = fields["warc-segment-number"], fields.get("warc-segment-total-length")
-        return origin or fields.get("warc-record-id"), *place, None if origin else list(fields.items()), block or b""
+        opening_fields = None if fields.get("warc-segment-origin-id") else list(fields.items())
+        return _origin(fields), *place, opening_fields, block or b""
 
-    parts = (record for record in _stored_records(batches) if "warc-segment-number" in record[0])
-    return batches_of((segment(*record) for record in parts), _SEGMENTS)
+    parts = (segment(fields, block) for fields, block in _stored_records(batches) if _origin(fields))
+    return batches_of(parts, _SEGMENTS)
 
 
 def _joined_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,9 @@ from collections.abc import Iterable, Iterator, Mapping
 
 BLANK_LINE = b"\r\n\r\n"
 
+_FOLD = re.compile(r"\r\n[ \t]+")
+# Some servers end their lines with a bare line feed, and archives keep a response as it came.
+_HTTP_HEADER_END = re.compile(rb"\n\r?\n")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
@@ -15,8 +18,9 @@ def payload_digest(payload: bytes) -> str:
 
 
 def _fields(header: bytes) -> dict[str, str]:
-    """The named fields below the first line of a header, by their names in lower case."""
-    lines = (line.partition(":") for line in header.decode(errors="replace").split("\r\n")[1:])
+    """The named fields below the first line of a header, by their names in lower case. Folded lines are joined."""
+    unfolded = _FOLD.sub(" ", header.decode(errors="replace"))
+    lines = (line.partition(":") for line in unfolded.split("\n")[1:])
     return {name.strip().lower(): value.strip() for name, _, value in lines}
 
 
@@ -40,7 +44,7 @@ def decode_chunked(body: bytes) -> bytes | None:
 
 
 def http_payload(message: bytes) -> bytes | None:
-    header, _, body = message.partition(BLANK_LINE)
+    header, body, *_ = *_HTTP_HEADER_END.split(message, maxsplit=1), b""
     return decode_chunked(body) if "chunked" in _fields(header).get("transfer-encoding", "").lower() else body
 
 

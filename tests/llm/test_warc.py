@@ -11,7 +11,7 @@ import pytest
 from pyspark import TaskContext
 
 from skyledger.llm.warc import page_index, read_archives, write_archives
-from skyledger.llm.warc_format import decode_chunked, encode_record
+from skyledger.llm.warc_format import decode_chunked, encode_record, http_payload
 from skyledger.operators.counting import literal_rows
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support.results import assert_rows, rows_of
@@ -124,6 +124,25 @@ def test_segments_are_joined_across_files_and_checked(spark, tmp_path):
     )
 
 
+def test_segments_that_name_no_record_are_not_joined_with_each_other(spark, tmp_path):
+    nameless = [segment(None, 1, b"a"), segment(None, 2, b"b", 2), segment("", 2, b"c", 2)]
+    (tmp_path / "nameless.warc.gz").write_bytes(gzip.compress(b"".join(nameless)))
+    assert rows_of(read_archives(spark, str(tmp_path)), "payload", "fault") == [(None, "no origin")] * 3
+
+
+@pytest.mark.parametrize(
+    ("message", "payload"),
+    [
+        (b"HTTP/1.1 200 OK\r\nTransfer-Encoding:\r\n chunked\r\n\r\n2\r\nab\r\n0\r\n\r\n", b"ab"),
+        (b"HTTP/1.1 200 OK\nTransfer-Encoding: chunked\n\n2\r\nab\r\n0\r\n\r\n", b"ab"),
+        (b"HTTP/1.0 200 OK\nServer: old\n\na\r\n\r\nb", b"a\r\n\r\nb"),
+        (b"HTTP/1.1 204 No Content\r\n", b""),
+    ],
+)
+def test_headers_of_old_servers_are_understood(message, payload):
+    assert http_payload(message) == payload
+
+
 @pytest.mark.parametrize("body", [b"", b"3\r\nab\r\n0\r\n\r\n", b"2\r\nab\r\n", b"-2\r\nab\r\n0\r\n\r\n", b"x\r\n"])
 def test_broken_framing_gives_no_payload(body):
     assert decode_chunked(body) is None
