@@ -24,7 +24,7 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*map(_values, batch.slice(start, _ROWS_AT_ONCE).columns))
 
 
-def batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def batches_of(rows: Iterable[tuple], schema: pa.Schema, at_once: int = _ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
     rows = iter(rows)
-    while some := list(islice(rows, _ROWS_AT_ONCE)):
+    while some := list(islice(rows, at_once)):
         yield pa.record_batch([list(column) for column in zip(*some)], schema=schema)

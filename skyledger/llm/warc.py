@@ -6,14 +6,18 @@ URL is written as about:blank. Repeated rows give equal records with one record
 Other columns are ignored, whatever their names.
 
 Reading: whole records are decoded where they are read. Only segments are shuffled, by the id of their first record, so
-a group is one record however popular its payload. A damaged record has a `fault` and no payload, and stops nothing.
+a group is one record however popular its payload. Spark sorts them, and they are checked and decoded as a stream, so a
+record may be larger than any task's memory. A damaged record has a `fault` and no payload, and stops nothing.
 """
 
 import re
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime
-from itertools import groupby
+from functools import partial
+from io import BytesIO
+from itertools import chain, groupby
+from typing import BinaryIO
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
 
@@ -27,11 +31,13 @@ from skyledger.llm.frames import lookup_table
 from skyledger.llm.rows import batches_of, rows_of
 from skyledger.llm.warc_format import (
     BLANK_LINE,
+    DamagedRecord,
     decode_records,
     encode_chunked,
     encode_record,
-    http_payload,
+    joined_block,
     payload_digest,
+    payload_pieces,
 )
 from skyledger.storage import files
 from skyledger.storage.scratch import materialize
@@ -52,7 +58,8 @@ _COLUMNS = {
 }
 _MEMBERS = pa.schema({"member": pa.binary()})
 _RECORDS = pa.schema(
-    dict.fromkeys(_COLUMNS, pa.string()) | {"payload": pa.binary(), "payload_digest": pa.string(), "fault": pa.string()}
+    dict.fromkeys(_COLUMNS, pa.string())
+    | {"payload": pa.binary(), "payload_bytes": pa.int64(), "payload_digest": pa.string(), "fault": pa.string()}
 )
 _SEGMENTS = pa.schema(
     dict.fromkeys(["origin", "number", "total"], pa.string())
@@ -82,7 +89,7 @@ def _segmented(fields: dict[str, object], block: bytes, segment_bytes: int) -> I
 
 def _page_records(page: tuple, date: str, segment_bytes: int) -> Iterator[bytes]:
     page_id, url, payload, revisits, first_id, first_url = page
-    digest = payload_digest(payload)
+    digest = payload_digest([payload])
     fields = {
         "WARC-Type": "revisit" if revisits else "response",
         "WARC-Record-ID": _record_id(page_id, url, digest),
@@ -140,82 +147,100 @@ def _stored_records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict[st
         yield from decode_records(piece for _, piece in rows)
 
 
-def _decoded(fields: dict[str, str], block: bytes | None, fault: str | None = None) -> tuple:
+def _stated_digest(fields: dict[str, str]) -> str | None:
     algorithm, _, digest = fields.get("warc-payload-digest", "").upper().partition(":")
-    stated = digest if algorithm == "SHA1" and len(digest) == 32 else None
-    described = tuple(fields.get(name) for name in _COLUMNS.values())
-    if fault or block is None:
-        return *described, None, stated, fault or "cut off"
+    return digest if algorithm == "SHA1" and len(digest) == 32 else None
+
+
+def _without_payload(fields: dict[str, str], fault: str | None) -> tuple:
+    return *map(fields.get, _COLUMNS.values()), None, None, _stated_digest(fields), fault
+
+
+def _decoded(fields: dict[str, str], block: BinaryIO, max_payload_bytes: int) -> tuple:
+    kept, size = [], 0
+
+    def noted(piece: bytes) -> bytes:
+        nonlocal size
+        if (size := size + len(piece)) <= max_payload_bytes:
+            kept.append(piece)
+        return piece
+
+    try:
+        digest = payload_digest(map(noted, payload_pieces(fields, block)))
+    except DamagedRecord as damage:
+        return _without_payload(fields, str(damage))
     if fields.get("warc-type") == "revisit":
-        return *described, None, stated, None
-    payload = http_payload(block) if fields.get("content-type", "").startswith("application/http") else block
-    if payload is None:
-        return *described, None, stated, "broken chunks"
-    if stated not in (None, digest := payload_digest(payload)):
-        return *described, None, stated, "wrong digest"
-    return *described, payload, digest, None
+        return _without_payload(fields, None)
+    if _stated_digest(fields) not in (None, digest):
+        return _without_payload(fields, "wrong digest")
+    payload, fault = (b"".join(kept), None) if size <= max_payload_bytes else (None, "too large for a row")
+    return *map(fields.get, _COLUMNS.values()), payload, size, digest, fault
 
 
 def _origin(fields: dict[str, str]) -> str | None:
-    """The id of the record that a segment belongs to. None for a whole record, and for a segment that names none."""
-    if "warc-segment-number" not in fields:
-        return None
-    return fields.get("warc-segment-origin-id") or fields.get("warc-record-id") or None
+    """The id of the record that a segment belongs to."""
+    return fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
 
 
-def _whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_records(batches: Iterator[pa.RecordBatch], max_payload_bytes: int) -> Iterator[pa.RecordBatch]:
     """Segments without an origin are reported here, one by one, since a shuffle would gather them all in one group."""
-    records = (
-        _decoded(fields, block, "no origin" if "warc-segment-number" in fields else None)
-        for fields, block in _stored_records(batches)
-        if not _origin(fields)
-    )
-    return batches_of(records, _RECORDS)
+
+    def records() -> Iterator[tuple]:
+        for fields, block in _stored_records(batches):
+            if "warc-segment-number" in fields:
+                if not _origin(fields):
+                    yield _without_payload(fields, "no origin")
+            elif block is None:
+                yield _without_payload(fields, "cut off")
+            else:
+                yield _decoded(fields, BytesIO(block), max_payload_bytes)
+
+    return batches_of(records(), _RECORDS)
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def segment(fields: dict[str, str], block: bytes | None) -> tuple:
-        place = fields["warc-segment-number"], fields.get("warc-segment-total-length")
-        opening_fields = None if fields.get("warc-segment-origin-id") else list(fields.items())
-        return _origin(fields), *place, opening_fields, block or b""
+    """A task passes each distinct segment on once, so the copies of a record are thinned out before the shuffle."""
 
-    parts = (segment(fields, block) for fields, block in _stored_records(batches) if _origin(fields))
-    return batches_of(parts, _SEGMENTS)
+    def segments() -> Iterator[tuple]:
+        seen = set()
+        for fields, block in _stored_records(batches):
+            if "warc-segment-number" in fields and _origin(fields):
+                place = _origin(fields), fields["warc-segment-number"], fields.get("warc-segment-total-length")
+                if (identity := (place, payload_digest([block or b""]))) not in seen:
+                    seen.add(identity)
+                    yield *place, None if fields.get("warc-segment-origin-id") else list(fields.items()), block or b""
 
+    return batches_of(segments(), _SEGMENTS)
 
-def _joined_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    records = (
-        _decoded(dict(fields or {"warc-record-id": origin}), b"".join(blocks), fault)
-        for origin, fields, blocks, fault in rows_of(batches)
-    )
-    return batches_of(records, _RECORDS)
 
+def _joined_records(batches: Iterator[pa.RecordBatch], max_payload_bytes: int) -> Iterator[pa.RecordBatch]:
+    def record(origin: str, rows: Iterator[tuple]) -> tuple:
+        *_, fields, _ = first = next(rows)
+        segments = ((number, total, block) for _, number, total, _, block in chain([first], rows))
+        return _decoded(dict(fields or {"warc-record-id": origin}), joined_block(segments), max_payload_bytes)
 
-def _reassembled(segments: DataFrame) -> DataFrame:
-    """Each record's blocks in order. A segment that was stored twice counts once."""
-    segment = F.struct(F.col("number").try_cast("int").alias("number"), "block")
-    records = segments.groupBy("origin").agg(
-        F.first("fields", ignorenulls=True).alias("fields"),
-        F.array_distinct(F.sort_array(F.collect_set(segment))).alias("parts"),
-        F.max(F.col("total").try_cast("long")).alias("total"),
-    )
-    complete = F.col("total").isNotNull() & (F.col("parts.number") == F.sequence(F.lit(1), F.size("parts")))
-    length = F.aggregate("parts", F.lit(0).cast("long"), lambda total, part: total + F.length(part.block))
-    fault = F.when(~complete, "missing segment").when(length != F.col("total"), "wrong total length")
-    ordered = records.select("origin", "fields", "parts.block", fault.alias("fault"))
-    return ordered.mapInArrow(_joined_records, from_arrow_schema(_RECORDS))
+    records = (record(origin, rows) for origin, rows in groupby(rows_of(batches), key=lambda row: row[0]))
+    return batches_of(records, _RECORDS, at_once=1)
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, max_payload_bytes: int = 256 << 20) -> DataFrame:
     """A row for each record of a folder's .warc.gz files, with its segments joined and its chunks decoded.
 
-    Columns: `record_id`, `record_type`, `url`, `page_id` (as text), `refers_to`, `payload`, `payload_digest`, `fault`.
-    Spark never splits a gzip file, so one task streams through it in order and holds only a batch at a time.
+    Columns: `record_id`, `record_type`, `url`, `page_id` (as text), `refers_to`, `payload`, `payload_bytes`,
+    `payload_digest` and `fault`. A payload above `max_payload_bytes` is measured and verified whole, but its row has a
+    fault in the place of the bytes. Spark never splits a gzip file, so one task streams through it in order.
     """
     lines = spark.read.text(folder, lineSep=BLANK_LINE.decode(), pathGlobFilter="*.warc.gz")
     pieces = lines.select(F.xxhash64("_metadata.file_path").alias("file"), F.col("value").cast("binary"))
-    whole = pieces.mapInArrow(_whole_records, from_arrow_schema(_RECORDS))
-    return whole.union(_reassembled(pieces.mapInArrow(_segments, from_arrow_schema(_SEGMENTS))))
+    segments = (
+        pieces.mapInArrow(_segments, from_arrow_schema(_SEGMENTS))
+        .withColumns({"number": F.col("number").try_cast("int"), "total": F.col("total").try_cast("long")})
+        .repartition("origin")
+        .sortWithinPartitions("origin", "number")
+    )
+    schema = from_arrow_schema(_RECORDS)
+    whole = pieces.mapInArrow(partial(_whole_records, max_payload_bytes=max_payload_bytes), schema)
+    return whole.union(segments.mapInArrow(partial(_joined_records, max_payload_bytes=max_payload_bytes), schema))
 
 
 def page_index(records: DataFrame) -> DataFrame:
@@ -223,16 +248,15 @@ def page_index(records: DataFrame) -> DataFrame:
 
     A revisit has the size of the response that it refers to, and that response's page id.
     """
-    size = F.length("payload").cast("long")
-    sized = records.withColumns({"page_id": F.col("page_id").try_cast("long"), "bytes": size})
-    index = materialize(sized.drop("payload", "url").distinct()).alias("record")
+    numbered = records.withColumn("page_id", F.col("page_id").try_cast("long"))
+    index = materialize(numbered.drop("payload", "url").distinct()).alias("record")
     responses = index.where("record_type = 'response'").alias("response")
     # Responses join on their own id rather than all on null, which would send them to one task.
     source = F.coalesce("record.refers_to", "record.record_id")
-    dangling = F.when(F.col("record.refers_to").isNotNull() & F.col("response.bytes").isNull(), "missing response")
+    dangling = F.when(F.isnotnull("record.refers_to") & F.isnull("response.payload_bytes"), "missing response")
     return index.join(responses, source == F.col("response.record_id"), "left").select(
         "record.page_id",
-        F.col("response.bytes").alias("payload_bytes"),
+        "response.payload_bytes",
         "record.payload_digest",
         "record.record_type",
         F.when(F.col("record.refers_to").isNotNull(), F.col("response.page_id")).alias("refers_to"),

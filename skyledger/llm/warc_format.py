@@ -2,19 +2,31 @@
 
 import base64
 import hashlib
+import io
 import re
+from collections import deque
 from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
+from itertools import islice, takewhile
+from typing import BinaryIO
 
 BLANK_LINE = b"\r\n\r\n"
 
+_PIECE_BYTES = 1 << 16
+_HEADER_LINES = 1000
 _FOLD = re.compile(r"\r\n[ \t]+")
-# Some servers end their lines with a bare line feed, and archives keep a response as it came.
-_HTTP_HEADER_END = re.compile(rb"\n\r?\n")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
-def payload_digest(payload: bytes) -> str:
-    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+class DamagedRecord(ValueError):
+    """Says in a few words what is wrong with a record."""
+
+
+def payload_digest(pieces: Iterable[bytes]) -> str:
+    sha1 = hashlib.sha1()
+    for piece in pieces:
+        sha1.update(piece)
+    return base64.b32encode(sha1.digest()).decode()
 
 
 def _fields(header: bytes) -> dict[str, str]:
@@ -29,23 +41,74 @@ def encode_chunked(payload: bytes, chunk_bytes: int) -> bytes:
     return b"".join(b"%x\r\n%b\r\n" % (len(chunk), chunk) for chunk in (*chunks, b""))
 
 
-def decode_chunked(body: bytes) -> bytes | None:
-    """The payload without chunk sizes, extensions and trailers; None if the framing is broken or cut off."""
-    chunks, at = [], 0
-    while size := _CHUNK_SIZE.match(body, at):
-        end = size.end() + int(size[1], 16)
-        if end == size.end():
-            return b"".join(chunks)
-        if body[end : end + 2] != b"\r\n":
+def decode_chunked(body: BinaryIO) -> Iterator[bytes]:
+    """The payload in pieces, without chunk sizes, extensions and trailers."""
+    while size := _CHUNK_SIZE.fullmatch(body.readline(_PIECE_BYTES)):
+        if not (missing := int(size[1], 16)):
+            return
+        while piece := body.read(min(missing, _PIECE_BYTES)):
+            missing -= len(piece)
+            yield piece
+        if body.read(2) != b"\r\n":
             break
-        chunks.append(body[size.end() : end])
-        at = end + 2
-    return None
+    raise DamagedRecord("broken chunks")
+
+
+def _http_fields(message: BinaryIO) -> dict[str, str]:
+    """Read up to the body. Some servers end lines with a bare line feed, and archives keep a response as it came."""
+    lines = islice(iter(partial(message.readline, _PIECE_BYTES), b""), _HEADER_LINES)
+    return _fields(b"".join(takewhile(lambda line: line not in (b"\r\n", b"\n"), lines)))
+
+
+def payload_pieces(fields: Mapping[str, str], block: BinaryIO) -> Iterator[bytes]:
+    """A record's payload in pieces of bounded size. A revisit has none.
+
+    The block is always read to its end, so a lost segment is reported rather than the broken chunks that it leaves.
+    """
+    rest = iter(partial(block.read, _PIECE_BYTES), b"")
+    try:
+        if fields.get("warc-type") != "revisit":
+            http = _http_fields(block) if fields.get("content-type", "").startswith("application/http") else {}
+            yield from decode_chunked(block) if "chunked" in http.get("transfer-encoding", "").lower() else rest
+    finally:
+        deque(rest, maxlen=0)
 
 
-def http_payload(message: bytes) -> bytes | None:
-    header, body, *_ = *_HTTP_HEADER_END.split(message, maxsplit=1), b""
-    return decode_chunked(body) if "chunked" in _fields(header).get("transfer-encoding", "").lower() else body
+class _Concatenation(io.RawIOBase):
+    """Blocks as one stream, which holds only the block that it is reading."""
+
+    def __init__(self, blocks: Iterable[bytes]) -> None:
+        self._blocks, self._unread = filter(None, blocks), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        unread = self._unread or memoryview(next(self._blocks, b""))
+        size = min(len(buffer), len(unread))
+        buffer[:size], self._unread = unread[:size], unread[size:]
+        return size
+
+
+def joined_block(segments: Iterable[tuple[int | None, int | None, bytes]]) -> BinaryIO:
+    """A record's block from its sorted segments: their number, the total length if they state it, and their block.
+
+    Reading it raises `DamagedRecord` where that shows. A segment that was stored twice counts once.
+    """
+
+    def blocks() -> Iterator[bytes]:
+        last_number, last_block, length, total = 0, None, 0, None
+        for number, stated, block in segments:
+            total = total if stated is None else stated
+            if number == last_number + 1:
+                last_number, last_block, length = number, block, length + len(block)
+                yield block
+            elif (number, block) != (last_number, last_block):
+                raise DamagedRecord("missing segment")
+        if length != total:
+            raise DamagedRecord("missing segment" if total is None else "wrong total length")
+
+    return io.BufferedReader(_Concatenation(blocks()))
 
 
 def encode_record(fields: Mapping[str, object], block: bytes) -> bytes:

@@ -4,18 +4,21 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
 import zlib
 from datetime import datetime
+from io import BytesIO
 
 import pytest
 from pyspark import TaskContext
 
 from skyledger.llm.warc import page_index, read_archives, write_archives
-from skyledger.llm.warc_format import decode_chunked, encode_record, http_payload
+from skyledger.llm.warc_format import DamagedRecord, decode_chunked, encode_record, joined_block, payload_pieces
 from skyledger.operators.counting import literal_rows
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support.results import assert_rows, rows_of
 
+HTTP = {"content-type": "application/http"}
 CHUNKED = b"HTTP/1.1 200 OK\r\nTRANSFER-ENCODING: Chunked\r\n\r\n"
 CHUNKED += b"4;note=x\r\nWiki\r\nA\r\npedia\r\n\r\n\xff\r\n0\r\nA: b\r\n\r\n"
 
@@ -124,6 +127,32 @@ def test_segments_are_joined_across_files_and_checked(spark, tmp_path):
     )
 
 
+def test_a_long_record_is_decoded_in_the_memory_of_a_few_segments():
+    size, count = 1 << 20, 200
+    head, tail = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n%x\r\n" % (size * count), b"\r\n0\r\n\r\n"
+
+    def segments():
+        yield 1, None, head
+        yield from ((number, None, bytes(size)) for number in range(2, count + 2))
+        yield count + 2, len(head) + size * count + len(tail), tail
+
+    tracemalloc.start()
+    decoded = sum(map(len, payload_pieces(HTTP, joined_block(segments()))))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert decoded == size * count and peak < 5 * size
+
+
+def test_a_payload_too_large_for_a_row_is_still_measured_whole(spark, tmp_path):
+    payload = prose(1, 2000).encode()
+    archived(spark, tmp_path, [(1, "", payload.decode()), (2, "", payload.decode())], segment_bytes=500)
+    records = read_archives(spark, str(tmp_path / "archives"), max_payload_bytes=1000)
+    assert records.where("payload IS NOT NULL").isEmpty()
+    measured = len(payload), sha1(payload)
+    expected = [(1, *measured, "response", None, "too large for a row"), (2, *measured, "revisit", 1, None)]
+    assert_rows(page_index(records), expected)
+
+
 def test_segments_that_name_no_record_are_not_joined_with_each_other(spark, tmp_path):
     nameless = [segment(None, 1, b"a"), segment(None, 2, b"b", 2), segment("", 2, b"c", 2)]
     (tmp_path / "nameless.warc.gz").write_bytes(gzip.compress(b"".join(nameless)))
@@ -140,12 +169,13 @@ def test_segments_that_name_no_record_are_not_joined_with_each_other(spark, tmp_
     ],
 )
 def test_headers_of_old_servers_are_understood(message, payload):
-    assert http_payload(message) == payload
+    assert b"".join(payload_pieces(HTTP, BytesIO(message))) == payload
 
 
 @pytest.mark.parametrize("body", [b"", b"3\r\nab\r\n0\r\n\r\n", b"2\r\nab\r\n", b"-2\r\nab\r\n0\r\n\r\n", b"x\r\n"])
 def test_broken_framing_gives_no_payload(body):
-    assert decode_chunked(body) is None
+    with pytest.raises(DamagedRecord, match="broken chunks"):
+        list(decode_chunked(BytesIO(body)))
 
 
 def test_an_empty_table_gives_no_records(spark, tmp_path):
