@@ -5,16 +5,17 @@ lines or names of holders, and one spelling for equivalent words. A document's e
 joined to the digests of known licences. So is each entire paragraph and line, which finds notices and file headers
 within longer texts. Nothing is matched approximately: a licence with one word changed is another licence.
 
-Null, empty and unknown texts have no licence. Texts of any length are hashed whole. Rows are told apart by id and text,
-so null and repeated ids get results of their own, and repeated rows give one. An empty table gives an empty result.
-Other columns are ignored, whatever their names. Where two known licences read alike, the first by name counts.
+Null, empty and unknown texts have no licence. Texts of any length are hashed whole. Every input row gives one row and
+is judged by its own text, whether ids are null or rows repeat. An empty table gives an empty result. Other columns are
+ignored, whatever their names. Where two known licences read alike, the first by name counts.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.columns import once, or_empty
-from skyledger.llm.frames import DOCUMENT_KEY, keyed_texts, lookup_table
+from skyledger.llm.frames import DOCUMENT_KEY, join_on_key, keyed_texts, lookup_table
+from skyledger.storage.scratch import materialize
 
 # From the freest to the most restrictive. Any other category counts as more restrictive still.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "non_commercial", "proprietary")
@@ -104,18 +105,17 @@ def scan_licences(documents: DataFrame, known_digests: DataFrame) -> DataFrame:
     row_bytes = 192 + F.octet_length(F.concat_ws("", "licence", "category"))
     known = lookup_table(firsts.select("digest", "first.*"), row_bytes)
     digests = F.posexplode(passage_digests(F.col("text"))).alias("place", "digest")
-    found = keyed_texts(documents).select(*DOCUMENT_KEY, digests).join(known, "digest", "left")
-    whole = F.col("place") == 0
+    passages = keyed_texts(documents).select(*DOCUMENT_KEY, digests).join(known, "digest", "left")
+    whole, licensed = F.col("place") == 0, F.isnotnull("licence")
+    found = materialize(passages.where(whole | licensed))
     freedom = F.array_position(F.lit(list(reversed(CATEGORIES))), F.col("category"))
-    ranked = F.when(F.col("category").isNotNull(), F.struct(freedom, "category"))
-    return (
-        found.where(whole | F.col("licence").isNotNull())
-        .groupBy(*DOCUMENT_KEY)
-        .agg(
-            F.max(F.when(whole, F.col("digest"))).alias("canonical_sha256"),
-            F.max(F.when(whole, F.col("licence"))).alias("whole_text_licence"),
-            F.sort_array(F.collect_set("licence")).alias("licences"),
-            F.min(ranked)["category"].alias("category"),
-        )
-        .drop("text_hash")
+    strictest = F.min(F.when(F.isnotnull("category"), F.struct(freedom, "category")))["category"].alias("category")
+    stated = found.where(licensed).groupBy(*DOCUMENT_KEY).agg(F.collect_set("licence").alias("licences"), strictest)
+    stated = lookup_table(stated, 64 + F.octet_length(F.concat_ws("", "licences", "category")))
+    return join_on_key(found.where(whole).drop("category"), stated, "left").select(
+        "doc_id",
+        F.col("digest").alias("canonical_sha256"),
+        F.col("licence").alias("whole_text_licence"),
+        F.coalesce(F.sort_array("licences"), F.array()).alias("licences"),
+        "category",
     )

@@ -93,6 +93,6 @@ def test_an_own_catalogue_may_repeat_itself_and_hold_blanks(spark):
 def test_odd_rows_give_one_result_each_and_an_empty_table_none(spark):
     rows = [*odd_rows(), (9, f"{prose(9, 60_000)}\nAll rights reserved.")]
     found = scan_licences(with_clashing_columns(identified(spark, rows)), known_digests(spark))
-    expected = [(row[0], "proprietary" if row[0] == 9 else None) for row in set(rows)]
+    expected = [(row[0], "proprietary" if row[0] == 9 else None) for row in rows]
     assert sorted(rows_of(found, "doc_id", "category"), key=str) == sorted(expected, key=str)
     assert scanned(spark).isEmpty()
