@@ -103,11 +103,19 @@ def _benchmark_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _consistent(slots: Column) -> Column:
-    """Whether the distinct slots give each value of the item one replacement, and no two names the same."""
+    """Whether the slots give each value of the item one replacement, and no two names the same.
+
+    A unit's singular and plural are one replacement, since they follow the number before them.
+    """
+
+    def in_singular(slot: Column) -> Column:
+        singular = F.regexp_replace(F.replace(slot["values"], F.lit("feet"), F.lit("foot")), "(?<=ch)es$|s$", "")
+        return F.when(slot["kinds"] == UNIT, slot.withField("values", singular)).otherwise(slot)
 
     def all_differ(values: Column) -> Column:
         return F.size(F.array_distinct(values)) == F.size(values)
 
+    slots = F.array_distinct(F.transform(slots, in_singular))
     return all_differ(slots["item_values"]) & all_differ(F.filter(slots, lambda slot: slot["kinds"] == NAME)["values"])
 
 

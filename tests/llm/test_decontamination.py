@@ -10,6 +10,7 @@ from tests.support.results import assert_rows, rows_of, values_of
 
 TEMPLATE = "{} walks {} {} with {} each morning, and then {} runs {} {} alone. So how far did {} go without {} today?"
 QUESTION = TEMPLATE.format("Mira", 3, "miles", "Tom", "Mira", 4.5, "miles", "Mira", "Tom")
+ROPE = "if you cut {} {} off a rope of {} {}, how much of it is left?"
 PASSAGE = prose(50, 60)
 SHORT = "which river is the longest?"
 
@@ -47,6 +48,13 @@ def test_other_values_count_only_if_they_are_filled_in_consistently(spark):
     assert found == [(1, False), (1, True), (None, False), (None, False)]
 
 
+def test_a_unit_may_change_between_singular_and_plural_but_not_into_two_units(spark):
+    units = [("mile", "miles"), ("foot", "feet"), ("inch", "inches"), ("mile", "yards")]
+    items = benchmark(spark, (7, ROPE.format(3, "meters", 8, "meters")))
+    flagged = flag_contaminated(documents(spark, *(ROPE.format(1, one, 5, many) for one, many in units)), items)
+    assert values_of(flagged.orderBy("doc_id"), "contaminated") == [True, True, True, False]
+
+
 def test_short_overlaps_and_rows_of_figures_are_clean(spark):
     assert verdicts(spark, " ".join(PASSAGE.split()[20:29]), "1 2 3 4 5 6 7 8 9", "") == [(None, False)] * 3
 
