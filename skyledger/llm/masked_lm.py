@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.adam import Adam
-from skyledger.llm.frames import lookup_table
 from skyledger.llm.tokens import Tokens, as_lists, text_chunks, tokenise
 from skyledger.llm.window_network import Shape, WindowNetwork
 from skyledger.storage.scratch import materialize
@@ -218,7 +217,8 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     """Per row: `doc_id`, `n_tokens`, the summed natural `log_likelihood` and the `pseudo_perplexity` per token."""
     rows = _predicted(documents, model.predictor)
     uses = rows.select("row_id", F.explode("rare_tokens").alias("token"))
-    counted = uses.join(lookup_table(model.rare_counts.where("count > 1")), "token")
+    # The counts grow with the corpus, so they are never broadcast. Its hot tokens are all in the vocabulary.
+    counted = uses.join(model.rare_counts.where("count > 1").hint("merge"), "token")
     # A sum of decimals is the same in any order.
     gains = counted.groupBy("row_id").agg(F.sum(F.log("count").cast("decimal(8, 6)")).cast("double").alias("gain"))
     log_likelihood = F.col("predicted") + F.coalesce("gain", F.lit(0.0))

@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from skyledger.llm import frames
 from skyledger.llm.masked_lm import Training, score_documents, token_counts, train_masked_model
 from skyledger.llm.tokens import tokenise
 from skyledger.llm.window_network import Shape, WindowNetwork
@@ -70,9 +69,7 @@ def test_a_score_is_the_sum_over_every_masked_token(spark, model):
     assert np.exp(everything + vocabulary.log_shares).sum() == pytest.approx(1, abs=1e-4)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, 0])
-def test_tokens_beyond_the_vocabulary_keep_their_exact_counts(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
+def test_tokens_beyond_the_vocabulary_keep_their_exact_counts(spark):
     counts = Counter(a=9, b=5, c=5, d=5, e=3, f=2, g=1)
     # Without training, the network gives each class its share of the corpus. The vocabulary ends within a tie.
     unigrams = train_masked_model(documents(spark, *counts.elements()), training=Training(vocabulary_size=3, passes=0))
