@@ -96,7 +96,7 @@ def style_tree(outlines: DataFrame) -> DataFrame:
     def pages() -> Column:
         return F.count_distinct("page").alias("pages")
 
-    elements = outlines.select("page", F.inline(F.array_distinct(F.arrays_zip("nodes", "styles"))))
+    elements = outlines.select("page", F.inline(F.arrays_zip("nodes", "styles")))
     per_style = elements.groupBy(F.col("nodes").alias("node"), F.xxhash64("styles")).agg(pages())
     spread = F.log(F.sum("pages")) - F.sum(F.col("pages") * F.log("pages")) / F.sum("pages")
     presentation = per_style.groupBy("node").agg(

@@ -119,7 +119,7 @@ def test_odd_rows_each_get_a_text(spark):
         (None, None, "plain text", "plain text"),
         *[(3, "not a url", "<p>twice</p>", "twice")] * 2,
         (4, "http://b.example", "<nav>only a menu</nav>", ""),
-        (5, "http://c.example", "<div>" * 5000 + "deep", "deep"),
+        (5, "http://c.example", "<div>" * 100_000 + "deep", "deep"),
         (6, "http://d.example", "<p>".join(["<article>", *long]), "\n\n".join(long)),
     ]
     pages = with_clashing_columns(literal_rows(spark, [row[:3] for row in rows], PAGES))
