@@ -4,10 +4,12 @@ Texts become templates: case and punctuation go, and numbers, names and units tu
 of a document's template is hashed and joined to the windows of the benchmark. Windows that match at the same offset are
 one occurrence of an item. Its slots are consistent if each value of the item always became the same value, and
 different names stayed different. Of an inconsistent occurrence, only the windows that match word for word count.
+Every window is also hashed by its lower-case tokens, so a word-for-word match counts however many placeholders it has.
 
-Null and empty texts match nothing, and neither do items with fewer than `min_literals` ordinary words. Texts of any
-length are searched whole. Rows are told apart by id and text, so null and repeated ids get verdicts of their own, and
-repeated rows get the same one. Empty tables match nothing. Other columns take no part, whatever their names.
+Null and empty texts match nothing, and neither do items of nothing but numbers, which any row of figures may hold.
+Texts of any length are searched whole. Rows are told apart by id and text, so null and repeated ids get verdicts of
+their own, and repeated rows get the same one. Empty tables match nothing. Other columns take no part, whatever their
+names.
 """
 
 from dataclasses import dataclass
@@ -40,8 +42,8 @@ _ITEM_KEY = ["item_id", "item_hash", "item_tokens"]
 class Matching:
     """A document holds an item if it matches `min_tokens` of the item's tokens, or the share `min_coverage` of them.
 
-    Windows have `window` tokens; a shorter item is one window. A window is evidence only if `min_literals` of its
-    tokens are ordinary words, because a row of placeholders fits any table of figures.
+    Windows have `window` tokens; a shorter item is one window. A window with other values is evidence only if
+    `min_literals` of its tokens are ordinary words, because a row of placeholders fits any table of figures.
     """
 
     window: int = 8
@@ -74,19 +76,24 @@ def with_templates(texts: DataFrame) -> DataFrame:
 
 
 def _windows(templates: DataFrame, widest: int) -> DataFrame:
-    """A row for each `start` of a window of `width` tokens, with its `window_hash`, its `kinds` and its `values`."""
+    """Two rows for each `start` of a window of `width` tokens, with its `kinds` and its `values`.
+
+    The `window_hash` is that of the values in the row that is `word_for_word`, and that of the kinds in the other.
+    """
     start, width = F.col("start"), F.col("width")
 
     def window(array: str) -> list[Column]:
         return [F.when(width > step, F.col(array)[start + step]) for step in range(widest)]
 
+    of_values, of_kinds = F.xxhash64(*window("tokens")), F.xxhash64(*window("template"))
     described = {
-        "window_hash": F.xxhash64(*window("template")),
+        "window_hash": F.when(F.col("word_for_word"), of_values).otherwise(of_kinds),
         "kinds": F.array(*window("template")),
         "values": F.array(*window("tokens")),
     }
     starts = F.explode(positions(F.lit(0), F.size("template") - width + 1))
-    return templates.withColumn("start", starts).withColumns(described).drop("template", "tokens")
+    both_ways = templates.withColumn("word_for_word", F.explode(F.lit([True, False])))
+    return both_ways.withColumn("start", starts).withColumns(described).drop("template", "tokens")
 
 
 def _benchmark_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -94,10 +101,11 @@ def _benchmark_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     spellings = F.explode(F.array("text", F.lower("text")))
     items = with_templates(benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), spellings.alias("text")))
     size = F.size("template")
-    sized = items.withColumns({"item_tokens": size, "width": F.least(size, F.lit(matching.window))})
+    worded = items.where(F.exists("template", lambda kind: kind != NUMBER))
+    sized = worded.withColumns({"item_tokens": size, "width": F.least(size, F.lit(matching.window))})
     literals = F.size(F.filter("kinds", lambda kind: ~kind.isin(NUMBER, NAME, UNIT)))
-    windows = _windows(sized, matching.window).where(literals >= matching.min_literals)
-    renamed = windows.withColumnsRenamed({"start": "item_start", "values": "item_values"})
+    windows = _windows(sized, matching.window).where(F.col("word_for_word") | (literals >= matching.min_literals))
+    renamed = windows.drop("word_for_word").withColumnsRenamed({"start": "item_start", "values": "item_values"})
     row_bytes = 64 + 32 * matching.window + 2 * F.octet_length(F.concat_ws("", "item_values"))
     return lookup_table(renamed.distinct(), row_bytes)
 
@@ -128,7 +136,7 @@ def find_matches(documents: DataFrame, benchmark: DataFrame, matching: Matching
     index = _benchmark_windows(benchmark, matching)
     widths = [row.width for row in index.select("width").distinct().collect()] or [matching.window]
     templates = with_templates(keyed_texts(documents)).withColumn("width", F.explode(F.lit(widths)))
-    windows = _windows(templates, matching.window).drop("kinds", "width")
+    windows = _windows(templates, matching.window).drop("kinds", "width", "word_for_word")
     hits = sieved(windows, index, "window_hash").join(index, "window_hash")
 
     covered = F.sequence("item_start", F.col("item_start") + F.col("width") - 1)

@@ -13,6 +13,12 @@ QUESTION = TEMPLATE.format("Mira", 3, "miles", "Tom", "Mira", 4.5, "miles", "Mir
 ROPE = "if you cut {} {} off a rope of {} {}, how much of it is left?"
 PASSAGE = prose(50, 60)
 SHORT = "which river is the longest?"
+FULL_OF_VALUES = [
+    "Tom has 3 dollars, Mary has 5 dollars and John has 12 dollars. How many dollars in total?",
+    "Anna ran 5 km on Monday, 8 km on Tuesday and 12 km on Friday. How many km did Anna run?",
+    "Which of Mercury, Venus, Earth, Mars, Jupiter and Saturn is the largest?",
+    "What is 17 + 25?",
+]
 
 
 def benchmark(spark, *extra):
@@ -40,6 +46,16 @@ def test_copies_are_found_in_any_case_and_layout_and_in_part(spark, monkeypatch,
     assert [item for item, _ in verdicts(spark, *copies)] == [2, 2, 2, 2, 2, 3]
 
 
+@pytest.mark.parametrize("spelling", [str, str.title, str.upper])
+def test_exact_copies_count_whole_however_few_ordinary_words_they_have(spark, spelling):
+    items = benchmark(spark, *enumerate(FULL_OF_VALUES, 10))
+    copies = [f"{prose(1, 40)} {spelling(question)} {prose(2, 40)}" for question in FULL_OF_VALUES]
+    table = documents(spark, *copies, "Maps of Oslo, Bern, Rome, Riga, Paris and Lima. Room is 4, 12.")
+    found = rows_of(flag_contaminated(table, items).orderBy("doc_id"), "best_item", "coverage", "reparameterised")
+    assert found == [*((item, 1.0, False) for item in range(10, 14)), (None, 0.0, False)]
+    assert values_of(drop_contaminated(table, items), "doc_id") == [4]
+
+
 def test_other_values_count_only_if_they_are_filled_in_consistently(spark):
     consistent = TEMPLATE.format("Jon", "seven", "km", "Ava", "Jon", 12, "km", "Jon", "Ava")
     new_people = TEMPLATE.format("Jon", 7, "km", "Ava", "Lee", 12, "km", "Kim", "Ava")
