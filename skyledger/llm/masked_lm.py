@@ -1,12 +1,14 @@
 """Score documents by their pseudo-likelihood (Salazar et al., 2020) under a masked language model of the corpus.
 
-A token's probability is that of its class, which a window network predicts from both sides, times its share of that
-class in the corpus. Frequent tokens have classes of their own. Tokens are counted over all documents, and all documents
-train the network: in each of a few passes, every task trains a copy on its part of the corpus and Spark averages them.
-The weights therefore depend on how the input is split into partitions, but not on retries.
+A token's probability is that of its frequency class and of its group within that class, both of which a window network
+predicts from both sides, times its share of that group in the corpus. Frequent tokens have groups of their own. Tokens
+are counted over all documents, and all documents train the network: in each of a few passes, every task trains a copy
+on its part of the corpus and Spark averages them, each embedding over the tasks that used it. The weights therefore
+depend on how the input is split into partitions, but not on retries.
 
-Every token keeps its exact count, so the model grows with the corpus. Tasks hold the counts of a vocabulary of frequent
-tokens. Those of all rarer tokens stay a table, and scoring joins them in. An unseen token counts as seen once.
+The model grows with the corpus. Every token that reaches a minimum count is in the vocabulary and has an embedding of
+its own; rarer ones get theirs by hash. Every token keeps its exact count. Tasks hold those of the vocabulary. Those of
+all rarer tokens stay a table, and scoring joins them in. An unseen token counts as seen once.
 
 Tokens are words and ASCII signs, with A-Z in lower case. Every token of a text of any length is scored. A null or blank
 text has no tokens, log-likelihood 0 and a null perplexity. Every input row gives one row, whether ids are null or rows
@@ -20,8 +22,6 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,22 +39,30 @@ _AVERAGED_PIECES = 64
 class Training:
     """Each document is used in one of `passes`, where the share `mask_rate` of its tokens is masked and predicted.
 
-    Tokens beyond the `vocabulary_size` most frequent ones are rare, and form one class.
+    Tokens seen less than `min_count` times are rare, or, if a `vocabulary_size` is given, those beyond it. They are
+    hashed into `rare_buckets`, each of which the network treats like a token.
     """
 
-    vocabulary_size: int = 100_000
+    min_count: int = 10
+    vocabulary_size: int | None = None
+    rare_buckets: int = 1 << 17
     passes: int = 3
     mask_rate: float = 0.15
     batch_size: int = 1024
     learning_rate: float = 0.01
+    embedding_rate: float = 0.1
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Token hashes by falling count. `classes` and `log_shares` have one more entry, for a rare token seen once."""
+    """The entries are the token `hashes` by falling count, the buckets that hold rare tokens, and one for all others.
+
+    `classes` has each entry's target in the network. A bucket's `log_shares` is that of a token seen once.
+    """
 
     hashes: pd.Index
+    bucket_entries: np.ndarray
     classes: np.ndarray
     log_shares: np.ndarray
     class_log_shares: np.ndarray
@@ -81,12 +89,15 @@ class _Examples:
     """The tokens of a chunk of texts as examples: each one's vocabulary entry, and the inputs around it."""
 
     def __init__(self, tokens: Tokens, predictor: Predictor) -> None:
-        radius, edge, rare = predictor.shape.radius, predictor.shape.inputs - 1, predictor.shape.inputs - 2
-        self.entries = predictor.vocabulary.hashes.get_indexer(tokens.hashes.view(np.int64))
+        radius, edge = predictor.shape.radius, predictor.shape.inputs - 1
+        hashes, buckets = tokens.hashes.view(np.int64), predictor.vocabulary.bucket_entries
+        self.entries = predictor.vocabulary.hashes.get_indexer(hashes)
+        self.rare = np.flatnonzero(self.entries < 0)
+        self.entries[self.rare] = buckets[hashes[self.rare] % len(buckets)]
         self.classes = predictor.vocabulary.classes[self.entries]
         self._places = np.arange(len(self.entries)) + radius * (tokens.owners + 1)
         self._inputs = np.full(len(self.entries) + radius * len(tokens.bounds), edge)
-        self._inputs[self._places] = np.where((self.entries >= 0) & (self.entries < rare), self.entries, rare)
+        self._inputs[self._places] = self.entries
         self._sides = np.array([*range(-radius, 0), *range(1, radius + 1)])
 
     def batch(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
@@ -127,58 +138,108 @@ def _frequency_classes(counts: np.ndarray, classes: int) -> np.ndarray:
     return np.repeat(np.arange(classes), np.diff(ends))
 
 
-def split_vocabulary(counts: DataFrame, size: int, classes: int) -> tuple[Vocabulary, DataFrame]:
-    """The `size` most frequent of the `token_counts` as a vocabulary, and the rows of all others.
-
-    A coarse histogram of the counts tells which tokens can be among the most frequent before any sort.
-    """
-    levels = F.floor(8 * F.log2("count"))
-    n_tokens = n_types = lowest_level = 0
-    for level, tokens, types in sorted(counts.groupBy(levels).agg(F.sum("count"), F.count("*")).collect())[::-1]:
-        lowest_level = level if n_types < size else lowest_level
-        n_tokens, n_types = n_tokens + tokens, n_types + types
-    known = counts.where(levels >= lowest_level).orderBy(F.desc("count"), "token").limit(size).toArrow()
-    known_counts = known["count"].to_numpy()
-    # The last class holds all rare tokens, and one that was never seen.
-    entry_counts = np.append(known_counts, n_tokens - known_counts.sum() + 1)
-    entry_classes = np.append(_frequency_classes(known_counts, classes - 1), classes - 1)
-    class_counts = np.bincount(entry_classes, entry_counts)
-    log_shares = np.log(entry_counts / class_counts[entry_classes])
-    log_shares[-1] = -np.log(entry_counts[-1])
-    class_log_shares = np.log(np.maximum(class_counts / class_counts.sum(), 1e-12))
-    vocabulary = Vocabulary(pd.Index(known["token"].to_numpy()), entry_classes, log_shares, class_log_shares)
-    if not len(known):
-        return vocabulary, counts
-    count, last_count, last_token = F.col("count"), known["count"][-1].as_py(), known["token"][-1].as_py()
-    return vocabulary, counts.where((count < last_count) | (count == last_count) & (F.col("token") > last_token))
+def split_vocabulary(counts: DataFrame, shape: Shape, training: Training) -> tuple[Vocabulary, DataFrame]:
+    """The vocabulary of these `token_counts`, and the rows of all rare tokens."""
+    count, token = F.col("count"), F.col("token")
+    if training.vocabulary_size is None:
+        frequent = counts.where(count >= training.min_count)
+    else:
+        frequent = counts.orderBy(count.desc(), token).limit(training.vocabulary_size)
+    known, rare = frequent.toArrow().sort_by([("count", "descending"), ("token", "ascending")]), counts
+    if len(known):
+        last_count, last_token = known["count"][-1].as_py(), known["token"][-1].as_py()
+        rare = counts.where((count < last_count) | (count == last_count) & (token > last_token))
+    by_bucket = rare.groupBy(F.pmod(token, F.lit(training.rare_buckets)).alias("bucket"))
+    buckets = by_bucket.agg(F.sum(count).alias("count")).toArrow().sort_by("bucket")
+    bucket_entries = np.full(training.rare_buckets, len(known) + len(buckets))
+    bucket_entries[buckets["bucket"].to_numpy()] = len(known) + np.arange(len(buckets))
+
+    # The last class holds all rare tokens, and one that was never seen. Neighbours in rank fall into different groups.
+    known_counts, ones = known["count"].to_numpy(), np.ones(len(buckets) + 1, int)
+    entry_counts = np.concatenate([known_counts, buckets["count"].to_numpy(), [1]])
+    classes = np.append(_frequency_classes(known_counts, shape.classes - 1), (shape.classes - 1) * ones)
+    targets = classes * shape.groups + np.arange(len(classes)) % shape.groups
+    target_counts = np.bincount(targets, entry_counts, shape.classes * shape.groups)
+    log_shares = np.log(np.append(known_counts, ones) / target_counts[targets])
+    target_log_shares = np.log(np.maximum(target_counts / target_counts.sum(), 1e-12))
+    return Vocabulary(pd.Index(known["token"].to_numpy()), bucket_entries, targets, log_shares, target_log_shares), rare
+
+
+def _pieces(network: WindowNetwork) -> list[np.ndarray]:
+    """Views of all weights as the matrices that are averaged row by row. The shared layers are the last one's row."""
+    return [*(network.embeddings[piece::_AVERAGED_PIECES] for piece in range(_AVERAGED_PIECES)), network.shared[None]]
+
+
+def _one_row(piece: int, **arrays: np.ndarray) -> pa.RecordBatch:
+    lists = {name: as_lists(values.reshape(1, -1)) for name, values in arrays.items()}
+    return pa.record_batch({"piece": [piece], **lists})
+
+
+def _averaged(copies: DataFrame, predictor: Predictor) -> Predictor:
+    """Each row's mean over the copies, weighted by their `uses` of it. A row that no copy used stays as it is."""
+    network = WindowNetwork(predictor.shape, predictor.weights.copy())
+    pieces = _pieces(network)
+    shapes = [piece.shape for piece in pieces]
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = {}
+        for batch in batches:
+            for piece, *lists in zip(batch["piece"].to_pylist(), *batch.columns[1:]):
+                rows, uses, weights = (values.values.to_numpy() for values in lists)
+                if piece not in found:
+                    found[piece] = np.zeros(shapes[piece]), np.zeros(shapes[piece][0])
+                sums, totals = found[piece]
+                sums[rows] += uses[:, None] * weights.reshape(len(rows), -1)
+                totals[rows] += uses
+        for piece, (sums, totals) in found.items():
+            rows = np.flatnonzero(totals)
+            yield _one_row(piece, rows=rows, weights=(sums[rows] / totals[rows, None]).astype(np.float32))
+
+    means = copies.repartition("piece").mapInArrow(average, "piece long, rows array<long>, weights array<float>")
+    for piece, rows, weights in zip(*means.toArrow().columns):
+        pieces[piece.as_py()][rows.values.to_numpy()] = weights.values.to_numpy().reshape(len(rows), -1)
+    return replace(predictor, weights=network.weights)
 
 
 def _training_pass(texts: DataFrame, predictor: Predictor, training: Training) -> Predictor:
+    """A step changes only the embeddings that its batch uses, by Adagrad with one sum of squares for each."""
+    sent = texts.sparkSession.sparkContext.broadcast(predictor)
+
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, seen = WindowNetwork(predictor.shape, predictor.weights.copy()), 0
-        optimiser, random = Adam(network.weights, training.learning_rate), np.random.default_rng(training.seed)
+        network, seen = WindowNetwork(sent.value.shape, sent.value.weights.copy()), 0
+        optimiser, random = Adam(network.shared, training.learning_rate), np.random.default_rng(training.seed)
+        squares, steps = np.zeros(network.shape.inputs, np.float32), np.zeros(network.shape.inputs, np.int64)
         for chunk in text_chunks(batches):
-            examples = _Examples(_tokens(chunk), predictor)
+            examples = _Examples(_tokens(chunk), sent.value)
             masked = random.permutation(np.flatnonzero(random.random(len(examples.entries)) < training.mask_rate))
             for start in range(0, len(masked), training.batch_size):
-                optimiser.step(network.gradient(*examples.batch(masked[start : start + training.batch_size])))
+                batch = examples.batch(masked[start : start + training.batch_size])
+                used, at_used, at_shared = network.gradient(*batch)
+                optimiser.step(at_shared)
+                squares[used] = summed = squares[used] + np.einsum("ij,ij->i", at_used, at_used) / at_used.shape[1]
+                at_used *= (training.embedding_rate / (np.sqrt(summed) + 1e-8))[:, None]
+                network.embeddings[used] = network.embeddings.take(used, axis=0) - at_used
+                steps[used] += 1
             seen += len(masked)
-        if seen:
-            pieces = as_lists(network.weights, np.linspace(0, len(network.weights), _AVERAGED_PIECES + 1))
-            yield pa.record_batch({"piece": np.arange(len(pieces)), "seen": [seen] * len(pieces), "weights": pieces})
+        for piece, weights in enumerate(_pieces(network)):
+            uses = steps[piece::_AVERAGED_PIECES] if piece < _AVERAGED_PIECES else np.array([seen])
+            if len(rows := np.flatnonzero(uses)):
+                yield _one_row(piece, rows=rows, uses=uses[rows], weights=weights[rows])
 
-    copies = texts.mapInArrow(train, "piece long, seen long, weights array<float>")
-    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("weights")), F.col("seen")), "float32")
-    pieces = [weights for _, weights in sorted(copies.groupBy("piece").agg(mean).collect())]
-    return replace(predictor, weights=np.concatenate(pieces, dtype=np.float32)) if pieces else predictor
+    copies = texts.mapInArrow(train, "piece long, rows array<long>, uses array<long>, weights array<float>")
+    trained = _averaged(copies, predictor)
+    sent.unpersist()
+    return trained
 
 
 def train_masked_model(documents: DataFrame, shape: Shape = Shape(), training: Training = Training()) -> MaskedModel:
-    """Only the vocabulary and the averaged weights leave the cluster, and the parameters bound both."""
-    counts = materialize(token_counts(documents))
-    vocabulary, rare_counts = split_vocabulary(counts, training.vocabulary_size, shape.classes)
-    start = WindowNetwork.untrained(shape, vocabulary.class_log_shares, training.seed)
-    predictor = Predictor(vocabulary, shape, start.weights)
+    """Only the vocabulary and the averaged weights leave the cluster. Both grow with the number of frequent tokens."""
+    vocabulary, rare_counts = split_vocabulary(materialize(token_counts(documents)), shape, training)
+    # The last input stands for what lies beyond either end of a text.
+    shape = replace(shape, inputs=len(vocabulary.classes) + 1)
+    predictor = Predictor(
+        vocabulary, shape, WindowNetwork.untrained(shape, vocabulary.class_log_shares, training.seed).weights
+    )
     for turn in range(training.passes):
         texts = documents.select("text").where(F.pmod(F.xxhash64("text"), training.passes) == turn)
         slowed = replace(training, learning_rate=training.learning_rate / (turn + 1))
@@ -188,8 +249,10 @@ def train_masked_model(documents: DataFrame, shape: Shape = Shape(), training: T
 
 def _predicted(documents: DataFrame, predictor: Predictor) -> DataFrame:
     """Each row's score if all its `rare_tokens` had been seen once. It is stored, which fixes its `row_id`."""
+    sent = documents.sparkSession.sparkContext.broadcast(predictor)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        predictor = sent.value
         network = WindowNetwork(predictor.shape, predictor.weights)
         for chunk in text_chunks(batches):
             examples = _Examples(tokens := _tokens(chunk), predictor)
@@ -197,7 +260,7 @@ def _predicted(documents: DataFrame, predictor: Predictor) -> DataFrame:
             for start in range(0, len(scores), _SCORED_AT_ONCE):
                 part = slice(start, start + _SCORED_AT_ONCE)
                 scores[part] += network.log_probabilities(*examples.batch(part))
-            rare = np.flatnonzero(examples.entries < 0)
+            rare = examples.rare
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],

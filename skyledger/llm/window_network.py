@@ -4,70 +4,100 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
 
 @dataclass(frozen=True)
 class Shape:
-    """`radius` tokens on either side, out of `inputs` different ones, are embedded and feed one hidden layer."""
+    """`radius` tokens on either side, out of `inputs` different ones, are embedded and feed one hidden layer.
+
+    It predicts one of `classes`, and then one of the `groups` within it. Training sets `inputs` from the corpus.
+    """
 
     radius: int = 2
-    inputs: int = 4096
+    inputs: int = 0
     embedding: int = 16
     hidden: int = 32
     classes: int = 96
+    groups: int = 32
 
     @property
     def layers(self) -> list[tuple[int, ...]]:
         joined = 2 * self.radius * self.embedding
         matrices = [(self.inputs, self.embedding), (joined, self.hidden), (self.hidden, self.classes)]
-        return [*matrices, (self.hidden,), (self.classes,)]
+        return [*matrices, (self.hidden, self.groups), (self.hidden,), (self.classes,), (self.groups, self.classes)]
+
+
+def _log_softmax(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Of the `chosen` row of each column. The logits are overwritten."""
+    logits -= logits.max(axis=0)
+    picked = logits[chosen, np.arange(len(chosen))]
+    return picked - np.log(np.exp(logits, out=logits).sum(axis=0))
+
+
+def _softmax_gradient(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Of the mean negative `_log_softmax`, in the place of the logits."""
+    logits -= logits.max(axis=0)
+    np.exp(logits, out=logits)
+    logits /= logits.sum(axis=0) * len(chosen)
+    logits[chosen, np.arange(len(chosen))] -= 1 / len(chosen)
+    return logits
 
 
 class WindowNetwork:
-    """Its layers are views of the flat vector `weights`, which is what tasks update and Spark averages."""
+    """Its layers are views of the flat vector `weights`: first the `embeddings`, then the `shared` ones.
+
+    A target is a class and a group within it, numbered as class * groups + group.
+    """
 
     def __init__(self, shape: Shape, weights: np.ndarray) -> None:
         self.shape, self.weights = shape, weights
         pieces = np.split(weights, np.cumsum([math.prod(layer) for layer in shape.layers])[:-1])
-        layers = [piece.reshape(layer) for piece, layer in zip(pieces, shape.layers)]
-        self.embeddings, self.to_hidden, self.to_classes, self.hidden_bias, self.class_bias = layers
+        self.embeddings, *layers = [piece.reshape(layer) for piece, layer in zip(pieces, shape.layers)]
+        self.to_hidden, self.to_classes, self.to_groups, self.hidden_bias, self.class_bias, self.group_bias = layers
+        self.shared = weights[self.embeddings.size :]
 
     @classmethod
-    def untrained(cls, shape: Shape, class_log_shares: np.ndarray, seed: int) -> "WindowNetwork":
-        """A network that ignores the context so far, and gives each class its share of the corpus."""
+    def untrained(cls, shape: Shape, target_log_shares: np.ndarray, seed: int) -> "WindowNetwork":
+        """A network that ignores the context so far, and gives each target its share of the corpus."""
         size = sum(math.prod(layer) for layer in shape.layers)
-        network = cls(shape, np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32))
-        network.to_classes[:], network.class_bias[:] = 0, class_log_shares
+        network = cls(shape, 0.1 * np.random.default_rng(seed).standard_normal(size, np.float32))
+        by_group = target_log_shares.reshape(shape.classes, shape.groups).T
+        of_classes = np.logaddexp.reduce(by_group)
+        network.to_classes[:], network.class_bias[:] = 0, of_classes
+        network.to_groups[:], network.group_bias[:] = 0, by_group - of_classes
         return network
 
-    def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The joined embeddings and the hidden layer, a row per example, and the logits, a column per example."""
+    def _forward(self, contexts: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The joined embeddings and the hidden layer, a row per example, and both logits, a column per example."""
         joined = self.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
         hidden = np.tanh(joined @ self.to_hidden + self.hidden_bias)
-        logits = self.to_classes.T @ hidden.T
-        logits += self.class_bias[:, None]
-        logits -= logits.max(axis=0)
-        return joined, hidden, logits
-
-    def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Of each class, given its row of context inputs."""
-        _, _, logits = self._forward(contexts)
-        chosen = logits[classes, np.arange(len(classes))]
-        return chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
-
-    def gradient(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Of the mean negative log-probability, laid out like `weights`."""
-        joined, hidden, logits = self._forward(contexts)
-        at_logits = np.exp(logits, out=logits)
-        at_logits /= at_logits.sum(axis=0) * len(classes)
-        at_logits[classes, np.arange(len(classes))] -= 1 / len(classes)
-        at_hidden = (at_logits.T @ self.to_classes.T) * (1 - hidden * hidden)
-        cells = contexts.reshape(-1, 1) * self.shape.embedding + np.arange(self.shape.embedding)
+        class_logits, group_logits = self.to_classes.T @ hidden.T, self.to_groups.T @ hidden.T
+        class_logits += self.class_bias[:, None]
+        group_logits += self.group_bias.take(classes, axis=1)
+        return joined, hidden, class_logits, group_logits
+
+    def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Of each target, given its row of context inputs."""
+        classes, groups = np.divmod(targets, self.shape.groups)
+        _, _, class_logits, group_logits = self._forward(contexts, classes)
+        return _log_softmax(class_logits, classes) + _log_softmax(group_logits, groups)
+
+    def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of the mean negative log-probability: the inputs used, its rows for their embeddings, its `shared` part."""
+        classes, groups = np.divmod(targets, self.shape.groups)
+        joined, hidden, class_logits, group_logits = self._forward(contexts, classes)
+        at_classes, at_groups = _softmax_gradient(class_logits, classes), _softmax_gradient(group_logits, groups)
+        at_hidden = (at_classes.T @ self.to_classes.T + at_groups.T @ self.to_groups.T) * (1 - hidden * hidden)
+        places, used = pd.factorize(contexts.ravel())
+        cells = places[:, None] * self.shape.embedding + np.arange(self.shape.embedding)
+        at_used = np.bincount(cells.ravel(), (at_hidden @ self.to_hidden.T).ravel()).astype(self.weights.dtype)
         layers = [
-            np.bincount(cells.ravel(), (at_hidden @ self.to_hidden.T).ravel(), self.embeddings.size),
             joined.T @ at_hidden,
-            hidden.T @ at_logits.T,
+            hidden.T @ at_classes.T,
+            hidden.T @ at_groups.T,
             at_hidden.sum(axis=0),
-            at_logits.sum(axis=1),
+            at_classes.sum(axis=1),
+            at_groups @ np.eye(self.shape.classes, dtype=self.weights.dtype).take(classes, axis=0),
         ]
-        return np.concatenate([layer.ravel() for layer in layers], dtype=self.weights.dtype)
+        return used, at_used.reshape(len(used), -1), np.concatenate([layer.ravel() for layer in layers])

@@ -29,15 +29,18 @@ def model(spark):
 
 
 def test_the_gradient_matches_finite_differences():
-    shape, random_numbers = Shape(radius=1, inputs=5, embedding=2, hidden=3, classes=4), np.random.default_rng(0)
-    size = len(WindowNetwork.untrained(shape, np.zeros(4), 0).weights)
-    weights, batch = random_numbers.normal(size=size), (random_numbers.integers(5, size=(9, 2)), np.arange(9) % 4)
+    shape = Shape(radius=1, inputs=7, embedding=2, hidden=3, classes=4, groups=2)
+    size, random_numbers = len(WindowNetwork.untrained(shape, np.zeros(8), 0).weights), np.random.default_rng(0)
+    weights, batch = random_numbers.normal(size=size), (random_numbers.integers(5, size=(9, 2)), np.arange(9) % 8)
 
     def loss(changed):
         return -WindowNetwork(shape, changed).log_probabilities(*batch).mean()
 
     numeric = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in np.eye(size) * 1e-6]
-    assert WindowNetwork(shape, weights).gradient(*batch) == pytest.approx(numeric, abs=1e-7)
+    used, at_used, at_shared = WindowNetwork(shape, weights).gradient(*batch)
+    gradient = WindowNetwork(shape, np.zeros(size))
+    gradient.embeddings[used], gradient.shared[:] = at_used, at_shared
+    assert gradient.weights == pytest.approx(numeric, abs=1e-7)
 
 
 def test_tokens_are_counted_over_all_documents(spark):
@@ -54,6 +57,19 @@ def test_held_out_texts_score_far_above_their_shuffles(spark, model):
     assert max(perplexities[:20]) < 2 and min(perplexities[20:]) > 30
 
 
+@pytest.mark.parametrize("training", [Training(), Training(vocabulary_size=4200)], ids=["own", "hashed"])
+def test_order_counts_in_a_small_language_beside_thousands_of_more_frequent_words(spark, training):
+    small, hot = [walk(seed, 30) for seed in range(300)], [f"h{word}" for word in range(4200)]
+    repeats = max(Counter(word for words in small for word in words).values()) + 1
+    large = documents(spark, *(" ".join(hot[start:] + hot[:start]) for start in range(repeats)))
+    model = train_masked_model(large.union(documents(spark, *map(" ".join, small))).coalesce(1), training=training)
+    held_out = [walk(seed) for seed in range(1000, 1020)]
+    shuffled = [random.Random(1).sample(words, len(words)) for words in held_out]
+    scored = score_documents(documents(spark, *map(" ".join, held_out + shuffled)), model).orderBy("doc_id")
+    perplexities = values_of(scored, "pseudo_perplexity")
+    assert 2 * max(perplexities[:20]) < min(perplexities[20:])
+
+
 def test_a_score_is_the_sum_over_every_masked_token(spark, model):
     words, vocabulary, shape = [*walk(7, 5000), "unseen", "w3"], model.predictor.vocabulary, model.predictor.shape
     entries = vocabulary.hashes.get_indexer(tokenise(pa.array(words)).hashes.view(np.int64))
