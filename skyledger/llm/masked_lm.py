@@ -39,6 +39,7 @@ _AVERAGED_PIECES = 64
 class Training:
     """Each document is used in one of `passes`, where the share `mask_rate` of its tokens is masked and predicted.
 
+    A window never holds its own centre, so every token can be a target and still be context for its neighbours.
     Tokens seen less than `min_count` times are rare, or, if a `vocabulary_size` is given, those beyond it. They are
     hashed into `rare_buckets`, each of which the network treats like a token.
     """
@@ -47,7 +48,7 @@ class Training:
     vocabulary_size: int | None = None
     rare_buckets: int = 1 << 17
     passes: int = 3
-    mask_rate: float = 0.15
+    mask_rate: float = 1.0
     batch_size: int = 1024
     learning_rate: float = 0.01
     embedding_rate: float = 0.1

@@ -57,6 +57,23 @@ def test_held_out_texts_score_far_above_their_shuffles(spark, model):
     assert max(perplexities[:20]) < 2 and min(perplexities[20:]) > 30
 
 
+def test_held_out_texts_score_far_above_their_shuffles_with_the_default_settings(spark):
+    corpus = documents(spark, *(" ".join(walk(seed, 1200)) for seed in range(600))).coalesce(2)
+    test_held_out_texts_score_far_above_their_shuffles(spark, train_masked_model(corpus))
+
+
+def test_every_position_is_a_training_target(spark):
+    # Each word is context for one position only, so its embedding moves only if that position is a target.
+    corpus = documents(spark, *(f"left{pair} right{pair}" for pair in range(200))).coalesce(1)
+    before, after = (
+        train_masked_model(corpus, training=Training(min_count=1, passes=passes, batch_size=1)).predictor
+        for passes in (0, 1)
+    )
+    moved = WindowNetwork(after.shape, after.weights - before.weights).embeddings[:400].any(axis=1)
+    # The output layers start at zero, so the very first step reaches no embedding.
+    assert moved.sum() == 399
+
+
 @pytest.mark.parametrize("training", [Training(), Training(vocabulary_size=4200)], ids=["own", "hashed"])
 def test_order_counts_in_a_small_language_beside_thousands_of_more_frequent_words(spark, training):
     small, hot = [walk(seed, 30) for seed in range(300)], [f"h{word}" for word in range(4200)]
