@@ -2,7 +2,7 @@
 
 Three patterns find secrets of a known shape. Beyond those, any long run of key characters is a candidate. Each part of
 it that keeps to one character class is reported if some window has the Shannon entropy of a random key of that class.
-An allow-list suppresses harmless candidates and parts, but never what a pattern found.
+An allow-list cuts harmless pieces out of a candidate, whose rest is still judged. It never hides what a pattern found.
 
 Offsets count code points from 0, and ends are exclusive. Null and empty texts have no secrets. A text of any length is
 scanned whole, within its row and without a shuffle. Every input row gives one row, whether ids are null or rows repeat;
@@ -62,10 +62,19 @@ CHARACTER_CLASSES = (
 )
 _CANDIDATE = replace(CHARACTER_CLASSES[-1], window=min(characters.window for characters in CHARACTER_CLASSES)).run
 
+_LETTER_AT_DIGIT = "[A-Za-z][0-9]|[0-9][A-Za-z]"
+# Five consonants in one case, or a case that changes back twice within a few letters.
+_UNLIKE_WORDS = "[b-df-hj-np-tv-xz]{5}|[B-DF-HJ-NP-TV-XZ]{5}|[A-Z][a-z]{1,2}[A-Z]++[a-z]{1,2}[A-Z]"
+
+# Names in code mix the cases too, so such a run needs more bits if no letter of it touches a digit.
+_MIXED_LETTERS = f"^(?!.*(?:{_LETTER_AT_DIGIT}))(?=.*[a-z])(?=.*[A-Z])"
+_MIXED_LETTERS_EXTRA_BITS = 0.1
+
 ALLOW_LIST = (
-    r"^(?!.*(?:[A-Za-z][0-9]|[0-9][A-Za-z]))",  # words, numbers and paths: no letter touches a digit
-    r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",  # UUIDs
-    r"^sha(?:1|256|384|512)-",  # integrity hashes of public files
+    rf"^(?!.*(?:{_LETTER_AT_DIGIT}|{_UNLIKE_WORDS})).+",  # nothing but words, numbers and paths
+    r"(?<!\p{Alnum})\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}(?!\p{Alnum})",  # UUIDs
+    # Integrity hashes of public files, up to the length of their digests.
+    r"^sha(?:1-.{1,27}|256-.{1,43}|384-.{1,64}|512-.{1,86})",
     r"(?i)example|sample|dummy|placeholder|changeme",
     r"(?i)abcdefgh|12345678",
 )
@@ -132,9 +141,23 @@ def _shaped_spans(text: Column, rank: int, shape: KnownShape) -> Column:
     return F.filter(F.transform(_located(text, shape.pattern), span), lambda it: it.end - it.start >= shape.min_length)
 
 
+def _any_of(patterns: Sequence[str]) -> str:
+    return "|".join(f"(?:{pattern})" for pattern in patterns)
+
+
 def _unless_any(located: Column, patterns: Sequence[str]) -> Column:
-    any_pattern = "|".join(f"(?:{pattern})" for pattern in patterns)
-    return F.filter(located, lambda found: ~found.match.rlike(any_pattern)) if patterns else located
+    return F.filter(located, lambda found: ~found.match.rlike(_any_of(patterns))) if patterns else located
+
+
+def _blanked(candidate: Column, allow_list: Sequence[str]) -> Column:
+    """The candidate with spaces for each allowed match, the letters and digits it joins, and a separator beside it."""
+    if not allow_list:
+        return candidate
+    before, after = r"(?:(?<!\p{Alnum})\p{Alnum}+?(?=\p{Alnum}))??", r"(?:(?<=\p{Alnum})\p{Alnum}+)?"
+    allowed = f"[/_-]?{before}(?:{_any_of(allow_list)}){after}[/_-]?"
+    blanks = F.transform(matches(candidate.match, allowed), lambda piece: F.repeat(F.lit(" "), F.length(piece)))
+    pieces = F.zip_with(F.split(candidate.match, allowed), blanks, lambda kept, blank: F.concat_ws("", kept, blank))
+    return candidate.withField("match", F.array_join(pieces, ""))
 
 
 def _random_spans(candidate: Column, place: int, allow_list: Sequence[str]) -> Column:
@@ -145,9 +168,13 @@ def _random_spans(candidate: Column, place: int, allow_list: Sequence[str]) -> C
         entropy = peak_entropy(run.match, characters.alphabet, characters.window)
         return _span(len(KNOWN_SHAPES) + place, characters.kind, run.match, offset + run.end, entropy)
 
+    def is_random(run: Column, measured: Column) -> Column:
+        extra = F.when(run.match.rlike(_MIXED_LETTERS), _MIXED_LETTERS_EXTRA_BITS).otherwise(0.0)
+        return measured.entropy >= characters.min_entropy + extra
+
     judged_before = [f"^{narrower.run}$" for narrower in CHARACTER_CLASSES[:place]]
     runs = _unless_any(_located(candidate.match, characters.run), [*allow_list, *judged_before])
-    return F.filter(F.transform(runs, span), lambda it: it.entropy >= characters.min_entropy)
+    return F.array_compact(F.transform(runs, lambda run: once(span(run), lambda it: F.when(is_random(run, it), it))))
 
 
 def secret_spans(text: Column, allow_list: Sequence[str] = ALLOW_LIST) -> Column:
@@ -158,7 +185,7 @@ def secret_spans(text: Column, allow_list: Sequence[str] = ALLOW_LIST) -> Column
 
     def spans(text: Column) -> Column:
         shaped = [_shaped_spans(text, rank, shape) for rank, shape in enumerate(KNOWN_SHAPES)]
-        candidates = _unless_any(_located(text, _CANDIDATE), allow_list)
+        candidates = F.transform(_located(text, _CANDIDATE), lambda candidate: _blanked(candidate, allow_list))
         found = F.concat(*shaped, F.flatten(F.transform(candidates, of_all_classes)))
         return F.transform(F.sort_array(found), lambda span: span.dropFields("rank"))
 
@@ -166,7 +193,7 @@ def secret_spans(text: Column, allow_list: Sequence[str] = ALLOW_LIST) -> Column
 
 
 def find_secrets(documents: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
-    """Per document: `doc_id` and its `spans`. `allow_list` holds patterns that harmless candidates contain.
+    """Per document: `doc_id` and its `spans`. `allow_list` holds patterns for the harmless pieces of a candidate.
 
     Other columns are ignored, whatever their names.
     """
