@@ -4,7 +4,7 @@
 2. Where scores are highest, unlabelled texts are all good, so their share there over the trusted texts' share
    estimates the class prior (best-bin estimation, Garg et al., 2021). The shares are counted over all rows.
 3. With that prior, the final model minimises the non-negative unbiased risk under the sigmoid loss
-   (Kiryo et al., 2017).
+   (Kiryo et al., 2017). A sample gives the start, and the descent goes on with the risk over all unlabelled rows.
 
 A score depends on the text alone, which is used whole at any length; null is scored as empty. Every input row gives one
 score, whether ids are null or rows repeat, and equal texts score alike. Without a trusted or without an unlabelled text
@@ -14,6 +14,7 @@ there is nothing to learn, and every score is 0.5. Other columns are ignored, wh
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,10 @@ _STEPS = 400
 _RATE = 0.05
 _WEIGHT_DECAY = 0.01
 
+_CLOSING_PASSES = 12
+_CLOSING_RATE = 0.005
+_SETTLED_RISK = 1e-7
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -81,25 +86,86 @@ def non_negative_risk_gradient(
 
     Only overfitting can make that difference negative, so it counts as 0 then and cannot pay for other errors.
     """
-    trusted_score, trusted_slope = _mean_score(trusted, weights)
-    unlabelled_score, unlabelled_slope = _mean_score(unlabelled, weights)
+    return _risk_gradient(*_mean_score(trusted, weights), *_mean_score(unlabelled, weights), prior)
+
+
+def _risk_gradient(
+    trusted_score: float, trusted_slope: np.ndarray, unlabelled_score: float, unlabelled_slope: np.ndarray, prior: float
+) -> np.ndarray:
     bad_slope = unlabelled_slope - prior * trusted_slope if unlabelled_score >= prior * trusted_score else 0
     return bad_slope - prior * trusted_slope
 
 
-def _minimise(trusted: np.ndarray, unlabelled: np.ndarray, gradient: Callable) -> tuple[tuple[float, ...], float]:
-    """Descend on standardised features, and return the weights and the bias for the features as they are."""
-    if not (len(trusted) and len(unlabelled)):
-        return QualityModel.weights, QualityModel.bias
-    centre, spread = unlabelled.mean(axis=0), np.maximum(unlabelled.std(axis=0), 0.05)
-    sides = [np.column_stack([(side - centre) / spread, np.ones(len(side))]) for side in (trusted, unlabelled)]
-    weights = np.zeros(FEATURE_COUNT + 1)
-    optimiser = Adam(weights, _RATE)
+@dataclass(frozen=True)
+class _Scale:
+    """Descents work on standardised features and a constant 1, whose weight is the bias."""
+
+    centre: np.ndarray
+    spread: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "_Scale":
+        moments = [f"{name}(features[{place}])" for name in ("avg", "stddev_pop") for place in range(FEATURE_COUNT)]
+        centre, spread = np.reshape(rows.selectExpr(*moments).first(), (2, -1))
+        return cls(centre, np.maximum(spread, 0.05))
+
+    def inputs(self, features: np.ndarray) -> np.ndarray:
+        return np.column_stack([(features - self.centre) / self.spread, np.ones(len(features))])
+
+    def model(self, weights: np.ndarray, prior: float = QualityModel.prior) -> QualityModel:
+        """The same model for the features as they are."""
+        slopes = weights[:-1] / self.spread
+        return QualityModel(tuple(slopes.tolist()), float(weights[-1] - slopes @ self.centre), prior)
+
+
+def _descend(gradient: Callable, start: np.ndarray, rate: float) -> np.ndarray:
+    optimiser = Adam(weights := start.copy(), rate)
     for step in range(_STEPS):
-        optimiser.rate = _RATE * (1 - step / _STEPS)
-        optimiser.step(gradient(*sides, weights) + _WEIGHT_DECAY * np.append(weights[:-1], 0))
-    slopes = weights[:-1] / spread
-    return tuple(slopes.tolist()), float(weights[-1] - slopes @ centre)
+        optimiser.rate = rate * (1 - step / _STEPS)
+        optimiser.step(gradient(weights) + _WEIGHT_DECAY * np.append(weights[:-1], 0))
+    return weights
+
+
+def _minimise(trusted: np.ndarray, unlabelled: np.ndarray, gradient: Callable) -> np.ndarray:
+    start = np.zeros(FEATURE_COUNT + 1)
+    return _descend(partial(gradient, trusted, unlabelled), start, _RATE) if len(trusted) and len(unlabelled) else start
+
+
+def _corpus_mean_score(rows: DataFrame, scale: _Scale, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """`_mean_score` over every row."""
+    scored = rows.select("features", scale.model(weights).score(F.col("features")).alias("score"))
+    slopes = [f"avg(score * (1 - score) * features[{place}])" for place in range(FEATURE_COUNT)]
+    score, at_bias, *at_features = scored.selectExpr("avg(score)", "avg(score * (1 - score))", *slopes).first()
+    return score, np.append((np.array(at_features) - at_bias * scale.centre) / scale.spread, at_bias)
+
+
+def _minimise_over_corpus(
+    trusted: np.ndarray, sample: np.ndarray, corpus_mean_score: Callable, weights: np.ndarray, prior: float
+) -> np.ndarray:
+    """Each pass measures what the sample misses of the corpus, and descends on the sample with that added.
+
+    New weights are kept only if they lower the risk over all rows. Otherwise the next pass takes smaller steps.
+    """
+
+    def risk(at: np.ndarray, unlabelled_score: float) -> float:
+        good = prior * _mean_score(trusted, at)[0]
+        return prior - good + max(unlabelled_score - good, 0) + _WEIGHT_DECAY / 2 * at[:-1] @ at[:-1]
+
+    def gradient(missed: list, at: np.ndarray) -> np.ndarray:
+        return _risk_gradient(*_mean_score(trusted, at), *map(np.add, _mean_score(sample, at), missed), prior)
+
+    exact, rate = corpus_mean_score(weights), _CLOSING_RATE
+    for _ in range(_CLOSING_PASSES):
+        missed = list(map(np.subtract, exact, _mean_score(sample, weights)))
+        tried = _descend(partial(gradient, missed), weights, rate)
+        measured = corpus_mean_score(tried)
+        if (gain := risk(weights, exact[0]) - risk(tried, measured[0])) > 0:
+            weights, exact = tried, measured
+        else:
+            rate /= 4
+        if abs(gain) < _SETTLED_RISK:
+            break
+    return weights
 
 
 def _in_first_half() -> Column:
@@ -140,15 +206,20 @@ def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
 def fit_quality_model(trusted: DataFrame, unlabelled: DataFrame, max_fit_rows: int = 20_000) -> QualityModel:
     """Fit to two sets of `document_features`. `unlabelled` is the corpus as it comes, trusted texts not taken out.
 
-    The weights are fitted to at most `max_fit_rows` rows of either set, drawn by hash. The prior counts every row.
+    The fit starts on at most `max_fit_rows` rows of either set, drawn by hash. Every unlabelled row then counts in the
+    final weights, as in the features' means and spreads. The prior counts every row of both sets.
     """
     halves = [_sampled_halves(rows, max_fit_rows) for rows in (trusted, unlabelled)]
     if not all(map(len, samples := [np.vstack(pair) for pair in halves])):
         return QualityModel()
-    first, second = (QualityModel(*_minimise(*half, _separation_gradient)) for half in zip(*halves))
+    scale = _Scale.of(unlabelled)
+    first, second = (scale.model(_minimise(*map(scale.inputs, half), _separation_gradient)) for half in zip(*halves))
     separation = F.when(_in_first_half(), second.score(F.col("features"))).otherwise(first.score(F.col("features")))
     prior = estimate_prior(_counts_from_top(trusted, separation), _counts_from_top(unlabelled, separation))
-    return QualityModel(*_minimise(*samples, lambda *given: non_negative_risk_gradient(*given, prior)), prior)
+    sides = [scale.inputs(sample) for sample in samples]
+    start = _minimise(*sides, partial(non_negative_risk_gradient, prior=prior))
+    weights = _minimise_over_corpus(*sides, partial(_corpus_mean_score, unlabelled, scale), start, prior)
+    return scale.model(weights, prior)
 
 
 def score_quality(features: DataFrame, model: QualityModel) -> DataFrame:

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from skyledger.llm import quality_classifier as classifier
+from skyledger.llm.columns import uniform
 from skyledger.llm.text_features import FEATURE_COUNT, text_features
 from tests.llm.corpus import documents, identified, odd_rows, prose, with_clashing_columns
 from tests.support.results import rows_of, values_of
@@ -30,6 +31,21 @@ def test_held_out_junk_is_found_and_the_prior_estimated(spark, junk_every, max_f
     assert model.prior == pytest.approx(1 - 1 / junk_every, abs=0.06)
 
 
+def test_junk_that_the_sample_misses_still_shapes_the_model(spark):
+    def described(rare_ids):
+        marks = ["id % 3 = 0", f"id IN ({rare_ids})", *["false"] * (FEATURE_COUNT - 2)]
+        features = ", ".join(f"float({mark})" for mark in marks)
+        return spark.range(3000).selectExpr("id AS doc_id", f"array({features}) AS features")
+
+    # The rare junk has a feature of its own, and ids whose draws are too large for the sample.
+    undrawn = described("id").where("doc_id % 3 = 1").where(uniform("doc_id", "features") > 0.9)
+    corpus = described(", ".join(map(str, values_of(undrawn, "doc_id"))))
+    model = classifier.fit_quality_model(corpus.where("doc_id % 3 = 2"), corpus, max_fit_rows=300)
+    rare, good = corpus.where("features[1] = 1"), corpus.where("doc_id % 3 = 2")
+    assert max(values_of(classifier.score_quality(rare, model), "score")) < 0.5
+    assert min(values_of(classifier.score_quality(good, model), "score")) > 0.5
+
+
 @pytest.mark.parametrize("weight", [-1.0, 3.0])
 def test_the_gradient_is_that_of_a_risk_whose_part_on_bad_texts_is_never_negative(weight):
     def risk(weight):
