@@ -32,13 +32,20 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: counts and a digest of the secrets of known shapes, and all spans as kind:start:end."""
+    """Per document: counts and a digest of the secrets of known shapes, and all spans as kind:start:end.
+
+    A span is a whole match, so that of an assignment runs from its name to the end of its value.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
+    def labelled(span: Column, place: Column) -> Column:
+        label = F.concat_ws(":", span.kind, span.match_start, span.end)
+        return F.struct(span.match_start.alias("start"), place.alias("place"), label.alias("label"))
+
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+        return F.array_join(F.sort_array(F.transform(spans, labelled)).label, ",")
 
     kinds = [shape.kind for shape in KNOWN_SHAPES]
     return find_secrets(read_table(spark, data_dir, "documents")).select(

@@ -128,15 +128,16 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
     return F.log2(F.lit(window)) - once(symbols, least_mass) / window
 
 
-def _span(rank: int, kind: str, secret: Column, end: Column, entropy: Column) -> Column:
+def _span(rank: int, kind: str, match: Column, secret: Column, end: Column, entropy: Column) -> Column:
     fields = {"start": end - F.length(secret), "rank": F.lit(rank), "end": end, "kind": F.lit(kind), "entropy": entropy}
+    fields["match_start"] = end - F.length(match)
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _shaped_spans(text: Column, rank: int, shape: KnownShape) -> Column:
     def span(found: Column) -> Column:
         secret = F.regexp_extract(found.match, shape.pattern, shape.group)
-        return _span(rank, shape.kind, secret, found.end, F.lit(None).cast("double"))
+        return _span(rank, shape.kind, found.match, secret, found.end, F.lit(None).cast("double"))
 
     return F.filter(F.transform(_located(text, shape.pattern), span), lambda it: it.end - it.start >= shape.min_length)
 
@@ -166,7 +167,7 @@ def _random_spans(candidate: Column, place: int, allow_list: Sequence[str]) -> C
 
     def span(run: Column) -> Column:
         entropy = peak_entropy(run.match, characters.alphabet, characters.window)
-        return _span(len(KNOWN_SHAPES) + place, characters.kind, run.match, offset + run.end, entropy)
+        return _span(len(KNOWN_SHAPES) + place, characters.kind, run.match, run.match, offset + run.end, entropy)
 
     def is_random(run: Column, measured: Column) -> Column:
         extra = F.when(run.match.rlike(_MIXED_LETTERS), _MIXED_LETTERS_EXTRA_BITS).otherwise(0.0)
@@ -178,7 +179,10 @@ def _random_spans(candidate: Column, place: int, allow_list: Sequence[str]) -> C
 
 
 def secret_spans(text: Column, allow_list: Sequence[str] = ALLOW_LIST) -> Column:
-    """The `kind`, `start`, `end` and `entropy` (null for known shapes) of every secret, by start. Spans may overlap."""
+    """The `kind`, `start`, `end` and `entropy` (null for known shapes) of every secret, by start. Spans may overlap.
+
+    `match_start` is where the whole match begins: for an assignment at its name, while `start` is at its value.
+    """
 
     def of_all_classes(candidate: Column) -> Column:
         return F.concat(*(_random_spans(candidate, place, allow_list) for place in range(len(CHARACTER_CLASSES))))
