@@ -18,6 +18,7 @@ from skyledger.operators.concurrency import side_by_side
 from skyledger.operators.fanout import each_copy
 from skyledger.operators.merge import matching, not_matching, surpassing, years_in
 from skyledger.operators.ranking import number_rows
+from skyledger.operators.sizing import join_side
 from skyledger.storage.corrected import CorrectedTable
 from skyledger.storage.scratch import materialize
 from skyledger.storage.table import StoredTable
@@ -71,7 +72,8 @@ class WeeklyStar:
         lacking = [name for name in dimensions if not self.table(name).exists()]
         side_by_side(self.warehouse.spark, lambda name: self.table(name).replace(dimensions[name]()), lacking)
         if not self.fact.exists():
-            tagged = star.tagged_days(current_readings(bronze_weather), self.table("calendar").read(), *LINEAGE)
+            readings = materialize(current_readings(bronze_weather))
+            tagged = star.tagged_days(readings, self.table("calendar").read(), *LINEAGE)
             keys = self.table("dim_location").read(), self.table("dim_holiday").read()
             self.fact.put(star.fact_daily_weather(tagged, *keys, *LINEAGE).withColumn("is_new", F.lit(False)))
         if not all(self.table(name).exists() for name in (*_MARTS_OF_TOTALS, "mart_per_holiday")):
@@ -81,6 +83,7 @@ class WeeklyStar:
         """Add new dates, locations and days, apply corrections and bring the marts in line.
 
         The fact table is read once, for the months in which a location has a delivery. Only changed rows are written.
+        Whatever grows with the deliveries is counted before a join, so that it never floods the driver as a broadcast.
         """
         days = clean_weather(deliveries)
         merge_locations(self.table("dim_location"), deliveries, country_zones)
@@ -92,15 +95,14 @@ class WeeklyStar:
             .select(*LOCATION_DAY, "winner.*", "arrived_at")
         )
         fact = self.fact.read()
-        months = delivered.withColumns({"year": F.year("date_key"), "month": F.month("date_key")})
-        in_years = fact.where(F.col("year").isin(years_in(months, F.col("year"))))
-        touched = materialize(matching(in_years, months, _LOCATION_MONTH))
+        touched = materialize(_in_months_of(fact, delivered))
+        held = materialize(matching(touched, join_side(delivered), LOCATION_DAY))
         last_id = fact.agg(F.max("fact_id")).first()[0] or 0
-        added = self._numbered(not_matching(delivered, touched, LOCATION_DAY), last_id)
-        changes = materialize(_corrected(touched, delivered).unionByName(added).select(fact.columns))
+        added = self._numbered(not_matching(delivered, join_side(held), LOCATION_DAY), last_id)
+        corrected = materialize(_corrected(join_side(held), delivered))
+        changes, replaced = corrected.unionByName(added).select(fact.columns), join_side(corrected)
         self.fact.put(changes)
-        current = not_matching(touched, changes, ["fact_id"]).unionByName(changes)
-        self._store_marts(current, matching(current, delivered, LOCATION_DAY))
+        self._store_marts(*(not_matching(rows, replaced, ["fact_id"]).unionByName(changes) for rows in (touched, held)))
 
     def _numbered(self, new_days: DataFrame, last_id: int) -> DataFrame:
         """The fact rows of new days, numbered after all others in the order in which the days first arrived."""
@@ -123,6 +125,19 @@ class WeeklyStar:
         side_by_side(spark, lambda name: self.table(name).replace(made[name]), made)
 
 
+def _in_months_of(fact: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The fact rows of the months in which their location has a delivery.
+
+    With one row per location, the months are no larger than a dimension, and the fact table need not be shuffled.
+    """
+    month = F.trunc("date_key", "month")
+    months = materialize(delivered.groupBy(*LOCATION).agg(F.collect_set(month).alias("_months")))
+    in_years = fact.where(F.col("year").isin(years_in(delivered, F.year("date_key"))))
+    same_location = [F.col(f"fact.{key}") == F.col(f"delivered.{key}") for key in LOCATION]
+    is_touched = [*same_location, F.array_contains("_months", month)]
+    return in_years.alias("fact").join(join_side(months).alias("delivered"), is_touched, "left_semi")
+
+
 def _corrected(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The stored fact rows whose reading a delivered one beats, with their keys and the new reading."""
     winners = surpassing(delivered, stored, LOCATION_DAY, PRECEDENCE).drop("arrived_at")

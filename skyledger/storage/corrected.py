@@ -1,11 +1,13 @@
 """Large tables that take scattered corrections at the cost of the corrections alone."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.merge import years_in
+from skyledger.operators.sizing import fits_broadcast
 from skyledger.storage.table import StoredTable
 from skyledger.storage.warehouse import Warehouse
 
@@ -16,7 +18,7 @@ class CorrectedTable:
 
     The rows of a key's latest correction stand in for all its other rows. Corrections reach back over all years, so
     applying them to the base would rewrite it each time; `fold` does that when it suits. `year` is an SQL expression
-    that no correction changes for a key.
+    that no correction changes for a key. Reading is cheapest if the last of the `keys` rises as rows are added.
     """
 
     warehouse: Warehouse
@@ -40,8 +42,12 @@ class CorrectedTable:
         """The current rows."""
         if not self.corrections.exists():
             return self.base.read()
-        query = self._query("{base}", "{corrections}")
-        return self.warehouse.spark.sql(query, base=self.base.read(), corrections=self.corrections.read())
+        corrections, names = self.corrections.read(), ("{base}", "{corrections}")
+        run = partial(self.warehouse.spark.sql, base=self.base.read(), corrections=corrections)
+        if fits_broadcast(corrections):
+            return run(self._query(*names))
+        strategy = "BROADCAST" if fits_broadcast(run(self._reaching_back(*names))) else "SHUFFLE_HASH"
+        return run(self._query(*names, strategy))
 
     def put(self, rows: DataFrame) -> None:
         """Add new keys and replace the rows of known ones, entirely or not at all. The first rows become the base."""
@@ -49,7 +55,8 @@ class CorrectedTable:
             self.base.register()
             self.corrections.append(rows.withColumn("_revision", F.lit(self.corrections.version().number)))
             self.corrections.compact()
-            view = self._query(self.base.catalog_name, self.corrections.catalog_name)
+            strategy = None if fits_broadcast(self.corrections.read()) else "SHUFFLE_HASH"
+            view = self._query(self.base.catalog_name, self.corrections.catalog_name, strategy)
         else:
             self.base.replace(rows, year=F.expr(self.year))
             view = f"TABLE {self.base.catalog_name}"
@@ -62,10 +69,20 @@ class CorrectedTable:
             self.base.replace_years(self.read().where(year.isin(years)), years, year=year)
             self.corrections.replace(self.corrections.read().limit(0))
 
-    def _query(self, base: str, corrections: str) -> str:
+    def _reaching_back(self, base: str, corrections: str) -> str:
+        """The corrections that may replace a row of the base: all but those whose last key lies beyond it."""
+        last = self.keys[-1]
+        return f"SELECT * FROM {corrections} WHERE {last} IS NULL OR {last} <= (SELECT max({last}) FROM {base})"
+
+    def _query(self, base: str, corrections: str, strategy: str | None = None) -> str:
+        """The current rows. Corrections too many to broadcast need a `strategy` for their join with the base."""
         same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in self.keys)
+        replacing, with_base, with_later = corrections, "", ""
+        if strategy:
+            replacing = f"({self._reaching_back(base, corrections)})"
+            with_base, with_later = f"/*+ {strategy}(new) */", "/*+ MERGE(new) */"
         return f"""
-            SELECT * FROM {base} AS old ANTI JOIN {corrections} AS new ON {same_key}
+            SELECT {with_base} * FROM {base} AS old ANTI JOIN {replacing} AS new ON {same_key}
             UNION ALL
-            SELECT * EXCEPT (_revision)
+            SELECT {with_later} * EXCEPT (_revision)
             FROM {corrections} AS old ANTI JOIN {corrections} AS new ON {same_key} AND new._revision > old._revision"""
