@@ -35,7 +35,8 @@ _DATE_PARTS = {
     "season_temperate": season,
 }
 
-_LOCATIONS_PER_BUCKET = 65_536
+# A month of this many locations is a small part of a task.
+_LOCATIONS_PER_BUCKET = 2_048
 
 _FACT_ORDER = ("date_key", "location_id", "holiday_name", *MEASURES, "is_holiday", "holiday_id")
 _FACT_ATTRIBUTES = (*LOCATION, *MEASURES, "is_holiday", "holiday_name")
@@ -176,9 +177,11 @@ def fact_daily_weather(
     """The silver rows that have a country, once per variant of their holiday, keyed to the dimensions.
 
     `fact_id` runs without gaps by day and location. Every other attribute breaks ties, so the same rows get
-    the same keys however they are laid out.
+    the same keys however they are laid out. A location's month stays in one partition, so that the marts can sum it
+    up before their shuffle. `silver` is read twice, so it should be stored.
     """
     keyed = with_location_ids(fact_rows(silver, holiday_dimension, *extra), location_dimension)
     to_number = keyed.select("date_key", "location_id", "holiday_id", *_FACT_ATTRIBUTES, *extra, COPIES)
     block = F.expr(f"location_id div {_LOCATIONS_PER_BUCKET}")
-    return number_in_buckets(to_number, _FACT_ORDER, block, "fact_id").select("*", *_date_parts(*_FACT_DATE_PARTS))
+    numbered = number_in_buckets(to_number, _FACT_ORDER, block, "fact_id", period=F.trunc("date_key", "month"))
+    return numbered.select("*", *_date_parts(*_FACT_DATE_PARTS))

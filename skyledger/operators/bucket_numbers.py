@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.exact import COPIES
 from skyledger.operators.fanout import MODEST_GROWTH, each_copy
 from skyledger.operators.ranking import number_rows
+from skyledger.operators.sizing import in_sized_tasks
 from skyledger.storage.scratch import materialize
 
 MAX_BUCKET_ROWS = 2_000_000
@@ -39,25 +40,38 @@ def _offsets(buckets: DataFrame, day: str) -> DataFrame:
 
 
 def number_in_buckets(
-    rows: DataFrame, order: Sequence[str], block: Column, name: str, max_bucket_rows: int = MAX_BUCKET_ROWS
+    rows: DataFrame,
+    order: Sequence[str],
+    block: Column,
+    name: str,
+    max_bucket_rows: int = MAX_BUCKET_ROWS,
+    *,
+    period: Column | None = None,
 ) -> DataFrame:
     """Repeat each row by its `copies`, and add a first column that numbers the result in this ascending order from 1.
 
     The order starts with a non-null day, and `block` is a number that never falls along it within a day. The rows of a
     day and block are a bucket. Counts give each bucket its first number, so the rows are shuffled once and no range is
     sampled. Only buckets too large for a task, such as a hot location's day, go through `number_rows`.
+
+    `period` is a function of the day, such as its month. A block's buckets of one period stay together in the result.
     """
     columns, (day, *within_day) = [column for column in rows.columns if column != COPIES], order
     blocked = rows.withColumn("_block", block)
-    offsets = materialize(_offsets(_buckets(blocked, day, max_bucket_rows), day))
-    placed = blocked.join(offsets, [day, "_block"])
-    in_bucket = f"PARTITION BY {day}, _block ORDER BY {', '.join(f'{key} NULLS LAST' for key in within_day)}"
+    buckets, bucket = _buckets(blocked, day, max_bucket_rows), [day, "_block"]
+    offsets = materialize(_offsets(buckets, day))
+    row_count, any_oversized = buckets.agg(F.zeroifnull(F.sum("size")), F.bool_or("_oversized")).first()
+    oversized = offsets.where("_oversized")
+    ordinary = blocked.join(oversized, bucket, "left_anti") if any_oversized else blocked
+    dated = ordinary.withColumn("_period", F.col(day) if period is None else period)
+    in_bucket = f"PARTITION BY {day}, _block, _period ORDER BY {', '.join(f'{key} NULLS LAST' for key in within_day)}"
     numbered = (
-        placed.where("NOT _oversized")
+        in_sized_tasks(dated, row_count, "_period", "_block")
+        .join(offsets, bucket)
         .selectExpr("*", f"_offset + {_sum_before(COPIES, in_bucket)} AS _before")
         .selectExpr(f"explode(sequence(_before + 1, _before + {COPIES})) AS {name}", *columns)
     )
-    if offsets.where("_oversized").isEmpty():
+    if not any_oversized:
         return numbered
-    spread = number_rows(each_copy(placed.where("_oversized")), order, name)
+    spread = number_rows(each_copy(blocked.join(oversized, bucket)), order, name)
     return numbered.union(spread.selectExpr(f"{name} + _offset", *columns))

@@ -24,6 +24,7 @@ QUERIES = ready_made_queries()
 
 SIZED_QUERIES = [
     "weekly_warehouse_refresh",
+    "calendar_restatement",
 ]
 
 
@@ -71,3 +72,13 @@ def test_of_many_corrections_only_a_few_that_reach_back_are_broadcast(spark, war
     assert "Broadcast" not in plan_of(view)
     for current in (table.read(), view):
         assert_rows(current, (old | new | {39: "newest"}).items())
+
+
+def test_the_fact_table_is_numbered_in_small_tasks_that_hold_whole_months(spark):
+    weather = staging.clean_weather(weather_frame(spark, *year_of_readings()))
+    holidays = staging.stg_holidays(holiday_frame(spark, holiday("2021-05-01")))
+    dimensions = star.numbered_locations(weather), star.dim_holiday(holidays)
+    fact = star.fact_daily_weather(star.tagged_days(weather, holidays), *dimensions)
+    placed = rows_of(fact.select("fact_id", "city", "month", F.spark_partition_id().alias("task")))
+    assert sorted(row[0] for row in placed) == list(range(1, 4 * 365 + 1))
+    assert len({row[1:] for row in placed}) == 4 * 12 and len({row[3] for row in placed}) > 4
