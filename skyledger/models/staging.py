@@ -6,9 +6,13 @@ The rules are SQL expressions so that one definition serves DataFrames, streams
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.functions.weather import HIGH, LOW, RAIN
+from skyledger.functions.weather import HIGH, LOCATION, LOW, RAIN
+from skyledger.operators.sizing import task_count
+
+_FIELD_BITS = 21
+_FIELD_ZERO = 2 ** (_FIELD_BITS - 1)
 
 
 @dataclass(frozen=True)
@@ -17,11 +21,19 @@ class StagingRules:
 
     Deduplication is the costliest step of a build, so some `columns` go through it in a cheaper form.
     `finishing` gives the expressions that then turn them into their final types.
+
+    Few rows are repeats, so a task that deduplicated its files before the shuffle would hold all their rows in vain.
+    A large table is first dealt to tasks of a bounded size, by its `series` columns and the expression `period`.
+    Neighbouring rows stay together that way, so they compress well and later aggregates shrink them early. Up to three
+    `packed` columns, integers of at most six digits, share one number on the way.
     """
 
     keep: str
     columns: Mapping[str, str]
     finishing: Mapping[str, str] = field(default_factory=dict)
+    series: tuple[str, ...] = ()
+    period: str | None = None
+    packed: tuple[str, ...] = ()
 
     def _cleaned(self) -> list[str]:
         return [f"{expression} AS {name}" for name, expression in self.columns.items()]
@@ -29,12 +41,42 @@ class StagingRules:
     def _finished(self) -> list[str]:
         return [f"{self.finishing.get(name, name)} AS {name}" for name in self.columns]
 
+    def _packed(self) -> list[str]:
+        """The cleaned columns and the period as a large table shuffles them. A packed field is 0 for null."""
+        fields = (
+            f"shiftleft(coalesce({self.columns[name]} + {_FIELD_ZERO}L, 0), {place * _FIELD_BITS})"
+            for place, name in enumerate(self.packed)
+        )
+        others = (f"{expression} AS {name}" for name, expression in self.columns.items() if name not in self.packed)
+        return [f"{' | '.join(fields) or 0} AS _packed", *others, f"{self.period} AS _period"]
+
+    def _unpacked(self) -> list[str]:
+        def unpacked(name: str) -> str:
+            bits = f"shiftright(_packed, {self.packed.index(name) * _FIELD_BITS}) & {2**_FIELD_BITS - 1}"
+            return f"nullif(int({bits}), 0) - {_FIELD_ZERO} AS {name}"
+
+        return [unpacked(name) if name in self.packed else name for name in self.columns]
+
+    def _tasks(self, bronze: DataFrame) -> int | None:
+        return task_count(bronze.sparkSession, bronze.count()) if self.period and not bronze.isStreaming else None
+
     def apply(self, bronze: DataFrame, *, distinct: bool) -> DataFrame:
-        cleaned = bronze.where(self.keep).selectExpr(*self._cleaned())
+        kept = bronze.where(self.keep)
+        if distinct and (tasks := self._tasks(bronze)):
+            dealt = kept.selectExpr(*self._packed()).repartition(tasks, *self.series, "_period")
+            return dealt.distinct().selectExpr(*self._unpacked()).selectExpr(*self._finished())
+        cleaned = kept.selectExpr(*self._cleaned())
         return (cleaned.distinct() if distinct else cleaned).selectExpr(*self._finished())
 
-    def view_query(self, table: str) -> str:
-        cleaned = f"SELECT DISTINCT {', '.join(self._cleaned())} FROM {table} WHERE {self.keep}"
+    def view_query(self, spark: SparkSession, table: str) -> str:
+        """The staged rows of a table of the catalog, in tasks that suit its present size."""
+        kept = f"{table} WHERE {self.keep}"
+        if tasks := self._tasks(spark.table(table)):
+            keys = ", ".join((*self.series, "_period"))
+            dealt = f"SELECT /*+ REPARTITION({tasks}, {keys}) */ {', '.join(self._packed())} FROM {kept}"
+            cleaned = f"SELECT {', '.join(self._unpacked())} FROM (SELECT DISTINCT * FROM ({dealt}))"
+        else:
+            cleaned = f"SELECT DISTINCT {', '.join(self._cleaned())} FROM {kept}"
         return f"SELECT {', '.join(self._finished())} FROM ({cleaned})"
 
 
@@ -72,6 +114,9 @@ WEATHER_RULES = StagingRules(
         **{measure: f"CAST({measure} * 0.01 AS DECIMAL({digits}, 2))" for measure, digits in _PRECISION.items()},
         "_source_system": "string(_source_system)",
     },
+    series=(*LOCATION, "_batch_id"),
+    period="trunc(CAST(obs_time AS DATE), 'month')",
+    packed=(RAIN, LOW, HIGH),
 )
 
 HOLIDAY_RULES = StagingRules(

@@ -20,12 +20,16 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Model:
-    """A model of the warehouse: a table that `compute` makes from its `inputs`, or a staging view."""
+    """A model of the warehouse: a table that `compute` makes from its `inputs`, or a staging view.
+
+    A model that `ignores_repeats` gets the rows of staging views without the cost of their deduplication.
+    """
 
     name: str
     layer: str
     inputs: tuple[str, ...]
     compute: Callable[..., DataFrame] | staging.StagingRules
+    ignores_repeats: bool = False
 
     @property
     def materialization(self) -> str:
@@ -56,8 +60,8 @@ WAVES = (
     ),
     (
         Model("silver_weather_holidays", "silver", ("stg_weather", "stg_holidays"), star.silver_weather_holidays),
-        Model("dim_date", "gold", ("stg_weather",), star.dim_date),
-        Model("dim_location", "gold", ("stg_weather", "country_zones"), star.dim_location),
+        Model("dim_date", "gold", ("stg_weather",), star.dim_date, ignores_repeats=True),
+        Model("dim_location", "gold", ("stg_weather", "country_zones"), star.dim_location, ignores_repeats=True),
         Model("dim_holiday", "gold", ("stg_holidays",), star.dim_holiday),
     ),
     (Model(FACT, "gold", ("silver_weather_holidays", "dim_location", "dim_holiday"), star.fact_daily_weather),),
@@ -117,7 +121,7 @@ def adopt_sources(warehouse: Warehouse, data_dir: str) -> Warehouse:
 
 def _define_view(warehouse: Warehouse, model: Model) -> None:
     (source,) = model.inputs
-    query = model.compute.view_query(warehouse.sql_name(LAYERS[source], source))
+    query = model.compute.view_query(warehouse.spark, warehouse.sql_name(LAYERS[source], source))
     warehouse.define_view(model.layer, model.name, query)
 
 
@@ -143,6 +147,13 @@ def _source_state(warehouse: Warehouse, name: str) -> str:
     return "built from " + hashlib.sha256(repr(sorted(versions.items())).encode()).hexdigest()
 
 
+def _input_of(warehouse: Warehouse, model: Model, name: str) -> DataFrame:
+    step = _STEPS.get(name)
+    if model.ignores_repeats and step and step.materialization == "view":
+        return step.compute.apply(read_model(warehouse, *step.inputs), distinct=False)
+    return read_model(warehouse, name)
+
+
 def _build_model(warehouse: Warehouse, model: Model, force: bool) -> str:
     if model.materialization == "view":
         _define_view(warehouse, model)
@@ -151,7 +162,7 @@ def _build_model(warehouse: Warehouse, model: Model, force: bool) -> str:
     if table.holds(token) and not force:
         table.register()
         return "current"
-    rows = model.compute(*(read_model(warehouse, name) for name in model.inputs))
+    rows = model.compute(*(_input_of(warehouse, model, name) for name in model.inputs))
     keyed_to = {name: warehouse.table("gold", name).version().number for name in DIMENSIONS if model.name == FACT}
     table.replace(rows, token=token, force=force, built_from=keyed_to)
     return "built"

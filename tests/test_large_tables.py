@@ -25,6 +25,7 @@ QUERIES = ready_made_queries()
 SIZED_QUERIES = [
     "weekly_warehouse_refresh",
     "calendar_restatement",
+    "warehouse_inventory",
 ]
 
 
@@ -82,3 +83,20 @@ def test_the_fact_table_is_numbered_in_small_tasks_that_hold_whole_months(spark)
     placed = rows_of(fact.select("fact_id", "city", "month", F.spark_partition_id().alias("task")))
     assert sorted(row[0] for row in placed) == list(range(1, 4 * 365 + 1))
     assert len({row[1:] for row in placed}) == 4 * 12 and len({row[3] for row in placed}) > 4
+
+
+def test_staging_holds_no_rows_before_its_shuffle(spark, tmp_path):
+    folder = write_tables(tmp_path, bronze_weather=year_of_readings() * 2)
+    view = built_warehouse(spark, folder, ["stg_weather"]).read("silver", "stg_weather")
+    for staged in (view, QUERIES["stg_weather"](spark, folder)):
+        assert "Aggregate" not in steps_before_the_shuffle(staged)
+        per_task = values_of(staged.groupBy(F.spark_partition_id()).count(), "count")
+        assert sum(per_task) == 4 * 365 and max(per_task) < 250
+
+
+def test_extreme_and_missing_measures_survive_the_shuffle(spark):
+    values = [None, float("nan"), 0.0, -0.01, 999.99, -999.99, 9999.99]
+    rows = [reading("2021-01-01", high, low, rain) for high in values for low in values for rain in values]
+    weather = weather_frame(spark, *rows)
+    staged, cleaned = staging.stg_weather(weather), staging.clean_weather(weather)
+    assert_same_table(staged, cleaned.distinct().toArrow())
