@@ -238,7 +238,7 @@ class StoredTable:
         """Write the rows to at least one new folder, so that even an empty table has a file with its columns."""
         name = f"data-{uuid4().hex}"
         writer = rows.write if year is None else rows.withColumn(YEAR_COLUMN, year).write.partitionBy(YEAR_COLUMN)
-        writer.parquet(f"{self.path}/{name}")
+        writer.parquet(f"{self.path}/{name}", compression="zstd")
         if year is None:
             return [name]
         years = files.list_names(self.spark, f"{self.path}/{name}")

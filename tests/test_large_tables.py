@@ -26,6 +26,7 @@ SIZED_QUERIES = [
     "weekly_warehouse_refresh",
     "calendar_restatement",
     "warehouse_inventory",
+    "warehouse_build",
 ]
 
 
@@ -100,3 +101,10 @@ def test_extreme_and_missing_measures_survive_the_shuffle(spark):
     weather = weather_frame(spark, *rows)
     staged, cleaned = staging.stg_weather(weather), staging.clean_weather(weather)
     assert_same_table(staged, cleaned.distinct().toArrow())
+
+
+def test_a_running_key_takes_little_space_in_a_stored_table(spark, warehouse):
+    table = warehouse.table("gold", "keys")
+    table.replace(spark.range(100_000, numPartitions=1))
+    (file,) = table.read().inputFiles()
+    assert pq.read_metadata(urlparse(file).path).row_group(0).column(0).total_compressed_size < 200_000
