@@ -27,6 +27,7 @@ SIZED_QUERIES = [
     "calendar_restatement",
     "warehouse_inventory",
     "warehouse_build",
+    "gold_publish",
 ]
 
 
