@@ -25,7 +25,8 @@ def payload_ingest(warehouse: Warehouse, payloads: DataFrame, cities: DataFrame)
     """Append the days of each usable response to `bronze.landed_weather`, and the rest to a reject table.
 
     Every response is judged on its own, so the job keeps no state. Days carry the id of their response and
-    take their audit columns from the time that it was fetched.
+    take their audit columns from the time that it was fetched. Both writes read the landed files themselves: in a
+    cache, the bodies and their parsed lists would take some twenty times the space.
     """
     places = cities.select("city_id", *LOCATION, F.lit(True).alias("is_configured"))
     outcome = F.when(F.col("is_configured"), F.col("outcome")).otherwise("unknown_city")
@@ -42,7 +43,7 @@ def payload_ingest(warehouse: Warehouse, payloads: DataFrame, cities: DataFrame)
         for name in writes:
             warehouse.table(*name).compact()
 
-    return StreamJob(responses, store, warehouse.checkpoint("payload_ingest"))
+    return StreamJob(responses, store, warehouse.checkpoint("payload_ingest"), cached=False)
 
 
 def ingest_report(warehouse: Warehouse) -> DataFrame:

@@ -13,11 +13,14 @@ class StreamJob:
 
     After a stop Spark replays the last micro-batch. `store` therefore gets a token that names the batch,
     with which a stored table recognises a write that it already has.
+
+    A micro-batch is `cached` while it is stored. Rows that are far larger than their files are better read again.
     """
 
     rows: DataFrame
     store: Callable[[DataFrame, str], None]
     checkpoint: str
+    cached: bool = True
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the job: with a trigger interval such as '5 minutes', or else until it has caught up."""
@@ -36,8 +39,9 @@ class StreamJob:
         # The query's id lives in its checkpoint, so a new checkpoint never passes for a replay of an old one.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         try:
-            # Most jobs use a batch several times, some at once. Counting fills the cache before any of that.
-            batch.persist().count()
+            if self.cached:
+                # Most jobs use a batch several times, some at once. Counting fills the cache before any of that.
+                batch.persist().count()
             self.store(batch, f"stream {query_id} batch {number}")
         finally:
             batch.unpersist()

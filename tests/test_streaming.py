@@ -1,6 +1,7 @@
 """Streams fed in scrambled pieces, with a stop in the middle of a micro-batch, end as their specifications say."""
 
 import random
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
@@ -42,6 +43,13 @@ def test_payload_ingest_stores_every_response_once(spark, warehouse, odd_data, t
     assert_same_table(ingest.ingest_report(warehouse), specified("stream_payload_ingest", odd_data))
 
 
+def test_payload_ingest_keeps_no_bodies_in_the_cache(spark, warehouse, odd_data):
+    payloads, cities = stream_input(spark, odd_data, "weather_payloads"), read_input(spark, odd_data, "city_config")
+    job, levels = ingest.payload_ingest(warehouse, payloads, cities), []
+    replace(job, store=lambda batch, _: levels.append(batch.storageLevel)).catch_up()
+    assert [(level.useMemory, level.useDisk) for level in levels] == [(False, False)]
+
+
 @pytest.mark.parametrize(
     ("job", "needs_calendar", "table", "last_written"),
     [
