@@ -28,6 +28,7 @@ SIZED_QUERIES = [
     "warehouse_inventory",
     "warehouse_build",
     "gold_publish",
+    "dashboard_panel_check",
 ]
 
 
