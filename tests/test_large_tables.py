@@ -29,6 +29,7 @@ SIZED_QUERIES = [
     "warehouse_build",
     "gold_publish",
     "dashboard_panel_check",
+    "adhoc_gold_sql",
 ]
 
 
