@@ -30,6 +30,7 @@ SIZED_QUERIES = [
     "gold_publish",
     "dashboard_panel_check",
     "adhoc_gold_sql",
+    "quality_test_run",
 ]
 
 
