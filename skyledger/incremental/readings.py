@@ -7,6 +7,7 @@ from skyledger.functions.calendar import timestamp_literal
 from skyledger.functions.weather import LOCATION, LOCATION_DAY, MEASURES
 from skyledger.models.staging import clean_weather
 from skyledger.operators.merge import greatest_per_key, surpassing
+from skyledger.operators.sizing import in_sized_tasks
 from skyledger.storage.corrected import CorrectedTable
 from skyledger.storage.warehouse import Warehouse
 
@@ -22,8 +23,12 @@ def readings_table(warehouse: Warehouse) -> CorrectedTable:
 
 
 def winning_readings(days: DataFrame, *extra: str) -> DataFrame:
-    """The winning one of each location's cleaned rows for a day. `extra` names further columns to keep."""
-    return greatest_per_key(days, ("date_key", *LOCATION), (*PRECEDENCE, *extra)).select(*READING_COLUMNS, *extra)
+    """The winning one of each location's cleaned rows for a day. `extra` names further columns to keep.
+
+    Nearly every day has one row, so sorting before the shuffle would save nothing. The rows are sorted only after it.
+    """
+    dealt = in_sized_tasks(days.withColumn("_month", F.trunc("date_key", "month")), days.count(), *LOCATION, "_month")
+    return greatest_per_key(dealt, (*LOCATION_DAY, "_month"), (*PRECEDENCE, *extra)).select(*READING_COLUMNS, *extra)
 
 
 def current_readings(weather: DataFrame) -> DataFrame:

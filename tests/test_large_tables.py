@@ -31,6 +31,7 @@ SIZED_QUERIES = [
     "dashboard_panel_check",
     "adhoc_gold_sql",
     "quality_test_run",
+    "weather_upsert",
 ]
 
 
@@ -112,3 +113,10 @@ def test_a_running_key_takes_little_space_in_a_stored_table(spark, warehouse):
     table.replace(spark.range(100_000, numPartitions=1))
     (file,) = table.read().inputFiles()
     assert pq.read_metadata(urlparse(file).path).row_group(0).column(0).total_compressed_size < 200_000
+
+
+def test_winning_readings_are_not_sorted_before_their_shuffle(spark):
+    correction = reading("2021-01-01", high=30.0, city="A", loaded="2024-01-01")
+    current = current_readings(weather_frame(spark, *year_of_readings(), correction))
+    assert "Sort" not in steps_before_the_shuffle(current)
+    assert sorted(values_of(current, "temperature_2m_max")) == [20] * (4 * 365 - 1) + [30]
