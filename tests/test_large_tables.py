@@ -120,3 +120,9 @@ def test_winning_readings_are_not_sorted_before_their_shuffle(spark):
     current = current_readings(weather_frame(spark, *year_of_readings(), correction))
     assert "Sort" not in steps_before_the_shuffle(current)
     assert sorted(values_of(current, "temperature_2m_max")) == [20] * (4 * 365 - 1) + [30]
+
+
+def test_a_full_refresh_in_small_tasks_summarises_what_it_loaded(spark, odd_data, monkeypatch):
+    loaded = {f"bronze_{feed}": specified(f"loaded_{feed}", odd_data) for feed in ("weather", "holidays")}
+    monkeypatch.setattr(sizing, "TASK_ROWS", len(loaded["bronze_weather"]) // 4)
+    assert_same_table(QUERIES["full_refresh"](spark, odd_data), specified("mart_weather_summary", odd_data, **loaded))
