@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.models import marts, staging, star
 from skyledger.sources.inputs import read_input
+from skyledger.storage.scratch import materialize
 
 
 def cleaned_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def dim_holiday(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table with a gapless key of its own and keys to the dimensions."""
     locations = star.numbered_locations(cleaned_weather(spark, data_dir))
-    days = star.tagged_days(stg_weather(spark, data_dir), stg_holidays(spark, data_dir))
+    days = star.tagged_days(materialize(stg_weather(spark, data_dir)), stg_holidays(spark, data_dir))
     return star.fact_daily_weather(days, locations, dim_holiday(spark, data_dir))
 
 

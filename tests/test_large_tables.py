@@ -32,6 +32,7 @@ SIZED_QUERIES = [
     "adhoc_gold_sql",
     "quality_test_run",
     "weather_upsert",
+    "fact_daily_weather",
 ]
 
 
@@ -122,6 +123,10 @@ def test_winning_readings_are_not_sorted_before_their_shuffle(spark):
     assert sorted(values_of(current, "temperature_2m_max")) == [20] * (4 * 365 - 1) + [30]
 
 
+def test_numbering_the_fact_table_does_not_stage_the_weather_again(spark, odd_data):
+    assert not any("bronze_weather" in file for file in QUERIES["fact_daily_weather"](spark, odd_data).inputFiles())
+
+
 def test_a_full_refresh_in_small_tasks_summarises_what_it_loaded(spark, odd_data, monkeypatch):
     loaded = {f"bronze_{feed}": specified(f"loaded_{feed}", odd_data) for feed in ("weather", "holidays")}
     monkeypatch.setattr(sizing, "TASK_ROWS", len(loaded["bronze_weather"]) // 4)
