@@ -33,6 +33,7 @@ SIZED_QUERIES = [
     "quality_test_run",
     "weather_upsert",
     "fact_daily_weather",
+    "app_city_report",
 ]
 
 
