@@ -34,6 +34,7 @@ SIZED_QUERIES = [
     "weather_upsert",
     "fact_daily_weather",
     "app_city_report",
+    "app_city_daily",
 ]
 
 
