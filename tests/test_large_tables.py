@@ -35,6 +35,7 @@ SIZED_QUERIES = [
     "fact_daily_weather",
     "app_city_report",
     "app_city_daily",
+    "stg_weather",
 ]
 
 
