@@ -36,6 +36,7 @@ SIZED_QUERIES = [
     "app_city_report",
     "app_city_daily",
     "stg_weather",
+    "insights_report",
 ]
 
 
