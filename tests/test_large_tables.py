@@ -37,6 +37,7 @@ SIZED_QUERIES = [
     "app_city_daily",
     "stg_weather",
     "insights_report",
+    "dq_orphan_keys",
 ]
 
 
