@@ -39,6 +39,7 @@ SIZED_QUERIES = [
     "insights_report",
     "dq_orphan_keys",
     "silver_weather_holidays",
+    "dq_calendar_fanout",
 ]
 
 
