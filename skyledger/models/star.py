@@ -183,5 +183,6 @@ def fact_daily_weather(
     keyed = with_location_ids(fact_rows(silver, holiday_dimension, *extra), location_dimension)
     to_number = keyed.select("date_key", "location_id", "holiday_id", *_FACT_ATTRIBUTES, *extra, COPIES)
     block = F.expr(f"location_id div {_LOCATIONS_PER_BUCKET}")
-    numbered = number_in_buckets(to_number, _FACT_ORDER, block, "fact_id", period=F.trunc("date_key", "month"))
+    month, rank = F.trunc("date_key", "month"), F.expr("shiftleft(bigint(unix_date(date_key)), 32) + location_id")
+    numbered = number_in_buckets(to_number, _FACT_ORDER, block, "fact_id", period=month, rank=rank)
     return numbered.select("*", *_date_parts(*_FACT_DATE_PARTS))

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.exact import COPIES
-from skyledger.operators.fanout import MODEST_GROWTH, each_copy
-from skyledger.operators.ranking import number_rows
-from skyledger.operators.sizing import in_sized_tasks
+from skyledger.operators.fanout import MODEST_GROWTH, each_copy, first_copies
+from skyledger.operators.ranking import number_rows, position_in_partition
+from skyledger.operators.sizing import task_count
 from skyledger.storage.scratch import materialize
 
 MAX_BUCKET_ROWS = 2_000_000
@@ -36,7 +36,14 @@ def _offsets(buckets: DataFrame, day: str) -> DataFrame:
     in_day = f"PARTITION BY {day} ORDER BY _block"
     before = {kind: f"{kind} + {_sum_before(amount, in_day)}" for kind, amount in amounts.items()}
     offset = f"IF(_oversized, {before['ordinary']}, {before['every']}) AS _offset"
-    return buckets.join(earlier, day).selectExpr(day, "_block", "_oversized", offset)
+    return buckets.join(earlier, day).selectExpr(day, "_block", "size", "_oversized", offset)
+
+
+def _shifts(offsets: DataFrame, day: str, task: Column) -> DataFrame:
+    """The `_offsets`, where those of ordinary buckets apply to a row's position in its whole sorted `task`."""
+    earlier = _sum_before("IF(_oversized, 0, size)", f"PARTITION BY _task ORDER BY {day}, _block")
+    shift = f"IF(_oversized, _offset, _offset + 1 - ({earlier})) AS _offset"
+    return offsets.withColumn("_task", task).selectExpr(day, "_block", "_oversized", shift)
 
 
 def number_in_buckets(
@@ -47,6 +54,7 @@ def number_in_buckets(
     max_bucket_rows: int = MAX_BUCKET_ROWS,
     *,
     period: Column | None = None,
+    rank: Column | None = None,
 ) -> DataFrame:
     """Repeat each row by its `copies`, and add a first column that numbers the result in this ascending order from 1.
 
@@ -55,21 +63,24 @@ def number_in_buckets(
     sampled. Only buckets too large for a task, such as a hot location's day, go through `number_rows`.
 
     `period` is a function of the day, such as its month. A block's buckets of one period stay together in the result.
+    `rank` is a number that never falls along the whole order. Rows that it tells apart are sorted without being read.
     """
-    columns, (day, *within_day) = [column for column in rows.columns if column != COPIES], order
+    columns, day = [column for column in rows.columns if column != COPIES], order[0]
     blocked = rows.withColumn("_block", block)
     buckets, bucket = _buckets(blocked, day, max_bucket_rows), [day, "_block"]
-    offsets = materialize(_offsets(buckets, day))
     row_count, any_oversized = buckets.agg(F.zeroifnull(F.sum("size")), F.bool_or("_oversized")).first()
+    tasks = task_count(rows.sparkSession, row_count) or 1
+    task = F.pmod(F.hash(F.col(day) if period is None else period, "_block"), F.lit(tasks))
+    offsets = materialize(_shifts(_offsets(buckets, day), day, task), "zstd")
     oversized = offsets.where("_oversized")
     ordinary = blocked.join(oversized, bucket, "left_anti") if any_oversized else blocked
-    dated = ordinary.withColumn("_period", F.col(day) if period is None else period)
-    in_bucket = f"PARTITION BY {day}, _block, _period ORDER BY {', '.join(f'{key} NULLS LAST' for key in within_day)}"
+    keys = [F.col(day) if rank is None else rank, *(F.asc_nulls_last(key) for key in order)]
+    ordered = ordinary.repartitionById(tasks, task).sortWithinPartitions(*keys)
     numbered = (
-        in_sized_tasks(dated, row_count, "_period", "_block")
+        first_copies(ordered, max_bucket_rows)
+        .withColumn("_position", position_in_partition())
         .join(offsets, bucket)
-        .selectExpr("*", f"_offset + {_sum_before(COPIES, in_bucket)} AS _before")
-        .selectExpr(f"explode(sequence(_before + 1, _before + {COPIES})) AS {name}", *columns)
+        .selectExpr(f"_offset + _position AS {name}", *columns)
     )
     if not any_oversized:
         return numbered

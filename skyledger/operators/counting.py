@@ -34,10 +34,13 @@ def table_sizes(
     """
     counted = counted or {}
     placeholders = spark.range(len(tables), numPartitions=1).selectExpr("id", "string(NULL) AS value", "0 AS rows")
-    scans = (
-        table.selectExpr(f"{number}L AS id", f"string({counted.get(name, 'NULL')}) AS value", "1 AS rows")
-        for number, (name, table) in enumerate(tables.items())
-    )
+
+    def scan(number: int, name: str) -> DataFrame:
+        """A plain count is far cheaper than a group that every row has to look up."""
+        value, rows = (counted[name], "1") if name in counted else ("NULL", "count(*)")
+        return tables[name].selectExpr(f"{number}L AS id", f"string({value}) AS value", f"{rows} AS rows")
+
+    scans = (scan(number, name) for number, name in enumerate(tables))
     per_value = union_all([placeholders, *scans]).groupBy("id", "value").agg(F.sum("rows").alias("rows"))
     names = F.lit(list(tables)).cast("array<string>")
     return per_value.groupBy(names[F.col("id")].alias("name")).agg(

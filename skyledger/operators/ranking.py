@@ -20,6 +20,11 @@ def sort_keys(order: Sequence[str]) -> list[Column]:
     return [F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name) for name in order]
 
 
+def position_in_partition() -> Column:
+    """A row's place in its partition, from 0. It is the same on a retry if the partition's rows and order are."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1)
+
+
 def sorted_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """The rows sorted by range over many partitions.
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from skyledger.incremental.readings import current_readings
 from skyledger.models import staging, star
 from skyledger.operators import sizing
-from skyledger.operators.counting import literal_rows
+from skyledger.operators.bucket_numbers import number_in_buckets
+from skyledger.operators.counting import literal_rows, table_sizes
 from skyledger.plans.queries import built_warehouse
 from skyledger.ready_made import ready_made_queries
 from skyledger.storage.corrected import CorrectedTable
@@ -138,3 +139,37 @@ def test_a_full_refresh_in_small_tasks_summarises_what_it_loaded(spark, odd_data
     loaded = {f"bronze_{feed}": specified(f"loaded_{feed}", odd_data) for feed in ("weather", "holidays")}
     monkeypatch.setattr(sizing, "TASK_ROWS", len(loaded["bronze_weather"]) // 4)
     assert_same_table(QUERIES["full_refresh"](spark, odd_data), specified("mart_weather_summary", odd_data, **loaded))
+
+
+def fact_of(spark, *readings):
+    weather = materialize(staging.clean_weather(weather_frame(spark, *readings)))
+    holidays = staging.stg_holidays(holiday_frame(spark, holiday("2021-05-01")))
+    dimensions = star.numbered_locations(weather), materialize(star.dim_holiday(holidays))
+    return star.fact_daily_weather(star.tagged_days(weather, holidays), *dimensions)
+
+
+def test_fact_rows_are_numbered_by_day_and_location_without_a_window(spark):
+    fact = fact_of(spark, *year_of_readings(), *(reading("1969-12-31", city=city) for city in "BA"))
+    assert "Window" not in plan_of(fact)
+    keys = sorted(rows_of(fact, "date_key", "location_id", "fact_id"))
+    assert [fact_id for *_, fact_id in keys] == list(range(1, 4 * 365 + 3))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_numbers_run_on_across_tasks_copies_and_oversized_buckets(spark, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    rows = [(4, 12, 500), *((day, place, 1 + place % 3) for place in range(30) for day in range(9))]
+    given = literal_rows(session, rows, "day int, place int, copies long")
+    block, period, rank = map(F.expr, ("place div 10", "day div 2", "day * 30 + place"))
+    numbered = number_in_buckets(given, ["day", "place"], block, "number", period=period, rank=rank)
+    repeated = sorted((day, place) for day, place, copies in rows for _ in range(copies))
+    expected = [(number, *row) for number, row in enumerate(repeated, 1)]
+    assert_rows(numbered, expected)
+    assert_rows(numbered.where("place = 23"), [row for row in expected if row[2] == 23])
+
+
+def test_a_table_is_counted_without_grouping_its_rows(spark):
+    sizes = table_sizes(spark, {"full": spark.range(7), "empty": spark.range(0)})
+    assert "partial_count(1)" in plan_of(sizes)
+    assert_rows(sizes.select("name", "row_count"), [("full", 7), ("empty", 0)])
