@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import day_name, is_weekend, iso_weekday, season
 from skyledger.functions.exact import COPIES, weighted
+from skyledger.functions.packing import packed_measures, unpacked_measures
 from skyledger.functions.weather import LOCATION, MEASURES, NOT_A_HOLIDAY
 from skyledger.operators.bucket_numbers import number_in_buckets
 from skyledger.operators.counting import literal_rows
@@ -38,7 +39,8 @@ _DATE_PARTS = {
 # A month of this many locations is a small part of a task.
 _LOCATIONS_PER_BUCKET = 2_048
 
-_FACT_ORDER = ("date_key", "location_id", "holiday_name", *MEASURES, "is_holiday", "holiday_id")
+_FACT_ORDER = ("date_key", "location_id", "holiday_name", "_measures", "is_holiday", "holiday_id")
+_FACT_KEYS = ("date_key", "location_id", "holiday_id")
 _FACT_ATTRIBUTES = (*LOCATION, *MEASURES, "is_holiday", "holiday_name")
 _FACT_DATE_PARTS = ("is_weekend", "year", "month")
 
@@ -181,8 +183,11 @@ def fact_daily_weather(
     up before their shuffle. `silver` is read twice, so it should be stored.
     """
     keyed = with_location_ids(fact_rows(silver, holiday_dimension, *extra), location_dimension)
-    to_number = keyed.select("date_key", "location_id", "holiday_id", *_FACT_ATTRIBUTES, *extra, COPIES)
+    columns = (*_FACT_KEYS, *_FACT_ATTRIBUTES, *extra)
+    # All that changes from one day of a location to the next lies side by side, so the shuffle compresses the rest.
+    to_number = keyed.select(packed_measures().alias("_measures"), *columns, COPIES).drop(*MEASURES)
     block = F.expr(f"location_id div {_LOCATIONS_PER_BUCKET}")
     month, rank = F.trunc("date_key", "month"), F.expr("shiftleft(bigint(unix_date(date_key)), 32) + location_id")
     numbered = number_in_buckets(to_number, _FACT_ORDER, block, "fact_id", period=month, rank=rank)
-    return numbered.select("*", *_date_parts(*_FACT_DATE_PARTS))
+    measured = numbered.withColumns(unpacked_measures("_measures", keyed.schema))
+    return measured.select("fact_id", *columns, *_date_parts(*_FACT_DATE_PARTS))

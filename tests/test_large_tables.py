@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.functions.weather import MEASURES
 from skyledger.incremental.readings import current_readings
 from skyledger.models import staging, star
 from skyledger.operators import sizing
@@ -173,3 +174,16 @@ def test_a_table_is_counted_without_grouping_its_rows(spark):
     sizes = table_sizes(spark, {"full": spark.range(7), "empty": spark.range(0)})
     assert "partial_count(1)" in plan_of(sizes)
     assert_rows(sizes.select("name", "row_count"), [("full", 7), ("empty", 0)])
+
+
+def test_the_fact_table_shuffles_its_measures_as_one_number_that_keeps_their_values_and_order(spark):
+    values = [None, 0.0, -0.01, 999.99, -999.99, 9999.99]
+    readings = [reading("2021-01-01", high, low, rain) for high in values for low in values for rain in values]
+    fact = fact_of(spark, *readings)
+    (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*location_id.*)", plan_of(fact))
+    assert not any(measure in shuffled for measure in MEASURES)
+
+    cleaned = staging.clean_weather(weather_frame(spark, *readings)).select(*MEASURES)
+    expected = sorted(rows_of(cleaned), key=lambda row: [(value is None, value) for value in row])
+    assert sorted(rows_of(fact, "fact_id", *MEASURES)) == [(number, *row) for number, row in enumerate(expected, 1)]
+    assert fact.select(*MEASURES).dtypes == cleaned.dtypes
