@@ -20,6 +20,9 @@ from skyledger.storage.scratch import materialize
 
 RawReport = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Higher levels take several times as long and save little more.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
+
 
 def _of_pairs(report: Callable[[DataFrame], DataFrame]) -> RawReport:
     return lambda weather, holidays: report(raw.pair_with_calendar(weather, holidays))
@@ -141,16 +144,23 @@ def read_endpoint(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 def export_endpoints(
-    weather: DataFrame, holidays: DataFrame, location: str, names: Collection[str] = tuple(ENDPOINTS)
+    weather: DataFrame,
+    holidays: DataFrame,
+    location: str,
+    names: Collection[str] = tuple(ENDPOINTS),
+    *,
+    gzip: bool = False,
 ) -> None:
     """Write each endpoint's records as JSON lines to its own folder, replacing an earlier export.
 
-    Whoever reads the files in the order of their names gets the records in the endpoint's order.
+    Whoever reads the files in the order of their names gets the records in the endpoint's order. JSON repeats every
+    field name in every record. With `gzip` the same lines go into `.json.gz` files of about a tenth of the size, which
+    a web server can send as they are.
     """
     _require_known("endpoint", names, ENDPOINTS)
 
     def export(name: str) -> None:
-        replace_folder(ENDPOINTS[name].records(weather, holidays), location, name, "json")
+        replace_folder(ENDPOINTS[name].records(weather, holidays), location, name, "json", **(_GZIP if gzip else {}))
 
     side_by_side(weather.sparkSession, export, names)
 
@@ -164,7 +174,7 @@ def endpoint_response(spark: SparkSession, location: str, name: str) -> DataFram
     _require_known("endpoint", [name], ENDPOINTS)
     endpoint, piece = ENDPOINTS[name], ["file_name", "file_block_start"]
     read = spark.read.text(f"{location}/{name}").select("value", *(f"_metadata.{column}" for column in piece))
-    lines = materialize(read.withColumn("line", F.monotonically_increasing_id()))
+    lines = materialize(read.withColumn("line", F.monotonically_increasing_id()), "zstd")
     pieces = lines.groupBy(*piece).agg(F.count("*").alias("lines"), F.max("line").alias("last_line"))
     shift = F.sum("lines").over(Window.orderBy(F.length("file_name"), *piece)) - F.col("last_line")
     return (

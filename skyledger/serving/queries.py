@@ -97,9 +97,9 @@ def json_endpoint_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_endpoint_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the six sorted endpoints, and return their records in the order in which a reader receives them."""
+    """Export the six sorted endpoints as gzip files, and return their records in the order a reader receives them."""
     location, names = scratch_path(spark, "endpoints"), exports.SORTED_ENDPOINTS
-    exports.export_endpoints(*raw_tables(spark, data_dir), location, names)
+    exports.export_endpoints(*raw_tables(spark, data_dir), location, names, gzip=True)
     return union_all(side_by_side(spark, lambda name: exports.endpoint_response(spark, location, name), names))
 
 

@@ -16,13 +16,16 @@ REPLACED = "_replaced"
 _MARKER = "_SKYLEDGER"
 
 
-def replace_folder(rows: DataFrame, location: str, name: str, file_format: str = "parquet") -> None:
-    """Make `<location>/<name>` hold exactly these rows. A folder that something else has filled is refused."""
+def replace_folder(rows: DataFrame, location: str, name: str, file_format: str = "parquet", **options: str) -> None:
+    """Make `<location>/<name>` hold exactly these rows. A folder that something else has filled is refused.
+
+    `options` go to Spark's writer.
+    """
     spark, target = rows.sparkSession, f"{location}/{name}"
     if (exists := files.exists(spark, target)) and not files.exists(spark, f"{target}/{_MARKER}"):
         raise FileExistsError(f"{target} was not written by this library; choose another location")
     with files.draft_folder(spark, location) as draft:
-        rows.write.format(file_format).option("ignoreNullFields", False).save(draft)
+        rows.write.format(file_format).options(ignoreNullFields=False, **options).save(draft)
         files.create_text(spark, draft, _MARKER, "")
         if exists:
             files.move(spark, target, f"{location}/{REPLACED}/{name}-{uuid4().hex}")

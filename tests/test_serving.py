@@ -1,5 +1,6 @@
 """Published names, a user's SQL, dashboards, reports and exports."""
 
+import gzip
 import json
 import random
 from pathlib import Path
@@ -11,7 +12,7 @@ from pyspark.errors import ParseException
 from skyledger.config import DEFAULT_CITY, DEFAULT_CITY_PAIR
 from skyledger.plans.build import FACT, STAR_MODELS, BuildError, build_warehouse
 from skyledger.plans.queries import built_warehouse
-from skyledger.serving import dashboards, documents, exports, publish, saved_panels
+from skyledger.serving import dashboards, documents, exports, publish, queries, saved_panels
 from skyledger.storage import files
 from tests.support.results import assert_rows, rows_of, values_of
 from tests.support.rows import configured, holiday, holiday_frame, input_frame, reading, weather_frame, write_tables
@@ -205,3 +206,25 @@ def test_an_unknown_endpoint_is_refused_with_the_known_ones(spark, tmp_path):
     with pytest.raises(ValueError, match="Unknown endpoint: hourly. Known: summary, per_holiday"):
         exports.export_endpoints(weather_frame(spark), holiday_frame(spark), str(tmp_path), ["summary", "hourly"])
     assert not any(tmp_path.iterdir())
+
+
+@pytest.fixture
+def endpoint_data(tmp_path_factory, tmp_path, monkeypatch) -> str:
+    """A data folder with 336 days, whose endpoints go to the test's own folder."""
+    monkeypatch.setattr(queries, "scratch_path", lambda *_: str(tmp_path))
+    days = [reading(f"2021-{month:02}-{day:02}", city=AWKWARD_CITY) for day in range(1, 29) for month in range(1, 13)]
+    return write_tables(tmp_path_factory.mktemp("days"), bronze_weather=days, bronze_holidays=[holiday("2021-01-01")])
+
+
+def unzipped(folder: Path) -> bytes:
+    return b"".join(gzip.decompress(path.read_bytes()) for path in sorted(folder.glob("*.json.gz")))
+
+
+def test_compressed_responses_are_numbered_as_a_reader_unzips_them(spark, endpoint_data, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    timeline = queries.json_endpoint_responses(session, endpoint_data).where("endpoint = 'timeline'")
+    received = timeline.toArrow().sort_by("position")
+    lines = unzipped(tmp_path / "timeline").decode().splitlines()
+    assert len(lines) == 336 and rows_of(received, "position", "record") == list(enumerate(lines, 1))
+    assert values_of(received, "row_label") == sorted(values_of(received, "row_label"))
