@@ -90,9 +90,9 @@ def bi_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_endpoint_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the JSON records of the seven endpoints and confirm what each holds."""
+    """Export the JSON records of the seven endpoints as gzip files and confirm what each holds."""
     location = scratch_path(spark, "endpoints")
-    exports.export_endpoints(*raw_tables(spark, data_dir), location)
+    exports.export_endpoints(*raw_tables(spark, data_dir), location, gzip=True)
     return exports.endpoint_report(spark, location)
 
 

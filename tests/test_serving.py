@@ -228,3 +228,11 @@ def test_compressed_responses_are_numbered_as_a_reader_unzips_them(spark, endpoi
     lines = unzipped(tmp_path / "timeline").decode().splitlines()
     assert len(lines) == 336 and rows_of(received, "position", "record") == list(enumerate(lines, 1))
     assert values_of(received, "row_label") == sorted(values_of(received, "row_label"))
+
+
+def test_the_export_job_stores_the_same_lines_in_a_tenth_of_the_space(spark, endpoint_data, tmp_path):
+    assert ("timeline", 336, 1, 0) in rows_of(queries.json_endpoint_export(spark, endpoint_data))
+    exports.export_endpoints(*queries.raw_tables(spark, endpoint_data), str(tmp_path / "plain"), ["timeline"])
+    lines = unzipped(tmp_path / "timeline")
+    assert list(map(json.loads, lines.splitlines())) == records_in(tmp_path / "plain" / "timeline")
+    assert 10 * sum(path.stat().st_size for path in (tmp_path / "timeline").glob("part-*")) < len(lines)
