@@ -96,13 +96,13 @@ class _Examples:
         self.rare = np.flatnonzero(self.entries < 0)
         self.entries[self.rare] = buckets[hashes[self.rare] % len(buckets)]
         self.classes = predictor.vocabulary.classes[self.entries]
-        self._places = np.arange(len(self.entries)) + radius * (tokens.owners + 1)
-        self._inputs = np.full(len(self.entries) + radius * len(tokens.bounds), edge)
-        self._inputs[self._places] = self.entries
-        self._sides = np.array([*range(-radius, 0), *range(1, radius + 1)])
+        places = np.arange(len(self.entries)) + radius * tokens.owners
+        inputs = np.full(len(self.entries) + radius * len(tokens.bounds), edge)
+        inputs[radius:][places] = self.entries
+        self.contexts = np.stack([inputs[side:].take(places) for side in range(2 * radius + 1) if side != radius], 1)
 
-    def batch(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
-        return self._inputs.take(self._places[chosen, None] + self._sides), self.classes[chosen]
+    def batch(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self.contexts.take(chosen, axis=0), self.classes.take(chosen)
 
 
 def _tokens(chunk: pa.RecordBatch) -> Tokens:
@@ -166,6 +166,11 @@ def split_vocabulary(counts: DataFrame, shape: Shape, training: Training) -> tup
     return Vocabulary(pd.Index(known["token"].to_numpy()), bucket_entries, targets, log_shares, target_log_shares), rare
 
 
+def _undivided_classes(vocabulary: Vocabulary, shape: Shape) -> int:
+    """How many classes, from the first on, have no more than one entry."""
+    return int(np.cumprod(np.bincount(vocabulary.classes // shape.groups) <= 1).sum())
+
+
 def _pieces(network: WindowNetwork) -> list[np.ndarray]:
     """Views of all weights as the matrices that are averaged row by row. The shared layers are the last one's row."""
     return [*(network.embeddings[piece::_AVERAGED_PIECES] for piece in range(_AVERAGED_PIECES)), network.shared[None]]
@@ -210,6 +215,7 @@ def _training_pass(texts: DataFrame, predictor: Predictor, training: Training) -
         network, seen = WindowNetwork(sent.value.shape, sent.value.weights.copy()), 0
         optimiser, random = Adam(network.shared, training.learning_rate), np.random.default_rng(training.seed)
         squares, steps = np.zeros(network.shape.inputs, np.float32), np.zeros(network.shape.inputs, np.int64)
+        to_mean = np.full(network.shape.embedding, 1 / network.shape.embedding, np.float32)
         for chunk in text_chunks(batches):
             examples = _Examples(_tokens(chunk), sent.value)
             masked = random.permutation(np.flatnonzero(random.random(len(examples.entries)) < training.mask_rate))
@@ -217,9 +223,9 @@ def _training_pass(texts: DataFrame, predictor: Predictor, training: Training) -
                 batch = examples.batch(masked[start : start + training.batch_size])
                 used, at_used, at_shared = network.gradient(*batch)
                 optimiser.step(at_shared)
-                squares[used] = summed = squares[used] + np.einsum("ij,ij->i", at_used, at_used) / at_used.shape[1]
+                squares[used] = summed = squares.take(used) + np.square(at_used) @ to_mean
                 at_used *= (training.embedding_rate / (np.sqrt(summed) + 1e-8))[:, None]
-                network.embeddings[used] = network.embeddings.take(used, axis=0) - at_used
+                network.lower_embeddings(used, at_used)
                 steps[used] += 1
             seen += len(masked)
         for piece, weights in enumerate(_pieces(network)):
@@ -237,7 +243,7 @@ def train_masked_model(documents: DataFrame, shape: Shape = Shape(), training: T
     """Only the vocabulary and the averaged weights leave the cluster. Both grow with the number of frequent tokens."""
     vocabulary, rare_counts = split_vocabulary(materialize(token_counts(documents)), shape, training)
     # The last input stands for what lies beyond either end of a text.
-    shape = replace(shape, inputs=len(vocabulary.classes) + 1)
+    shape = replace(shape, inputs=len(vocabulary.classes) + 1, undivided=_undivided_classes(vocabulary, shape))
     predictor = Predictor(
         vocabulary, shape, WindowNetwork.untrained(shape, vocabulary.class_log_shares, training.seed).weights
     )
@@ -260,7 +266,7 @@ def _predicted(documents: DataFrame, predictor: Predictor) -> DataFrame:
             scores = predictor.vocabulary.log_shares[examples.entries]
             for start in range(0, len(scores), _SCORED_AT_ONCE):
                 part = slice(start, start + _SCORED_AT_ONCE)
-                scores[part] += network.log_probabilities(*examples.batch(part))
+                scores[part] += network.log_probabilities(examples.contexts[part], examples.classes[part])
             rare = examples.rare
             yield pa.record_batch(
                 {

@@ -1,8 +1,9 @@
 """Split Arrow batches of text into hashed tokens with NumPy, without making a Python object for any word."""
 
-import string
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ _ROW_BYTES = 64
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
-_IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
+_PUNCTUATION_RANGES = (b"!/", b":@", b"[`", b"{~")
 
 
 class Tokens(NamedTuple):
@@ -67,22 +68,33 @@ def hash_in_order(parts: Iterable[np.ndarray]) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each non-empty range of bytes, which is read eight bytes at a time."""
-    pieces = (ends - starts + 7) >> 3
-    firsts = np.cumsum(pieces) - pieces
-    at = np.repeat(starts - 8 * firsts, pieces) + 8 * np.arange(pieces.sum())
-    remaining = np.repeat(ends, pieces) - at
+    """A 64-bit hash of each non-empty range of bytes, which is read eight bytes at a time. Most need one reading."""
     eight_bytes_from = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
-    content = eight_bytes_from[at] & _LOW_BYTES[np.minimum(remaining, 8)]
-    sums = np.cumsum(scramble(content + remaining.view(np.uint64) * _GOLDEN_RATIO))
-    return np.diff(sums[firsts + pieces - 1], prepend=np.uint64(0))
+
+    def hashed(at: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        content = eight_bytes_from[at] & _LOW_BYTES.take(remaining, mode="clip")
+        return scramble(content + remaining.view(np.uint64) * _GOLDEN_RATIO)
+
+    lengths = np.subtract(ends, starts, dtype=np.int64)
+    hashes, longer = hashed(starts, lengths), np.flatnonzero(lengths > 8)
+    pieces = (lengths[longer] - 1) >> 3
+    firsts = np.cumsum(pieces) - pieces
+    at = np.repeat(starts[longer] + 8 - 8 * firsts, pieces) + 8 * np.arange(pieces.sum())
+    sums = np.cumsum(hashed(at, np.repeat(ends[longer], pieces) - at))
+    hashes[longer] += np.diff(sums[firsts + pieces - 1], prepend=np.uint64(0))
+    return hashes
+
+
+def _is_punctuation(data: np.ndarray) -> np.ndarray:
+    """Bytes below a range wrap around in the subtraction, so one comparison tests both of its ends."""
+    return reduce(or_, (data - first <= last - first for first, last in _PUNCTUATION_RANGES))
 
 
 def tokenise(texts: pa.Array, *, split_punctuation: bool = False) -> Tokens:
     """The words between ASCII white space, with A-Z in lower case; optionally each ASCII sign as a token of its own."""
     data, offsets = utf8_bytes(pc.ascii_lower(texts))
     visible = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
-    joining = visible & ~_IS_PUNCTUATION.take(data) if split_punctuation else visible
+    joining = visible & ~_is_punctuation(data) if split_punctuation else visible
     cut = np.ones(len(data) + 1, bool)
     cut[1:-1] = ~(joining[:-1] & joining[1:])
     cut[offsets] = True

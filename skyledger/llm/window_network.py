@@ -1,17 +1,22 @@
 """A small network that predicts the class of a masked token from the tokens on both of its sides."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 
+# Sums of exponentials between this and its reciprocal are far from the ends of single precision.
+_LARGEST_SUM = 1e15
+
 
 @dataclass(frozen=True)
 class Shape:
     """`radius` tokens on either side, out of `inputs` different ones, are embedded and feed one hidden layer.
 
-    It predicts one of `classes`, and then one of the `groups` within it. Training sets `inputs` from the corpus.
+    It predicts one of `classes`, and then one of the `groups` within it. The first `undivided` classes are one token
+    each, so their group is certain. Training sets `inputs` and `undivided` from the corpus.
     """
 
     radius: int = 2
@@ -20,6 +25,7 @@ class Shape:
     hidden: int = 32
     classes: int = 96
     groups: int = 32
+    undivided: int = 0
 
     @property
     def layers(self) -> list[tuple[int, ...]]:
@@ -28,20 +34,41 @@ class Shape:
         return [*matrices, (self.hidden, self.groups), (self.hidden,), (self.classes,), (self.groups, self.classes)]
 
 
-def _log_softmax(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Of the `chosen` row of each column. The logits are overwritten."""
-    logits -= logits.max(axis=0)
-    picked = logits[chosen, np.arange(len(chosen))]
-    return picked - np.log(np.exp(logits, out=logits).sum(axis=0))
+def _tanh(values: np.ndarray) -> None:
+    """In place, as 1 - 2 / (exp(2x) + 1): NumPy's exponential is much faster than its own tanh."""
+    values += values
+    with np.errstate(over="ignore"):
+        np.exp(values, out=values)
+    values += 1
+    np.divide(-2, values, out=values)
+    values += 1
+
 
+def _odds(logits_of: Callable[[], np.ndarray], chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The exponentials of the logits, their sum per column, and the cell and logit of each column's `chosen` row.
 
-def _softmax_gradient(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Of the mean negative `_log_softmax`, in the place of the logits."""
-    logits -= logits.max(axis=0)
-    np.exp(logits, out=logits)
-    logits /= logits.sum(axis=0) * len(chosen)
-    logits[chosen, np.arange(len(chosen))] -= 1 / len(chosen)
-    return logits
+    Logits are close to log-probabilities, so they are shifted by their maximum only if a sum is out of range.
+    """
+    cells = chosen * len(chosen) + np.arange(len(chosen))
+    for shifted in (False, True):
+        logits = logits_of()
+        if shifted:
+            logits -= logits.max(axis=0)
+        picked = logits.take(cells)
+        with np.errstate(over="ignore", invalid="ignore"):
+            sums = np.ones(len(logits), logits.dtype) @ np.exp(logits, out=logits)
+        if 1 / _LARGEST_SUM < sums.min(initial=1) and sums.max(initial=1) < _LARGEST_SUM:
+            break
+    return logits, sums, cells, picked
+
+
+def _summed_rows(rows: np.ndarray, places: np.ndarray, count: int) -> np.ndarray:
+    """The sum of the rows at each of `count` places. Two neighbouring numbers are added at once, as a complex one."""
+    wide = rows if rows.shape[1] % 2 else rows.view(np.result_type(rows, np.complex64))
+    sums = np.zeros((count, wide.shape[1]), wide.dtype)
+    cells = np.arange(sums.size).reshape(sums.shape).take(places, axis=0)
+    np.add.at(sums.ravel(), cells.ravel(), wide.ravel())
+    return sums.view(rows.dtype)
 
 
 class WindowNetwork:
@@ -56,6 +83,7 @@ class WindowNetwork:
         self.embeddings, *layers = [piece.reshape(layer) for piece, layer in zip(pieces, shape.layers)]
         self.to_hidden, self.to_classes, self.to_groups, self.hidden_bias, self.class_bias, self.group_bias = layers
         self.shared = weights[self.embeddings.size :]
+        self._slots = np.empty(shape.inputs, np.int32)
 
     @classmethod
     def untrained(cls, shape: Shape, target_log_shares: np.ndarray, seed: int) -> "WindowNetwork":
@@ -68,36 +96,86 @@ class WindowNetwork:
         network.to_groups[:], network.group_bias[:] = 0, by_group - of_classes
         return network
 
-    def _forward(self, contexts: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The joined embeddings and the hidden layer, a row per example, and both logits, a column per example."""
+    def _forward(self, contexts: np.ndarray, classes: np.ndarray, groups: np.ndarray) -> tuple:
+        """The joined embeddings, a row per example, and the hidden layer and both `_odds`, a column per example.
+
+        The examples come in the order of their classes, and those of undivided ones get no odds of groups. The hidden
+        layer ends in a row of ones, for the biases.
+        """
         joined = self.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = np.tanh(joined @ self.to_hidden + self.hidden_bias)
-        class_logits, group_logits = self.to_classes.T @ hidden.T, self.to_groups.T @ hidden.T
-        class_logits += self.class_bias[:, None]
-        group_logits += self.group_bias.take(classes, axis=1)
-        return joined, hidden, class_logits, group_logits
+        hidden = np.empty((self.shape.hidden + 1, len(contexts)), self.weights.dtype)
+        units, hidden[-1] = np.matmul(self.to_hidden.T, joined.T, out=hidden[:-1]), 1
+        units += self.hidden_bias[:, None]
+        _tanh(units)
+        first = classes.searchsorted(self.shape.undivided)
+
+        def class_logits() -> np.ndarray:
+            return np.concatenate([self.to_classes, self.class_bias[None]]).T @ hidden
+
+        def group_logits() -> np.ndarray:
+            logits = self.to_groups.T @ units[:, first:]
+            logits += self.group_bias.repeat(np.bincount(classes[first:], minlength=self.shape.classes), axis=1)
+            return logits
+
+        return joined, hidden, _odds(class_logits, classes), _odds(group_logits, groups[first:])
+
+    def _by_class(self, targets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The order that makes each class one run of examples, and their classes and groups in that order."""
+        classes = targets // self.shape.groups
+        order = classes.astype(np.min_scalar_type(self.shape.classes)).argsort(kind="stable")
+        classes = classes.take(order)
+        return order, classes, targets.take(order) - classes * self.shape.groups
+
+    def _distinct(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct inputs, and each one's place among them. A slot per input spares hashing or sorting them."""
+        numbers = np.arange(len(inputs), dtype=np.int32)
+        self._slots[inputs] = numbers
+        used = inputs.compress(self._slots.take(inputs) == numbers)
+        self._slots[used] = numbers[: len(used)]
+        return used, self._slots.take(inputs)
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Of each target, given its row of context inputs."""
-        classes, groups = np.divmod(targets, self.shape.groups)
-        _, _, class_logits, group_logits = self._forward(contexts, classes)
-        return _log_softmax(class_logits, classes) + _log_softmax(group_logits, groups)
+        order, classes, groups = self._by_class(targets)
+        _, _, *outputs = self._forward(contexts.take(order, axis=0), classes, groups)
+        found = np.zeros(len(order), self.weights.dtype)
+        for _, sums, _, picked in outputs:
+            found[order[len(order) - len(sums) :]] += picked - np.log(sums)
+        return found
 
     def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of the mean negative log-probability: the inputs used, its rows for their embeddings, its `shared` part."""
-        classes, groups = np.divmod(targets, self.shape.groups)
-        joined, hidden, class_logits, group_logits = self._forward(contexts, classes)
-        at_classes, at_groups = _softmax_gradient(class_logits, classes), _softmax_gradient(group_logits, groups)
-        at_hidden = (at_classes.T @ self.to_classes.T + at_groups.T @ self.to_groups.T) * (1 - hidden * hidden)
-        places, used = pd.factorize(contexts.ravel())
-        cells = places[:, None] * self.shape.embedding + np.arange(self.shape.embedding)
-        at_used = np.bincount(cells.ravel(), (at_hidden @ self.to_hidden.T).ravel()).astype(self.weights.dtype)
+        order, classes, groups = self._by_class(targets)
+        contexts = contexts.take(order, axis=0)
+        joined, hidden, *outputs = self._forward(contexts, classes, groups)
+        for odds, sums, cells, _ in outputs:
+            odds.ravel()[cells] -= sums
+            odds *= 1 / (sums * len(order))
+        (at_classes, *_), (at_groups, *_) = outputs
+        first = len(order) - at_groups.shape[1]
+        at_class_layer, at_to_groups = (at_classes @ hidden.T).T, hidden[:-1, first:] @ at_groups.T
+        filled = np.bincount(classes[first:]).nonzero()[0]
+        at_group_bias = np.zeros_like(self.group_bias)
+        at_group_bias[:, filled] = np.add.reduceat(at_groups, classes[first:].searchsorted(filled), axis=1)
+
+        at_hidden, slopes = self.to_classes @ at_classes, np.square(hidden[:-1], out=hidden[:-1])
+        at_hidden[:, first:] += self.to_groups @ at_groups
+        at_hidden *= np.subtract(1, slopes, out=slopes)
+        used, places = self._distinct(contexts.ravel())
+        at_used = _summed_rows((at_hidden.T @ self.to_hidden.T).reshape(len(places), -1), places, len(used))
         layers = [
-            joined.T @ at_hidden,
-            hidden.T @ at_classes.T,
-            hidden.T @ at_groups.T,
-            at_hidden.sum(axis=0),
-            at_classes.sum(axis=1),
-            at_groups @ np.eye(self.shape.classes, dtype=self.weights.dtype).take(classes, axis=0),
+            (at_hidden @ joined).T,
+            at_class_layer[:-1],
+            at_to_groups,
+            at_hidden @ hidden[-1],
+            at_class_layer[-1],
+            at_group_bias,
         ]
-        return used, at_used.reshape(len(used), -1), np.concatenate([layer.ravel() for layer in layers])
+        return used, at_used, np.concatenate([layer.ravel() for layer in layers])
+
+    def lower_embeddings(self, used: np.ndarray, amounts: np.ndarray) -> None:
+        """Subtract a row of `amounts` from the embedding of each distinct input. A row is written back as one item."""
+        row = np.dtype((np.void, self.embeddings[0].nbytes))
+        lowered = self.embeddings.take(used, axis=0)
+        lowered -= amounts
+        self.embeddings.view(row).put(used, lowered.view(row))

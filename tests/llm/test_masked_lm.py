@@ -1,7 +1,9 @@
 """The masked model is a proper distribution, learns from both sides, and tells held-out order from disorder."""
 
 import random
+import string
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -128,3 +130,49 @@ def test_a_model_of_nothing_is_certain_of_everything(spark):
     blank = train_masked_model(documents(spark))
     assert score_documents(documents(spark), blank).isEmpty()
     assert values_of(score_documents(documents(spark, "a b"), blank), "pseudo_perplexity") == [pytest.approx(1)]
+
+
+@pytest.mark.parametrize("undivided", [2, 4])
+def test_classes_of_one_token_skip_the_group_layer_and_keep_an_exact_gradient(undivided):
+    shape = Shape(radius=1, inputs=5, embedding=3, hidden=3, classes=4, groups=2, undivided=undivided)
+    size, random_numbers = len(WindowNetwork.untrained(shape, np.zeros(8), 0).weights), np.random.default_rng(1)
+    weights, batch = random_numbers.normal(size=size), (random_numbers.integers(5, size=(9, 2)), np.arange(9) * 3 % 8)
+    WindowNetwork(shape, weights).group_bias[:, :undivided] = np.nan
+
+    def loss(changed):
+        return -WindowNetwork(shape, changed).log_probabilities(*batch).mean()
+
+    numeric = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in np.eye(size) * 1e-6]
+    used, at_used, at_shared = WindowNetwork(shape, weights).gradient(*batch)
+    gradient = WindowNetwork(shape, np.zeros(size))
+    gradient.lower_embeddings(used, -at_used)
+    gradient.shared[:] = at_shared
+    assert gradient.weights == pytest.approx(numeric, abs=1e-7)
+
+
+def test_skipping_the_certain_groups_changes_no_probability(spark):
+    corpus = documents(spark, *(" the ".join(walk(seed)) for seed in range(20)))
+    predictor = train_masked_model(corpus, Shape(classes=4), Training(passes=1)).predictor
+    shape, targets = predictor.shape, predictor.vocabulary.classes
+    contexts = np.random.default_rng(0).integers(shape.inputs, size=(len(targets), 4))
+    skipping, whole = (WindowNetwork(each, predictor.weights) for each in (shape, replace(shape, undivided=0)))
+    assert shape.undivided == 1
+    assert skipping.log_probabilities(contexts, targets) == pytest.approx(
+        whole.log_probabilities(contexts, targets), abs=1e-5
+    )
+
+
+@pytest.mark.parametrize("shift", [-200, 200])
+def test_logits_far_from_zero_neither_overflow_nor_vanish(shift):
+    network = WindowNetwork.untrained(Shape(inputs=1, classes=4, groups=2), np.zeros(8), 0)
+    network.class_bias += shift
+    network.group_bias += shift
+    network.hidden_bias += shift
+    found = network.log_probabilities(np.zeros((8, 4), int), np.arange(8))
+    assert found == pytest.approx([np.log(1 / 8)] * 8, abs=1e-5)
+
+
+def test_exactly_the_ascii_signs_are_tokens_of_their_own():
+    characters = list(map(chr, range(256)))
+    counts = tokenise(pa.array([f"a{character}b" for character in characters]), split_punctuation=True).counts
+    assert "".join(character for character, count in zip(characters, counts) if count == 3) == string.punctuation
