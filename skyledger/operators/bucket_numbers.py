@@ -43,7 +43,7 @@ def _shifts(offsets: DataFrame, day: str, task: Column) -> DataFrame:
     """The `_offsets`, where those of ordinary buckets apply to a row's position in its whole sorted `task`."""
     earlier = _sum_before("IF(_oversized, 0, size)", f"PARTITION BY _task ORDER BY {day}, _block")
     shift = f"IF(_oversized, _offset, _offset + 1 - ({earlier})) AS _offset"
-    return offsets.withColumn("_task", task).selectExpr(day, "_block", "_oversized", shift)
+    return offsets.withColumn("_task", task).selectExpr("_task", day, "_block", "_oversized", shift)
 
 
 def number_in_buckets(
@@ -60,7 +60,8 @@ def number_in_buckets(
 
     The order starts with a non-null day, and `block` is a number that never falls along it within a day. The rows of a
     day and block are a bucket. Counts give each bucket its first number, so the rows are shuffled once and no range is
-    sampled. Only buckets too large for a task, such as a hot location's day, go through `number_rows`.
+    sampled. Only buckets too large for a task, such as a hot location's day, go through `number_rows`. The first
+    numbers grow with the table, so they are dealt to the tasks that hold their rows and are joined there.
 
     `period` is a function of the day, such as its month. A block's buckets of one period stay together in the result.
     `rank` is a number that never falls along the whole order. Rows that it tells apart are sorted without being read.
@@ -72,14 +73,15 @@ def number_in_buckets(
     tasks = task_count(rows.sparkSession, row_count) or 1
     task = F.pmod(F.hash(F.col(day) if period is None else period, "_block"), F.lit(tasks))
     offsets = materialize(_shifts(_offsets(buckets, day), day, task), "zstd")
-    oversized = offsets.where("_oversized")
+    oversized = offsets.where("_oversized").drop("_task")
     ordinary = blocked.join(oversized, bucket, "left_anti") if any_oversized else blocked
     keys = [F.col(day) if rank is None else rank, *(F.asc_nulls_last(key) for key in order)]
-    ordered = ordinary.repartitionById(tasks, task).sortWithinPartitions(*keys)
+    ordered = ordinary.withColumn("_task", task).repartitionById(tasks, "_task").sortWithinPartitions(*keys)
+    dealt_offsets = offsets.repartitionById(tasks, "_task").hint("shuffle_hash") if tasks > 1 else F.broadcast(offsets)
     numbered = (
         first_copies(ordered, max_bucket_rows)
         .withColumn("_position", position_in_partition())
-        .join(offsets, bucket)
+        .join(dealt_offsets, ["_task", *bucket])
         .selectExpr(f"_offset + _position AS {name}", *columns)
     )
     if not any_oversized:

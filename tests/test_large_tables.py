@@ -51,6 +51,14 @@ def low_limits(monkeypatch):
     monkeypatch.setattr(sizing, "BROADCAST_ROWS", 5)
 
 
+@pytest.fixture(scope="module")
+def no_auto_broadcast(spark):
+    """A session in which Spark finds the files of every table too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 def year_of_readings():
     days = [str(date(2021, 1, 1) + timedelta(days=offset)) for offset in range(365)]
     return [reading(day, city=city) for city in "ABCD" for day in days]
@@ -187,3 +195,16 @@ def test_the_fact_table_shuffles_its_measures_as_one_number_that_keeps_their_val
     expected = sorted(rows_of(cleaned), key=lambda row: [(value is None, value) for value in row])
     assert sorted(rows_of(fact, "fact_id", *MEASURES)) == [(number, *row) for number, row in enumerate(expected, 1)]
     assert fact.select(*MEASURES).dtypes == cleaned.dtypes
+
+
+def shuffles_of(rows, column: str) -> list[str]:
+    """The columns of each shuffle that carries this one."""
+    return re.findall(rf"\) Exchange\nInput \[\d+\]: (.*\b{column}#.*)", plan_of(rows))
+
+
+def test_numbered_fact_rows_are_not_shuffled_again(no_auto_broadcast):
+    fact = fact_of(no_auto_broadcast, *year_of_readings())
+    assert not shuffles_of(fact, "_position")
+    placed = rows_of(fact.select("fact_id", "city", "month", F.spark_partition_id().alias("task")))
+    assert sorted(row[0] for row in placed) == list(range(1, 4 * 365 + 1))
+    assert len({row[1:] for row in placed}) == 4 * 12 and len({row[3] for row in placed}) > 4
