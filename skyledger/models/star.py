@@ -4,8 +4,8 @@ Repeated calendar rows multiply the observations that they match. The models kee
 choose among the rows; the quality checks report it. Only the stored tables list every such pair. Marts and
 reports also accept `fact_rows`, where one row stands for all its `copies`.
 
-No join carries a broadcast hint. Spark broadcasts a dimension when its measured size allows, and otherwise
-shuffles it and splits hot keys adaptively.
+A lookup is broadcast only when its counted rows or its measured size allow. Otherwise it is shuffled, and Spark
+splits hot keys adaptively.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,7 @@ from skyledger.operators.bucket_numbers import number_in_buckets
 from skyledger.operators.counting import literal_rows
 from skyledger.operators.fanout import spread_left_join
 from skyledger.operators.ranking import dense_keys, number_rows
+from skyledger.operators.sizing import lookup_side
 
 COUNTRY_DAY = ["date_key", "country_code"]
 
@@ -170,7 +171,7 @@ def fact_rows(silver: DataFrame, holiday_dimension: DataFrame, *extra: str) -> D
 
 def with_location_ids(rows: DataFrame, location_dimension: DataFrame) -> DataFrame:
     ids = location_dimension.selectExpr("city_name AS city", "country_code", "int(location_id) AS location_id")
-    return rows.join(ids, list(LOCATION))
+    return rows.join(lookup_side(ids), list(LOCATION))
 
 
 def fact_daily_weather(

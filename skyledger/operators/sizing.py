@@ -39,3 +39,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def join_side(stored: DataFrame) -> DataFrame:
     """Stored rows, marked to be joined by a shuffle if they are too many to broadcast, however small their files."""
     return stored if fits_broadcast(stored) else stored.hint("merge")
+
+
+def lookup_side(lookup: DataFrame) -> DataFrame:
+    """A lookup, marked to be broadcast if its rows are few, and else to be shuffled and hashed.
+
+    Either way the rows that look it up are never sorted, so they cannot spill however many a task gets.
+    """
+    return lookup.hint("broadcast" if fits_broadcast(lookup) else "shuffle_hash")

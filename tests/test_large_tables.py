@@ -208,3 +208,21 @@ def test_numbered_fact_rows_are_not_shuffled_again(no_auto_broadcast):
     placed = rows_of(fact.select("fact_id", "city", "month", F.spark_partition_id().alias("task")))
     assert sorted(row[0] for row in placed) == list(range(1, 4 * 365 + 1))
     assert len({row[1:] for row in placed}) == 4 * 12 and len({row[3] for row in placed}) > 4
+
+
+def readings_of(cities: str):
+    return [reading(f"2021-05-{day:02}", city=city) for city in cities for day in range(1, 31)]
+
+
+def joins_on(rows, key: str) -> list[str]:
+    """The method of each join that starts with this key."""
+    return re.findall(rf"\) (\w+Join)\nLeft keys \[\d+\]: \[{key}#", plan_of(rows))
+
+
+@pytest.mark.parametrize(("cities", "method"), [("ABCDE", "BroadcastHashJoin"), ("ABCDEF", "ShuffledHashJoin")])
+def test_locations_are_joined_by_their_number_and_without_a_sort(spark, no_auto_broadcast, cities, method):
+    for session in (spark, no_auto_broadcast):
+        fact = fact_of(session, *readings_of(cities))
+        assert joins_on(fact, "city") == [method]
+        expected = [(city, number, 30) for number, city in enumerate(cities, 1)]
+        assert_rows(fact.groupBy("city", "location_id").count(), expected)
