@@ -78,9 +78,12 @@ def bronze_weather_rows(payloads: DataFrame, cities: DataFrame, run: LoadRun, *e
     If that response is ragged or empty, the city has no rows and no later attempt steps in. Days outside
     the run's window are dropped; undated and repeated days are left for staging to deal with. `extra` names
     further columns of the city list to keep.
+
+    A city has only a few responses, and their parsed lists take far more room than their texts. So the texts are
+    brought together first, and no list is sorted in a task that reads files, or shuffled.
     """
     usable = (
-        judge_responses(payloads.where(F.col("http_status") == 200))
+        judge_responses(payloads.where(F.col("http_status") == 200).repartition("city_id"))
         .groupBy("city_id")
         .agg(deciding_response("outcome", "daily").alias("response"))
         .where(F.col("response.outcome") == "loaded")

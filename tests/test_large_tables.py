@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.config import DEFAULT_RUN
 from skyledger.functions.weather import MEASURES
 from skyledger.incremental.readings import current_readings
 from skyledger.models import staging, star
@@ -16,10 +17,21 @@ from skyledger.operators.bucket_numbers import number_in_buckets
 from skyledger.operators.counting import literal_rows, table_sizes
 from skyledger.plans.queries import built_warehouse
 from skyledger.ready_made import ready_made_queries
+from skyledger.sources.weather_feed import bronze_weather_rows
 from skyledger.storage.corrected import CorrectedTable
 from skyledger.storage.scratch import materialize
 from tests.support.results import assert_rows, assert_same_table, rows_of, specified, values_of
-from tests.support.rows import holiday, holiday_frame, reading, weather_frame, write_tables
+from tests.support.rows import (
+    configured,
+    daily_body,
+    holiday,
+    holiday_frame,
+    input_frame,
+    reading,
+    weather_frame,
+    weather_response,
+    write_tables,
+)
 from tests.test_plans import plan_of
 
 QUERIES = ready_made_queries()
@@ -226,3 +238,14 @@ def test_locations_are_joined_by_their_number_and_without_a_sort(spark, no_auto_
         assert joins_on(fact, "city") == [method]
         expected = [(city, number, 30) for number, city in enumerate(cities, 1)]
         assert_rows(fact.groupBy("city", "location_id").count(), expected)
+
+
+def test_responses_are_shuffled_once_as_texts_and_not_sorted_before(no_auto_broadcast):
+    # The cut-off body of the first attempt is made up for the test.
+    bodies = ['{"daily": {', daily_body("2021-05-01", "2021-05-02"), daily_body("2021-05-03")]
+    responses = [weather_response(attempt, 1, body, attempt) for attempt, body in enumerate(bodies, 1)]
+    payloads = materialize(input_frame(no_auto_broadcast, "weather_payloads", responses))
+    rows = bronze_weather_rows(payloads, input_frame(no_auto_broadcast, "city_config", [configured(1)]), DEFAULT_RUN)
+    assert len(shuffles_of(rows, "body")) == 1 and len(shuffles_of(rows, "city_id")) == 2
+    assert "Sort" not in plan_of(rows).partition("Exchange")[2].partition("Scan parquet")[0]
+    assert sorted(time.day for time in values_of(rows, "obs_time")) == [1, 2]
