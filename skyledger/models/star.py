@@ -183,12 +183,13 @@ def fact_daily_weather(
     the same keys however they are laid out. A location's month stays in one partition, so that the marts can sum it
     up before their shuffle. `silver` is read twice, so it should be stored.
     """
-    keyed = with_location_ids(fact_rows(silver, holiday_dimension, *extra), location_dimension)
+    rows = fact_rows(silver, holiday_dimension, *extra)
     columns = (*_FACT_KEYS, *_FACT_ATTRIBUTES, *extra)
-    # All that changes from one day of a location to the next lies side by side, so the shuffle compresses the rest.
-    to_number = keyed.select(packed_measures().alias("_measures"), *columns, COPIES).drop(*MEASURES)
+    # All that changes from one day of a location to the next lies side by side, so a shuffle compresses the rest.
+    packed = rows.select(packed_measures().alias("_measures"), "*").drop(*MEASURES, *_FACT_DATE_PARTS)
+    to_number = with_location_ids(packed, location_dimension)
     block = F.expr(f"location_id div {_LOCATIONS_PER_BUCKET}")
     month, rank = F.trunc("date_key", "month"), F.expr("shiftleft(bigint(unix_date(date_key)), 32) + location_id")
     numbered = number_in_buckets(to_number, _FACT_ORDER, block, "fact_id", period=month, rank=rank)
-    measured = numbered.withColumns(unpacked_measures("_measures", keyed.schema))
+    measured = numbered.withColumns(unpacked_measures("_measures", rows.schema))
     return measured.select("fact_id", *columns, *_date_parts(*_FACT_DATE_PARTS))

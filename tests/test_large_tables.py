@@ -249,3 +249,10 @@ def test_responses_are_shuffled_once_as_texts_and_not_sorted_before(no_auto_broa
     assert len(shuffles_of(rows, "body")) == 1 and len(shuffles_of(rows, "city_id")) == 2
     assert "Sort" not in plan_of(rows).partition("Exchange")[2].partition("Scan parquet")[0]
     assert sorted(time.day for time in values_of(rows, "obs_time")) == [1, 2]
+
+
+def test_the_measures_are_packed_before_they_meet_many_locations(spark):
+    fact = fact_of(spark, *readings_of("ABCDEF"))
+    assert len(shuffles_of(fact, "_measures")) == 2
+    assert not any(shuffles_of(fact, measure) for measure in MEASURES)
+    assert rows_of(fact, *MEASURES) == [(20, 10, 0)] * 180
