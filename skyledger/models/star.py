@@ -154,15 +154,17 @@ def _variants(holiday_dimension: DataFrame) -> DataFrame:
     return real.where("count > 0").union(default)
 
 
-def fact_rows(silver: DataFrame, holiday_dimension: DataFrame, *extra: str) -> DataFrame:
+def fact_rows(silver: DataFrame, holiday_dimension: DataFrame, *extra: str, counted: bool = False) -> DataFrame:
     """The fact table of silver rows or `tagged_days`, without `fact_id` and `location_id` and with `copies`.
 
     The variants of a holiday multiply the copies, not the rows, so an aggregate costs the same however often
-    a calendar repeats itself. `extra` names further columns to keep.
+    a calendar repeats itself. `extra` names further columns to keep. With `counted`, a job counts the holidays at once
+    to choose their join: regular days share one name, so a shuffle would gather nearly all rows of a country.
     """
+    variants = _variants(holiday_dimension)
     return (
         weighted(silver.where("country_code IS NOT NULL"))
-        .join(_variants(holiday_dimension), ["holiday_name", "country_code"], "left")
+        .join(lookup_side(variants) if counted else variants, ["holiday_name", "country_code"], "left")
         .fillna({"holiday_id": NO_HOLIDAY_ID, "count": 1})
         .withColumn(COPIES, F.col(COPIES) * F.col("count"))
         .select("date_key", "holiday_id", *_FACT_ATTRIBUTES, *_date_parts(*_FACT_DATE_PARTS), *extra, COPIES)
@@ -183,7 +185,7 @@ def fact_daily_weather(
     the same keys however they are laid out. A location's month stays in one partition, so that the marts can sum it
     up before their shuffle. `silver` is read twice, so it should be stored.
     """
-    rows = fact_rows(silver, holiday_dimension, *extra)
+    rows = fact_rows(silver, holiday_dimension, *extra, counted=True)
     columns = (*_FACT_KEYS, *_FACT_ATTRIBUTES, *extra)
     # All that changes from one day of a location to the next lies side by side, so a shuffle compresses the rest.
     packed = rows.select(packed_measures().alias("_measures"), "*").drop(*MEASURES, *_FACT_DATE_PARTS)

@@ -256,3 +256,12 @@ def test_the_measures_are_packed_before_they_meet_many_locations(spark):
     assert len(shuffles_of(fact, "_measures")) == 2
     assert not any(shuffles_of(fact, measure) for measure in MEASURES)
     assert rows_of(fact, *MEASURES) == [(20, 10, 0)] * 180
+
+
+def test_fact_rows_are_not_shuffled_to_meet_a_few_holidays(no_auto_broadcast):
+    weather = staging.clean_weather(weather_frame(no_auto_broadcast, *readings_of("ABCD")))
+    holidays = staging.stg_holidays(holiday_frame(no_auto_broadcast, holiday("2021-05-01")))
+    silver = materialize(star.silver_weather_holidays(weather, holidays))
+    fact = star.fact_daily_weather(silver, star.numbered_locations(weather), materialize(star.dim_holiday(holidays)))
+    assert len(shuffles_of(fact, "city")) == 1
+    assert_rows(fact.groupBy("holiday_id").count(), [(0, 4 * 29), (1, 4)])
