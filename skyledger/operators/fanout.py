@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.exact import COPIES
+from skyledger.operators.sizing import lookup_side
 
 # Growth up to this factor is harmless in any task. Beyond it, rows are dealt out in chunks of the second size.
 MODEST_GROWTH = 16
@@ -43,9 +44,11 @@ def spread_left_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) ->
     matches = lookup.groupBy(*keys).agg(F.count("*").alias("_matches"))
     crowded = matches.where(F.col("_matches") > MODEST_GROWTH)
     if crowded.isEmpty():
-        return rows.join(lookup, keys, "left")
+        return rows.join(lookup_side(lookup), keys, "left")
+    crowded = lookup_side(crowded)
+    sparse = lookup_side(lookup.join(crowded, keys, "left_anti"))
     chunks = F.ceil(F.col("_matches") / _CHUNK_ROWS)
     dealt = _dealt_out(rows.join(crowded, keys).withColumn("_chunk", F.explode(F.sequence(F.lit(0), chunks - 1))))
     chunked = lookup.join(crowded, keys).withColumn("_chunk", F.pmod(F.xxhash64(*lookup.columns), chunks))
     many = dealt.join(chunked, [*keys, "_chunk", "_matches"]).drop("_chunk", "_matches")
-    return rows.join(crowded, keys, "left_anti").join(lookup, keys, "left").unionByName(many)
+    return rows.join(crowded, keys, "left_anti").join(sparse, keys, "left").unionByName(many)

@@ -265,3 +265,12 @@ def test_fact_rows_are_not_shuffled_to_meet_a_few_holidays(no_auto_broadcast):
     fact = star.fact_daily_weather(silver, star.numbered_locations(weather), materialize(star.dim_holiday(holidays)))
     assert len(shuffles_of(fact, "city")) == 1
     assert_rows(fact.groupBy("holiday_id").count(), [(0, 4 * 29), (1, 4)])
+
+
+@pytest.mark.parametrize(("days", "method", "shuffles"), [(5, "BroadcastHashJoin", 1), (6, "ShuffledHashJoin", 2)])
+def test_staged_weather_moves_only_for_a_large_calendar_and_is_never_sorted(no_auto_broadcast, days, method, shuffles):
+    weather = staging.stg_weather(weather_frame(no_auto_broadcast, *readings_of("ABCD")))
+    calendar = holiday_frame(no_auto_broadcast, *(holiday(f"2021-05-0{day + 1}") for day in range(days)))
+    silver = star.silver_weather_holidays(weather, staging.stg_holidays(calendar))
+    assert joins_on(silver, "date_key") == [method] and len(shuffles_of(silver, "city")) == shuffles
+    assert_rows(silver.groupBy("is_holiday").count(), [(True, 4 * days), (False, 4 * (30 - days))])
