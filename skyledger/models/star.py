@@ -63,7 +63,7 @@ def silver_weather_holidays(weather: DataFrame, holidays: DataFrame, *extra: str
     A calendar row without a name does not make a holiday. `extra` names further weather columns to keep.
     """
     calendar = holidays.select(*COUNTRY_DAY, "holiday_name", "local_name", "holiday_type", "is_global")
-    return spread_left_join(weather, calendar, COUNTRY_DAY).select(
+    return spread_left_join(weather, calendar, COUNTRY_DAY, counted=True).select(
         "date_key",
         *LOCATION,
         *MEASURES,

@@ -38,15 +38,19 @@ def each_copy(rows: DataFrame) -> DataFrame:
     return _repeated(_dealt_out(chunks), f"least({COPIES} - _made, {_CHUNK_ROWS})").drop("_made")
 
 
-def spread_left_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join in which rows with many matches are first dealt out, once for each chunk of their matches."""
+def spread_left_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, counted: bool = False) -> DataFrame:
+    """A left join in which rows with many matches are first dealt out, once for each chunk of their matches.
+
+    With `counted`, the number of the lookup's rows decides whether it is broadcast, not Spark's estimate of its size.
+    """
+    side = lookup_side if counted else lambda unmarked: unmarked
     keys = list(keys)
     matches = lookup.groupBy(*keys).agg(F.count("*").alias("_matches"))
     crowded = matches.where(F.col("_matches") > MODEST_GROWTH)
     if crowded.isEmpty():
-        return rows.join(lookup_side(lookup), keys, "left")
-    crowded = lookup_side(crowded)
-    sparse = lookup_side(lookup.join(crowded, keys, "left_anti"))
+        return rows.join(side(lookup), keys, "left")
+    crowded = side(crowded)
+    sparse = side(lookup.join(crowded, keys, "left_anti"))
     chunks = F.ceil(F.col("_matches") / _CHUNK_ROWS)
     dealt = _dealt_out(rows.join(crowded, keys).withColumn("_chunk", F.explode(F.sequence(F.lit(0), chunks - 1))))
     chunked = lookup.join(crowded, keys).withColumn("_chunk", F.pmod(F.xxhash64(*lookup.columns), chunks))
